@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlens.functions.conditions import present
 from cartlens.functions.text import empty_to_null, strip
 from cartlens.operators.components import connected_components
 from cartlens.operators.joins import lookup
+from cartlens.operators.skew import HotKeys
 from cartlens.sources.workspace import materialize
 
 
@@ -19,9 +21,9 @@ def linked_accounts(raw: DataFrame) -> DataFrame:
     usage = raw.select(
         *[empty_to_null(strip(F.col(name))).alias(name) for name in ("user_id", "email")]
     ).where(user.isNotNull())
-    holders = usage.dropna().groupBy("email").agg(F.min(user).alias("holder"))
-    links = lookup(usage.distinct(), holders, ["email"], skewed_like=usage).select(user, holder)
-    links = materialize(links, "account-links")
+    holders = usage.where(present("email")).groupBy("email").agg(F.min(user).alias("holder"))
+    links = lookup(usage.distinct(), holders, ["email"], hot=HotKeys(usage, ["email"]))
+    links = materialize(links.select(user, holder), "account-links")
 
     components = connected_components(links.toDF("a", "b")).withColumnRenamed("node", "user_id")
     accounts = (

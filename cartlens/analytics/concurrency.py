@@ -25,8 +25,9 @@ def peak_concurrent_sessions(activity: DataFrame) -> DataFrame:
     own = sessions.select(
         F.stack(F.lit(2), login, F.lit(1), closing, F.lit(-1)).alias("moment", "change")
     )
+    nights = F.datediff(last_day, first_day)
     overnight = (
-        sessions.groupBy(first_day.alias("first_day"), F.datediff(last_day, first_day).alias("nights"))
+        sessions.groupBy(first_day.alias("first_day"), nights.alias("nights"))
         .count()
         .select("*", F.posexplode(F.array_repeat("count", "nights")).alias("night", "change"))
     )

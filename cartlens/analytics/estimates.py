@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlens.functions.conditions import present
 from cartlens.functions.times import day_of
 from cartlens.operators.reshape import hierarchy
 from cartlens.schemas import NUMBER_FIELDS, PLATFORM_COLUMNS
@@ -68,7 +69,7 @@ def rolling_active_users(activity: DataFrame, windows: Sequence[int] = (1, 7, 30
     Each day is sketched once, and its sketch, not its rows, is handed to the days after it.
     """
     daily = (
-        activity.dropna(subset=["user_id", "login_time"])
+        activity.where(present("user_id", "login_time"))
         .groupBy(day_of(F.col("login_time")).alias("login_day"))
         .agg(F.count("*").alias("sessions"), _user_sketch().alias("users"))
     )

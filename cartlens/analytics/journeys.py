@@ -1,25 +1,31 @@
 """What users do from one session to the next, and what they buy together."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlens.functions.conditions import present
 from cartlens.functions.measures import is_completed, is_in_cart
 from cartlens.functions.times import MICROS_PER_HOUR, day_of, micros_between
 from cartlens.operators.cooccurrence import cooccurrences, with_item_totals
 from cartlens.operators.ordered import greatest_before, least_after, with_running
 from cartlens.operators.random_walk import walk_scores
+from cartlens.operators.skew import HotKeys
+from cartlens.schemas import ATTEMPT_KEY
 from cartlens.sources.workspace import materialize
 
-ATTEMPT_KEY = ["user_id", "login_time", "product_name"]
+
+def _day_of_busy_users(activity: DataFrame) -> Column:
+    """The login ``day``, by which the timelines of accounts too large for one task are cut."""
+    return HotKeys(activity, ["user_id"]).only(day_of(F.col("login_time"))).alias("day")
 
 
 def cart_recovery(activity: DataFrame, within_hours: int = 168) -> DataFrame:
     """Every cart, with the user's next purchase of that product if it came soon enough."""
     login = F.col("login_time")
     attempts = (
-        activity.dropna(subset=ATTEMPT_KEY)
+        activity.where(present(*ATTEMPT_KEY))
         .where(is_in_cart() | is_completed())
-        .groupBy(*ATTEMPT_KEY)
+        .groupBy(*ATTEMPT_KEY, _day_of_busy_users(activity))
         .agg(
             F.bool_or(is_in_cart()).alias("carted"),
             F.bool_or(is_completed()).alias("bought"),
@@ -30,7 +36,7 @@ def cart_recovery(activity: DataFrame, within_hours: int = 168) -> DataFrame:
         attempts,
         ["user_id", "product_name"],
         ["login_time"],
-        day_of(login),
+        F.col("day"),
         next_purchase=least_after(F.when(F.col("bought"), login)),
     )
     wait = micros_between(login, F.col("next_purchase"))
@@ -51,14 +57,9 @@ def product_journey_rank(activity: DataFrame, damping: float = 0.85) -> DataFram
     A move is two consecutive sessions of a user that look at different products.
     """
     order = ["login_time", "product_name"]
-    views = activity.select(*ATTEMPT_KEY).dropna().distinct()
-    journeys = with_running(
-        views,
-        ["user_id"],
-        order,
-        day_of(F.col("login_time")),
-        previous=greatest_before(F.struct(*order)),
-    )
+    views = activity.where(present(*ATTEMPT_KEY)).select(*ATTEMPT_KEY, _day_of_busy_users(activity))
+    previous = greatest_before(F.struct(*order))
+    journeys = with_running(views.distinct(), ["user_id"], order, F.col("day"), previous=previous)
     source, target, weight = F.col("source"), F.col("target"), F.col("weight")
     # Views that are no move keep a null source, so that products without moves still appear.
     arrivals = journeys.groupBy(
@@ -81,9 +82,10 @@ def product_journey_rank(activity: DataFrame, damping: float = 0.85) -> DataFram
 
 def product_affinity(activity: DataFrame) -> DataFrame:
     """Every two products with a common buyer, and their ``lift`` over independent buying."""
-    purchases = activity.where(is_completed()).select("user_id", "product_name").dropna().distinct()
+    bought = ["user_id", "product_name"]
+    purchases = activity.where(is_completed() & present(*bought)).select(*bought).distinct()
     buyers = purchases.agg(F.count_distinct("user_id")).scalar()
-    pairs = with_item_totals(cooccurrences(purchases, "user_id", "product_name"))
+    pairs = with_item_totals(cooccurrences(purchases, *bought))
     by_chance = F.col("owners_a").cast("double") * F.col("owners_b")
     return pairs.select(
         F.col("item_a").alias("product_a"),

@@ -60,13 +60,13 @@ def monthly_user_growth(activity: DataFrame) -> DataFrame:
     # From here on there is one row per month. Each also stands in for the empty months after it.
     calendar = Window.orderBy(month)
     gap = F.coalesce(calendar_months_between(month, F.lead(month).over(calendar)), F.lit(1))
-    step = F.col("step")
+    step, figures = F.col("step"), counts.drop("month_start").columns
     every_month = (
         counts.withColumn("gap", gap)
         .withColumn("step", F.explode(F.sequence(F.lit(0), F.col("gap") - 1)))
         .select(
             F.add_months(month, step).alias("month_start"),
-            *[F.when(step == 0, F.col(name)).otherwise(0).alias(name) for name in counts.columns[1:]],
+            *[F.when(step == 0, F.col(name)).otherwise(0).alias(name) for name in figures],
         )
     )
     active, new, retained = F.col("active_users"), F.col("new_users"), F.col("retained_users")
@@ -98,7 +98,8 @@ def account_survival(activity: DataFrame, as_of: datetime) -> DataFrame:
     )
     year = Window.partitionBy("signup_year")
     at_risk = F.sum("exits").over(year.orderBy(F.desc("lifetime_days")))
-    survival = F.product(1 - F.col("churned") / F.col("at_risk")).over(year.orderBy("lifetime_days"))
+    hazard = F.col("churned") / F.col("at_risk")
+    survival = F.product(1 - hazard).over(year.orderBy("lifetime_days"))
     return exits.withColumn("at_risk", at_risk).select(
         "signup_year",
         "lifetime_days",

@@ -12,5 +12,6 @@ steps AS (
         count(*) FILTER (ended) AS churned, count(*) FILTER (NOT ended) AS censored
     FROM accounts WHERE lifetime_days >= 0 GROUP BY 1, 2)
 SELECT *,
-    product(1 - churned / at_risk) OVER (PARTITION BY signup_year ORDER BY lifetime_days) AS survival
+    product(1 - churned / at_risk) OVER (PARTITION BY signup_year ORDER BY lifetime_days)
+        AS survival
 FROM steps

@@ -15,6 +15,8 @@ SELECT month::DATE AS month_start, count(*) FILTER (move <> 'lapsed') AS active_
     count(*) FILTER (move = 'retained') AS retained_users,
     count(*) FILTER (move = 'returning') AS returning_users,
     count(*) FILTER (move = 'lapsed') AS lapsed_users
-FROM (SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS month FROM presence)
+FROM (
+    SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS month
+    FROM presence)
 LEFT JOIN moves USING (month)
 GROUP BY month

@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.cleaning.agent_rules import BUILT_IN_RULES, AgentRule
-from cartlens.functions.bands import first_match
+from cartlens.functions.conditions import first_match
 from cartlens.functions.text import strip
 from cartlens.operators.joins import lookup
-from cartlens.operators.sizing import with_known_size
+from cartlens.operators.sizing import spread, with_known_size
 
 UNKNOWN_FAMILY = "Other"
 
@@ -56,6 +56,7 @@ def with_agent_families(rows: DataFrame, rule_base: RuleBase = BUILT_IN_RULES) -
         name: first_match([(text.rlike(rule.pattern), _label(text, rule)) for rule in rules])
         for name, rules in rule_base.items()
     }
-    agents = rows.select("user_agent").distinct().withColumn("text", strip(F.col("user_agent")))
+    agents = spread(rows.select("user_agent").distinct())
+    agents = agents.withColumn("text", strip(F.col("user_agent")))
     labelled = agents.withColumns(families).drop("text").fillna(UNKNOWN_FAMILY, list(families))
     return lookup(rows, with_known_size(labelled, "agent-families"), ["user_agent"])

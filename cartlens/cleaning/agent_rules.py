@@ -101,4 +101,8 @@ BROWSER_RULES = (
     AgentRule(_CLIENT_NAME, "$1"),
 )
 
-BUILT_IN_RULES = {"device_family": DEVICE_RULES, "os_family": OS_RULES, "browser_family": BROWSER_RULES}
+BUILT_IN_RULES = {
+    "device_family": DEVICE_RULES,
+    "os_family": OS_RULES,
+    "browser_family": BROWSER_RULES,
+}

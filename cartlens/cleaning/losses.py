@@ -1,9 +1,13 @@
 """What cleaning removes, and why."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.cleaning.records import failed_test, holds, stripped_email, validity_tests, with_types
+from cartlens.cleaning.records import failed_test, stripped_email, validity_tests, with_types
+from cartlens.functions.conditions import holds
 from cartlens.functions.measures import is_completed, sum_or_zero
 from cartlens.functions.text import strip
 from cartlens.operators.joins import lookup
@@ -88,11 +92,18 @@ def source_invariants() -> dict[str, Column]:
     }
 
 
+def _holds_all_invariants() -> Column:
+    return reduce(and_, source_invariants().values())
+
+
+def holding_invariants(raw: DataFrame) -> DataFrame:
+    """The raw records that hold all invariants of their source, with typed times and numbers."""
+    return with_types(raw).where(_holds_all_invariants())
+
+
 def source_summary(raw: DataFrame) -> DataFrame:
     """One row that counts the breaches of the source's invariants and sums up the other records."""
-    invariants = source_invariants()
-    sessions, histories, prices = invariants.values()
-    accepted = sessions & histories & prices
+    invariants, accepted = source_invariants(), _holds_all_invariants()
     return with_types(raw).agg(
         F.count("*").alias("records"),
         F.count_if(accepted).alias("accepted_records"),

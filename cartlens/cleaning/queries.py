@@ -74,7 +74,8 @@ def full_user_agent_families(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_quartile_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session of the history in a price tier by the exact quartiles of all of them."""
     activity = read_table(spark, data_dir, "user_activity")
-    return enrichment.with_price_tier(activity.select("user_id", "login_time", "product_name", "price"))
+    sessions = activity.select("user_id", "login_time", "product_name", "price")
+    return enrichment.with_price_tier(sessions)
 
 
 def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:

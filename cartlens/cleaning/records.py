@@ -10,15 +10,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.agents import platform_labels
-from cartlens.functions.bands import first_match
+from cartlens.functions.conditions import first_match, holds
 from cartlens.functions.keys import transaction_id
 from cartlens.functions.text import empty_to_null, parse_number, parse_time, strip
 from cartlens.functions.times import day_of
 from cartlens.operators.dedup import first_per_key
-from cartlens.schemas import CANONICAL_COLUMNS, NUMBER_FIELDS, TIME_FIELDS, UNUSED_RAW_FIELDS
-
-# The outcomes of a purchase attempt, the one country served, and the words for the account flag.
-VALID_STATUSES = ("pending", "completed", "failed")
+from cartlens.operators.reshape import evaluated_once
+from cartlens.schemas import (
+    CANONICAL_COLUMNS,
+    NUMBER_FIELDS,
+    TIME_FIELDS,
+    UNUSED_RAW_FIELDS,
+    VALID_STATUSES,
+)
+
+# The one country served, and the words for the account flag.
 COUNTRY = "United States"
 FLAG_WORDS = {"0": "no", "1": "yes"}
 
@@ -31,7 +37,7 @@ def stripped_email() -> Column:
 
 
 def standardize(raw: DataFrame, ids: Sequence[str]) -> DataFrame:
-    """The ``ids`` columns, then the canonical columns with their text stripped but not parsed."""
+    """The ``ids`` and the canonical columns, with their text stripped. Types stay as they are."""
     text_fields = {name for name, kind in raw.dtypes if kind == "string"}
     columns = {
         name: strip(F.col(name)) if name in text_fields else F.col(name)
@@ -39,17 +45,21 @@ def standardize(raw: DataFrame, ids: Sequence[str]) -> DataFrame:
     }
     flag = columns["is_active"]
     words = [(flag == code, word) for code, word in FLAG_WORDS.items()]
-    login = parse_time(F.col("login_time"))
+    login = typed_value("login_time") if "login_time" in text_fields else F.col("login_time")
     columns["is_active"] = first_match(words).otherwise(flag)
     columns["transact_id"] = transaction_id(empty_to_null(F.col("user_id")), login)
     columns["country"] = F.lit(COUNTRY)
     return raw.select(*ids, *[column.alias(name) for name, column in columns.items()])
 
 
+def first_per_email(raw: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The first record of every email by the ``order`` columns, without the unused fields."""
+    return first_per_key(raw.drop(*UNUSED_RAW_FIELDS), stripped_email(), order)
+
+
 def basic_clean(raw: DataFrame, order: Sequence[str] = ("row_id",)) -> DataFrame:
-    """The first record of every email by the ``order`` columns, standardised."""
-    first = first_per_key(raw.drop(*UNUSED_RAW_FIELDS), stripped_email(), order)
-    return standardize(first, order)
+    """The first record of every email, standardised but still text, valid or not."""
+    return standardize(first_per_email(raw, order), order)
 
 
 def typed_value(name: str) -> Column:
@@ -73,12 +83,8 @@ def with_types(records: DataFrame) -> DataFrame:
     """Type those times and numbers that are still text, and lower-case the status."""
     names = [name for name, kind in records.dtypes if kind == "string" and name in TYPED_FIELDS]
     typed = {name: typed_value(name) for name in names}
-    return records.withColumns({**typed, "purchase_status": F.lower(strip(F.col("purchase_status")))})
-
-
-def holds(condition: Column) -> Column:
-    """A test that a missing value fails."""
-    return F.coalesce(condition, F.lit(False))
+    status = F.lower(strip(F.col("purchase_status")))
+    return records.withColumns({**typed, "purchase_status": status})
 
 
 def validity_tests() -> dict[str, Column]:
@@ -100,11 +106,11 @@ def with_platform(records: DataFrame) -> DataFrame:
     return records.withColumns(platform_labels(F.col("user_agent")))
 
 
-def advanced_clean(standardized: DataFrame) -> DataFrame:
-    """The valid records, typed and labelled. Needs no shuffle."""
-    return with_platform(with_types(standardized).where(failed_test().isNull()))
+def valid_records(records: DataFrame) -> DataFrame:
+    """The records that pass all validity tests, typed. Needs no shuffle."""
+    return evaluated_once(with_types(records)).where(failed_test().isNull())
 
 
 def clean(raw: DataFrame, order: Sequence[str] = ("row_id",)) -> DataFrame:
     """All cleaning steps, with one shuffle. The ``order`` columns say which record came first."""
-    return advanced_clean(basic_clean(raw, order))
+    return with_platform(standardize(valid_records(first_per_email(raw, order)), order))

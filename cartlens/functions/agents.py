@@ -9,7 +9,7 @@ from operator import or_
 
 from pyspark.sql import Column
 
-from cartlens.functions.bands import first_match
+from cartlens.functions.conditions import first_match
 
 
 def _mentions(agent: Column, *markers: str) -> Column:

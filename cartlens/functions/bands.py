@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cartlens.functions.conditions import first_match
+
 # Price tiers from cheapest to dearest, and the prices at which the catalogue moves up a tier.
 PRICE_TIERS = ("Budget", "Standard", "Premium", "Luxury")
 CATALOGUE_TIER_LIMITS = (500, 1000, 2500)
@@ -20,14 +22,6 @@ ENGAGEMENT_CAPTIONS = (
 )
 
 
-def first_match(rules: Sequence[tuple[Column, Column | str | None]]) -> Column:
-    """The outcome of the first rule whose condition holds; null or ``.otherwise`` if none."""
-    chain = F.when(*rules[0])
-    for condition, outcome in rules[1:]:
-        chain = chain.when(condition, outcome)
-    return chain
-
-
 def right_closed_band(value: Column, edges: Sequence[float], labels: Sequence[str]) -> Column:
     """The label of the first edge at or above ``value``, or the last label; null for null."""
     within = [(value <= edge, label) for edge, label in zip(edges, labels)]

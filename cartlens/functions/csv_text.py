@@ -26,25 +26,20 @@ def first_record(text: Column) -> Column:
     return F.regexp_substr(text, F.lit(_RECORD))
 
 
-def split_cells(record: Column) -> Column:
-    """The cells of one record, still quoted."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"({_QUOTED}[^,]*+),"), 1)
-
-
-def unquote(cell: Column) -> Column:
-    """The value of a cell: outer quotes removed and doubled quotes made single."""
+def _unquote(cell: Column) -> Column:
     inner = F.regexp_extract(cell, rf'\A"({_INSIDE_QUOTES})', 1)
     return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
 
 
-def header_names(record: Column) -> Column:
-    """The column names in a header record."""
-    return F.transform(split_cells(record), unquote)
+def split_cells(record: Column) -> Column:
+    """The values of one record, with outer quotes removed and doubled quotes made single."""
+    cells = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"({_QUOTED}[^,]*+),"), 1)
+    return F.transform(cells, _unquote)
 
 
 def cell_named(header: Column, cells: Column, name: Column | str) -> Column:
     """The value under the first column called ``name``; null if there is no such cell."""
-    return unquote(F.get(cells, (F.array_position(header, name) - 1).cast("int")))
+    return F.get(cells, (F.array_position(header, name) - 1).cast("int"))
 
 
 def ends_inside_quotes(line: Column) -> Column:

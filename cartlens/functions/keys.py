@@ -1,5 +1,7 @@
 """Identifiers derived from the fields of a record."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from cartlens.functions.times import compact_text
 # use, so that these keys join with those of a warehouse built by dbt.
 NULL_KEY_TEXT = "_dbt_utils_surrogate_key_null_"
 
+DIGEST_COLUMNS = ["digest_high", "digest_low"]
+
 
 def key_text(name: str) -> Column:
     """A column as it enters a hashed key."""
@@ -33,7 +37,11 @@ def transaction_id(user_id: Column, login_time: Column) -> Column:
     return F.concat(F.lit("txn_"), user_id, F.lit("_"), compact_text(login_time))
 
 
-def row_digest(names: list[str]) -> Column:
-    """A SHA-256 of the named columns that tells nulls, empty text and microseconds apart."""
-    as_json = F.to_json(F.struct(*[F.col(name).cast("string").alias(name) for name in names]))
-    return F.unhex(F.sha2(as_json, 256))
+def row_digest(names: Sequence[str]) -> dict[str, Column]:
+    """A 128-bit hash of the named columns, as two longs.
+
+    Among a trillion rows, the chance that any two different ones share it is about 1e-15.
+    """
+    # xxhash64 skips nulls, so without the flags it could not tell (null, x) from (x, null).
+    parts = [part for name in names for part in (F.col(name), F.col(name).isNull())]
+    return {name: F.xxhash64(F.lit(name), *parts) for name in DIGEST_COLUMNS}

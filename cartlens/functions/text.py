@@ -20,7 +20,7 @@ _NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 def empty_to_null(text: Column) -> Column:
     """Null for empty text, which is how a flat file writes a missing value."""
-    return F.when(text != "", text)
+    return F.nullif(text, F.lit(""))
 
 
 def strip(text: Column) -> Column:
@@ -34,7 +34,7 @@ def _shaped_like(text: Column, pattern: str) -> Column:
     Spark's casts accept far more than the export can mean (``2024``, ``12:30``, ``1d``, zone
     suffixes), so the shape is checked first and the cast only decides whether the value exists.
     """
-    padding = f"[{WHITE_SPACE}]*+"
+    padding = r"\p{IsWhite_Space}*+"
     return F.nullif(F.regexp_extract(text, rf"\A{padding}({pattern}){padding}\z", 1), F.lit(""))
 
 

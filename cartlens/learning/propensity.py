@@ -12,9 +12,10 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.analytics.journeys import ATTEMPT_KEY
+from cartlens.functions.conditions import present
 from cartlens.functions.measures import is_churned, is_completed, is_engaged
 from cartlens.functions.times import calendar_days_between, time_literal
+from cartlens.schemas import ATTEMPT_KEY
 from cartlens.sources.workspace import materialize
 
 _COMPUTERS = ("Desktop", "Mac")
@@ -96,7 +97,7 @@ def conversion_model(activity: DataFrame, held_out_from: datetime) -> DataFrame:
         "handheld": F.bool_or(~F.col("device_type").isin(*_COMPUTERS)),
     }
     attempts = (
-        activity.dropna(subset=ATTEMPT_KEY)
+        activity.where(present(*ATTEMPT_KEY))
         .groupBy(*ATTEMPT_KEY)
         .agg(
             (F.col("login_time") >= time_literal(held_out_from)).alias("held_out"),

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,20 +26,31 @@ def user_habits(activity: DataFrame) -> DataFrame:
 
 
 def _standardized_point(users: DataFrame) -> Column:
-    """A user's habits as a vector in standard deviations from the mean. A constant habit is 0."""
+    """A user's habits as an array in standard deviations from the mean. A constant habit is 0."""
     habits = [F.log("sessions"), *map(F.col, ("avg_minutes", "avg_price", "completed_share"))]
-    spreads = [F.when(F.min(habit) < F.max(habit), F.stddev_pop(habit)) for habit in habits]
-    means, spreads = users.agg(F.array(*map(F.avg, habits)), F.array(*spreads)).first()
+    varying = [F.when(F.min(habit) < F.max(habit), F.stddev_pop(habit)) for habit in habits]
+    means, deviations = users.agg(F.array(*map(F.avg, habits)), F.array(*varying)).first()
     coordinates = [
-        (habit - mean) / spread if spread else F.lit(0.0)
-        for habit, mean, spread in zip(habits, means, spreads)
+        (habit - centre) / deviation if deviation else F.lit(0.0)
+        for habit, centre, deviation in zip(habits, means, deviations)
     ]
-    return array_to_vector(F.array(*coordinates))
+    return F.array(*coordinates)
 
 
-def _shortfall(model: KMeansModel) -> tuple[int, float]:
-    """Orders models: those that use more of their segments first, then the tighter ones."""
-    return -sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost
+def _use_every_segment(users: DataFrame, segments: int) -> DataFrame:
+    """While a segment is empty and another holds different points, move one point over.
+
+    K-means leaves segments empty when the points are very few or nearly equal.
+    """
+    point, segment = F.col("point"), F.col("segment")
+    while True:
+        spare = F.when(F.min(point) < F.max(point), F.max(point))
+        spares = dict(users.groupBy(segment).agg(spare).collect())
+        empty = set(range(segments)) - set(spares)
+        if not empty or not any(spares.values()):
+            return users
+        moved = point == F.lit(max(filter(None, spares.values())))
+        users = users.withColumn("segment", F.when(moved, min(empty)).otherwise(segment))
 
 
 def user_segments(activity: DataFrame, segments: int = 5, starts: int = 3) -> DataFrame:
@@ -47,8 +58,10 @@ def user_segments(activity: DataFrame, segments: int = 5, starts: int = 3) -> Da
     users = materialize(user_habits(activity), "user-habits")
     if users.isEmpty():
         return users.withColumn("segment", F.lit(0))
-    points = users.withColumn("features", _standardized_point(users))
-    kmeans = partial(KMeans, k=segments, predictionCol="segment", maxIter=100, tol=0.01, initSteps=3)
+    points = users.withColumn("point", _standardized_point(users))
+    points = points.withColumn("features", array_to_vector("point"))
+    kmeans = partial(KMeans, k=segments, predictionCol="segment", maxIter=100, tol=0.01)
     fits = [partial(kmeans(seed=seed).fit, points) for seed in range(starts)]
-    best = min(side_by_side(activity.sparkSession, *fits), key=_shortfall)
-    return best.transform(points).drop("features")
+    models = side_by_side(activity.sparkSession, *fits)
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return _use_every_segment(best.transform(points), segments).drop("point", "features")

@@ -5,11 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlens.analytics.journeys import ATTEMPT_KEY
+from cartlens.functions.conditions import present
 from cartlens.functions.times import time_literal
 from cartlens.operators.cooccurrence import cooccurrences, with_item_totals
 from cartlens.operators.joins import lookup
 from cartlens.operators.ordered import top_per_group, total_before, with_running
+from cartlens.schemas import ATTEMPT_KEY
 from cartlens.sources.workspace import materialize
 
 # Popularity only breaks ties and fills up short lists, so it weighs far less than one view.
@@ -34,7 +35,8 @@ def _popular_products(views: DataFrame) -> DataFrame:
     order = ["obscurity", "candidate"]
     ranked = with_running(products, [], order, F.col("obscurity"), ahead=total_before(F.lit(1)))
     rank = (F.col("ahead") + 1).alias("rank")
-    return ranked.select(F.lit(None).cast("string").alias("anchor"), "candidate", "similarity", rank)
+    no_anchor = F.lit(None).cast("string").alias("anchor")
+    return ranked.select(no_anchor, "candidate", "similarity", rank)
 
 
 def product_suggestions(
@@ -49,7 +51,7 @@ def product_suggestions(
     """
     earlier = activity.where(F.col("login_time") < time_literal(trained_before))
     views = (
-        earlier.dropna(subset=ATTEMPT_KEY)
+        earlier.where(present(*ATTEMPT_KEY))
         .groupBy("user_id", "product_name")
         .agg(F.count("*").alias("views"))
     )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.operators.joins import lookup
+from cartlens.operators.skew import HotKeys
 from cartlens.sources.workspace import materialize
 
 _HOPS = 3
@@ -24,7 +25,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     steps = []
     while not edges.isEmpty():
         merged = materialize(_merge_neighbours(edges, seed=len(steps)), "merges")
-        edges = materialize(_simple(_relabel(edges, merged, "a", "b")), "edges")
+        contracted = edges
+        for end in "ab":
+            contracted = _relabel(contracted, merged, end, HotKeys(edges, [end]))
+        edges = materialize(_simple(contracted), "edges")
         steps.append(merged)
 
     if not steps:
@@ -51,16 +55,17 @@ def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     priority = F.struct(F.xxhash64("neighbour", F.lit(seed)), "neighbour")
     picks = ends.groupBy("node").agg(F.min(priority)["neighbour"].alias("pick"))
     merged = picks.select("node", F.least("node", "pick").alias("component"))
+    followed = picks.withColumnRenamed("pick", "component")
+    hubs = HotKeys(followed, ["component"])
     for _ in range(_HOPS):
-        merged = _relabel(picks.withColumnRenamed("pick", "component"), merged, "component")
+        merged = _relabel(followed, merged, "component", hubs)
     return merged
 
 
-def _relabel(rows: DataFrame, components: DataFrame, *names: str) -> DataFrame:
-    """Replace the nodes in the named columns by their component, where they have one."""
-    result = rows
-    for name in names:
-        labels = components.select(F.col("node").alias(name), F.col("component").alias("_label"))
-        found = lookup(result, labels, [name], skewed_like=rows)
-        result = found.withColumn(name, F.coalesce("_label", name)).drop("_label")
-    return result
+def _relabel(
+    rows: DataFrame, components: DataFrame, name: str, hot: HotKeys | None = None
+) -> DataFrame:
+    """Replace the nodes in the named column by their component, where they have one."""
+    labels = components.select(F.col("node").alias(name), F.col("component").alias("_label"))
+    found = lookup(rows, labels, [name], hot=hot)
+    return found.withColumn(name, F.coalesce("_label", name)).drop("_label")

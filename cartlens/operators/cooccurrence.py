@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.operators.joins import lookup
+from cartlens.operators.skew import HotKeys
 from cartlens.sources.workspace import materialize
 
 
@@ -45,6 +46,7 @@ def with_item_totals(counts: DataFrame) -> DataFrame:
     same = F.col("item_a") == F.col("item_b")
     pairs = counts.where(~same)
     for side in "ab":
-        totals = counts.where(same).select(f"item_{side}", F.col("owners").alias(f"owners_{side}"))
-        pairs = lookup(pairs, totals, [f"item_{side}"], skewed_like=counts)
+        key = f"item_{side}"
+        totals = counts.where(same).select(key, F.col("owners").alias(f"owners_{side}"))
+        pairs = lookup(pairs, totals, [key], hot=HotKeys(counts, [key]))
     return pairs

@@ -18,8 +18,9 @@ def first_per_key(rows: DataFrame, key: Column, order: Sequence[str]) -> DataFra
 
 
 def distinct_rows(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The ``keep`` columns of every distinct whole row, with a ``row_digest`` that identifies it.
+    """The ``keep`` columns of every distinct whole row, and the digest that identifies it.
 
-    The other columns enter the shuffle only as that 32-byte digest.
+    The other columns enter the shuffle only as those 16 bytes.
     """
-    return rows.select(*keep, row_digest(rows.columns).alias("row_digest")).distinct()
+    digest = row_digest(rows.columns)
+    return rows.withColumns(digest).select(*keep, *digest).distinct()

@@ -2,16 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.operators.sizing import fits_broadcast
-
-# Keys are counted in a fixed number of hash slots, which bounds what is shuffled and broadcast
-# to find the hot ones. A slot is split so that no lane has more than 1/_LANES of all rows.
-_SLOTS = 65_536
-_LANES = 4_096
-_MIN_LANE_ROWS = 500
+from cartlens.operators.skew import HotKeys
 
 
 def lookup(
@@ -19,35 +14,25 @@ def lookup(
     dimension: DataFrame,
     keys: Sequence[str],
     how: str = "left",
-    skewed_like: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``dimension`` with one row per key. A null key matches a null key.
 
     A dimension under Spark's broadcast threshold is joined directly. Beyond it, hot keys are
     salted: their rows are dealt into lanes and their dimension rows copied into every lane.
 
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Finding hot keys takes a pass
-    over the key columns; where ``rows`` is costly to compute, name a stored table with about
-    the same keys as ``skewed_like``.
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Where ``rows`` is costly to
+    compute, pass the ``hot`` keys of a stored table that it is made from.
     """
-    if fits_broadcast(dimension):
+    hot = hot or HotKeys(rows, keys)
+    if fits_broadcast(dimension) or not hot.exist():
         return _join(rows, dimension, keys, how)
 
-    slot = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS))
-    load = (rows if skewed_like is None else skewed_like).groupBy(slot.alias("_slot")).count()
-    lane_rows = F.greatest(load.agg(F.sum("count")).scalar() / _LANES, F.lit(_MIN_LANE_ROWS))
-    needed = F.ceil(F.col("count") / lane_rows).cast("int")
-    crowded = F.broadcast(load.select("_slot", needed.alias("_lanes")).where("_lanes > 1"))
-    lanes = F.coalesce(F.col("_lanes"), F.lit(1))
-
-    def with_lane(side: DataFrame, lane: Column) -> DataFrame:
-        marked = side.withColumn("_slot", slot).join(crowded, "_slot", "left")
-        return marked.select(*side.columns, lane.alias("_lane"))
-
     # The partition number, unlike a random salt, is the same when a lost task runs again, and,
     # unlike a hash of the row, it also separates identical rows.
-    dealt = with_lane(rows, F.spark_partition_id() % lanes)
-    copied = with_lane(dimension, F.explode(F.sequence(F.lit(0), lanes - 1)))
+    lanes = hot.lanes()
+    dealt = rows.withColumn("_lane", F.spark_partition_id() % lanes)
+    copied = dimension.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     return _join(dealt, copied, [*keys, "_lane"], how).drop("_lane")
 
 

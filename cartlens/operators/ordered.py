@@ -48,13 +48,16 @@ def with_running(
 ) -> DataFrame:
     """Add the ``wanted`` running aggregates, which leave out the current row, as columns.
 
-    ``keys``, ``order`` and ``period`` must not be null, ``order`` must be unique within a key,
-    and ``period`` must never fall along it.
+    ``keys`` and ``order`` must not be null, ``order`` must be unique within a key, and ``period``
+    must never fall along it. A key whose period is null throughout is not cut and costs no more
+    than a plain window; ``HotKeys.only`` arranges that for all but the hot keys.
     """
     rows = rows.withColumn("_period", period)
     cell = [*keys, "_period"]
-    summaries = rows.groupBy(*cell).agg(
-        *[item.aggregate(item.value).alias(name) for name, item in wanted.items()]
+    summaries = (
+        rows.where(F.col("_period").isNotNull())
+        .groupBy(*cell)
+        .agg(*[item.aggregate(item.value).alias(name) for name, item in wanted.items()])
     )
     near, far, combined = {}, {}, {}
     for name, (aggregate, combine, value, looks_ahead) in wanted.items():

@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.functions.bands import first_match
+from cartlens.functions.conditions import first_match
 
 _BINS_PER_DOUBLING = 128
 _SUBDIVISIONS = 4_096
@@ -62,7 +62,8 @@ def exact_quantiles(
     }
     while True:
         ranked = {name: _bins_at(bins, name, positions[name]) for name in names}
-        wide = {item for found in ranked.values() for item in found.values() if item.low < item.high}
+        needed = {item for found in ranked.values() for item in found.values()}
+        wide = {item for item in needed if item.low < item.high}
         if not wide:
             break
         bins = [item for item in bins if item not in wide] + _subdivide(values, sorted(wide))

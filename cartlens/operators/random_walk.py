@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.operators.joins import lookup
+from cartlens.operators.skew import HotKeys
 from cartlens.sources.workspace import materialize
 
 # Up to this many nodes the transition matrix is at most 2 MB and is solved in one step.
@@ -54,9 +55,10 @@ def _solve(nodes: DataFrame, steps: DataFrame) -> DataFrame:
 
 def _iterate(nodes: DataFrame, steps: DataFrame, damping: float, tolerance: float) -> DataFrame:
     start = nodes.select("node", F.lit(1.0).alias("visits"))
-    visits, total = start, 0.0
+    visits, total, hubs = start, 0.0, HotKeys(steps, ["source"])
     for _ in range(math.ceil(math.log(tolerance, damping))):
-        moved = lookup(steps, visits.withColumnRenamed("node", "source"), ["source"]).select(
+        sources = visits.withColumnRenamed("node", "source")
+        moved = lookup(steps, sources, ["source"], hot=hubs).select(
             F.col("target").alias("node"), (F.col("visits") * F.col("chance")).alias("visits")
         )
         summed = start.unionByName(moved).groupBy("node").agg(F.sum("visits").alias("visits"))

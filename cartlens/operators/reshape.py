@@ -30,3 +30,12 @@ def stack_labelled(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of all parts, each led by the name of its part under ``label``."""
     labelled = [rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items()]
     return reduce(lambda left, right: left.unionByName(right), labelled)
+
+
+def evaluated_once(rows: DataFrame) -> DataFrame:
+    """The same rows, with their columns computed here and only here. There is no shuffle.
+
+    Spark pushes a filter below a projection by copying the expressions into it. For parsing that
+    doubles the work, and makes the generated method too long for the JVM to compile.
+    """
+    return rows.select(F.inline(F.array(F.struct("*"))))

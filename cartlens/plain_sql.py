@@ -13,7 +13,8 @@ _LIBRARY = Path(__file__).parent
 
 def statement(name: str, *more_roots: Path) -> str:
     """The statement called ``name``, preceded by all that it uses, as one query."""
-    files = {path.stem: path for root in (_LIBRARY, *more_roots) for path in root.glob("*/sql/*.sql")}
+    roots = (_LIBRARY, *more_roots)
+    files = {path.stem: path for root in roots for path in root.glob("*/sql/*.sql")}
     ordered: dict[str, str] = {}
 
     def include(wanted: str) -> None:

@@ -59,7 +59,7 @@ def prepare(
 
 
 def clean_landing_folder(landing: LandingFolder, path: str) -> DataFrame:
-    """Clean all well-formed records of a landing folder in file order, and store them at ``path``."""
+    """Clean the well-formed records of a landing folder in file order, into a stored table."""
     return store(clean(landing.raw_activity(), FILE_ORDER), path)
 
 

@@ -32,7 +32,8 @@ class MetricsStore:
         day = F.lit(run_date.isoformat()).cast("date")
 
         def save(name: str, metrics: DataFrame) -> None:
-            replace_partitions(metrics.withColumn("run_date", day), f"{self.root}/{name}", "run_date")
+            dated = metrics.withColumn("run_date", day)
+            replace_partitions(dated, f"{self.root}/{name}", "run_date")
 
         side_by_side(
             self.spark,

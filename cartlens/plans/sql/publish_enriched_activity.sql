@@ -14,4 +14,6 @@ SELECT * EXCLUDE (edges),
         WHEN price <= edges[4] THEN 'Premium'
         ELSE 'Luxury' END AS price_tier,
     if(user_id IS NULL, 0, sum(price) OVER (PARTITION BY user_id)) AS customer_lifetime_value
-FROM (SELECT *, quantile_cont(price, [0, 0.25, 0.5, 0.75, 1]) OVER () AS edges FROM cleaned_activity)
+FROM (
+    SELECT *, quantile_cont(price, [0, 0.25, 0.5, 0.75, 1]) OVER () AS edges
+    FROM cleaned_activity)

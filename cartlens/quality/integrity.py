@@ -9,6 +9,7 @@ from cartlens.operators.constraints import dangling_keys, repeated_keys, rows_wi
 from cartlens.operators.joins import lookup
 from cartlens.operators.reshape import stack_labelled
 from cartlens.operators.sizing import with_known_size
+from cartlens.operators.skew import HotKeys
 from cartlens.schemas import PLATFORM_COLUMNS
 from cartlens.warehouse.dimensions import STAGED_COLUMNS, dim_platform, dim_product, dim_user
 
@@ -32,7 +33,8 @@ def duplicate_sessions(fact: DataFrame) -> DataFrame:
     """The sessions with several fact rows, and how many products, statuses and prices they have."""
     compared = {"products": "product_name", "statuses": "purchase_status", "prices": "price"}
     rows = fact.select("session_id", "login_time", *compared.values())
-    repeated = lookup(rows, repeated_keys(fact, "session_id"), ["session_id"], "left_semi")
+    keys = with_known_size(repeated_keys(fact, "session_id"), "repeated-sessions")
+    repeated = lookup(rows, keys, ["session_id"], "left_semi")
     return repeated.groupBy("session_id", "login_time").agg(
         F.count("*").alias("fact_rows"),
         *[F.count_distinct(name).alias(label) for label, name in compared.items()],
@@ -57,15 +59,16 @@ def orphan_users(activity: DataFrame) -> DataFrame:
 
 def join_diagnostics(activity: DataFrame) -> DataFrame:
     """One row that shows whether the star join multiplies rows, and how many miss a dimension."""
+    products = dim_product(activity).select("product_name")
     dimensions = {
         "platform": ("user_agent", with_known_size(dim_platform(activity), "dim-platform")),
-        "product": ("product_name", with_known_size(dim_product(activity).drop("price"), "products")),
+        "product": ("product_name", with_known_size(products, "dim-product")),
         "user": ("user_id", dim_user(activity).select("user_id")),
     }
     joined = activity.select(*STAGED_COLUMNS).drop(*PLATFORM_COLUMNS)
     for name, (key, dimension) in dimensions.items():
         marked = dimension.withColumn(f"has_{name}", F.lit(True))
-        joined = lookup(joined, marked, [key], skewed_like=activity)
+        joined = lookup(joined, marked, [key], hot=HotKeys(activity, [key]))
 
     fact_rows = joined.groupBy(*joined.drop("user_agent").columns).count()
     copies = F.col("count")

@@ -42,7 +42,8 @@ def numeric_profile(rows: DataFrame, metrics: Mapping[str, str]) -> DataFrame:
             **dict(zip(_QUARTILES, map(F.lit, found))),
             "max": F.max(number),
         }
-        described.append(F.map_from_arrays(F.lit(list(items)), F.array(*items.values())).alias(metric))
+        as_map = F.map_from_arrays(F.lit(list(items)), F.array(*items.values()))
+        described.append(as_map.alias(metric))
     per_metric = named_rows("metric", {metric: {"items": F.col(metric)} for metric in metrics})
     profiles = rows.agg(*described).select(per_metric)
     return profiles.select("metric", F.explode("items").alias("item", "value"))

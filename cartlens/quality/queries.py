@@ -32,8 +32,10 @@ def star_schema_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_session_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions that break the fact's uniqueness test, and what their rows disagree on."""
-    sessions = derive_sessions(read_table(spark, data_dir, "user_activity"))
-    return integrity.duplicate_sessions(sessions.withColumns(session_keys()))
+    columns = ["user_id", "login_time", "product_name", "purchase_status", "price"]
+    sessions = derive_sessions(read_table(spark, data_dir, "user_activity"), columns)
+    fact = sessions.withColumns(session_keys()).drop("user_id", "transact_id")
+    return integrity.duplicate_sessions(materialize(fact, "sessions"))
 
 
 def orphan_users(spark: SparkSession, data_dir: str) -> DataFrame:

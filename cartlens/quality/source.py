@@ -30,7 +30,8 @@ def freshness(sources: Mapping[str, DataFrame], as_of: datetime) -> DataFrame:
         F.max(updated).alias("max_loaded_at"),
         whole_units_between(F.max(updated), now, MICROS_PER_SECOND).alias("age_seconds"),
     ]
-    return stack_labelled("source_name", {name: rows.agg(*figures) for name, rows in sources.items()})
+    summaries = {name: rows.agg(*figures) for name, rows in sources.items()}
+    return stack_labelled("source_name", summaries)
 
 
 def consistency_rules() -> dict[str, Column]:

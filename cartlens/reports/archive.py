@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.functions.bands import first_match
+from cartlens.functions.conditions import first_match
 from cartlens.functions.csv_text import cell_named, split_cells
 from cartlens.functions.measures import stable_sum
 from cartlens.functions.text import parse_number, parse_time
@@ -138,7 +138,8 @@ def lifecycle_history(files: DataFrame) -> DataFrame:
         .select("run_time", *[parse_number(_cell(name)).alias(name) for name in figures])
     )
     previous = greatest_before(F.struct("run_time", "total_accounts", "churn_rate"))
-    return with_running(runs, [], ["run_time"], day_of(F.col("run_time")), previous=previous).select(
+    history = with_running(runs, [], ["run_time"], day_of(F.col("run_time")), previous=previous)
+    return history.select(
         "run_time",
         *figures,
         F.col("previous.run_time").alias("previous_run_time"),
@@ -158,10 +159,11 @@ def describe_run(spark: SparkSession, folder: str, run_time: datetime) -> DataFr
         .groupBy("report", "file_name", header)
         .agg(F.count_if(is_data).alias("row_count"), stable_sum(amount).alias("revenue"))
     )
+    has_revenue = F.arrays_overlap(header, F.lit(_REVENUE_COLUMNS))
     return described.select(
         "report",
         F.col("file_name").alias("saved_as"),
         F.array_join(header, ",").alias("header"),
         "row_count",
-        F.when(F.arrays_overlap(header, F.lit(_REVENUE_COLUMNS)), F.col("revenue")).alias("revenue"),
+        F.when(has_revenue, F.col("revenue")).alias("revenue"),
     )

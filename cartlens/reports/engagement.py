@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cartlens.functions.measures import is_completed, mean, rate, ratio, revenue, rounded
 from cartlens.functions.times import MICROS_PER_HOUR, MICROS_PER_MINUTE, hour_of, micros_between
 from cartlens.operators.joins import lookup
+from cartlens.operators.skew import HotKeys
 from cartlens.schemas import PLATFORM_COLUMNS
 
 
@@ -34,17 +35,21 @@ def hourly_engagement(fact: DataFrame, top: int = 24) -> DataFrame:
     return hours.orderBy(F.desc("total_sessions"), F.asc_nulls_last("hour_of_day")).limit(top)
 
 
-def session_detail(fact: DataFrame, users: DataFrame, top: int = 50) -> DataFrame:
+def session_detail(
+    fact: DataFrame, users: DataFrame, top: int = 50, hot: HotKeys | None = None
+) -> DataFrame:
     """The first ``top`` valid sessions of active users by state, email and time.
 
     Lengths come from the two times: in microseconds, in hours to one place, and in minutes.
+    ``hot`` spares a fact that is not stored from being computed again to find its busy users.
     """
     login, logout = F.col("login_time"), F.col("logout_time")
     names = [F.coalesce(F.col(name), F.lit("")) for name in ("first_name", "last_name")]
-    profiles = users.select("user_id", F.concat_ws(" ", *names).alias("full_name"), "email", "state")
+    full_name = F.concat_ws(" ", *names).alias("full_name")
+    profiles = users.select("user_id", full_name, "email", "state")
     sessions = fact.where(login <= logout).select("user_id", login, logout)
-    order = ["state", "email", "login_time", "logout_time", "full_name"]
-    first = lookup(sessions, profiles, ["user_id"], "inner").orderBy(*map(F.asc_nulls_last, order))
+    order = map(F.asc_nulls_last, ["state", "email", "login_time", "logout_time", "full_name"])
+    first = lookup(sessions, profiles, ["user_id"], "inner", hot).orderBy(*order)
     micros = micros_between(login, logout)
     return first.limit(top).select(
         "full_name",

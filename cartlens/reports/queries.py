@@ -8,20 +8,26 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlens.operators.skew import HotKeys
 from cartlens.reports import archive, churn, engagement, funnel, sales, suite
+from cartlens.schemas import PLATFORM_COLUMNS
 from cartlens.sources.tables import DEFAULT_AS_OF, read_table
 from cartlens.sources.workspace import materialize, new_folder
 from cartlens.warehouse.dimensions import dim_user
 from cartlens.warehouse.queries import fresh_star_schema
 from cartlens.warehouse.star import derive_identified_sessions, derive_sessions
 
+_PURCHASE = ("purchase_status", "price")
+_ACCOUNT = ("is_active", "account_created", "account_deleted")
+_LENGTH = "session_duration_minutes"
 
-def _sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return derive_sessions(read_table(spark, data_dir, "user_activity"))
 
+def _sessions(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return derive_sessions(read_table(spark, data_dir, "user_activity"), columns)
 
-def _identified_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return derive_identified_sessions(read_table(spark, data_dir, "user_activity"))
+
+def _identified_sessions(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return derive_identified_sessions(read_table(spark, data_dir, "user_activity"), columns)
 
 
 def _users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,67 +38,81 @@ def lifecycle_report(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """The active and churned shares of accounts, and their mean lifetime."""
-    return churn.lifecycle(_sessions(spark, data_dir), as_of)
+    fact = _sessions(spark, data_dir, *_ACCOUNT)
+    return churn.lifecycle(fact, as_of)
 
 
 def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views, purchases, revenue and conversion of each product."""
-    return sales.product_performance(_sessions(spark, data_dir))
+    fact = _sessions(spark, data_dir, "product_name", *_PURCHASE)
+    return sales.product_performance(fact)
 
 
 def job_title_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten job titles that bring the most revenue."""
-    return sales.job_title_impact(_sessions(spark, data_dir), _users(spark, data_dir))
+    fact = _sessions(spark, data_dir, "user_id", *_PURCHASE)
+    return sales.job_title_impact(fact, _users(spark, data_dir))
 
 
 def product_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly revenue of each product, with growth, running total and share."""
-    return sales.product_revenue_trend(_sessions(spark, data_dir))
+    fact = _sessions(spark, data_dir, "product_name", "login_time", *_PURCHASE)
+    return sales.product_revenue_trend(fact)
 
 
 def top_customers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten active users with the most revenue in each state."""
-    return sales.top_customers_by_state(_sessions(spark, data_dir), _users(spark, data_dir))
+    fact = _sessions(spark, data_dir, "user_id", *_PURCHASE)
+    return sales.top_customers_by_state(fact, _users(spark, data_dir))
 
 
 def platform_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session length, users and conversion of each device, system and browser."""
-    return engagement.platform_behavior(_identified_sessions(spark, data_dir))
+    fact = _identified_sessions(spark, data_dir, *PLATFORM_COLUMNS, _LENGTH, *_PURCHASE)
+    return engagement.platform_behavior(fact)
 
 
 def hourly_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 24 busiest calendar hours."""
-    return engagement.hourly_engagement(_identified_sessions(spark, data_dir))
+    fact = _identified_sessions(spark, data_dir, "login_time", _LENGTH, *_PURCHASE)
+    return engagement.hourly_engagement(fact)
 
 
 def session_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 50 valid sessions of active users by state."""
-    return engagement.session_detail(_sessions(spark, data_dir), _users(spark, data_dir))
+    fact = _sessions(spark, data_dir, "user_id", "login_time", "logout_time")
+    busy_users = HotKeys(read_table(spark, data_dir, "user_activity"), ["user_id"])
+    return engagement.session_detail(fact, _users(spark, data_dir), hot=busy_users)
 
 
 def churn_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn and time to churn of each sign-up month."""
-    return churn.churn_by_cohort(_sessions(spark, data_dir))
+    fact = _sessions(spark, data_dir, *_ACCOUNT)
+    return churn.churn_by_cohort(fact)
 
 
 def churn_by_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn of each price band."""
-    return churn.churn_by_price(_sessions(spark, data_dir))
+    fact = _sessions(spark, data_dir, "is_active", "price")
+    return churn.churn_by_price(fact)
 
 
 def churn_by_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn of each band of session length."""
-    return churn.churn_by_engagement(_sessions(spark, data_dir))
+    fact = _sessions(spark, data_dir, "is_active", _LENGTH)
+    return churn.churn_by_engagement(fact)
 
 
 def churn_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn of each device, system and browser."""
-    return churn.churn_by_platform(_sessions(spark, data_dir))
+    fact = _sessions(spark, data_dir, "is_active", *PLATFORM_COLUMNS, _LENGTH)
+    return churn.churn_by_platform(fact)
 
 
 def churn_by_purchase_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn of each purchase outcome."""
-    return churn.churn_by_purchase_status(_sessions(spark, data_dir))
+    fact = _sessions(spark, data_dir, "is_active", _LENGTH, *_PURCHASE)
+    return churn.churn_by_purchase_status(fact)
 
 
 def platform_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,26 +122,32 @@ def platform_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_funnel_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits, engaged sessions, carts, purchases and revenue of each user."""
-    return funnel.user_funnel_stages(_identified_sessions(spark, data_dir))
+    fact = _identified_sessions(spark, data_dir, _LENGTH, *_PURCHASE)
+    return funnel.user_funnel_stages(fact)
 
 
 def funnel_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole funnel in one row, with stage rates and per-user means."""
-    return funnel.funnel_overall(_identified_sessions(spark, data_dir))
+    fact = _identified_sessions(spark, data_dir, _LENGTH, *_PURCHASE)
+    return funnel.funnel_overall(fact)
 
 
 def funnel_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funnel of each product."""
-    return funnel.funnel_by_product(_sessions(spark, data_dir))
+    fact = _sessions(spark, data_dir, "product_name", _LENGTH, "purchase_status")
+    return funnel.funnel_by_product(fact)
 
 
 def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the reports of one run agree with each other."""
-    fact = materialize(_identified_sessions(spark, data_dir), "sessions")
-    return suite.reconcile(suite.standard_reports(fact, _users(spark, data_dir), DEFAULT_AS_OF))
+    sessions = _identified_sessions(spark, data_dir, "product_name", _LENGTH, *_PURCHASE, *_ACCOUNT)
+    fact = materialize(sessions, "sessions")
+    return suite.reconcile(suite.overlapping_reports(fact, DEFAULT_AS_OF))
 
 
-def report_suite(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_AS_OF) -> DataFrame:
+def report_suite(
+    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_AS_OF
+) -> DataFrame:
     """Build the warehouse, save the ten standard reports, and describe what was saved."""
     star, folder = fresh_star_schema(spark, data_dir), new_folder(spark, "reports")
     reports = suite.standard_reports(star.session_fact, star.dim_user, run_time)

@@ -7,6 +7,7 @@ has one row per user on both sides however busy one account is.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartlens.functions.conditions import present
 from cartlens.functions.measures import (
     is_completed,
     mean,
@@ -66,7 +67,7 @@ def job_title_impact(
 def product_revenue_trend(fact: DataFrame) -> DataFrame:
     """Monthly revenue per product, with unrounded growth, running total and share of the month."""
     monthly = (
-        fact.dropna(subset=["product_name", "login_time"])
+        fact.where(present("product_name", "login_time"))
         .groupBy("product_name", month_of(F.col("login_time")).alias("month_start"))
         .agg(sum_or_zero(revenue()).alias("revenue"))
     )

@@ -43,20 +43,27 @@ RECONCILIATIONS = {
 }
 
 
-def standard_reports(fact: DataFrame, users: DataFrame, as_of: datetime) -> dict[str, DataFrame]:
-    """The ten reports, under the names they are saved by."""
-    sessions = engagement.session_detail(fact, users).drop("session_duration_minutes")
+def overlapping_reports(fact: DataFrame, as_of: datetime) -> dict[str, DataFrame]:
+    """The five standard reports that share totals, under the names they are saved by."""
     return {
         "lifecycle_analysis": churn.lifecycle(fact, as_of),
         "purchase_analysis": sales.product_performance(fact),
+        "churn_analysis_time_based_churn": churn.churn_by_cohort(fact),
+        "funnel_analysis_overall_funnel": funnel.funnel_overall(fact),
+        "funnel_analysis_product_breakdown": funnel.funnel_by_product(fact),
+    }
+
+
+def standard_reports(fact: DataFrame, users: DataFrame, as_of: datetime) -> dict[str, DataFrame]:
+    """All ten reports, under the names they are saved by."""
+    sessions = engagement.session_detail(fact, users).drop("session_duration_minutes")
+    return {
+        **overlapping_reports(fact, as_of),
         "demographics_analysis": engagement.platform_behavior(fact),
         "business_analysis": sales.job_title_impact(fact, users),
         "engagement_analysis": engagement.hourly_engagement(fact),
-        "churn_analysis_time_based_churn": churn.churn_by_cohort(fact),
         "churn_analysis_price_based_churn": churn.churn_by_price(fact),
         "session_analysis": sessions,
-        "funnel_analysis_overall_funnel": funnel.funnel_overall(fact),
-        "funnel_analysis_product_breakdown": funnel.funnel_by_product(fact),
     }
 
 

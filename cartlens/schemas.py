@@ -29,6 +29,10 @@ TIME_FIELDS = ["login_time", "logout_time", "account_created", "account_updated"
 NUMBER_FIELDS = ["session_duration_minutes", "price"]
 PLATFORM_COLUMNS = ["device_type", "os", "browser"]
 
+# What identifies a purchase attempt, and its possible outcomes.
+ATTEMPT_KEY = ["user_id", "login_time", "product_name"]
+VALID_STATUSES = ["pending", "completed", "failed"]
+
 # The columns that cleaning keeps, before it adds the platform labels.
 CANONICAL_COLUMNS = """
     user_id transact_id first_name last_name email date_of_birth address state country

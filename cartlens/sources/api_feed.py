@@ -2,10 +2,11 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DateType, DoubleType, LongType, TimestampNTZType
 
+from cartlens.functions.conditions import holds
 from cartlens.functions.text import parse_number
 from cartlens.functions.times import day_of
 from cartlens.schemas import NUMBER_FIELDS, RAW_FIELDS, declare
@@ -21,34 +22,36 @@ _MESSAGE_TYPES = {
     "sent_day": DateType(),
     **dict.fromkeys(NUMBER_FIELDS, DoubleType()),
 }
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-
-def _seal(payload: Column) -> Column:
-    return F.xxhash64(payload).cast("string")
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
+_ENVELOPE = declare(["parts", "corrupt"], parts=ArrayType(declare([*RAW_FIELDS, "seal"])))
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add ``sent_day``, ``well_formed`` and the raw fields, with price and length as numbers.
 
     A payload is well-formed if it is exactly one JSON object. Spark's parser ignores whatever
-    follows the first value, so the payload is parsed as the first element of a list whose second
-    element is a seal made from its hash. Only a single, complete object leaves that seal in place.
+    follows the first value, so the payload is parsed as the first part of a list whose second
+    part is a seal made from its hash. Only a single, complete object leaves that seal in place.
     """
-    payload, parsed = F.col("payload"), F.col("parsed")
-    sealed = F.concat(F.lit("["), payload, F.lit(',{"seal":'), _seal(payload), F.lit("}]"))
-    elements = F.from_json(sealed, ArrayType(declare([*RAW_FIELDS, "seal"])), _STRICT_JSON)
-    record = F.get(parsed, 0)
-    intact = (F.get(parsed, 1)["seal"] == _seal(payload)) & payload.rlike(r"\A[ \t\r\n]*+\{")
+    payload = F.col("payload")
+    seal = F.xxhash64(payload).cast("string")
+    envelope = F.concat(F.lit('{"parts":['), payload, F.lit(',{"seal":'), seal, F.lit("}]}"))
+    record, after = (F.get("parsed.parts", index) for index in (0, 1))
+    intact = F.col("parsed.corrupt").isNull() & record.isNotNull() & (after["seal"] == seal)
     fields = {
         name: parse_number(record[name]) if name in NUMBER_FIELDS else record[name]
         for name in RAW_FIELDS
     }
     # Behind a generator, later filters cannot be rewritten into parsing the payload again.
-    return messages.withColumn("parsed", F.explode(F.array(elements))).select(
+    parsed = F.explode(F.array(F.from_json(envelope, _ENVELOPE, _STRICT_JSON)))
+    return messages.withColumn("parsed", parsed).select(
         *messages.columns,
         day_of(F.col("sent_at")).alias("sent_day"),
-        F.coalesce(intact, F.lit(False)).alias("well_formed"),
+        holds(intact).alias("well_formed"),
         *[value.alias(name) for name, value in fields.items()],
     )
 

@@ -8,7 +8,6 @@ from pyspark.sql.types import LongType
 
 from cartlens.functions.csv_text import cell_named, split_cells
 from cartlens.functions.text import empty_to_null
-from cartlens.operators.joins import without_keys_of
 from cartlens.operators.sizing import spread
 from cartlens.schemas import RAW_FIELDS, UNUSED_RAW_FIELDS, declare
 from cartlens.sources.csv_records import records_of_files, records_of_lines
@@ -39,7 +38,7 @@ class LandingFolder:
 
         def pending(files: DataFrame, *columns: Column) -> DataFrame:
             named = files.select(self._file_name().alias("file_name"), *columns)
-            return named if skip is None else without_keys_of(named, skip, ["file_name"])
+            return named if skip is None else named.join(skip, "file_name", "left_anti")
 
         listing = self.spark.read.format("binaryFile").load(self.path)
         listing = pending(listing, size.alias("size"), changed.alias("changed"))

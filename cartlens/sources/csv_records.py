@@ -7,7 +7,7 @@ names) and ``record`` (unsplit text). The header itself is record 0. Empty lines
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.functions.csv_text import ends_inside_quotes, first_record, header_names, split_records
+from cartlens.functions.csv_text import ends_inside_quotes, first_record, split_cells, split_records
 from cartlens.operators.joins import lookup
 from cartlens.operators.ordered import greatest_before, total_before, with_running
 from cartlens.sources.workspace import materialize
@@ -17,7 +17,7 @@ def records_of_files(files: DataFrame) -> DataFrame:
     """The records of whole files, given as ``content``. Other columns are carried along."""
     carried = [name for name in files.columns if name != "content"]
     content = F.col("content")
-    return files.withColumn("header", header_names(first_record(content))).select(
+    return files.withColumn("header", split_cells(first_record(content))).select(
         *carried, "header", F.posexplode(split_records(content)).alias("record_no", "record")
     )
 
@@ -61,7 +61,7 @@ def records_of_lines(lines: DataFrame) -> DataFrame:
     records = numbered.groupBy("file_name", record_no).agg(record.alias("record"))
     records = materialize(records, "csv-records")
     headers = records.where(F.col("record_no") == 0).select(
-        "file_name", header_names(F.col("record")).alias("header")
+        "file_name", split_cells(F.col("record")).alias("header")
     )
     return lookup(records, materialize(headers, "csv-headers"), ["file_name"])
 

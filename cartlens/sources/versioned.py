@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from cartlens.operators.joins import upsert, without_keys_of
+from cartlens.operators.joins import upsert
 from cartlens.operators.sizing import grouped_for_write
 from cartlens.sources import filesystem
 
@@ -112,8 +112,8 @@ class VersionedTable:
             return [folder]
         if self.regroup:
             rows = grouped_for_write(rows, self.partition_by)
-        writer = rows.write.partitionBy(self.partition_by).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(path)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(self.partition_by).parquet(path)
         names = sorted(filesystem.list_names(self.spark, path))
         return [f"{folder}/{name}" for name in names if name.startswith(f"{self.partition_by}=")]
 
@@ -198,14 +198,14 @@ class Ledger:
     def add(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Store those of ``rows`` that are new, as ``version`` or else as the next version.
 
-        Returns the new rows, also when the version is replayed. ``rows`` must hold each key
-        once, and is read twice.
+        Returns the new rows, also when the version is replayed. ``rows`` is read twice, and its
+        keys must be distinct and not null.
         """
         reached = self.storage.version()
         version = reached + 1 if version is None else version
         if version > reached:
             if reached != NO_VERSION:
                 stored = self.storage.read(self.storage.touched_by(rows))
-                rows = without_keys_of(rows, stored, self.keys)
+                rows = rows.join(stored, self.keys, "left_anti")
             self.storage.append(version, rows)
         return self.storage.read_written(version)

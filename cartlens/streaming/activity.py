@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DateType, StructType
+from pyspark.sql.types import DateType, LongType, StructType
 
+from cartlens.functions.keys import DIGEST_COLUMNS
 from cartlens.functions.measures import is_completed, revenue, sum_or_zero, unrounded_mean
 from cartlens.functions.times import MICROS_PER_MINUTE, hour_of, micros_between, month_of, time_slot
 from cartlens.operators.dedup import distinct_rows
@@ -16,8 +17,9 @@ from cartlens.streaming.job import StreamJob
 
 
 def _monthly_ledger(spark: SparkSession, root: str, names: list[str], keys: list[str]) -> Ledger:
-    types = {**WAREHOUSE_TYPES, "row_digest": BinaryType(), "login_month": DateType()}
-    return Ledger(spark, root, declare([*names, "login_month"], **types), keys, "login_month")
+    types = {**WAREHOUSE_TYPES, **dict.fromkeys(DIGEST_COLUMNS, LongType())}
+    schema = declare([*names, "login_month"], login_month=DateType(), **types)
+    return Ledger(spark, root, schema, keys, "login_month")
 
 
 def _with_month(rows: DataFrame) -> DataFrame:
@@ -35,8 +37,8 @@ class HourlyEngagement(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        names = [*self._MEASURED, "row_digest"]
-        self.seen = _monthly_ledger(spark, f"{root}/seen", names, ["row_digest"])
+        names = [*self._MEASURED, *DIGEST_COLUMNS]
+        self.seen = _monthly_ledger(spark, f"{root}/seen", names, DIGEST_COLUMNS)
         schema = StructType.fromDDL(
             "hour_start timestamp_ntz, total_sessions bigint, unique_users bigint, "
             "avg_session_duration double, completed_purchases bigint, revenue double"

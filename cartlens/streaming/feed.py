@@ -12,15 +12,16 @@ from pyspark.sql.types import BooleanType, DateType, LongType, TimestampNTZType
 
 from cartlens.cleaning.records import (
     failed_test,
-    holds,
     standardize,
     validity_tests,
     with_platform,
     with_types,
 )
+from cartlens.functions.conditions import holds
 from cartlens.functions.text import strip
 from cartlens.functions.times import MICROS_PER_DAY, micros_between
 from cartlens.operators.joins import having_keys_of
+from cartlens.operators.reshape import evaluated_once
 from cartlens.schemas import CLEANED_COLUMNS, MESSAGE_SCHEMA, TIME_FIELDS, declare
 from cartlens.session import side_by_side
 from cartlens.sources.api_feed import MESSAGE_COLUMNS, message_ledger, parse_messages
@@ -51,9 +52,10 @@ class CleanActivity(FeedJob):
         self.quarantine = message_ledger(spark, f"{root}/quarantine", ["reason", "payload"])
 
     def absorb(self, batch: DataFrame, version: int) -> None:
-        records = standardize(self.messages(batch), [*MESSAGE_COLUMNS, "well_formed", "payload"])
+        typed = evaluated_once(with_types(self.messages(batch)))
+        records = standardize(typed, [*MESSAGE_COLUMNS, "well_formed", "payload"])
         reason = F.when(F.col("well_formed"), failed_test()).otherwise("malformed")
-        with cached(with_types(records).withColumn("reason", reason)) as judged:
+        with cached(records.withColumn("reason", reason)) as judged:
             side_by_side(
                 self.spark,
                 partial(self.cleaned.add, with_platform(judged.where("reason IS NULL")), version),
@@ -98,7 +100,13 @@ class FirstPerEmail(FeedJob):
 class FeedQuality(FeedJob):
     """Keeps daily counts of deliveries, messages, broken cleaning rules and late sessions."""
 
-    _FAULTS = ("malformed", "invalid_sessions", "invalid_prices", "invalid_statuses", "late_messages")
+    _FAULTS = (
+        "malformed",
+        "invalid_sessions",
+        "invalid_prices",
+        "invalid_statuses",
+        "late_messages",
+    )
     _COUNTS = ("deliveries", "messages", *_FAULTS)
 
     def __init__(self, spark: SparkSession, root: str) -> None:

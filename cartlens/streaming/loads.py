@@ -10,6 +10,7 @@ from cartlens.schemas import declare
 from cartlens.sources.versioned import VersionedTable
 from cartlens.sources.workspace import cached
 from cartlens.streaming.job import StreamJob
+from cartlens.warehouse.dimensions import dim_user
 from cartlens.warehouse.incremental import SessionStore, activity_fact
 
 
@@ -50,18 +51,19 @@ class SessionUpsert(StreamJob):
 
 
 class JobTitleRevenue(StreamJob):
-    """Keeps sessions, purchases and revenue by the job title that ``users`` had on the first run.
+    """Keeps sessions, purchases and revenue by job title.
 
+    The user dimension is built from ``history`` on the first run and does not change afterwards.
     Each batch is summed per user before it meets the dimension, so one busy account cannot
     skew the join, as it would in a stream-to-table join of the rows themselves.
     """
 
     _SUMS = ("total_sessions", "completed_purchases", "total_revenue")
 
-    def __init__(self, spark: SparkSession, root: str, users: DataFrame) -> None:
+    def __init__(self, spark: SparkSession, root: str, history: DataFrame) -> None:
         super().__init__(spark, root)
         self.users = VersionedTable(spark, f"{root}/users", declare(["user_id", "job_title"]))
-        self.users.replace(0, users)
+        self.users.replace(0, dim_user(history))
         schema = StructType.fromDDL(
             "known_user boolean, job_title string, total_sessions bigint, "
             "completed_purchases bigint, total_revenue decimal(28,2)"

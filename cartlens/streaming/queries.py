@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from cartlens.sources.tables import read_table, stream_table
 from cartlens.sources.workspace import new_folder
 from cartlens.streaming import activity, feed, loads
-from cartlens.warehouse.dimensions import dim_user
 
 _SESSION_AND_PURCHASE = """
     message_id user_id transact_id email is_active login_time logout_time
@@ -58,6 +57,6 @@ def stream_session_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_job_title_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue of the stream of loads by the job title in the user dimension."""
-    users = dim_user(read_table(spark, data_dir, "user_activity"))
-    job = loads.JobTitleRevenue(spark, new_folder(spark, "job-title-revenue"), users)
+    history = read_table(spark, data_dir, "user_activity")
+    job = loads.JobTitleRevenue(spark, new_folder(spark, "job-title-revenue"), history)
     return job.catch_up(stream_table(spark, data_dir, "activity_loads"))

@@ -4,7 +4,8 @@ SELECT sent_day, sum(deliveries)::BIGINT AS deliveries, count(*) AS messages,
     count(*) - count(sent_at) AS malformed,
     count(sent_at) FILTER ((login_time <= logout_time) IS NOT TRUE) AS invalid_sessions,
     count(sent_at) FILTER ((price > 0) IS NOT TRUE) AS invalid_prices,
-    count(sent_at) FILTER ((lower(purchase_status) IN ('pending', 'completed', 'failed')) IS NOT TRUE)
+    count(sent_at) FILTER (
+        (lower(purchase_status) IN ('pending', 'completed', 'failed')) IS NOT TRUE)
         AS invalid_statuses,
     count(*) FILTER (sent_at > logout_time + INTERVAL 24 HOUR) AS late_messages
 FROM (

@@ -8,6 +8,6 @@ SELECT * EXCLUDE (login_time, logout_time),
 FROM (
     SELECT message_id, sent_at, price,
         regexp_replace(
-            nullif(COLUMNS('^user_id$|^email$|_time$|^purchase_status$'), ''),
+            nullif(COLUMNS('user_id|email|is_active|_time|product_name|purchase_status'), ''),
             '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')
     FROM ingest_api_messages)

@@ -12,7 +12,8 @@ FROM (
         WHEN EXISTS (
             FROM watermarked_activity earlier
             WHERE earlier.accepted AND earlier.session_id = loaded.session_id
-                AND (earlier.load_date IS NULL OR earlier.load_date < loaded.load_date)) THEN 'known'
+                AND (earlier.load_date IS NULL OR earlier.load_date < loaded.load_date))
+            THEN 'known'
         ELSE 'lost' END AS fate
     FROM watermarked_activity loaded WHERE load_date IS NOT NULL)
 GROUP BY ALL

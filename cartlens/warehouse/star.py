@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.functions.times import day_of
+from cartlens.operators.dedup import distinct_rows
 from cartlens.operators.joins import lookup
 from cartlens.operators.sizing import with_known_size
+from cartlens.operators.skew import HotKeys
 from cartlens.schemas import PLATFORM_COLUMNS
 from cartlens.session import side_by_side
 from cartlens.sources.partitioned import write_clustered
@@ -38,7 +40,7 @@ def _identified(
 ) -> DataFrame:
     """The rows with the dimension's ``user_id`` and attributes, all null without a match."""
     profiles = users.select("user_id", F.col("user_id").alias("known_id"), *attributes)
-    matched = lookup(rows, profiles, ["user_id"], skewed_like=source)
+    matched = lookup(rows, profiles, ["user_id"], hot=HotKeys(source, ["user_id"]))
     return matched.drop("user_id").withColumnRenamed("known_id", "user_id")
 
 
@@ -48,7 +50,8 @@ def session_fact(
     """The staged rows matched to the three dimensions, with repeats removed."""
     rows = _identified(_relabelled(staging, platforms), users, _FACT_USER_ATTRIBUTES, staging)
     tiers = products.select("product_name", "price_tier")
-    return lookup(rows.distinct(), tiers, ["product_name"], skewed_like=staging).select(FACT_COLUMNS)
+    popular = HotKeys(staging, ["product_name"])
+    return lookup(rows.distinct(), tiers, ["product_name"], hot=popular).select(*FACT_COLUMNS)
 
 
 def derive_fact(activity: DataFrame) -> DataFrame:
@@ -58,19 +61,22 @@ def derive_fact(activity: DataFrame) -> DataFrame:
     return session_fact(stage(activity), dim_user(activity), products, platforms)
 
 
-def derive_sessions(activity: DataFrame) -> DataFrame:
-    """The rows of the fact for a single report, without hashed keys, names or product tier.
+def derive_sessions(activity: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Some staged ``columns`` of the fact's rows, for one report without a stored warehouse.
 
-    Those columns follow from user, login and product, so they cannot tell two rows apart, and
-    only the platform dimension is needed to remove repeats. ``user_id`` is still the source's.
+    Hashed keys, names and product tier follow from user, login and product, so they cannot tell
+    two rows apart, and only the platform dimension is needed to remove repeats. The platform
+    labels are the fact's, but ``user_id`` is still the source's.
     """
     platforms = with_known_size(dim_platform(activity), "dim-platform")
-    return _relabelled(activity.select(*STAGED_COLUMNS), platforms).distinct()
+    rows = _relabelled(activity.select(*STAGED_COLUMNS), platforms)
+    return distinct_rows(rows, columns).select(*columns)
 
 
-def derive_identified_sessions(activity: DataFrame) -> DataFrame:
-    """``derive_sessions`` with the fact's ``user_id``: null for users who were never active."""
-    return _identified(derive_sessions(activity), dim_user(activity), (), activity)
+def derive_identified_sessions(activity: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``derive_sessions`` plus the fact's ``user_id``: null for users who were never active."""
+    sessions = derive_sessions(activity, ["user_id", *columns])
+    return _identified(sessions, dim_user(activity), (), activity)
 
 
 def store_by_login_day(fact: DataFrame, path: str) -> DataFrame:

@@ -27,9 +27,15 @@ BAD_TIME_TEXTS = [
     "", " ", "junk", "2024-02-30", "0000-01-01", "2024-01-01T24:00:00", "2024-01-01T10:00", "2024",
     "2024-01-01T10:00:00Z", "2024-01-01T10:00:00.1234567", "2024-1-1", "2024-01-01T10:00:60",
 ]
-NUMBER_TEXTS = ["12.5", "1.2e3", ".5", "5.", "+7", "30", "60", "120", "\t499.99 ", "1000.5", "0.125"]
-BAD_NUMBER_TEXTS = ["", " ", "0", "-0", "-3", "NaN", "inf", "1e999", "$5", "1,249.00", "1d", "0x1p3"]
-PRICES = ["-5", "0", "0.01", "1.01", "499.99", "500", "1000", "1000.50", "1001", "2500", "99999999.99"]
+NUMBER_TEXTS = [
+    "12.5", "1.2e3", ".5", "5.", "+7", "30", "60", "120", "\t499.99 ", "1000.5", "0.125"
+]
+BAD_NUMBER_TEXTS = [
+    "", " ", "0", "-0", "-3", "NaN", "inf", "1e999", "$5", "1,249.00", "1d", "0x1p3"
+]
+PRICES = [
+    "-5", "0", "0.01", "1.01", "499.99", "500", "1000", "1000.50", "1001", "2500", "99999999.99"
+]
 MINUTES = ["-1", "0", "5", "5.01", "29.99", "30", "30.01", "30.02", "60", "120", "120.01"]
 STATUSES = ["completed"] * 4 + ["pending"] * 3 + ["failed", "Completed", "pending ", "refunded"]
 STEPS = [timedelta(0), timedelta(microseconds=1), timedelta(minutes=30), timedelta(hours=168)]
@@ -74,7 +80,9 @@ class AwkwardTables:
     def activity(self, shift_days: int = 0) -> dict:
         login = self.moment(shift_days=shift_days)
         length = self.pick([*STEPS, timedelta(minutes=-1), timedelta(minutes=3), timedelta(days=2)])
-        user = self.pick(["guest"] * 25 + [f"u{number}" for number in range(60)] + ["", "U1", "u1 "])
+        user = self.pick(
+            ["guest"] * 25 + [f"u{number}" for number in range(60)] + ["", "U1", "u1 "]
+        )
         flags = ["no", "Yes"] if user and user.endswith("7") else ["yes"] * 4 + ["no", "2"]
         return {name: self.pick(TEXTS) for name in ACTIVITY_COLUMNS} | {
             "user_id": user,
@@ -100,9 +108,15 @@ class AwkwardTables:
     def payload(self) -> str | None:
         record = self.raw_fields()
         if self.random.random() < 0.3:
-            record |= {"is_active": 1, "price": self.pick([12.5, 7, -1, 1e3]), "extra": {"price": 1}}
+            record |= {
+                "is_active": 1,
+                "price": self.pick([12.5, 7, -1, 1e3]),
+                "extra": {"price": 1},
+            }
         text = json.dumps(record, ensure_ascii=self.random.random() < 0.5)
-        return self.pick([text] * 40 + [text[:-1], text + "x", text * 2, f"[{text}]", "{}", "", "7"])
+        return self.pick(
+            [text] * 40 + [text[:-1], text + "x", text * 2, f"[{text}]", "{}", "", "7"]
+        )
 
     def tables(self) -> dict[str, list]:
         history = [self.activity() for _ in range(400)]

@@ -126,15 +126,26 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple], ordered
 
 @contextmanager
 def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key) for key in changes}
+    before = {key: spark.conf.get(key, None) for key in changes}
     try:
         for key, value in changes.items():
             spark.conf.set(key, value)
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+class Stop(Exception):
+    """Stands for a job being stopped at some point."""
+
+
+def stop(*_args, **_kwargs):
+    raise Stop("stopped for the test")
