@@ -1,11 +1,11 @@
 """What users do from one session to the next, and what they buy together."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.conditions import present
 from cartlens.functions.measures import is_completed, is_in_cart
-from cartlens.functions.times import MICROS_PER_HOUR, day_of, micros_between
+from cartlens.functions.times import MICROS_PER_HOUR, micros_between
 from cartlens.operators.cooccurrence import cooccurrences, with_item_totals
 from cartlens.operators.ordered import greatest_before, least_after, with_running
 from cartlens.operators.random_walk import walk_scores
@@ -14,18 +14,17 @@ from cartlens.schemas import ATTEMPT_KEY
 from cartlens.sources.workspace import materialize
 
 
-def _day_of_busy_users(activity: DataFrame) -> Column:
-    """The login ``day``, by which the timelines of accounts too large for one task are cut."""
-    return HotKeys(activity, ["user_id"]).only(day_of(F.col("login_time"))).alias("day")
+def _timelines(activity: DataFrame) -> DataFrame:
+    """The rows with user, login and product, and the ``period`` by which busy users are cut."""
+    return HotKeys(activity.where(present(*ATTEMPT_KEY)), ["user_id"]).with_periods("login_time")
 
 
 def cart_recovery(activity: DataFrame, within_hours: int = 168) -> DataFrame:
     """Every cart, with the user's next purchase of that product if it came soon enough."""
     login = F.col("login_time")
     attempts = (
-        activity.where(present(*ATTEMPT_KEY))
-        .where(is_in_cart() | is_completed())
-        .groupBy(*ATTEMPT_KEY, _day_of_busy_users(activity))
+        _timelines(activity.where(is_in_cart() | is_completed()))
+        .groupBy(*ATTEMPT_KEY, "period")
         .agg(
             F.bool_or(is_in_cart()).alias("carted"),
             F.bool_or(is_completed()).alias("bought"),
@@ -36,7 +35,7 @@ def cart_recovery(activity: DataFrame, within_hours: int = 168) -> DataFrame:
         attempts,
         ["user_id", "product_name"],
         ["login_time"],
-        F.col("day"),
+        F.col("period"),
         next_purchase=least_after(F.when(F.col("bought"), login)),
     )
     wait = micros_between(login, F.col("next_purchase"))
@@ -57,9 +56,9 @@ def product_journey_rank(activity: DataFrame, damping: float = 0.85) -> DataFram
     A move is two consecutive sessions of a user that look at different products.
     """
     order = ["login_time", "product_name"]
-    views = activity.where(present(*ATTEMPT_KEY)).select(*ATTEMPT_KEY, _day_of_busy_users(activity))
+    views = _timelines(activity).select(*ATTEMPT_KEY, "period").distinct()
     previous = greatest_before(F.struct(*order))
-    journeys = with_running(views.distinct(), ["user_id"], order, F.col("day"), previous=previous)
+    journeys = with_running(views, ["user_id"], order, F.col("period"), previous=previous)
     source, target, weight = F.col("source"), F.col("target"), F.col("weight")
     # Views that are no move keep a null source, so that products without moves still appear.
     arrivals = journeys.groupBy(

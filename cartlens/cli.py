@@ -14,7 +14,7 @@ from cartlens.plans.batch import read_raw_export, run_batch
 from cartlens.reports import archive
 from cartlens.session import build_session
 from cartlens.sources.api_feed import MessageStore
-from cartlens.sources.csv_drops import DropStore, LandingFolder
+from cartlens.sources.csv_drops import DropStore, LandingFolder, audit_drops
 from cartlens.sources.formats import FORMATS, write_export
 from cartlens.sources.synthetic import generate_activity
 from cartlens.sources.tables import read_table, stream_table
@@ -51,7 +51,8 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _generate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write an invented raw export as CSV, and summarise it."""
-    write_export(generate_activity(spark, args.rows, seed=args.seed), args.folder, "csv")
+    records = generate_activity(spark, args.rows, seed=args.seed)
+    write_export(records, args.folder, "csv", replace=False)
     return source_summary(read_raw_export(spark, args.folder))
 
 
@@ -73,6 +74,12 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return named_queries()[args.name](spark, args.data_dir)
 
 
+def _audit_drops(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Check the files of a landing folder against the raw schema, without loading them."""
+    landing = LandingFolder(spark, args.landing_folder)
+    return audit_drops(landing.file_names(), landing.records())
+
+
 def _ingest_drops(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the new files of a landing folder, and show the quarantine."""
     drops = DropStore(spark, args.store)
@@ -124,7 +131,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(handler=handler)
         for path in paths:
             sub.add_argument(path)
-        sub.add_argument("--save", metavar="PATH", help="write the result instead of showing it")
+        sub.add_argument("--save", metavar="PATH", help="write the result to a new folder")
         sub.add_argument("--format", choices=FORMATS, default="parquet", help="format for --save")
         return sub
 
@@ -140,6 +147,7 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command("query", _query, "data_dir")
     query.add_argument("name", choices=named_queries(), metavar="name")
+    command("audit-drops", _audit_drops, "landing_folder")
     command("ingest-drops", _ingest_drops, "landing_folder", "store")
     command("ingest-feed", _ingest_feed, "data_dir", "store")
     load = command("load", _load, "data_dir", "store")
@@ -162,6 +170,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("cartlens").setLevel(logging.INFO)
     result = args.handler(SparkSession.getActiveSession() or build_session(), args)
     if args.save:
-        write_export(result, args.save, args.format)
+        write_export(result, args.save, args.format, replace=False)
     else:
         result.show(_SHOWN_ROWS, truncate=40)

@@ -1,4 +1,7 @@
-"""Product suggestions from what similar viewers looked at."""
+"""Product suggestions from what people with the same favourites looked at.
+
+Rows are first reduced to one per user and product, so no window is longer than the catalogue.
+"""
 
 from datetime import datetime
 
@@ -7,7 +10,6 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.conditions import present
 from cartlens.functions.times import time_literal
-from cartlens.operators.cooccurrence import cooccurrences, with_item_totals
 from cartlens.operators.joins import lookup
 from cartlens.operators.ordered import top_per_group, total_before, with_running
 from cartlens.schemas import ATTEMPT_KEY
@@ -17,20 +19,40 @@ from cartlens.sources.workspace import materialize
 _POPULARITY_WEIGHT = 1e-6
 
 
-def _similar_products(views: DataFrame) -> DataFrame:
-    """For each ``anchor``, the products viewed by the same users, ranked by cosine similarity."""
-    pairs = with_item_totals(cooccurrences(views.drop("views"), "user_id", "product_name"))
-    cosine = F.col("owners") / F.sqrt(F.col("owners_a").cast("double") * F.col("owners_b"))
-    both_ways = F.stack(F.lit(2), "item_a", "item_b", "item_b", "item_a")
-    similar = pairs.select(both_ways.alias("anchor", "candidate"), cosine.alias("similarity"))
+def _favourites(views: DataFrame, favourites: int) -> DataFrame:
+    """Each user's most viewed products (``anchor``), with how many products they have ``seen``."""
+    user = Window.partitionBy("user_id")
+    ranked = views.select(
+        "user_id",
+        F.col("product_name").alias("anchor"),
+        F.col("views").cast("double").alias("weight"),
+        F.count("*").over(user).alias("seen"),
+        F.row_number().over(user.orderBy(F.desc("views"), "product_name")).alias("liking"),
+    )
+    return ranked.where(F.col("liking") <= favourites)
+
+
+def _similar_products(anchors: DataFrame, views: DataFrame, viewers: DataFrame) -> DataFrame:
+    """For each ``anchor``, the products that its fans viewed, ranked by cosine similarity."""
+    shared = (
+        anchors.join(views.withColumnRenamed("product_name", "candidate"), "user_id")
+        .where(F.col("anchor") != F.col("candidate"))
+        .groupBy("anchor", "candidate")
+        .count()
+    )
+    fans = anchors.groupBy("anchor").agg(F.count("*").cast("double").alias("fans"))
+    cosine = F.col("count") / F.sqrt(F.col("fans") * F.col("viewers"))
+    similar = shared.join(viewers, "candidate").join(fans, "anchor")
     closest_first = Window.partitionBy("anchor").orderBy(F.desc("similarity"), "candidate")
-    return similar.withColumn("rank", F.row_number().over(closest_first).cast("long"))
+    return similar.select("anchor", "candidate", cosine.alias("similarity")).withColumn(
+        "rank", F.row_number().over(closest_first).cast("long")
+    )
 
 
-def _popular_products(views: DataFrame) -> DataFrame:
+def _popular_products(viewers: DataFrame) -> DataFrame:
     """All products ranked by their viewers, as the list of the null ``anchor``."""
-    products = views.groupBy(F.col("product_name").alias("candidate")).agg(
-        (-F.count("*")).alias("obscurity"), F.log1p(F.count("*")).alias("similarity")
+    products = viewers.withColumns(
+        {"obscurity": -F.col("viewers"), "similarity": F.log1p("viewers")}
     )
     order = ["obscurity", "candidate"]
     ranked = with_running(products, [], order, F.col("obscurity"), ahead=total_before(F.lit(1)))
@@ -56,21 +78,18 @@ def product_suggestions(
         .agg(F.count("*").alias("views"))
     )
     views = materialize(views, "views")
-    lists = materialize(_similar_products(views).unionByName(_popular_products(views)), "lists")
-
-    user = Window.partitionBy("user_id")
-    anchors = views.select(
-        "user_id",
-        F.col("product_name").alias("anchor"),
-        F.col("views").cast("double").alias("weight"),
-        (F.count("*").over(user) + count).alias("depth"),
-        F.row_number().over(user.orderBy(F.desc("views"), "product_name")).alias("liking"),
+    anchors = materialize(_favourites(views, favourites), "favourites")
+    viewers = views.groupBy(F.col("product_name").alias("candidate")).agg(
+        F.count("*").alias("viewers")
     )
+    lists = _similar_products(anchors, views, viewers).unionByName(_popular_products(viewers))
+    lists = materialize(lists, "product-lists")
+
     fallback = anchors.where("liking = 1").withColumns(
         {"anchor": F.lit(None).cast("string"), "weight": F.lit(_POPULARITY_WEIGHT)}
     )
-    wanted = anchors.where(F.col("liking") <= favourites).unionByName(fallback)
-    places = wanted.withColumn("rank", F.explode(F.sequence(F.lit(1).cast("long"), "depth")))
+    ranks = F.sequence(F.lit(1).cast("long"), F.col("seen") + count)
+    places = anchors.unionByName(fallback).withColumn("rank", F.explode(ranks))
     proposals = lookup(places, lists, ["anchor", "rank"], "inner").select(
         "user_id",
         F.col("candidate").alias("product_name"),

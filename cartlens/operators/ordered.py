@@ -2,7 +2,7 @@
 
 A plain window partitioned by user sends all rows of the busiest user to one task. Here the
 timeline is cut into periods. Rows are sorted only within their key and period, and each period
-passes one summary row to the others, so a key's own window is bounded by the calendar.
+passes one summary row to the others, so a key's own window has one row per period.
 """
 
 from collections.abc import Callable, Sequence
@@ -50,7 +50,7 @@ def with_running(
 
     ``keys`` and ``order`` must not be null, ``order`` must be unique within a key, and ``period``
     must never fall along it. A key whose period is null throughout is not cut and costs no more
-    than a plain window; ``HotKeys.only`` arranges that for all but the hot keys.
+    than a plain window; ``HotKeys.with_periods`` arranges that for all but the hot keys.
     """
     rows = rows.withColumn("_period", period)
     cell = [*keys, "_period"]

@@ -4,10 +4,12 @@ import math
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cartlens.functions.conditions import first_match
+from cartlens.functions.times import time_slot
 
 # Keys are counted in a fixed number of hash slots, which bounds what is shuffled and collected
 # to find the hot ones. A lane may hold 1/_LANES of all rows, and at least _MIN_LANE_ROWS.
@@ -28,29 +30,41 @@ class HotKeys:
         self._slot = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS)).cast("int")
 
     @cached_property
-    def _slots_by_lanes(self) -> dict[int, list[int]]:
-        """The crowded slots, fewer than ``_LANES`` in all, by the power of 4 that splits them."""
+    def _crowded(self) -> list[Row]:
+        """Each ``slot`` that needs several ``lanes``, with its ``count``: under ``_LANES`` rows."""
         load = self._table.groupBy(self._slot.alias("slot")).count()
         lane_rows = F.greatest(F.sum("count") / _LANES, F.lit(_MIN_LANE_ROWS)).alias("lane_rows")
         needs = (
             load.agg(F.collect_list(F.struct("slot", "count")).alias("load"), lane_rows)
             .select(F.inline("load"), "lane_rows")
-            .select("slot", (F.col("count") / F.col("lane_rows")).alias("lanes"))
+            .select("slot", "count", (F.col("count") / F.col("lane_rows")).alias("lanes"))
         )
-        found: dict[int, list[int]] = {}
-        for slot, lanes in needs.where(F.col("lanes") > 1).collect():
-            found.setdefault(4 ** math.ceil(math.log(lanes, 4)), []).append(slot)
-        return found
+        return needs.where(F.col("lanes") > 1).collect()
 
     def exist(self) -> bool:
         """Whether any key is hot."""
-        return bool(self._slots_by_lanes)
+        return bool(self._crowded)
 
     def lanes(self) -> Column:
-        """The number of tasks that a row's key needs: 1 unless it is hot."""
-        rules = [(self._slot.isin(slots), F.lit(n)) for n, slots in self._slots_by_lanes.items()]
+        """The number of tasks that a row's key needs, as a power of 4; 1 unless it is hot."""
+        slots_by_lanes: dict[int, list[int]] = {}
+        for slot, _, lanes in self._crowded:
+            slots_by_lanes.setdefault(4 ** math.ceil(math.log(lanes, 4)), []).append(slot)
+        rules = [(self._slot.isin(slots), F.lit(lanes)) for lanes, slots in slots_by_lanes.items()]
         return first_match(rules).otherwise(1) if rules else F.lit(1)
 
-    def only(self, value: Column) -> Column:
-        """``value`` for the rows of hot keys, and null for all others."""
-        return F.when(self.lanes() > 1, value)
+    def with_periods(self, time: str) -> DataFrame:
+        """The table with a ``period`` that cuts the timelines of hot keys; null for other keys.
+
+        As in a range partitioning, the cuts are the times of randomly drawn rows, two for each
+        lane. A period thus holds about half a lane whether the rows span years or one minute.
+        """
+        if not self.exist():
+            return self._table.withColumn("period", F.lit(None).cast("double"))
+        hot = self.lanes() > 1
+        timed = self._table.withColumn("_time", time_slot(F.col(time), 1).cast("double"))
+        _, count, lanes = self._crowded[0]
+        drawn = timed.where(hot).select("_time").sample(2 * lanes / count, seed=0).collect()
+        cuts = sorted({-math.inf, 0.0, math.inf, *[cut for (cut,) in drawn if cut is not None]})
+        numbered = Bucketizer(splits=cuts, inputCol="_time", outputCol="period").transform(timed)
+        return numbered.withColumn("period", F.when(hot, F.col("period"))).drop("_time")

@@ -19,13 +19,15 @@ from cartlens.operators.reshape import stack_labelled
 from cartlens.plans.metrics import MetricsStore
 from cartlens.reports.archive import describe_run
 from cartlens.reports.suite import save_reports, standard_reports
-from cartlens.schemas import RAW_SCHEMA
 from cartlens.sources.csv_drops import FILE_ORDER, LandingFolder
-from cartlens.sources.formats import export_copies, read_export, store
+from cartlens.sources.formats import export_copies, store
 from cartlens.warehouse.star import build_star_schema
 
 log = logging.getLogger(__name__)
 
+# Spark's CSV reader streams a file, so one task can take a fairly large one.
+_STREAMED_FILE_BYTES = 1 << 30
+
 
 @dataclass(frozen=True)
 class Outputs:
@@ -46,7 +48,7 @@ class Outputs:
 
 def read_raw_export(spark: SparkSession, folder: str) -> DataFrame:
     """The raw export: headered CSV files whose first column is the record's ``row_id``."""
-    return read_export(spark, folder, "csv", RAW_SCHEMA)
+    return LandingFolder(spark, folder, _STREAMED_FILE_BYTES).raw_export()
 
 
 def prepare(

@@ -1,16 +1,18 @@
 """A landing folder of raw CSV files, whose headers differ and whose cells may span lines."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from cartlens.functions.csv_text import cell_named, split_cells
 from cartlens.functions.text import empty_to_null
-from cartlens.operators.sizing import spread
-from cartlens.schemas import RAW_FIELDS, UNUSED_RAW_FIELDS, declare
+from cartlens.schemas import RAW_FIELDS, RAW_SCHEMA, UNUSED_RAW_FIELDS, declare
 from cartlens.sources.csv_records import records_of_files, records_of_lines
+from cartlens.sources.formats import read_export
 from cartlens.sources.versioned import VersionedTable
 
 # The columns that give the order of records across a whole folder.
@@ -31,41 +33,68 @@ class LandingFolder:
     whole_file_bytes: int = 32 << 20
     escaped_names: bool = False
 
+    def file_names(self) -> DataFrame:
+        """The ``file_name`` of every file, empty ones included."""
+        paths = pa.table({"path": pa.array(self._listing().inputFiles(), pa.string())})
+        return self.spark.createDataFrame(paths).select(self._name_in(F.col("path")))
+
     def records(self, skip: DataFrame | None = None) -> DataFrame:
         """The numbered records of all files, except those whose ``file_name`` is in ``skip``."""
-        size = F.col("_metadata.file_size")
         changed = F.unix_micros(F.col("_metadata.file_modification_time"))
+        name = self._name_in(F.col("_metadata.file_path"))
 
-        def pending(files: DataFrame, *columns: Column) -> DataFrame:
-            named = files.select(self._file_name().alias("file_name"), *columns)
-            return named if skip is None else named.join(skip, "file_name", "left_anti")
+        def pending(rows: DataFrame) -> DataFrame:
+            return rows if skip is None else rows.join(skip, "file_name", "left_anti")
 
-        listing = self.spark.read.format("binaryFile").load(self.path)
-        listing = pending(listing, size.alias("size"), changed.alias("changed"))
-        largest, oldest = listing.agg(F.max("size"), F.min("changed")).first()
+        listing = pending(self._listing().select(name, _size(), changed.alias("changed")))
+        largest, oldest = listing.agg(F.max("file_size"), F.min("changed")).first()
         # Filters on file metadata apply to the listing, so older files are not even opened.
-        recent, whole = changed >= F.lit(oldest).cast("long"), size <= self.whole_file_bytes
-
-        texts = self.spark.read.text(self.path, wholetext=True).where(recent & whole)
-        records = records_of_files(pending(texts, F.col("value").alias("content")))
+        recent = changed >= F.lit(oldest).cast("long")
+        texts = self.spark.read.text(self.path, wholetext=True).where(recent & self._is_small())
+        records = records_of_files(pending(texts.select(name, F.col("value").alias("content"))))
         if largest is not None and largest > self.whole_file_bytes:
-            lines = pending(
-                self.spark.read.text(self.path, lineSep="\n").where(recent & ~whole),
-                F.col("_metadata.file_block_start").alias("block"),
-                F.monotonically_increasing_id().alias("line_no"),
-                F.col("value").alias("line"),
-            )
-            records = records.unionByName(records_of_lines(lines))
+            records = records.unionByName(records_of_lines(pending(self._large_file_lines(recent))))
         return records.withColumn("record_no", F.col("record_no").cast("long"))
 
     def raw_activity(self) -> DataFrame:
         """The well-formed records as raw activity, with ``FILE_ORDER`` in place of a row id."""
-        well_formed = as_raw_activity(self.records()).where(F.col("outcome") == "record")
+        well_formed = with_fields(self.records(), RAW_FIELDS).where(F.col("outcome") == "record")
         return well_formed.select(*FILE_ORDER, *RAW_FIELDS)
 
-    def _file_name(self) -> Column:
-        name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-        return F.url_decode(name) if self.escaped_names else name
+    def raw_export(self) -> DataFrame:
+        """The folder as one export, whose files all have the header of the raw schema.
+
+        Spark's own CSV reader takes all files but the large ones, which it could not split.
+        """
+        rows = read_export(self.spark, self.path, "csv", RAW_SCHEMA).where(self._is_small())
+        if self._listing().where(~self._is_small()).isEmpty():
+            return rows
+        records = records_of_lines(self._large_file_lines(F.lit(True)))
+        split = with_fields(records, RAW_SCHEMA.names).where(F.col("outcome") != "header")
+        return rows.unionByName(split.select(F.col("row_id").try_cast("long"), *RAW_FIELDS))
+
+    def _listing(self) -> DataFrame:
+        return self.spark.read.format("binaryFile").load(self.path)
+
+    def _is_small(self) -> Column:
+        return _size() <= self.whole_file_bytes
+
+    def _large_file_lines(self, wanted: Column) -> DataFrame:
+        lines = self.spark.read.text(self.path, lineSep="\n").where(wanted & ~self._is_small())
+        return lines.select(
+            self._name_in(F.col("_metadata.file_path")),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("line_no"),
+            F.col("value").alias("line"),
+        )
+
+    def _name_in(self, uri: Column) -> Column:
+        name = F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
+        return (F.url_decode(name) if self.escaped_names else name).alias("file_name")
+
+
+def _size() -> Column:
+    return F.col("_metadata.file_size")
 
 
 def _outcome(cells: Column) -> Column:
@@ -76,8 +105,8 @@ def _outcome(cells: Column) -> Column:
     )
 
 
-def as_raw_activity(records: DataFrame) -> DataFrame:
-    """Add the raw fields, found by the file's own header, and the ``outcome`` of each record.
+def with_fields(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add the named fields, found by the file's own header, and the ``outcome`` of each record.
 
     It is ``header``, ``record``, or ``malformed`` if the number of cells is not the header's.
     """
@@ -86,7 +115,7 @@ def as_raw_activity(records: DataFrame) -> DataFrame:
         *FILE_ORDER,
         "record",
         _outcome(cells).alias("outcome"),
-        *[empty_to_null(cell_named(header, cells, name)).alias(name) for name in RAW_FIELDS],
+        *[empty_to_null(cell_named(header, cells, name)).alias(name) for name in names],
     )
 
 
@@ -103,7 +132,7 @@ class DropStore:
 
     def ingest(self, landing: LandingFolder) -> None:
         """Load the files that no earlier run has loaded, in one pass over their text."""
-        rows = as_raw_activity(landing.records(skip=self.loaded_files()))
+        rows = with_fields(landing.records(skip=self.loaded_files()), RAW_FIELDS)
         original = F.when(F.col("outcome") != "record", F.col("record"))
         self._table.append(self._table.version() + 1, rows.withColumn("record", original))
 
@@ -120,20 +149,16 @@ class DropStore:
         return self._table.read(["header"]).select("file_name", F.col("record").alias("header"))
 
 
-def audit_drops(files: DataFrame) -> DataFrame:
+def audit_drops(files: DataFrame, records: DataFrame) -> DataFrame:
     """Per file: its records, malformed records, and how its header differs from the raw schema.
 
-    ``files`` has ``file_name`` and ``content``. A file is ``loadable`` if it has every field
-    that cleaning reads.
+    ``files`` names all files, also those without ``records``. A file is ``loadable`` if it has
+    every field that cleaning reads.
     """
     outcome = _outcome(split_cells(F.col("record")))
-    counted = (
-        records_of_files(spread(files))
-        .groupBy("file_name", "header")
-        .agg(
-            F.count_if(F.col("record_no") > 0).alias("records"),
-            F.count_if(outcome == "malformed").alias("malformed_records"),
-        )
+    counted = records.groupBy("file_name", "header").agg(
+        F.count_if(F.col("record_no") > 0).alias("records"),
+        F.count_if(outcome == "malformed").alias("malformed_records"),
     )
     header = F.coalesce(F.col("header"), F.array().cast("array<string>"))
     missing = F.array_except(F.lit(RAW_FIELDS), header)

@@ -16,7 +16,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return [status.getPath().getName() for status in system.listStatus(location)]
+    # Joined in the JVM, since fetching thousands of names one by one takes seconds.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    listing = spark._jvm.scala.collection.mutable.ArraySeq.make(paths).mkString("\n")
+    return [path.rpartition("/")[2] for path in listing.splitlines()]
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -34,10 +34,10 @@ _READ_OPTIONS = {
 }
 
 
-def write_export(rows: DataFrame, path: str, file_format: str) -> None:
-    """Write ``rows`` to ``path``, replacing an earlier export there."""
+def write_export(rows: DataFrame, path: str, file_format: str, replace: bool = True) -> None:
+    """Write ``rows`` to ``path``. An earlier export there is replaced, or else is an error."""
     writer = rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
-    writer.mode("overwrite").save(path)
+    writer.mode("overwrite" if replace else "error").save(path)
 
 
 def read_export(spark: SparkSession, path: str, file_format: str, schema: StructType) -> DataFrame:

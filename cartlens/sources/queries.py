@@ -6,6 +6,7 @@ from cartlens.operators.reshape import stack_labelled
 from cartlens.operators.sizing import spread
 from cartlens.sources.api_feed import MessageStore
 from cartlens.sources.csv_drops import audit_drops
+from cartlens.sources.csv_records import records_of_files
 from cartlens.sources.formats import export_copies
 from cartlens.sources.tables import read_table
 from cartlens.sources.workspace import new_folder
@@ -13,7 +14,8 @@ from cartlens.sources.workspace import new_folder
 
 def csv_drop_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each landed CSV file for missing and unknown columns and for malformed records."""
-    return audit_drops(read_table(spark, data_dir, "csv_drops"))
+    files = read_table(spark, data_dir, "csv_drops")
+    return audit_drops(files, records_of_files(spread(files)))
 
 
 def ingest_api_messages(spark: SparkSession, data_dir: str) -> DataFrame:

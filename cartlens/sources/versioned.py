@@ -7,6 +7,7 @@ completely or not at all, and a writer that stops half-way leaves the previous o
 One writer at a time is assumed. Nothing is deleted; see ``superseded_folders``.
 """
 
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from cartlens.operators.joins import upsert
-from cartlens.operators.sizing import grouped_for_write
+from cartlens.operators.sizing import estimated_bytes, grouped_for_write
 from cartlens.sources import filesystem
 
 NO_VERSION = -1
@@ -48,9 +49,13 @@ class VersionedTable:
         """The newest complete version, or ``NO_VERSION``."""
         return max(self._versions(), default=NO_VERSION)
 
-    def folders(self) -> list[str]:
-        """The folders that make up the table now, oldest first, relative to ``root``."""
-        return self._folders_of(self.version())
+    def folders(self, partitions: Iterable[str | None] | None = None) -> list[str]:
+        """The current folders of the table, or of some ``partitions``, oldest first."""
+        folders = self._folders_of(self.version())
+        if partitions is None:
+            return folders
+        wanted = {_NULL_PARTITION if value is None else value for value in partitions}
+        return [folder for folder in folders if _partition_of(folder) in wanted]
 
     def superseded_folders(self) -> list[str]:
         """Folders that only older versions use, for the storage's retention policy to remove."""
@@ -68,11 +73,7 @@ class VersionedTable:
 
     def read(self, partitions: Iterable[str | None] | None = None) -> DataFrame:
         """The current rows. With ``partitions``, no other partition is even listed."""
-        folders = self.folders()
-        if partitions is not None:
-            wanted = {_NULL_PARTITION if value is None else value for value in partitions}
-            folders = [folder for folder in folders if _partition_of(folder) in wanted]
-        return self.read_folders(folders).drop("version")
+        return self.read_folders(self.folders(partitions)).drop("version")
 
     def read_written(self, version: int) -> DataFrame:
         """The rows that one version wrote."""
@@ -89,10 +90,12 @@ class VersionedTable:
         reader = self.spark.read.schema(schema).option("basePath", self.root)
         return reader.parquet(*[f"{self.root}/{name}" for name in folders]).select(*schema.names)
 
-    def append(self, version: int, rows: DataFrame) -> None:
-        """Add ``rows`` to the table."""
+    def append(self, version: int, rows: DataFrame, superseding: Iterable[str] = ()) -> None:
+        """Add ``rows`` to the table, in place of the ``superseding`` folders if any are named."""
         if version > self.version():
-            self._commit(version, self.folders() + self._write(version, rows))
+            dropped = set(superseding)
+            kept = [folder for folder in self.folders() if folder not in dropped]
+            self._commit(version, kept + self._write(version, rows))
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` has rows for, or all of an unpartitioned table."""
@@ -135,7 +138,8 @@ class KeyedTable:
 
     Changed users or emails fall all over the table, so rewriting what they touch would rewrite
     everything. An upsert therefore stores only its changes, and readers let them supersede older
-    rows. Once ``max_changes`` such versions have gathered, the next upsert folds them in.
+    rows. Once ``max_changes`` such versions have gathered they are merged into one, and only
+    when they have grown to a quarter of the table is the table itself rewritten.
     """
 
     def __init__(
@@ -156,7 +160,23 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows of every key."""
+        return self._newest_in(self.storage.folders())
+
+    def upsert(self, version: int, changes: DataFrame) -> None:
+        """Replace all rows of every key that ``changes`` holds."""
+        due = self._due_for_merging()
+        if due:
+            changes = upsert(self._newest_in(due), changes, self.keys)
+        self.storage.append(version, changes, superseding=due)
+
+    def _due_for_merging(self) -> list[str]:
         folders = self.storage.folders()
+        if len(folders) <= self.max_changes:
+            return []
+        base, changes = map(self.storage.read_folders, (folders[:1], folders[1:]))
+        return folders[1:] if 4 * estimated_bytes(changes) < estimated_bytes(base) else folders
+
+    def _newest_in(self, folders: list[str]) -> DataFrame:
         rows = self.storage.read_folders(folders)
         if len(folders) > 1:
             changes = self.storage.read_folders(folders[1:])
@@ -165,19 +185,13 @@ class KeyedTable:
             rows = rows.join(newest, [*same_key, rows["version"] < newest["newest"]], "left_anti")
         return rows.drop("version")
 
-    def upsert(self, version: int, changes: DataFrame) -> None:
-        """Replace all rows of every key that ``changes`` holds."""
-        if len(self.storage.folders()) <= self.max_changes:
-            self.storage.append(version, changes)
-        else:
-            self.storage.replace(version, upsert(self.read(), changes, self.keys))
-
 
 class Ledger:
     """An append-only table that takes each key once, however late it comes again.
 
     Copies of a row share its date partition, so only the partitions that new rows fall into are
     searched for them. Unlike deduplication state with a watermark, it never forgets a key.
+    A partition that has gathered ``max_parts`` folders is merged into one with the next addition.
     """
 
     def __init__(
@@ -187,13 +201,16 @@ class Ledger:
         schema: StructType,
         keys: Sequence[str],
         partition_by: str,
+        max_parts: int = 32,
     ) -> None:
-        self.storage = VersionedTable(spark, root, schema, partition_by)
+        stamped = StructType([*schema, StructField("added_in", LongType())])
+        self.storage = VersionedTable(spark, root, stamped, partition_by)
         self.keys = list(keys)
+        self.max_parts = max_parts
 
     def read(self) -> DataFrame:
         """All rows, without the partition column."""
-        return self.storage.read().drop(self.storage.partition_by)
+        return self.storage.read().drop(self.storage.partition_by, "added_in")
 
     def add(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Store those of ``rows`` that are new, as ``version`` or else as the next version.
@@ -207,5 +224,11 @@ class Ledger:
             if reached != NO_VERSION:
                 stored = self.storage.read(self.storage.touched_by(rows))
                 rows = rows.join(stored, self.keys, "left_anti")
-            self.storage.append(version, rows)
-        return self.storage.read_written(version)
+            parts = Counter(map(_partition_of, self.storage.folders()))
+            due = self.storage.folders(name for name in parts if parts[name] >= self.max_parts)
+            stamped = rows.withColumn("added_in", F.lit(version))
+            names = self.storage.schema.names
+            merged = stamped.select(*names).union(self.storage.read_folders(due).select(*names))
+            self.storage.append(version, merged, superseding=due)
+        written = self.storage.read_written(version)
+        return written.where(F.col("added_in") == version).drop("added_in")

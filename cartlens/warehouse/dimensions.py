@@ -12,7 +12,6 @@ from cartlens.functions.bands import product_tier
 from cartlens.functions.conditions import present
 from cartlens.functions.keys import session_keys
 from cartlens.functions.measures import is_active
-from cartlens.functions.times import day_of
 from cartlens.operators.ordered import greatest_before, least_after, total_before, with_running
 from cartlens.operators.skew import HotKeys
 from cartlens.schemas import PLATFORM_COLUMNS
@@ -80,14 +79,14 @@ def user_profile_history(activity: DataFrame) -> DataFrame:
     A version starts wherever the profile differs from the one just before, in order of
     ``account_updated``. The last version of a user has no ``valid_to``.
     """
-    updated = F.col("account_updated")
-    day = HotKeys(activity, ["user_id"]).only(day_of(updated))
+    dated = activity.where(present("user_id", "account_updated"))
     updates = (
-        activity.where(present("user_id", "account_updated"))
-        .groupBy("user_id", updated.alias("valid_from"), day.alias("day"))
+        HotKeys(dated, ["user_id"])
+        .with_periods("account_updated")
+        .groupBy("user_id", F.col("account_updated").alias("valid_from"), "period")
         .agg(F.struct(*[F.max(name).alias(name) for name in TRACKED_ATTRIBUTES]).alias("profile"))
     )
-    timeline = (["user_id"], ["valid_from"], F.col("day"))
+    timeline = (["user_id"], ["valid_from"], F.col("period"))
     compared = with_running(
         updates, *timeline, previous=greatest_before(F.struct("valid_from", "profile"))
     )

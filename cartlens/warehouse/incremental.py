@@ -143,6 +143,7 @@ def late_load_audit(history: DataFrame, loads: DataFrame) -> DataFrame:
     simply the greatest login of the history and of all earlier loads.
     """
     login, day = F.col("login_time"), F.col("load_date")
+    # With one row per load date, the calendar bounds both this window and its broadcast.
     earlier = Window.orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
     watermark = F.greatest(history.agg(F.max(login)).scalar(), F.max("newest").over(earlier))
     one_per_load = loads.groupBy(day).agg(F.max(login).alias("newest"))

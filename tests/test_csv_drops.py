@@ -5,12 +5,20 @@ import random
 import pytest
 
 from cartlens.plans.batch import clean_landing_folder
-from cartlens.schemas import RAW_FIELDS, UNUSED_RAW_FIELDS
+from cartlens.schemas import RAW_FIELDS, RAW_SCHEMA, UNUSED_RAW_FIELDS
 from cartlens.sources import queries
-from cartlens.sources.csv_drops import DropStore, LandingFolder
+from cartlens.sources.csv_drops import DropStore, LandingFolder, audit_drops
 from tests import by_hand
 from tests.awkward_tables import AwkwardTables
-from tests.support import assert_same_rows, raw_record, run_sql, settings, tuples, write_tables
+from tests.support import (
+    assert_same_rows,
+    frame,
+    raw_record,
+    run_sql,
+    settings,
+    tuples,
+    write_tables,
+)
 
 # Made-up files with deliberately odd names, headers and records.
 ODD_FILES = {
@@ -92,3 +100,14 @@ def test_audit_equals_reading_by_hand(spark, tmp_path, files):
         expected.append((name, len(records), malformed, *lists, missing <= set(UNUSED_RAW_FIELDS)))
     audit = queries.csv_drop_audit(spark, write_tables(tmp_path, csv_drops=files.items()))
     assert_same_rows(tuples(audit), expected)
+    landing = LandingFolder(spark, land(tmp_path / "in", files))
+    assert_same_rows(tuples(audit_drops(landing.file_names(), landing.records())), expected)
+
+
+def test_a_raw_export_is_the_same_from_small_and_from_split_files(spark, tmp_path):
+    records = [raw_record(number) for number in range(100)]
+    parts = {"small.csv": records[:3], "large.csv": records[3:]}
+    folder = land(tmp_path, {name: as_csv(rows, RAW_SCHEMA.names) for name, rows in parts.items()})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        found = tuples(LandingFolder(spark, folder, whole_file_bytes=5_000).raw_export())
+    assert_same_rows(found, tuples(frame(spark, records, RAW_SCHEMA)))

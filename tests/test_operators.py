@@ -1,11 +1,13 @@
 import random
 from collections import Counter
+from datetime import timedelta
 from itertools import combinations_with_replacement
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cartlens.functions.times import time_literal
 from cartlens.operators.components import connected_components
 from cartlens.operators.cooccurrence import cooccurrences
 from cartlens.operators.dedup import first_per_key
@@ -21,7 +23,7 @@ from cartlens.operators.quantiles import exact_quantiles
 from cartlens.operators.random_walk import walk_scores
 from cartlens.operators.skew import HotKeys
 from tests import by_hand
-from tests.support import assert_same_rows, frame, plan_of, settings, tuples
+from tests.support import assert_same_rows, at, frame, plan_of, settings, tuples
 
 
 @pytest.fixture
@@ -57,9 +59,14 @@ def test_lookup_spreads_a_hot_key_over_the_tasks(spark, skewed):
         assert max(Counter(task for _, task in tuples(joined)).values()) < 30_000 / 10
 
 
-def test_only_crowded_keys_are_hot(spark, skewed):
-    cut = skewed.where(HotKeys(skewed, ["key"]).only(F.lit(True))).select("key").distinct()
-    assert set(tuples(cut)) == {(0,), (None,)}
+def test_only_hot_keys_are_cut_and_a_burst_is_cut_too(skewed):
+    squeezed = F.when(F.col("id") < 20_000, F.col("id")).otherwise(F.col("id") * 10**9)
+    time = time_literal(at("2024-01-01")) + F.lit(timedelta(microseconds=1)) * squeezed
+    periods = HotKeys(skewed.withColumn("time", time), ["key"]).with_periods("time")
+    sizes = Counter(tuples(periods.where("period IS NOT NULL").select("key", "period")))
+    assert {key for key, _ in sizes} == {0, None}
+    assert sizes.total() == skewed.where("key = 0 OR key IS NULL").count()
+    assert max(sizes.values()) < 1_500
     assert not HotKeys(skewed, ["id"]).exist()
 
 

@@ -103,6 +103,25 @@ def test_ledger_takes_each_key_once_and_repeats_its_answer(spark, tmp_path):
     assert sorted(tuples(ledger.read())) == [("a", 1), ("b", 2)]
 
 
+def test_small_changes_do_not_rewrite_a_large_keyed_table(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path), StructType.fromDDL(SCHEMA), ["key"], max_changes=2)
+    keyed.upsert(0, frame(spark, [(str(number), 0, None) for number in range(20_000)], SCHEMA))
+    for version, key in enumerate("1212", 1):
+        keyed.upsert(version, frame(spark, [(key, version, None)], SCHEMA))
+    assert keyed.storage.folders() == ["version=0", "version=3", "version=4"]
+    assert sorted(tuples(keyed.read().where("value > 0"))) == [("1", 3, None), ("2", 4, None)]
+    assert keyed.read().count() == 20_000
+
+
+def test_ledger_merges_a_fragmented_partition(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path), StructType.fromDDL(SCHEMA), ["key"], "day", max_parts=2)
+    for key in "abcd":
+        rows = frame(spark, {("a", 0, MONDAY), (key, 0, MONDAY)}, SCHEMA)
+        assert tuples(ledger.add(rows)) == [(key, 0, MONDAY)]
+        assert len(ledger.storage.folders()) <= 2
+    assert sorted(tuples(ledger.read())) == [(key, 0) for key in "abcd"]
+
+
 def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
     stored = materialize(spark.range(3).withColumn("twice", F.col("id") * 2), "numbers")
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
