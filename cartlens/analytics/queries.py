@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlens.analytics import accounts, concurrency, estimates, journeys, retention
+from cartlens.analytics import accounts, concurrency, customers, estimates, journeys, retention
 from cartlens.sources.tables import DEFAULT_AS_OF, read_table
 
 
@@ -73,3 +73,13 @@ def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dominant accounts, addresses and user agents."""
     names = ["user_id", "ip_address", "user_agent"]
     return estimates.frequent_values(_activity(spark, data_dir), names)
+
+
+def rfm_scores(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Every buyer scored by how recently, how often and for how much they bought."""
+    return customers.rfm_scores(_activity(spark, data_dir), as_of)
+
+
+def time_to_first_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users of each sign-up month buy within a day, a week, a month, or ever."""
+    return customers.time_to_first_purchase(_activity(spark, data_dir))

@@ -11,6 +11,7 @@ from cartlens.functions.conditions import holds
 from cartlens.functions.measures import is_completed, sum_or_zero
 from cartlens.functions.text import strip
 from cartlens.operators.joins import lookup
+from cartlens.operators.reshape import evaluated_once
 from cartlens.operators.sizing import spread
 
 
@@ -98,7 +99,7 @@ def _holds_all_invariants() -> Column:
 
 def holding_invariants(raw: DataFrame) -> DataFrame:
     """The raw records that hold all invariants of their source, with typed times and numbers."""
-    return with_types(raw).where(_holds_all_invariants())
+    return evaluated_once(with_types(raw)).where(_holds_all_invariants())
 
 
 def source_summary(raw: DataFrame) -> DataFrame:

@@ -54,6 +54,13 @@ def source_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return losses.source_summary(_raw(spark, data_dir))
 
 
+def accepted_source_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw records that hold the invariants of their source, with the values tested."""
+    accepted = losses.holding_invariants(_raw(spark, data_dir))
+    times = ["login_time", "logout_time", "account_created", "account_updated"]
+    return accepted.select("row_id", *times, "price")
+
+
 def classify_user_agents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The device, system and browser of every raw record."""
     return records.with_platform(_raw(spark, data_dir)).select("row_id", *PLATFORM_COLUMNS)

@@ -57,7 +57,7 @@ def exact_quantiles(
 
     sizes = {name: sum(item.size for item in bins if item.name == name) for name in names}
     positions = {
-        name: [Fraction(p) * (size - 1) for p in probabilities if size]
+        name: [Fraction(str(p)) * (size - 1) for p in probabilities if size]
         for name, size in sizes.items()
     }
     while True:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlens.cleaning.records import clean
 from cartlens.functions.keys import session_keys
-from cartlens.quality import integrity, profiles, source
+from cartlens.quality import drift, integrity, profiles, source
 from cartlens.sources.tables import DEFAULT_AS_OF, read_table
 from cartlens.sources.workspace import materialize
 from cartlens.warehouse.queries import fresh_star_schema
@@ -59,3 +59,19 @@ def source_freshness(
 def account_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many source rows have times out of order or a flag that contradicts their deletion."""
     return source.account_consistency(read_table(spark, data_dir, "user_activity"))
+
+
+def load_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the statuses, products, platforms and bands of each load are from the history's."""
+    history = read_table(spark, data_dir, "user_activity")
+    return drift.load_drift(history, read_table(spark, data_dir, "activity_loads"))
+
+
+def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's sessions against the four weeks before, with outages and floods marked."""
+    return drift.daily_volume_anomalies(read_table(spark, data_dir, "user_activity"))
+
+
+def platform_label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored device, system and browser labels that the current rules would not give."""
+    return drift.platform_label_drift(read_table(spark, data_dir, "user_activity"))

@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.measures import is_completed, mean, rate, ratio, revenue, rounded
-from cartlens.functions.times import MICROS_PER_HOUR, MICROS_PER_MINUTE, hour_of, micros_between
+from cartlens.functions.times import (
+    MICROS_PER_HOUR,
+    MICROS_PER_MINUTE,
+    day_of,
+    hour_of,
+    micros_between,
+)
 from cartlens.operators.joins import lookup
 from cartlens.operators.skew import HotKeys
 from cartlens.schemas import PLATFORM_COLUMNS
@@ -35,6 +41,19 @@ def hourly_engagement(fact: DataFrame, top: int = 24) -> DataFrame:
     return hours.orderBy(F.desc("total_sessions"), F.asc_nulls_last("hour_of_day")).limit(top)
 
 
+def weekly_rhythm(fact: DataFrame) -> DataFrame:
+    """Sessions, length, conversion and revenue per ISO weekday (1 is Monday) and hour, 0 to 23."""
+    login = F.col("login_time")
+    slot = (F.weekday(day_of(login)) + 1).alias("weekday"), F.hour(login).alias("hour")
+    slots = fact.where(login.isNotNull()).groupBy(*slot)
+    return slots.agg(
+        F.count("*").alias("total_sessions"),
+        mean(F.col("session_duration_minutes")).alias("avg_session_duration"),
+        rate(is_completed()).alias("conversion_rate"),
+        rounded(F.sum(revenue())).alias("revenue"),
+    )
+
+
 def session_detail(
     fact: DataFrame, users: DataFrame, top: int = 50, hot: HotKeys | None = None
 ) -> DataFrame:

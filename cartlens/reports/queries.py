@@ -78,6 +78,11 @@ def hourly_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.hourly_engagement(fact)
 
 
+def weekly_rhythm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, conversion and revenue of each hour of the week."""
+    return engagement.weekly_rhythm(_sessions(spark, data_dir, "login_time", _LENGTH, *_PURCHASE))
+
+
 def session_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 50 valid sessions of active users by state."""
     fact = _sessions(spark, data_dir, "user_id", "login_time", "logout_time")

@@ -68,6 +68,11 @@ def partitioned_fact_write(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def activity_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history in the columns of the narrow fact that loads are merged into."""
+    return incremental.activity_fact(_history(spark, data_dir))
+
+
 def upsert_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The narrow fact after merging every load into it by session."""
     store = incremental.SessionStore(spark, new_folder(spark, "sessions"), "month")
