@@ -12,7 +12,7 @@ from cartlens.functions.measures import is_completed, sum_or_zero
 from cartlens.functions.text import strip
 from cartlens.operators.joins import lookup
 from cartlens.operators.reshape import evaluated_once
-from cartlens.operators.sizing import spread
+from cartlens.operators.sizing import spread, with_known_size
 
 
 def _repeated_emails(raw: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def _repeated_emails(raw: DataFrame) -> DataFrame:
     emails = raw.groupBy(stripped_email().alias("email")).agg(
         F.min("row_id").alias("first_row_id"), F.count("*").alias("records")
     )
-    return emails.where(F.col("records") > 1).drop("records")
+    return with_known_size(emails.where(F.col("records") > 1).drop("records"), "repeated-emails")
 
 
 def rejected_records(raw: DataFrame) -> DataFrame:

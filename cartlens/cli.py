@@ -133,6 +133,7 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(path)
         sub.add_argument("--save", metavar="PATH", help="write the result to a new folder")
         sub.add_argument("--format", choices=FORMATS, default="parquet", help="format for --save")
+        sub.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
         return sub
 
     generate = command("generate", _generate, "folder")
@@ -160,7 +161,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command. Master, memory and ``spark.checkpoint.dir`` come from ``spark-submit``."""
+    """Run one command. Spark settings come from ``spark-submit``, and ``--conf`` overrides them."""
     args = _parser().parse_args(arguments)
     if args.command == "list":
         for name, query in named_queries().items():
@@ -168,7 +169,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cartlens").setLevel(logging.INFO)
-    result = args.handler(SparkSession.getActiveSession() or build_session(), args)
+    spark = build_session(dict(setting.split("=", 1) for setting in args.conf))
+    result = args.handler(spark, args)
     if args.save:
         write_export(result, args.save, args.format, replace=False)
     else:

@@ -62,7 +62,7 @@ def ratio(total: Column, count: Column, places: int = 2) -> Column:
 
 def percentage(part: Column, whole: Column) -> Column:
     """``part`` as a percentage of ``whole`` to two places; null if ``whole`` is 0."""
-    return ratio(part * 100, whole)
+    return rounded(F.try_divide(part.cast("decimal(19,0)") * 100, whole))
 
 
 def unrounded_percentage(part: Column, whole: Column) -> Column:

@@ -28,6 +28,11 @@ def strip(text: Column) -> Column:
     return F.btrim(empty_to_null(text), F.lit(WHITE_SPACE))
 
 
+def unescape_uri(text: Column) -> Column:
+    """Part of a file's URI with its percent escapes decoded. A plus sign stays a plus sign."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
 def _shaped_like(text: Column, pattern: str) -> Column:
     """The stripped text if all of it matches ``pattern``, else null.
 

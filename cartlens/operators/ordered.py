@@ -74,8 +74,8 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``count`` rows of every group, numbered from 1 in ``place``.
 
-    Spark applies the limit inside each task before it shuffles, so a group of any size sends at
-    most ``count`` rows per task.
+    Spark applies a limit of up to 1,000 inside each task before it shuffles, so a group of any
+    size sends at most ``count`` rows per task.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count)

@@ -27,7 +27,11 @@ class HotKeys:
 
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
         self._table = table
-        self._slot = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS)).cast("int")
+        self._keys = keys
+
+    @cached_property
+    def _slot(self) -> Column:
+        return F.pmod(F.xxhash64(*self._keys), F.lit(_SLOTS)).cast("int")
 
     @cached_property
     def _crowded(self) -> list[Row]:

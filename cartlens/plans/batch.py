@@ -5,7 +5,7 @@ stopped is therefore finished by starting it again, and nothing is ever doubled.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -112,10 +112,14 @@ def run_batch(
         **{f"published_{name}": rows for name, rows in published.items()},
     }
     saved = describe_run(spark, outputs.reports, run_time).select("report", "row_count", "revenue")
-    totals = {name: _totals(rows) for name, rows in tables.items()}
-    return stack_labelled("output", totals).union(saved)
+    return _totals(tables).union(saved)
 
 
-def _totals(rows: DataFrame) -> DataFrame:
-    amount = stable_sum(revenue()) if "price" in rows.columns else F.lit(None).cast("double")
-    return rows.agg(F.count("*").alias("row_count"), amount.alias("revenue"))
+def _totals(tables: Mapping[str, DataFrame]) -> DataFrame:
+    count, amount = F.count("*").alias("row_count"), stable_sum(revenue()).alias("revenue")
+    no_amount = F.lit(None).cast("double").alias("revenue")
+    totals = {
+        name: rows.agg(count, amount if "price" in rows.columns else no_amount)
+        for name, rows in tables.items()
+    }
+    return stack_labelled("output", totals)

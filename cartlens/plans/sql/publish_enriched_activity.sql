@@ -2,8 +2,8 @@
 -- uses: cleaned_activity
 SELECT * EXCLUDE (edges),
     strftime(account_created, '%Y-%m') AS cohort_date,
-    coalesce(floor((epoch_us(login_time) - epoch_us(account_created)) / 86400e6), 0)::BIGINT
-        AS user_age_days,
+    coalesce(login_time::DATE - account_created::DATE
+        - (login_time::TIME < account_created::TIME)::INTEGER, 0) AS user_age_days,
     CASE WHEN session_duration_minutes > 120 THEN 'High'
         WHEN session_duration_minutes > 60 THEN 'Medium'
         WHEN session_duration_minutes > 30 THEN 'Low'

@@ -13,15 +13,16 @@ from pyspark.sql import functions as F
 from cartlens.functions.conditions import first_match
 from cartlens.functions.csv_text import cell_named, split_cells
 from cartlens.functions.measures import stable_sum
-from cartlens.functions.text import parse_number, parse_time
+from cartlens.functions.text import parse_number, parse_time, unescape_uri
 from cartlens.functions.times import day_of
 from cartlens.operators.ordered import greatest_before, with_running
 from cartlens.operators.sizing import with_known_size
 from cartlens.schemas import PLATFORM_COLUMNS
+from cartlens.sources import filesystem
 from cartlens.sources.csv_records import records_of_files
 
 _SAVED_NAME = r"(?s)\A(.+)_([0-9]{4})([0-9]{2})([0-9]{2})_([0-9]{2})([0-9]{2})([0-9]{2})\.csv\z"
-_REVENUE_COLUMNS = ["total_revenue", "revenue"]
+REVENUE_COLUMNS = ["total_revenue", "revenue"]
 
 
 class Panel(NamedTuple):
@@ -47,20 +48,22 @@ def saved_name(report: str, run_time: datetime) -> str:
     return f"{report}_{run_time:%Y%m%d_%H%M%S}.csv"
 
 
-def read_report_folder(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
-    """A folder of saved reports as a table of files.
+def read_report_folder(spark: SparkSession, folder: str, suffix: str = ".csv") -> DataFrame:
+    """The saved reports of a folder whose names end in ``suffix``, as a table of files.
 
     A report may be a single file or, as Spark writes it, a folder of parts that repeat the header.
     """
     name = F.regexp_extract("_metadata.file_path", r"([^/]+)(?:/part-[^/]+)?\z", 1)
-    parts = spark.read.text(f"{folder}/{pattern}", wholetext=True).select(
-        F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("file_name"),
+    entries = [entry for entry in filesystem.list_names(spark, folder) if entry.endswith(suffix)]
+    paths = [f"{folder}/{filesystem.escape_pattern(entry)}" for entry in entries]
+    parts = spark.read.text(paths, wholetext=True).select(
+        unescape_uri(name).alias("file_name"),
         F.struct("_metadata.file_name", "value").alias("part"),
     )
     texts = F.transform(
         F.sort_array(F.collect_list("part"))["value"],
         lambda text, index: F.when(index == 0, text).otherwise(
-            F.regexp_replace(text, r"\A[^\n]*+", "")
+            F.regexp_replace(text, r"\A[^\n]*+\n?", "")
         ),
     )
     return parts.groupBy("file_name").agg(F.array_join(texts, "").alias("content"))
@@ -150,16 +153,16 @@ def lifecycle_history(files: DataFrame) -> DataFrame:
 
 def describe_run(spark: SparkSession, folder: str, run_time: datetime) -> DataFrame:
     """What one run saved, read back: each report's header, number of records and revenue."""
-    files = read_report_folder(spark, folder, saved_name("*", run_time))
+    files = read_report_folder(spark, folder, saved_name("", run_time))
     records = records_of_files(report_versions(files))
     is_data, header = F.col("record_no") > 0, F.col("header")
-    amount = parse_number(F.coalesce(*map(_cell, _REVENUE_COLUMNS)))
+    amount = parse_number(F.coalesce(*map(_cell, REVENUE_COLUMNS)))
     described = (
         records.withColumn("cells", split_cells(F.col("record")))
         .groupBy("report", "file_name", header)
         .agg(F.count_if(is_data).alias("row_count"), stable_sum(amount).alias("revenue"))
     )
-    has_revenue = F.arrays_overlap(header, F.lit(_REVENUE_COLUMNS))
+    has_revenue = F.arrays_overlap(header, F.lit(REVENUE_COLUMNS))
     return described.select(
         "report",
         F.col("file_name").alias("saved_as"),

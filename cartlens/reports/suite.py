@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cartlens.functions.measures import stable_sum
 from cartlens.operators.reshape import named_rows, stack_labelled
 from cartlens.reports import churn, engagement, funnel, sales
-from cartlens.reports.archive import saved_name
+from cartlens.reports.archive import REVENUE_COLUMNS, saved_name
 from cartlens.session import side_by_side
 from cartlens.sources.formats import write_export
 
@@ -72,12 +72,21 @@ def save_reports(reports: Mapping[str, DataFrame], folder: str, run_time: dateti
 
     Other runs are left untouched. If any report fails, so does the call.
     """
+
+    def save(report: str) -> None:
+        path = f"{folder}/{saved_name(report, run_time)}"
+        write_export(_without_exponents(reports[report]), path, "csv")
+
     spark = next(iter(reports.values())).sparkSession
-    writes = [
-        partial(write_export, rows, f"{folder}/{saved_name(report, run_time)}", "csv")
-        for report, rows in reports.items()
-    ]
-    side_by_side(spark, *writes)
+    side_by_side(spark, *[partial(save, report) for report in reports])
+
+
+def _without_exponents(rows: DataFrame) -> DataFrame:
+    """Revenue in dollars and cents. As a double, ten million would be written as ``1.0E7``."""
+    amounts = {name: F.col(name) for name in rows.columns if name in REVENUE_COLUMNS}
+    return rows.withColumns(
+        {name: F.when(x.isNotNull(), F.format_string("%.2f", x)) for name, x in amounts.items()}
+    )
 
 
 def reconcile(reports: Mapping[str, DataFrame]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from cartlens.functions.csv_text import cell_named, split_cells
-from cartlens.functions.text import empty_to_null
+from cartlens.functions.text import empty_to_null, unescape_uri
 from cartlens.schemas import RAW_FIELDS, RAW_SCHEMA, UNUSED_RAW_FIELDS, declare
 from cartlens.sources.csv_records import records_of_files, records_of_lines
 from cartlens.sources.formats import read_export
@@ -89,7 +89,7 @@ class LandingFolder:
         )
 
     def _name_in(self, uri: Column) -> Column:
-        name = F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
+        name = unescape_uri(F.substring_index(uri, "/", -1))
         return (F.url_decode(name) if self.escaped_names else name).alias("file_name")
 
 

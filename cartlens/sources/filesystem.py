@@ -1,5 +1,6 @@
 """Small text files on any Hadoop file system, for the bookkeeping around stored tables."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -11,6 +12,11 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(settings), location
 
 
+def escape_pattern(name: str) -> str:
+    """A name as a Hadoop path pattern that matches only itself."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``; none if it does not exist."""
     system, location = _locate(spark, folder)

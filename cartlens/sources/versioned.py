@@ -18,6 +18,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from cartlens.operators.joins import upsert
 from cartlens.operators.sizing import estimated_bytes, grouped_for_write
 from cartlens.sources import filesystem
+from cartlens.sources.partitioned import read_partitioned
 
 NO_VERSION = -1
 
@@ -85,10 +86,8 @@ class VersionedTable:
         """The rows of some folders, each with the ``version`` that wrote it."""
         schema = StructType([*self.schema, StructField("version", LongType())])
         if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(*nulls).where(F.lit(False))
-        reader = self.spark.read.schema(schema).option("basePath", self.root)
-        return reader.parquet(*[f"{self.root}/{name}" for name in folders]).select(*schema.names)
+            return self.spark.range(0).to(schema).limit(0)
+        return read_partitioned(self.spark, self.root, schema, folders).select(*schema.names)
 
     def append(self, version: int, rows: DataFrame, superseding: Iterable[str] = ()) -> None:
         """Add ``rows`` to the table, in place of the ``superseding`` folders if any are named."""
@@ -109,7 +108,7 @@ class VersionedTable:
         """Write the version's folder, replacing what a stopped attempt left in it."""
         folder = f"version={version}"
         path = f"{self.root}/{folder}"
-        rows = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
+        rows = rows.select(*self.schema.names).to(self.schema)
         if self.partition_by is None:
             rows.write.mode("overwrite").parquet(path)
             return [folder]
@@ -227,8 +226,7 @@ class Ledger:
             parts = Counter(map(_partition_of, self.storage.folders()))
             due = self.storage.folders(name for name in parts if parts[name] >= self.max_parts)
             stamped = rows.withColumn("added_in", F.lit(version))
-            names = self.storage.schema.names
-            merged = stamped.select(*names).union(self.storage.read_folders(due).select(*names))
+            merged = stamped.unionByName(self.storage.read_folders(due), allowMissingColumns=True)
             self.storage.append(version, merged, superseding=due)
         written = self.storage.read_written(version)
         return written.where(F.col("added_in") == version).drop("added_in")

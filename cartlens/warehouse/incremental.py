@@ -75,7 +75,7 @@ class SessionStore:
     def create(self, history: DataFrame) -> None:
         """Fill the store from the history, unless an earlier run has done so."""
         if self.table.version() == NO_VERSION:
-            self.rewrite(0, activity_fact(history).distinct())
+            self.rewrite(0, activity_fact(history.select(*_NARROW_SOURCE).distinct()))
 
     def rewrite(self, version: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the partitions they fall into."""

@@ -104,6 +104,14 @@ def test_saved_reports_keep_their_order_and_feed_the_dashboard(spark, sample_dir
     assert feed.where("measure = 'total_accounts'").first().value == 7
 
 
+def test_large_revenue_is_saved_in_full_and_odd_report_names_are_found(spark, tmp_path):
+    report = frame(spark, [("a", 123456789.5), ("b", None)], "name string, revenue double")
+    suite.save_reports({"sales [eu+uk]": report}, str(tmp_path), DEFAULT_AS_OF)
+    saved = tuples(archive.read_report_folder(spark, str(tmp_path)))
+    assert saved == [("sales [eu+uk]_20250701_000000.csv", "name,revenue\na,123456789.50\nb,\n")]
+    assert archive.describe_run(spark, str(tmp_path), at("2020-01-01")).isEmpty()
+
+
 def test_a_failing_report_fails_the_save(spark, tmp_path):
     reports = {
         "sound": spark.range(1),
