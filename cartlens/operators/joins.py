@@ -28,10 +28,11 @@ def lookup(
     if fits_broadcast(dimension) or not hot.exist():
         return _join(rows, dimension, keys, how)
 
-    # The partition number, unlike a random salt, is the same when a lost task runs again, and,
-    # unlike a hash of the row, it also separates identical rows.
-    lanes = hot.lanes()
-    dealt = rows.withColumn("_lane", F.spark_partition_id() % lanes)
+    # Unlike a random salt, this one is the same when a lost task runs again. The partition number
+    # separates identical rows, and two further columns separate the rows of one partition.
+    others = [name for name in rows.columns if name not in keys][:2]
+    salt, lanes = F.xxhash64(F.spark_partition_id(), *others), hot.lanes()
+    dealt = rows.withColumn("_lane", F.pmod(salt, lanes).cast("int"))
     copied = dimension.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     return _join(dealt, copied, [*keys, "_lane"], how).drop("_lane")
 

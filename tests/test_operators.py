@@ -50,7 +50,9 @@ def test_salted_lookup_equals_a_plain_join(spark, skewed, how, known):
 
 
 @pytest.mark.usefixtures("no_broadcast")
-def test_lookup_spreads_a_hot_key_over_the_tasks(spark, skewed):
+@pytest.mark.parametrize("shape", ["identical rows", "one partition"])
+def test_lookup_spreads_a_hot_key_over_the_tasks(spark, skewed, shape):
+    skewed = skewed.drop("id") if shape == "identical rows" else skewed.coalesce(1)
     dimension = spark.range(1_000).select(F.col("id").alias("key"), F.col("id").alias("label"))
     with settings(
         spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
