@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.times import MICROS_PER_MINUTE, day_of, time_slot
 from cartlens.operators.ordered import total_before, with_running
+from cartlens.sources.workspace import materialize
 
+_SLOT_MICROS = 10 * MICROS_PER_MINUTE
 
-def peak_concurrent_sessions(activity: DataFrame) -> DataFrame:
-    """Per day: the sessions open at some moment, the most open at once, and when that first was.
 
-    A session is open from its login up to, but not at, its logout. Logins count +1 and logouts
-    -1, and a session opens again at every midnight it spans. That makes each day's running sum
-    independent of all other days, and it is taken minute by minute, so nothing is sorted whole.
+def _changes(activity: DataFrame) -> DataFrame:
+    """Each ``moment`` at which sessions open or close, with the net ``change`` and the ``opened``.
+
+    A session opens again at every midnight that it spans, so each day starts from zero.
     """
     login, logout, moment = F.col("login_time"), F.col("logout_time"), F.col("moment")
     sessions = activity.where(login < logout).select("user_id", login, logout).distinct()
@@ -27,22 +28,33 @@ def peak_concurrent_sessions(activity: DataFrame) -> DataFrame:
     )
     nights = F.datediff(last_day, first_day)
     overnight = (
-        sessions.groupBy(first_day.alias("first_day"), nights.alias("nights"))
-        .count()
-        .select("*", F.posexplode(F.array_repeat("count", "nights")).alias("night", "change"))
+        sessions.where(nights > 0)
+        .groupBy(first_day.alias("first_day"), nights.alias("nights"))
+        .agg(F.count("*").alias("change"))
+        .withColumn("night", F.explode(F.sequence(F.lit(1), "nights")))
     )
-    midnight = F.date_add("first_day", F.col("night") + 1).cast("timestamp_ntz")
-    instants = (
+    midnight = F.date_add("first_day", "night").cast("timestamp_ntz")
+    return (
         own.where(moment.isNotNull())
         .unionByName(overnight.select(midnight.alias("moment"), "change"))
-        .groupBy(day_of(moment).alias("activity_day"), moment)
+        .groupBy(moment)
         .agg(F.sum("change").alias("change"), F.sum(F.greatest("change", F.lit(0))).alias("opened"))
     )
+
+
+def peak_concurrent_sessions(activity: DataFrame) -> DataFrame:
+    """Per day: the sessions open at some moment, the most open at once, and when that first was.
+
+    A session is open from its login up to, but not at, its logout. The number open is a running
+    sum within the day, taken ten minutes at a time, so not even one day is sorted whole.
+    """
+    moment = F.col("moment")
+    changes = materialize(_changes(activity), "session-changes")
     levels = with_running(
-        instants,
+        changes.withColumn("activity_day", day_of(moment)),
         ["activity_day"],
         ["moment"],
-        time_slot(moment, MICROS_PER_MINUTE),
+        time_slot(moment, _SLOT_MICROS),
         before=total_before(F.col("change")),
     )
     level = F.col("before") + F.col("change")

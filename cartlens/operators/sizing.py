@@ -37,7 +37,7 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(rows)
-    if not 2 * _MIN_TASK_BYTES <= size <= cores * _FULL_TASK_BYTES:
+    if not 2 * _MIN_TASK_BYTES <= size <= 2 * _FULL_TASK_BYTES:
         return rows
     return rows.repartition(min(cores, size // _MIN_TASK_BYTES))
 

@@ -71,7 +71,9 @@ class MessageStore:
 
     def ingest(self, messages: DataFrame) -> None:
         """Store every message that is not stored yet. Redeliveries are parsed only once."""
-        with cached(parse_messages(messages.distinct())) as parsed:
+        if_malformed = F.when(~F.col("well_formed"), F.col("payload"))
+        parsed = parse_messages(messages.distinct()).withColumn("payload", if_malformed)
+        with cached(parsed):
             side_by_side(
                 messages.sparkSession,
                 partial(self._records.add, parsed.where("well_formed")),

@@ -46,12 +46,13 @@ class LandingFolder:
         def pending(rows: DataFrame) -> DataFrame:
             return rows if skip is None else rows.join(skip, "file_name", "left_anti")
 
-        listing = pending(self._listing().select(name, _size(), changed.alias("changed")))
+        files = self._listing()
+        listing = pending(files.select(name, _size(), changed.alias("changed")))
         largest, oldest = listing.agg(F.max("file_size"), F.min("changed")).first()
         # Filters on file metadata apply to the listing, so older files are not even opened.
         recent = changed >= F.lit(oldest).cast("long")
-        texts = self.spark.read.text(self.path, wholetext=True).where(recent & self._is_small())
-        records = records_of_files(pending(texts.select(name, F.col("value").alias("content"))))
+        texts = files.where(recent & self._is_small()).select(name, F.col("content").cast("string"))
+        records = records_of_files(pending(texts))
         if largest is not None and largest > self.whole_file_bytes:
             records = records.unionByName(records_of_lines(pending(self._large_file_lines(recent))))
         return records.withColumn("record_no", F.col("record_no").cast("long"))

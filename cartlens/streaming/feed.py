@@ -55,7 +55,8 @@ class CleanActivity(FeedJob):
         typed = evaluated_once(with_types(self.messages(batch)))
         records = standardize(typed, [*MESSAGE_COLUMNS, "well_formed", "payload"])
         reason = F.when(F.col("well_formed"), failed_test()).otherwise("malformed")
-        with cached(records.withColumn("reason", reason)) as judged:
+        if_rejected = F.when(reason.isNotNull(), F.col("payload"))
+        with cached(records.withColumns({"reason": reason, "payload": if_rejected})) as judged:
             side_by_side(
                 self.spark,
                 partial(self.cleaned.add, with_platform(judged.where("reason IS NULL")), version),
