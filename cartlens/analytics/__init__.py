@@ -1,4 +1,4 @@
-"""Behaviour over time: retention, journeys, concurrency, linked accounts and estimates.
+"""Behaviour over time: retention, customers, journeys, concurrency, linked accounts and estimates.
 
 These read the activity itself rather than the fact, so users keep their identity after leaving.
 """

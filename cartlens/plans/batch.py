@@ -1,7 +1,7 @@
 """The batch run, from the raw export to the published files.
 
 Every stage replaces its own outputs and reads only what earlier stages stored. A run that has
-stopped is therefore finished by starting it again, and nothing is ever doubled.
+stopped is therefore finished by starting it again with the same run time, and nothing is doubled.
 """
 
 import logging
@@ -94,7 +94,7 @@ def run_batch(
     else:
         raw, order = read_raw_export(spark, input_folder), ("row_id",)
 
-    log.info("Cleaning %s", input_folder)
+    log.info("Cleaning %s for the run of %s", input_folder, run_time.isoformat(timespec="seconds"))
     cleaned = prepare(raw, outputs, run_time.date(), order)
     log.info("Building the star schema in %s", database)
     star = build_star_schema(cleaned["parquet"], database, outputs.warehouse)

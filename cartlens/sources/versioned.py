@@ -35,9 +35,9 @@ def _partition_of(folder: str) -> str:
 class VersionedTable:
     """A table under ``root``, optionally partitioned by one date or plain-word column.
 
-    Writers number their versions in rising order. Writing a number that the table has already
-    reached does nothing, which is what makes a rerun or a replayed batch harmless. With only a
-    handful of partitions, ``regroup=False`` saves the shuffle that brings their rows together.
+    Writers number their versions in rising order. Writing the newest one again does nothing,
+    which is what makes a rerun or a replayed batch harmless. With only a handful of partitions,
+    ``regroup=False`` saves the shuffle that brings their rows together.
     """
 
     spark: SparkSession
@@ -50,6 +50,17 @@ class VersionedTable:
         """The newest complete version, or ``NO_VERSION``."""
         return max(self._versions(), default=NO_VERSION)
 
+    def awaits(self, version: int) -> bool:
+        """Whether ``version`` is still to be written.
+
+        Only the newest version can be a replay. An older one means that the writer has lost its
+        progress, and skipping it would silently drop its rows.
+        """
+        reached = self.version()
+        if version < reached:
+            raise ValueError(f"{self.root} is at version {reached} and cannot go back to {version}")
+        return version > reached
+
     def folders(self, partitions: Iterable[str | None] | None = None) -> list[str]:
         """The current folders of the table, or of some ``partitions``, oldest first."""
         folders = self._folders_of(self.version())
@@ -91,14 +102,14 @@ class VersionedTable:
 
     def append(self, version: int, rows: DataFrame, superseding: Iterable[str] = ()) -> None:
         """Add ``rows`` to the table, in place of the ``superseding`` folders if any are named."""
-        if version > self.version():
+        if self.awaits(version):
             dropped = set(superseding)
             kept = [folder for folder in self.folders() if folder not in dropped]
             self._commit(version, kept + self._write(version, rows))
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` has rows for, or all of an unpartitioned table."""
-        if version > self.version():
+        if self.awaits(version):
             written = self._write(version, rows)
             replaced = {_partition_of(folder) for folder in written}
             kept = [folder for folder in self.folders() if _partition_of(folder) not in replaced]
@@ -219,7 +230,7 @@ class Ledger:
         """
         reached = self.storage.version()
         version = reached + 1 if version is None else version
-        if version > reached:
+        if self.storage.awaits(version):
             if reached != NO_VERSION:
                 stored = self.storage.read(self.storage.touched_by(rows))
                 rows = rows.join(stored, self.keys, "left_anti")

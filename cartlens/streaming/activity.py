@@ -98,7 +98,7 @@ class UserFunnel(StreamJob):
         )
 
     def absorb(self, batch: DataFrame, version: int) -> None:
-        if version > self.users.version():
+        if self.users.storage.awaits(version):
             self.users.upsert(version, batch)
         else:
             # Spark commits a batch's state only while its rows are being read.

@@ -135,7 +135,8 @@ class FeedQuality(FeedJob):
                 *[F.col(name).cast("long") for name in self._FAULTS],
             )
             arrived = flagged.select("sent_day", "deliveries")
-            counts = arrived.unionByName(new, True).unionByName(self.days.read())
+            counts = arrived.unionByName(new, allowMissingColumns=True)
+            counts = counts.unionByName(self.days.read())
             sums = [F.sum(name).alias(name) for name in self._COUNTS]
             self.days.replace(version, counts.groupBy("sent_day").agg(*sums))
 

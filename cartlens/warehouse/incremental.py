@@ -85,6 +85,10 @@ class SessionStore:
         """Replace the sessions that ``rows`` hold, and add those that are new."""
         self.rewrite(version, upsert(self.read_around(rows), rows.distinct(), ["session_id"]))
 
+    def add(self, version: int, rows: DataFrame) -> None:
+        """Add sessions that are known to be new, without reading or rewriting anything."""
+        self.table.append(version, self._placed(rows.distinct()))
+
     def newest_login(self) -> datetime | None:
         """The greatest stored login, found in the newest partition alone."""
         newest = sorted(self.table.partitions())[-1:]
@@ -104,12 +108,18 @@ def upsert_sessions(store: SessionStore, history: DataFrame, loads: DataFrame) -
 def load_new_sessions(store: SessionStore, history: DataFrame, loads: DataFrame) -> None:
     """From every pending load, add only the sessions after the newest stored login.
 
-    This never rewrites older partitions, but skips late sessions and corrections;
+    This never rewrites what is stored, but skips late sessions and corrections;
     ``late_load_audit`` shows how many.
     """
     store.create(history)
     for version, load in pending_loads(loads, store.table.version()):
-        store.upsert(version, activity_fact(newer_than(load, "login_time", store.newest_login())))
+        watermark = store.newest_login()
+        accepted = activity_fact(newer_than(load, "login_time", watermark))
+        if watermark is None:
+            store.upsert(version, accepted)
+        else:
+            # A login after all stored ones belongs to no stored session: the upsert only inserts.
+            store.add(version, accepted)
 
 
 def user_store(spark: SparkSession, root: str) -> KeyedTable:
@@ -127,12 +137,12 @@ def load_updated_users(store: KeyedTable, history: DataFrame, loads: DataFrame)
     if store.version() == NO_VERSION:
         store.upsert(0, dim_user(history, LOADED_USER_ATTRIBUTES))
     for version, load in pending_loads(loads, store.version()):
-        current = store.read()
-        # A user's newest update never goes back, so superseded rows need not be filtered out.
-        watermark = store.storage.read().agg(F.max("account_updated")).first()[0]
+        # Greatest values never go back, so a user's superseded rows need not be filtered out.
+        stored = store.storage.read()
+        watermark = stored.agg(F.max("account_updated")).first()[0]
         accepted = newer_than(active_rows(load), "account_updated", watermark)
-        known = having_keys_of(current, accepted, ["user_id"])
-        merged = known.unionByName(accepted.select(*current.columns))
+        known = having_keys_of(stored, accepted, ["user_id"])
+        merged = known.unionByName(accepted.select(*stored.columns))
         store.upsert(version, dim_user(merged, LOADED_USER_ATTRIBUTES))
 
 

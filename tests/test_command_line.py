@@ -44,6 +44,15 @@ def test_from_generated_files_to_the_dashboard(tmp_path, capsys):
     assert 'lifecycle_analysis,1,total_accounts,"",200.0' in saved
 
 
+def test_commands_on_a_landing_folder(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "drop.csv").write_text("email\na@example.com\ntoo,many\n")
+    cli.main(["audit-drops", f"{tmp_path}/in", "--save", f"{tmp_path}/audit"])
+    cli.main(["ingest-drops", f"{tmp_path}/in", f"{tmp_path}/store", "--save", f"{tmp_path}/bad"])
+    assert spark.read.parquet(f"{tmp_path}/audit").first()[:3] == ("drop.csv", 2, 1)
+    assert tuples(spark.read.parquet(f"{tmp_path}/bad")) == [("drop.csv", 2, "too,many")]
+
+
 @pytest.mark.parametrize(
     ("arguments", "stated_as"),
     [

@@ -66,10 +66,11 @@ def test_a_version_replaces_only_its_own_partitions(spark, table):
     assert sorted(key for key, _, _ in tuples(before)) == ["a", "b", "c"]
 
 
-def test_a_version_that_was_reached_is_not_written_again(spark, table):
+def test_a_replayed_version_is_skipped_and_an_older_one_is_refused(spark, table):
     for _ in range(2):
         table.append(1, frame(spark, [("d", 4, MONDAY)], SCHEMA))
-    table.replace(0, frame(spark, [("x", 0, MONDAY)], SCHEMA))
+    with pytest.raises(ValueError, match="cannot go back"):
+        table.replace(0, frame(spark, [("x", 0, MONDAY)], SCHEMA))
     assert sorted(tuples(table.read(["2024-01-01"]))) == [("a", 1, MONDAY), ("d", 4, MONDAY)]
 
 

@@ -101,3 +101,18 @@ def test_a_late_session_joins_two_visits(spark, tmp_path):
         job.absorb(job.prepare(frame(spark, rows, ACTIVITY_SCHEMA)), version)
         assert job.result().count() == visits
     assert tuples(job.result()) == [("a", at("2024-01-01 10:00"), at("2024-01-01 12:00"), 3)]
+
+
+def test_a_running_job_picks_up_files_as_they_arrive(spark, tmp_path):
+    arrivals = tmp_path / "user_activity.parquet"
+    arrivals.mkdir()
+    job = activity.UserFunnel(spark, f"{tmp_path}/job")
+    running = job.start(stream_table(spark, str(tmp_path), "user_activity"), "100 milliseconds")
+    try:
+        for visits in (1, 2):
+            visit = frame(spark, [activity_row("a")], ACTIVITY_SCHEMA)
+            visit.write.parquet(str(arrivals), "append")
+            running.processAllAvailable()
+            assert tuples(job.result().select("user_id", "total_visits")) == [("a", visits)]
+    finally:
+        running.stop()
