@@ -8,12 +8,16 @@ _MIN_TASK_BYTES = 128 << 10
 _FULL_TASK_BYTES = 32 << 20
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the tables that ``rows`` is computed from."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(leaves.apply(index).stats().sizeInBytes() for index in range(leaves.size()))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's size estimate, but at most the size of the inputs: it multiplies across joins."""
     plan = rows._jdf.queryExecution().optimizedPlan()
-    leaves = plan.collectLeaves()
-    inputs = sum(leaves.apply(index).stats().sizeInBytes() for index in range(leaves.size()))
-    return min(plan.stats().sizeInBytes(), inputs)
+    return min(plan.stats().sizeInBytes(), input_bytes(rows))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
