@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 from cartlens.llm import ragged
 from cartlens.llm.tasks import ship_library, slices, text_column
-from cartlens.llm.vocabulary import TextEncoder, read_definition
+from cartlens.llm.vocabulary import ID_LISTS, TextEncoder, read_definition
 
 _NO_PAIR = 1 << 62
 _REMEMBERED_PIECES = 1 << 17
@@ -147,7 +147,7 @@ class _Model:
         self._spellings = pa.array(map(spellings.get, range(max(spellings) + 1)), pa.binary())
 
         self._short_piece = lru_cache(_REMEMBERED_PIECES)(self._encode_piece)
-        self.encode = TextEncoder(definition, lambda texts: list(map(self._encode_text, texts)))
+        self.encode = TextEncoder(definition, self._encode_texts)
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         ids = lists.flatten().fill_null(-1).to_numpy()
@@ -158,6 +158,9 @@ class _Model:
         joined = pc.binary_join(by_text, b"" if self._byte_level else b" ").to_pylist()
         return pa.array([text.decode(errors="replace") for text in joined], pa.string())
 
+    def _encode_texts(self, texts: list[str]) -> pa.ListArray:
+        return pa.array([self._encode_text(text) for text in texts], ID_LISTS)
+
     def _encode_text(self, text: str) -> list[int]:
         ids = []
         for part in self._special_split.split(text):

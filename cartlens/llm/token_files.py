@@ -88,9 +88,12 @@ def _library_encoder(definition: str) -> tuple[TextEncoder, int]:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(texts: list[str]) -> list[list[int]]:
-        # Not as a batch, for which the library starts a thread on every core of the machine.
-        return [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    def encode(texts: list[str]) -> pa.ListArray:
+        # As the parts of one input, texts are encoded apart from each other but in one call. A
+        # batch would be slower, and start a thread on every core of the machine.
+        found = tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+        counts = np.bincount(np.array(found.word_ids, int), minlength=len(texts))
+        return ragged.as_lists(np.array(found.ids, np.int32), ragged.offsets_of(counts))
 
     return TextEncoder(definition, encode), max(tokenizer.get_vocab().values())
 

@@ -61,7 +61,7 @@ class TextEncoder:
     common words are met early.
     """
 
-    def __init__(self, definition: str, encode: Callable[[list[str]], list[list[int]]]) -> None:
+    def __init__(self, definition: str, encode: Callable[[list[str]], pa.ListArray]) -> None:
         self._by_word = ignores_white_space(definition)
         self._encode = encode
         self._words = pa.array([], pa.string())
@@ -69,13 +69,10 @@ class TextEncoder:
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         if not self._by_word:
-            return self._encoded(texts)
+            return self._encode(texts.to_pylist())
         words = split_words(texts)
         return ragged.as_lists(*words.expand(self._recall(words.vocabulary)))
 
-    def _encoded(self, strings: pa.Array) -> pa.ListArray:
-        return pa.array(self._encode(strings.to_pylist()), ID_LISTS)
-
     def _recall(self, words: pa.Array) -> pa.ListArray:
         if self._words.nbytes + self._ids.nbytes > _MEMO_BYTES:
             older = slice(len(self._words) // 2)
@@ -86,7 +83,7 @@ class TextEncoder:
         places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        encoded = self._encoded(new)
+        encoded = self._encode(new.to_pylist())
         self._words = pa.concat_arrays([self._words, new])
         self._ids = pa.concat_arrays([self._ids, encoded])
         return self._ids.take(places)
