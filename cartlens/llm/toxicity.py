@@ -4,9 +4,9 @@
 2. A label model, fitted to the votes of all documents, turns votes into a probability.
 3. A logistic regression on votes and parts of words is trained on those probabilities.
 
-Texts are cut into passages of a few dozen words. The classifier learns from each document's most
-suspect passage, and a document scores as its worst passage. One insult thus counts the same at
-the end of a book as in a comment, and sheer length raises no suspicion.
+Texts are cut into passages of a few dozen words. The classifier sees the votes on the whole text
+and the words of its worst passage. An insult thus counts at the end of a book as in a comment,
+and sheer length does not add up to suspicion.
 """
 
 from collections.abc import Mapping
@@ -54,7 +54,10 @@ class ToxicityModel(NamedTuple):
 
     def _scores(self, texts: pa.Array) -> pa.Array:
         passages, offsets = cut_passages(texts)
-        rows, columns = _features(passages, plain_words(passages), self.voters, self.cues)
+        words = plain_words(passages)
+        ballots, _ = self.voters.vote(passages, words, offsets)
+        votes = self.voters.unpack(ballots).repeat(np.diff(offsets), axis=0)
+        rows, columns = _features(votes, words, self.cues)
         logits = np.bincount(rows, self.weights[columns])
         return pa.array(sigmoid(np.maximum.reduceat(logits, offsets[:-1])))
 
@@ -103,8 +106,9 @@ def fit_toxicity(
     examples = ballots.select("ballot", "passage", likely.alias("likely"))
     examples = bounded_sample(examples, examples_per_class, "likely").toArrow()
     examples = examples.sort_by([("ballot", "ascending"), ("passage", "ascending")])
-    posteriors = label_model.posterior(voters.unpack(examples["ballot"].to_numpy()))
-    cues, weights = _fit_classifier(examples["passage"].combine_chunks(), posteriors, voters)
+    votes = voters.unpack(examples["ballot"].to_numpy())
+    words = plain_words(examples["passage"].combine_chunks())
+    cues, weights = _fit_classifier(votes, words, label_model.posterior(votes))
     return ToxicityModel(voters, label_model, cues, weights)
 
 
@@ -127,17 +131,15 @@ def cut_passages(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def _ballots(texts: pa.Array, voters: Voters) -> pa.Table:
     """The votes on each whole text, and its first passage with the most votes."""
     passages, offsets = cut_passages(texts)
-    votes = voters.votes(passages, plain_words(passages))
-    worst = np.lexsort((-votes.sum(axis=1), ragged.owners_of(offsets)))[offsets[:-1]]
-    ballots = np.bitwise_or.reduceat(voters.pack(votes), offsets[:-1])
+    ballots, worst = voters.vote(passages, plain_words(passages), offsets)
     return pa.table({"ballot": ballots, "passage": passages.take(worst)})
 
 
 def _features(
-    passages: pa.Array, words: Words, voters: Voters, cues: dict[str, pa.Array]
+    votes: np.ndarray, words: Words, cues: dict[str, pa.Array]
 ) -> tuple[np.ndarray, np.ndarray]:
     """The rows and columns of the ones in the passages' binary feature matrix."""
-    fixed = np.column_stack([np.ones(len(passages), bool), voters.votes(passages, words)])
+    fixed = np.column_stack([np.ones(len(votes), bool), votes])
     rows, columns = np.nonzero(fixed)
     cells, start = [rows << 32 | columns], fixed.shape[1]
     for view, entries in cues.items():
@@ -150,18 +152,17 @@ def _features(
 
 
 def _fit_classifier(
-    passages: pa.Array, targets: np.ndarray, voters: Voters
+    votes: np.ndarray, words: Words, targets: np.ndarray
 ) -> tuple[dict[str, pa.Array], np.ndarray]:
-    """Elastic-net logistic regression by proximal AdaGrad. Cues without weight are dropped."""
-    words = plain_words(passages)
+    """Elastic-net logistic regression by proximal RMSProp. Cues without weight are dropped."""
     cues = {}
     for view in VIEWS:
         found = view_of(words.vocabulary, view).take(words.codes).value_counts()
         # A rarer one cannot outweigh the penalty.
         cues[view] = found.field("values").filter(pc.greater(found.field("counts"), _SPARSITY))
-    rows, columns = _features(passages, words, voters, cues)
+    rows, columns = _features(votes, words, cues)
 
-    sizes = [1 + len(voters.names), *map(len, cues.values())]
+    sizes = [1 + votes.shape[1], *map(len, cues.values())]
     sparsity = np.where(np.arange(sum(sizes)) < sizes[0], 0, _SPARSITY)
     weights, squares = np.zeros(sum(sizes)), np.ones(sum(sizes))
     for _ in range(_TRAINING_STEPS):

@@ -36,6 +36,8 @@ PATTERNS = {
 }
 # The parts of a word that a list may hold, as slices of it. A shorter word is its own part.
 VIEWS = {"word": (0, None), "start4": (0, 4), "start5": (0, 5), "end4": (-4, None)}
+# Voters on how much of a text the lists mark together: the least number and share of its words.
+AMOUNTS = {"repeated": (2, 0.0), "frequent": (1, 0.004), "dense": (2, 0.01)}
 
 MAX_VOTERS = 20
 
@@ -48,32 +50,40 @@ class Voters(NamedTuple):
 
     @property
     def names(self) -> list[str]:
-        return [*self.lists, *self.patterns]
+        return [*self.lists, *self.patterns, *AMOUNTS]
 
-    def votes(self, texts: pa.Array, words: Words) -> np.ndarray:
-        """A boolean row for each text, whose ``words`` are given, with a column for each voter."""
+    def vote(
+        self, passages: pa.Array, words: Words, offsets: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """For each text a ballot, with a bit for each voter, and its most suspect passage.
+
+        Text i consists of the ``passages`` from ``offsets[i]`` on, whose ``words`` are given.
+        """
         by_word = np.zeros(len(words.vocabulary), np.int32)
         for voter, (view, entries) in enumerate(self.lists.values()):
             listed = pc.is_in(view_of(words.vocabulary, view), pa.array(entries, pa.string()))
             by_word[pc.indices_nonzero(listed).to_numpy()] |= 1 << voter
         hits = np.flatnonzero((by_word > 0)[words.codes])
-        ballots = np.zeros(len(texts), np.int32)
+        marks = np.zeros(len(passages), np.int64)
         owners = np.searchsorted(words.offsets, hits, side="right") - 1
-        np.bitwise_or.at(ballots, owners, by_word[words.codes[hits]])
+        np.bitwise_or.at(marks, owners, by_word[words.codes[hits]])
 
-        # One scan finds the few texts that any pattern matches.
+        # One scan finds the few passages that any pattern matches.
         either = "|".join(f"(?:{pattern})" for pattern in self.patterns.values())
-        matching = pc.indices_nonzero(pc.match_substring_regex(texts, either))
+        matching = pc.indices_nonzero(pc.match_substring_regex(passages, either))
         for voter, pattern in enumerate(self.patterns.values(), len(self.lists)):
-            fired = matching.filter(pc.match_substring_regex(texts.take(matching), pattern))
-            ballots[fired.to_numpy()] |= 1 << voter
-        return self.unpack(ballots)
+            fired = matching.filter(pc.match_substring_regex(passages.take(matching), pattern))
+            marks[fired.to_numpy()] |= 1 << voter
 
-    def pack(self, votes: np.ndarray) -> np.ndarray:
-        """Each row of votes as one integer."""
-        return votes @ (1 << np.arange(len(self.names)))
+        ballots = np.bitwise_or.reduceat(marks, offsets[:-1])
+        listed, lengths = np.diff(np.searchsorted(owners, offsets)), np.diff(words.offsets[offsets])
+        for name, (number, share) in AMOUNTS.items():
+            ballots[listed >= np.maximum(number, share * lengths)] |= 1 << self.names.index(name)
+        by_votes = np.lexsort((-np.bitwise_count(marks).astype(int), ragged.owners_of(offsets)))
+        return ballots, by_votes[offsets[:-1]]
 
     def unpack(self, ballots: np.ndarray) -> np.ndarray:
+        """A boolean row for each ballot, with a column for each voter."""
         return ballots[:, None] >> np.arange(len(self.names)) & 1 == 1
 
 
@@ -87,8 +97,9 @@ def assemble_voters(
     patterns: Mapping[str, str] = PATTERNS,
 ) -> Voters:
     """The given voters, and one for each view with the entries mined from ``labelled``."""
-    if len(lexicons) + len(patterns) + len(VIEWS) > MAX_VOTERS:
-        raise ValueError(f"At most {MAX_VOTERS - len(VIEWS)} lexicons and patterns can vote")
+    room = MAX_VOTERS - len(VIEWS) - len(AMOUNTS)
+    if len(lexicons) + len(patterns) > room:
+        raise ValueError(f"At most {room} lexicons and patterns can vote")
     lists = {name: ("word", words.lower().split()) for name, words in lexicons.items()}
     mined = {f"mined_{view}": (view, cues) for view, cues in mine_cues(labelled).items()}
     return Voters(lists | mined, dict(patterns))
