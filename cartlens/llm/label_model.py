@@ -13,7 +13,7 @@ import numpy as np
 
 from cartlens.llm.lstm import sigmoid
 
-_ITERATIONS = 30
+_MAX_ITERATIONS, _SETTLED = 1_000, 1e-4
 
 
 class LabelModel(NamedTuple):
@@ -48,10 +48,12 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -
     if len(set(labels[known])) == 2:
         weights[~known] *= min(1, counts[known].sum() / max(counts[~known].sum(), 1))
     belief = 1 - 0.25 ** votes.sum(axis=1)
-    for _ in range(_ITERATIONS):
+    for _ in range(_MAX_ITERATIONS):
         positive = np.where(known, labels, belief)
         model = _maximise(votes, np.stack([1 - positive, positive]) * weights)
-        belief = model.posterior(votes)
+        belief, before = model.posterior(votes), belief
+        if np.abs(belief - before).max(initial=0) < _SETTLED:
+            break
     return model
 
 

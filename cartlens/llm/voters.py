@@ -111,7 +111,7 @@ def mine_cues(
     """By view, the parts of words that mark the ``text`` of rows labelled ``toxic``.
 
     A cue must be ``min_lift`` times as frequent there as in the other rows, and so unevenly spread
-    that chance would not produce one among all that are tried. The ``max_cues`` clearest are
+    that chance would hardly produce one among all that are tried. The ``max_cues`` clearest are
     returned. Copies of a toxic text add no evidence: a word counts once for each pair of
     neighbours that it is seen between.
     """
@@ -138,7 +138,7 @@ def mine_cues(
     surprise = toxic * F.log(toxic / both / share)
     surprise += F.coalesce(clean * F.log(clean / both / (1 - share)), F.lit(0.0))
     strong = toxic / all_toxic >= min_lift * clean / all_clean
-    clearest = counts.where(strong & (surprise > float(np.log(tried)))).orderBy(
+    clearest = counts.where(strong & (surprise > float(np.log(100 * tried)))).orderBy(
         surprise.desc(), "view", "cue"
     )
     for row in clearest.limit(max_cues).collect():
