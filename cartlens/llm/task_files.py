@@ -13,6 +13,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlens.sources import filesystem
+
 
 def unique_name() -> str:
     """A file name that no other call, task or attempt uses."""
@@ -32,22 +34,30 @@ def open_mapped(path: str) -> pa.NativeFile:
     return system.open_input_file(place)
 
 
-def qualified(spark: SparkSession, folder: str) -> str:
+def _qualified(spark: SparkSession, folder: str) -> str:
     """A folder with the scheme that Spark would assume, so that tasks mean the same place."""
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     settings = spark._jsparkSession.sessionState().newHadoopConf()
     return path.getFileSystem(settings).makeQualified(path).toString()
 
 
+def unpublished(spark: SparkSession, folder: str) -> str:
+    """The qualified name of a folder to write to. A folder is published only once."""
+    if filesystem.list_names(spark, f"{folder}/manifest"):
+        raise FileExistsError(f"{folder}/manifest already exists")
+    return _qualified(spark, folder)
+
+
 def write_manifest(files: DataFrame, folder: str) -> None:
-    """Publish the files of a folder, given by ``name``. A folder is published only once."""
-    files.write.parquet(f"{folder}/manifest")
+    """Publish the files of an unpublished folder, given by ``name``."""
+    # A failed job leaves the manifest's folder behind, empty.
+    files.write.mode("append").parquet(f"{folder}/manifest")
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """The published files of a folder, each with its ``path``."""
     files = spark.read.parquet(f"{folder}/manifest")
-    return files.withColumn("path", F.concat(F.lit(f"{qualified(spark, folder)}/"), "name"))
+    return files.withColumn("path", F.concat(F.lit(f"{_qualified(spark, folder)}/"), "name"))
 
 
 def one_task_each(files: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ def write_token_files(
     spark = docs.sparkSession
     ship_library(spark)
     definition = spark.sparkContext.broadcast(read_definition(tokenizer_path))
-    folder = task_files.qualified(spark, folder)
+    folder = task_files.unpublished(spark, folder)
 
     order = ["doc_id", F.xxhash64("text")]
     shards = (

@@ -69,7 +69,7 @@ def write_archives(
     """
     spark = pages.sparkSession
     ship_library(spark)
-    folder = task_files.qualified(spark, folder)
+    folder = task_files.unpublished(spark, folder)
     rows = pages.select(
         F.col("page_id").cast("long"),
         F.coalesce(F.nullif("url", F.lit("")), F.lit("about:blank")).cast("binary").alias("url"),
