@@ -82,9 +82,9 @@ class Layouts:
 
         title = marked(self._pick("h1", "h1", "h1", "h2"), 14) if self._chance(0.9) else ""
         title = self._box("header", title) if self._chance(0.2) else title
-        paragraph = self._pick("p", "p", "p", "div")
+        paragraph, longest = self._pick("p", "p", "p", "div"), self._pick(250, 250, 250, 60, 8)
         kinds = (
-            lambda: marked(paragraph, 250),
+            lambda: marked(paragraph, longest),
             lambda: marked(self._pick("h2", "h3", "h4"), 10),
             lambda: marked(self._pick("blockquote", "pre", "figcaption", "dd"), 50),
             lambda: _element("ul", self._several(lambda: marked("li", 30), 5)),

@@ -78,9 +78,9 @@ def train_block_labeller(pages: Sequence[str], layouts: int, steps: int) -> Bloc
     texts = (" ".join(block.text for block in blocks) for blocks, _ in examples)
     drawn = Layouts([word for text in texts for word in text.split()[:share]])
     examples = [example for example in examples if 0 < len(example[0]) <= _LONGEST_EXAMPLE]
-    examples += [drawn.example() for _ in range(layouts)]
+    batches = _batches(examples, [drawn.example() for _ in range(layouts)])
     network = BiLstm.untrained(PATH_BITS + _WORD_BUCKETS + _SHAPE_MEASURES, _HIDDEN)
-    return BlockLabeller(train(network, _batches(examples), steps))
+    return BlockLabeller(train(network, batches, steps))
 
 
 def block_features(by_page: Sequence[Sequence[Block]]) -> tuple[np.ndarray, np.ndarray]:
@@ -102,8 +102,14 @@ def block_features(by_page: Sequence[Sequence[Block]]) -> tuple[np.ndarray, np.n
     return features.clip(max=2).astype(np.float32), offsets
 
 
-def _batches(examples: list[Example]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Endless batches. Hashed features are hidden at random, so that no site is learned by heart."""
+def _batches(
+    sampled: list[Example], drawn: list[Example]
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Endless batches, a third of each from the sampled pages if there are any.
+
+    Hashed features are hidden at random, so that no site's words are learned by heart.
+    """
+    examples = sampled + drawn
     chunks = [examples[start : start + 100] for start in range(0, len(examples), 100)]
     features = np.concatenate([block_features([page for page, _ in chunk])[0] for chunk in chunks])
     labels = np.concatenate([labels for _, labels in examples])
@@ -112,6 +118,7 @@ def _batches(examples: list[Example]) -> Iterator[tuple[np.ndarray, np.ndarray,
     random = np.random.default_rng(0)
     while True:
         pages = random.integers(len(examples), size=_BATCH_PAGES)
+        pages[::3] %= len(sampled) or len(examples)
         rows = ragged.ranges(starts[pages], lengths[pages])
         batch = features[rows]
         batch[:, _HASHED] *= random.random((len(rows), 1)) < 0.5
