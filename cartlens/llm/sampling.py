@@ -5,25 +5,34 @@ from itertools import chain
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartlens.sources.workspace import materialize
+
 MAX_STRATA = 256
 
 
 def bounded_sample(rows: DataFrame, size: int, stratum: str | None = None) -> DataFrame:
     """At most ``size`` distinct rows for each value of ``stratum``: those with the least hash.
 
-    Rows are thinned out where they lie, so only about twice the sample is ever shuffled. Rows
-    whose stratum is null are left out, and more than ``MAX_STRATA`` values are refused.
+    Rows are thinned out where they lie, so only about twice the sample is shuffled. Where repeats
+    leave too few, the table is read again with a wider sieve. Rows whose stratum is null are left
+    out, and more than ``MAX_STRATA`` values are refused. The sample is stored.
     """
     keyed = rows.withColumn("_stratum", F.col(stratum) if stratum else F.lit(True))
     strata = keyed.where("_stratum IS NOT NULL").groupBy("_stratum").count()
-    counts = strata.limit(MAX_STRATA + 1).collect()
-    if len(counts) > MAX_STRATA:
+    shares = {name: 2 * size / count for name, count in strata.limit(MAX_STRATA + 1).collect()}
+    if len(shares) > MAX_STRATA:
         raise ValueError(f"{stratum} has more than {MAX_STRATA} values")
-    if not counts:
+    if not shares:
         return rows.limit(0)
-    count = F.create_map(*map(F.lit, chain.from_iterable(counts)))[F.col("_stratum")]
+
     draw = F.shiftrightunsigned(F.xxhash64(*rows.columns), 11) / 2.0**53
-    thinned = keyed.where(draw * count < 2 * size).distinct()
-    strata_of = Window.partitionBy(stratum or F.floor(draw))
-    ranked = thinned.withColumn("_rank", F.row_number().over(strata_of.orderBy(draw)))
-    return ranked.where(F.col("_rank") <= size).select(*rows.columns)
+    rank = F.row_number().over(Window.partitionBy("_stratum").orderBy(draw))
+    while True:
+        share = F.create_map(*map(F.lit, chain.from_iterable(shares.items())))[F.col("_stratum")]
+        ranked = keyed.where(draw < share).distinct().withColumn("_rank", rank)
+        sample = materialize(ranked.where(F.col("_rank") <= size), "sample")
+        found = dict(sample.groupBy("_stratum").count().collect())
+        short = [name for name in shares if found.get(name, 0) < size and shares[name] < 1]
+        if not short:
+            return sample.select(*rows.columns)
+        shares |= {name: shares[name] * 2 * size / (found.get(name, 0) + 1) for name in short}
