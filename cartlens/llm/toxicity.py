@@ -82,7 +82,7 @@ def fit_toxicity(
     """
     given = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
     given = given.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-    given = F.broadcast(materialize(bounded_sample(given, max_labels), "toxicity-labels"))
+    given = F.broadcast(bounded_sample(given, max_labels))
     marked = docs.select("doc_id", "text").join(given, "doc_id", "left").select("text", "toxic")
 
     voters = assemble_voters(marked.where("toxic IS NOT NULL"), lexicons, patterns)
@@ -154,7 +154,10 @@ def _features(
 def _fit_classifier(
     votes: np.ndarray, words: Words, targets: np.ndarray
 ) -> tuple[dict[str, pa.Array], np.ndarray]:
-    """Elastic-net logistic regression by proximal RMSProp. Cues without weight are dropped."""
+    """Elastic-net logistic regression by proximal RMSProp. Cues without weight are dropped.
+
+    Only the constant may be negative: no word excuses an insult.
+    """
     cues = {}
     for view in VIEWS:
         found = view_of(words.vocabulary, view).take(words.codes).value_counts()
@@ -171,7 +174,7 @@ def _fit_classifier(
         squares = 0.95 * squares + gradient**2 + 1
         rates = 1 / np.sqrt(squares)
         weights -= rates * gradient
-        weights = np.sign(weights) * np.maximum(np.abs(weights) - rates * sparsity, 0)
+        weights[1:] = np.maximum(weights - rates * sparsity, 0)[1:]
 
     fixed, *by_view = np.split(weights, np.cumsum(sizes)[:-1])
     used = {view: cues[view].filter(part != 0) for view, part in zip(cues, by_view)}
