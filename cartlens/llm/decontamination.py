@@ -60,7 +60,8 @@ def find_contamination(
         lambda texts, rows: _seeded_passages(texts, rows["doc_id"], known, seed_words),
         "doc_id long, passage_words binary, seeds array<long>",
     )
-    passages = materialize(passages.withColumn("passage", F.xxhash64("passage_words")), "passages")
+    passage = F.xxhash64("doc_id", "passage_words")
+    passages = materialize(passages.withColumn("passage", passage), "passages")
 
     hits = passages.select("doc_id", "passage", F.explode(F.array_distinct("seeds")).alias("seed"))
     pairs = (
@@ -68,7 +69,7 @@ def find_contamination(
         .groupBy("doc_id", "passage", "item", "hits_needed")
         .count()
         .where("count >= hits_needed")
-        .join(passages.drop("seeds").distinct(), ["doc_id", "passage"])
+        .join(passages.select("passage", "passage_words").distinct(), "passage")
     )
     worth = F.arrow_udf(_alignment_scores, "long")("words", "passage_words") / MATCH
     length = F.size("words")
