@@ -105,7 +105,8 @@ def beta_lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
     """The value that a beta variable exceeds with the given probability, after Paulson (1942).
 
     The variable is X / (X + Y) for gamma variables whose cube roots are close to normal, which
-    makes the quantile the root of a quadratic. It is 0 where alpha is too small to have one.
+    makes the quantile the root of a quadratic. It is 0 where alpha is too small to have one. The
+    error is 0.01 for the uniform distribution, and shrinks quickly as the shapes grow.
     """
     z = NormalDist().inv_cdf(confidence)
     var_x, var_y = 1 / (9 * alpha), 1 / (9 * F.greatest(beta, F.lit(0.5)))
