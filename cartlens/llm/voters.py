@@ -3,7 +3,7 @@
 A voter fires or stays silent. None has to be good: the label model finds out which ones are.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -36,8 +36,10 @@ PATTERNS = {
 }
 # The parts of a word that a list may hold, as slices of it. A shorter word is its own part.
 VIEWS = {"word": (0, None), "start4": (0, 4), "start5": (0, 5), "end4": (-4, None)}
-# Voters on how much of a text the lists mark together: the least number and share of its words.
-AMOUNTS = {"repeated": (2, 0.0), "frequent": (1, 0.004), "dense": (2, 0.01)}
+# Voters on all lists together. A cluster is so many listed words, each unlike the one before, within
+# so many words; ``frequent`` asks for a share of the whole text.
+CLUSTERS = {"repeated": (2, np.inf), "two_close": (2, 200), "three_close": (3, 400)}
+_FREQUENT_SHARE = 0.004
 
 MAX_VOTERS = 20
 
@@ -50,7 +52,7 @@ class Voters(NamedTuple):
 
     @property
     def names(self) -> list[str]:
-        return [*self.lists, *self.patterns, *AMOUNTS]
+        return [*self.lists, *self.patterns, *CLUSTERS, "frequent"]
 
     def vote(
         self, passages: pa.Array, words: Words, offsets: np.ndarray
@@ -76,9 +78,8 @@ class Voters(NamedTuple):
             marks[fired.to_numpy()] |= 1 << voter
 
         ballots = np.bitwise_or.reduceat(marks, offsets[:-1])
-        listed, lengths = np.diff(np.searchsorted(owners, offsets)), np.diff(words.offsets[offsets])
-        for name, (number, share) in AMOUNTS.items():
-            ballots[listed >= np.maximum(number, share * lengths)] |= 1 << self.names.index(name)
+        for voter, texts in enumerate(_amounts(words, hits, offsets), self.names.index("repeated")):
+            ballots[texts] |= 1 << voter
         by_votes = np.lexsort((-np.bitwise_count(marks).astype(int), ragged.owners_of(offsets)))
         return ballots, by_votes[offsets[:-1]]
 
@@ -87,6 +88,17 @@ class Voters(NamedTuple):
         return ballots[:, None] >> np.arange(len(self.names)) & 1 == 1
 
 
+def _amounts(words: Words, hits: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+    """For each cluster voter and then for ``frequent``, the texts on which it fires."""
+    edges = words.offsets[offsets]
+    texts = np.searchsorted(edges, hits, side="right") - 1
+    fresh = ragged.runs_of(texts << 32 | words.codes[hits])[:-1]
+    for number, span in CLUSTERS.values():
+        first, last = fresh[: 1 - number], fresh[number - 1 :]
+        yield texts[first[(texts[first] == texts[last]) & (hits[last] - hits[first] < span)]]
+    yield np.flatnonzero(np.diff(np.searchsorted(hits, edges)) > _FREQUENT_SHARE * np.diff(edges))
+
+
 def view_of(words: pa.Array, view: str) -> pa.Array:
     return words if view == "word" else pc.utf8_slice_codeunits(words, *VIEWS[view])
 
@@ -97,7 +109,7 @@ def assemble_voters(
     patterns: Mapping[str, str] = PATTERNS,
 ) -> Voters:
     """The given voters, and one for each view with the entries mined from ``labelled``."""
-    room = MAX_VOTERS - len(VIEWS) - len(AMOUNTS)
+    room = MAX_VOTERS - len(VIEWS) - len(CLUSTERS) - 1
     if len(lexicons) + len(patterns) > room:
         raise ValueError(f"At most {room} lexicons and patterns can vote")
     lists = {name: ("word", words.lower().split()) for name, words in lexicons.items()}
