@@ -31,6 +31,16 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("cartlens").config(map=chosen).getOrCreate()
 
 
+def limit_listing_tasks(spark: SparkSession) -> None:
+    """Have folders listed by a few tasks per core from now on, unless the session says otherwise.
+
+    Spark would start a task for every folder, which is many times slower for a thousand days.
+    """
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, str(2 * spark.sparkContext.defaultParallelism))
+
+
 def side_by_side(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     """Submit independent Spark jobs together, so that the tail of one leaves no core idle.
 

@@ -1,9 +1,11 @@
-"""Small text files on any Hadoop file system, for the bookkeeping around stored tables."""
+"""Listings, small text files and renames on any Hadoop file system, around stored tables."""
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -17,17 +19,29 @@ def escape_pattern(name: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside ``folder``; none if it does not exist."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
+def list_names(spark: SparkSession, folder: str, pattern: str | None = None) -> list[str]:
+    """The names directly inside ``folder``, or those that match; none if it does not exist."""
+    system, location = _locate(spark, f"{folder}/{pattern}" if pattern else folder)
+    if pattern:
+        found = system.globStatus(location)
+    else:
+        found = system.listStatus(location) if system.exists(location) else None
+    if found is None:
         return []
     # Joined in the JVM, since fetching thousands of names one by one takes seconds.
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
     listing = spark._jvm.scala.collection.mutable.ArraySeq.make(paths).mkString("\n")
     return [path.rpartition("/")[2] for path in listing.splitlines()]
 
 
+def input_files(rows: DataFrame) -> DataFrame:
+    """The ``path`` of every file behind ``rows``, empty ones included. The list stays in the JVM."""
+    spark = rows.sparkSession
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(rows._jdf.inputFiles())
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, as_text).toDF(), spark).toDF("path")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)
@@ -49,3 +63,34 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(path)
+
+
+@contextmanager
+def drafting(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A hidden new folder, whose entries move into ``folder`` only if the whole block succeeds.
+
+    Entries that they replace are kept in ``<folder>-superseded``, for the storage's retention
+    policy to remove. If a move fails, those before it are taken back.
+    """
+    system, target = _locate(spark, folder)
+    child, label = spark._jvm.org.apache.hadoop.fs.Path, uuid.uuid4().hex
+    draft, superseded = child(target, f"_draft-{label}"), child(target.suffix("-superseded"), label)
+    moved = []
+
+    def move(source, destination) -> None:
+        if not (system.mkdirs(destination.getParent()) and system.rename(source, destination)):
+            raise OSError(f"Cannot move {source.toString()} to {destination.toString()}")
+        moved.append((source, destination))
+
+    try:
+        yield draft.toString()
+        for name in sorted(list_names(spark, draft.toString())):
+            if system.exists(entry := child(target, name)):
+                move(entry, child(superseded, name))
+            move(child(draft, name), entry)
+    except BaseException:
+        for source, destination in reversed(moved):
+            system.rename(destination, source)
+        raise
+    finally:
+        system.delete(draft, True)

@@ -6,27 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cartlens.operators.sizing import grouped_for_write
-
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+from cartlens.session import limit_listing_tasks
 
 
 def read_partitioned(
     spark: SparkSession, root: str, schema: StructType, folders: Sequence[str] = ("",)
 ) -> DataFrame:
-    """Read the Parquet ``folders`` below ``root``, with the partition columns in their paths.
-
-    Spark would start one task for every folder that it lists. Unless the session says otherwise,
-    this uses a few tasks per core, which is many times faster for a thousand days.
-    """
-    unset = spark.conf.get(_LISTING_TASKS, None) is None
-    if unset:
-        spark.conf.set(_LISTING_TASKS, str(2 * spark.sparkContext.defaultParallelism))
-    try:
-        reader = spark.read.schema(schema).option("basePath", root)
-        return reader.parquet(*[f"{root}/{folder}" for folder in folders])
-    finally:
-        if unset:
-            spark.conf.unset(_LISTING_TASKS)
+    """Read the Parquet ``folders`` below ``root``, with the partition columns in their paths."""
+    limit_listing_tasks(spark)
+    reader = spark.read.schema(schema).option("basePath", root)
+    return reader.parquet(*[f"{root}/{folder}" for folder in folders])
 
 
 def write_clustered(

@@ -1,7 +1,8 @@
 """Building small inputs, and comparing Spark results with DuckDB or plain Python."""
 
 import math
-from collections.abc import Iterable, Iterator
+import uuid
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cartlens.sources import filesystem
 from cartlens.sources.tables import TABLE_SCHEMAS
 
 
@@ -143,9 +145,30 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_moved(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the jobs of ``action`` write to shuffles and to files."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds})
+    return sum(stage.shuffleWriteRecords() + stage.outputRecords() for stage in stages)
+
+
 class Stop(Exception):
     """Stands for a job being stopped at some point."""
 
 
 def stop(*_args, **_kwargs):
     raise Stop("stopped for the test")
+
+
+def stopping_before(marker: str) -> Callable:
+    """A stand-in for ``create_text`` that stops the job at the first path with ``marker`` in it."""
+    create_text = filesystem.create_text
+    return lambda spark, path, text: stop() if marker in path else create_text(spark, path, text)
