@@ -1,9 +1,9 @@
 """A landing folder of raw CSV files, whose headers differ and whose cells may span lines."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
@@ -11,21 +11,27 @@ from pyspark.sql.types import LongType
 from cartlens.functions.csv_text import cell_named, split_cells
 from cartlens.functions.text import empty_to_null, unescape_uri
 from cartlens.schemas import RAW_FIELDS, RAW_SCHEMA, UNUSED_RAW_FIELDS, declare
+from cartlens.sources import filesystem
 from cartlens.sources.csv_records import records_of_files, records_of_lines
-from cartlens.sources.formats import read_export
 from cartlens.sources.versioned import VersionedTable
 
+log = logging.getLogger(__name__)
+
 # The columns that give the order of records across a whole folder.
 FILE_ORDER = ("file_name", "record_no")
 
+# The endings by which Spark knows a compressed text file.
+_COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
+
 
 @dataclass(frozen=True)
 class LandingFolder:
     """A folder into which raw CSV files are dropped, and never changed afterwards.
 
-    Files up to ``whole_file_bytes`` are parsed by the task that reads them, without a shuffle.
-    Larger ones are read in blocks by many tasks. Set ``escaped_names`` if the uploader
-    percent-encodes file names; Spark skips files whose names start with ``_`` or ``.``.
+    Every file is UTF-8 text, with or without a byte-order mark, and may be compressed. Its size
+    decides only who parses it: up to ``whole_file_bytes`` the task that reads it, without a
+    shuffle, and beyond that many tasks, block by block. Spark cannot read files whose names start
+    with ``_`` or ``.``; set ``escaped_names`` if the uploader avoids these by percent-encoding.
     """
 
     spark: SparkSession
@@ -35,8 +41,12 @@ class LandingFolder:
 
     def file_names(self) -> DataFrame:
         """The ``file_name`` of every file, empty ones included."""
-        paths = pa.table({"path": pa.array(self._listing().inputFiles(), pa.string())})
-        return self.spark.createDataFrame(paths).select(self._name_in(F.col("path")))
+        return filesystem.input_files(self._listing()).select(self._name_in(F.col("path")))
+
+    def hidden_files(self) -> list[str]:
+        """The CSV files that are skipped because of their names."""
+        names = filesystem.list_names(self.spark, self.path, "{_,.}*{csv,CSV}*")
+        return sorted(name for name in names if not name.endswith(".crc"))
 
     def records(self, skip: DataFrame | None = None) -> DataFrame:
         """The numbered records of all files, except those whose ``file_name`` is in ``skip``."""
@@ -46,14 +56,16 @@ class LandingFolder:
         def pending(rows: DataFrame) -> DataFrame:
             return rows if skip is None else rows.join(skip, "file_name", "left_anti")
 
-        files = self._listing()
-        listing = pending(files.select(name, _size(), changed.alias("changed")))
-        largest, oldest = listing.agg(F.max("file_size"), F.min("changed")).first()
+        if hidden := self.hidden_files():
+            log.warning("Skipping %d hidden files in %s: %s", len(hidden), self.path, hidden[:10])
+        small = self._is_small()
+        listing = self._listing().select(name, small.alias("small"), changed.alias("changed"))
+        all_small, oldest = pending(listing).agg(F.bool_and("small"), F.min("changed")).first()
         # Filters on file metadata apply to the listing, so older files are not even opened.
         recent = changed >= F.lit(oldest).cast("long")
-        texts = files.where(recent & self._is_small()).select(name, F.col("content").cast("string"))
-        records = records_of_files(pending(texts))
-        if largest is not None and largest > self.whole_file_bytes:
+        texts = self.spark.read.text(self.path, wholetext=True).where(recent & small)
+        records = records_of_files(pending(texts.select(name, F.col("value").alias("content"))))
+        if all_small is False:
             records = records.unionByName(records_of_lines(pending(self._large_file_lines(recent))))
         return records.withColumn("record_no", F.col("record_no").cast("long"))
 
@@ -63,22 +75,25 @@ class LandingFolder:
         return well_formed.select(*FILE_ORDER, *RAW_FIELDS)
 
     def raw_export(self) -> DataFrame:
-        """The folder as one export, whose files all have the header of the raw schema.
+        """The folder as one export, whose records have a ``row_id``.
 
-        Spark's own CSV reader takes all files but the large ones, which it could not split.
+        Reading fails if a header lacks that or a field that cleaning needs. Cells that a record
+        lacks are null, and surplus ones are ignored.
         """
-        rows = read_export(self.spark, self.path, "csv", RAW_SCHEMA).where(self._is_small())
-        if self._listing().where(~self._is_small()).isEmpty():
-            return rows
-        records = records_of_lines(self._large_file_lines(F.lit(True)))
-        split = with_fields(records, RAW_SCHEMA.names).where(F.col("outcome") != "header")
-        return rows.unionByName(split.select(F.col("row_id").try_cast("long"), *RAW_FIELDS))
+        needed = [name for name in RAW_SCHEMA.names if name not in UNUSED_RAW_FIELDS]
+        missing = F.array_join(F.array_except(F.lit(needed), "header"), ", ")
+        refusal = F.raise_error(F.format_string("The header of %s lacks %s", "file_name", missing))
+        is_data = F.when(F.col("record_no") > 0, True).when(missing != "", refusal)
+        split = with_fields(self.records().where(is_data), RAW_SCHEMA.names)
+        return split.select(F.col("row_id").try_cast("long"), *RAW_FIELDS)
 
     def _listing(self) -> DataFrame:
         return self.spark.read.format("binaryFile").load(self.path)
 
     def _is_small(self) -> Column:
-        return _size() <= self.whole_file_bytes
+        """The size of a compressed file says little about its text, so it never counts as small."""
+        small = F.col("_metadata.file_size") <= self.whole_file_bytes
+        return small & ~F.col("_metadata.file_name").rlike(_COMPRESSED)
 
     def _large_file_lines(self, wanted: Column) -> DataFrame:
         lines = self.spark.read.text(self.path, lineSep="\n").where(wanted & ~self._is_small())
@@ -94,10 +109,6 @@ class LandingFolder:
         return (F.url_decode(name) if self.escaped_names else name).alias("file_name")
 
 
-def _size() -> Column:
-    return F.col("_metadata.file_size")
-
-
 def _outcome(cells: Column) -> Column:
     return (
         F.when(F.col("record_no") == 0, "header")

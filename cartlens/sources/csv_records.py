@@ -16,7 +16,10 @@ from cartlens.sources.workspace import materialize
 def records_of_files(files: DataFrame) -> DataFrame:
     """The records of whole files, given as ``content``. Other columns are carried along."""
     carried = [name for name in files.columns if name != "content"]
+    # Spark drops a byte-order mark when it reads lines, but not when it reads a whole file.
     content = F.col("content")
+    marked = content.startswith("\N{BYTE ORDER MARK}")
+    content = F.when(marked, F.substr(content, F.lit(2))).otherwise(content)
     return files.withColumn("header", split_cells(first_record(content))).select(
         *carried, "header", F.posexplode(split_records(content)).alias("record_no", "record")
     )

@@ -1,4 +1,5 @@
 import csv
+import gzip
 import io
 import random
 
@@ -31,6 +32,8 @@ ODD_FILES = {
     "inches.csv": 'email,company\n5" nail,"two\n\nlines"\n"a ""b""",c:\\\n \n""\nlast,',
 }
 
+any_size = pytest.mark.parametrize("whole_file_bytes", [1 << 30, 0], ids=["whole", "split"])
+
 
 def as_csv(records, names, **dialect):
     text = io.StringIO()
@@ -43,7 +46,8 @@ def as_csv(records, names, **dialect):
 def land(folder, files):
     folder.mkdir(exist_ok=True)
     for name, content in files.items():
-        (folder / name).write_bytes(content.encode())
+        pack = gzip.compress if name.endswith(".gz") else bytes
+        (folder / name).write_bytes(pack(content.encode()))
     return str(folder)
 
 
@@ -111,3 +115,36 @@ def test_a_raw_export_is_the_same_from_small_and_from_split_files(spark, tmp_pat
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
         found = tuples(LandingFolder(spark, folder, whole_file_bytes=5_000).raw_export())
     assert_same_rows(found, tuples(frame(spark, records, RAW_SCHEMA)))
+
+
+@any_size
+def test_marks_compression_and_uneven_records_at_any_size(spark, tmp_path, whole_file_bytes):
+    mark, records = "\N{BYTE ORDER MARK}", [raw_record(number) for number in range(4)]
+    landed = {
+        "marked.csv": mark + as_csv(records[:1], [*RAW_FIELDS, "row_id"]),
+        "packed.csv.gz": mark + as_csv(records[1:2], RAW_SCHEMA.names, quoting=csv.QUOTE_ALL),
+        "uneven.csv": as_csv(records[2:], RAW_SCHEMA.names).rstrip() + ",surplus\n4,short\n",
+    }
+    landing = LandingFolder(spark, land(tmp_path / "in", landed), whole_file_bytes)
+    expected = frame(spark, [*records, {"row_id": 4, "user_id": "short"}], RAW_SCHEMA)
+    assert_same_rows(tuples(landing.raw_export()), tuples(expected))
+
+    drops = DropStore(spark, f"{tmp_path}/store")
+    drops.ingest(landing)
+    assert drops.quarantine().count() == 2
+    for rows in (drops.records(), clean_landing_folder(landing, f"{tmp_path}/cleaned")):
+        assert sorted(tuples(rows.select("user_id"))) == [("u0",), ("u1",), ("u2",)]
+
+
+@any_size
+@pytest.mark.parametrize("instead", ["Email,", ""], ids=["changed", "missing"])
+def test_an_export_without_the_email_column_is_refused(spark, tmp_path, whole_file_bytes, instead):
+    text = as_csv([raw_record(1)], RAW_SCHEMA.names).replace("email,", instead, 1)
+    with pytest.raises(Exception, match="header of export.csv lacks email"):
+        LandingFolder(spark, land(tmp_path, {"export.csv": text}), whole_file_bytes).raw_export().count()
+
+
+def test_files_that_spark_would_skip_are_reported(spark, tmp_path, caplog):
+    landed = dict.fromkeys(["_a.csv", ".b.csv", "c.csv", "_SUCCESS"], "email\nx")
+    assert LandingFolder(spark, land(tmp_path, landed)).raw_activity().count() == 1
+    assert "['.b.csv', '_a.csv']" in caplog.text
