@@ -1,5 +1,6 @@
 """The JSON feed: one raw activity record per message, delivered at least once."""
 
+import secrets
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,9 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
-_ENVELOPE = declare(["parts", "corrupt"], parts=ArrayType(declare([*RAW_FIELDS, "seal"])))
+# No sender can know this, so no payload can imitate the envelope or its seal.
+_SECRET = f"k{secrets.token_hex(12)}"
+_ENVELOPE = declare([_SECRET, "corrupt"], **{_SECRET: ArrayType(declare([*RAW_FIELDS, "seal"]))})
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -35,13 +38,12 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
     A payload is well-formed if it is exactly one JSON object. Spark's parser ignores whatever
     follows the first value, so the payload is parsed as the first part of a list whose second
-    part is a seal made from its hash. Only a single, complete object leaves that seal in place.
+    part is a secret seal. Only a single, complete object leaves that seal in place.
     """
-    payload = F.col("payload")
-    seal = F.xxhash64(payload).cast("string")
-    envelope = F.concat(F.lit('{"parts":['), payload, F.lit(',{"seal":'), seal, F.lit("}]}"))
-    record, after = (F.get("parsed.parts", index) for index in (0, 1))
-    intact = F.col("parsed.corrupt").isNull() & record.isNotNull() & (after["seal"] == seal)
+    opening, closing = f'{{"{_SECRET}":[', f',{{"seal":"{_SECRET}"}}]}}'
+    envelope = F.concat(F.lit(opening), "payload", F.lit(closing))
+    record, after = (F.get(f"parsed.{_SECRET}", index) for index in (0, 1))
+    intact = F.col("parsed.corrupt").isNull() & record.isNotNull() & (after["seal"] == _SECRET)
     fields = {
         name: parse_number(record[name]) if name in NUMBER_FIELDS else record[name]
         for name in RAW_FIELDS

@@ -29,7 +29,8 @@ def test_only_a_single_valid_object_is_well_formed(spark):
         None, "", " ", "{}", " {}\n", "null", "[]", "[{}]", '"{}"', "{}{}", "{},{}", "{}]",
         "{},{}]", '{},{"seal":1}]', "{'a':1}", '{"a":NaN}', '{"a":01}', '{"a":1,}',
         '{"a":1,"a":2}', '{"seal":5}', '{"a":"\t"}', '{"a":[{}', '{"a":"', "{} // note",
-        "\N{BYTE ORDER MARK}{}",
+        "\N{BYTE ORDER MARK}{}", '{"user_id":"x"}],"parts":[{"user_id":"y"}', '],"parts":[{}',
+        '{}]}', '{}],"corrupt":[{}', '{},{"seal":null}]}',
     ]
     for _ in range(3_000):
         cut = rng.randrange(len(valid) + 1)
