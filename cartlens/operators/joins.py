@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.operators.sizing import fits_broadcast
@@ -16,7 +16,7 @@ def lookup(
     how: str = "left",
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a ``dimension`` with one row per key. A null key matches a null key.
+    """Join ``rows`` to a ``dimension`` without hot keys. A null key matches a null key.
 
     A dimension under Spark's broadcast threshold is joined directly. Beyond it, hot keys are
     salted: their rows are dealt into lanes and their dimension rows copied into every lane.
@@ -31,12 +31,20 @@ def lookup(
     # Unlike a random salt, this one is the same when a lost task runs again. The partition number
     # separates identical rows, and two further columns separate the rows of one partition.
     others = [name for name in rows.columns if name not in keys][:2]
-    salt, lanes = F.xxhash64(F.spark_partition_id(), *others), hot.lanes()
-    dealt = rows.withColumn("_lane", F.pmod(salt, lanes).cast("int"))
-    copied = dimension.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    dealt, copied = in_lanes(rows, dimension, hot.lanes(), F.spark_partition_id(), *others)
     return _join(dealt, copied, [*keys, "_lane"], how).drop("_lane")
 
 
+def in_lanes(
+    rows: DataFrame, dimension: DataFrame, lanes: Column, *salt: Column | str
+) -> tuple[DataFrame, DataFrame]:
+    """Give each row one ``_lane`` of its key by its ``salt``, and copy the dimension into all."""
+    return (
+        rows.withColumn("_lane", F.pmod(F.xxhash64(*salt), lanes).cast("int")),
+        dimension.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1))),
+    )
+
+
 def _join(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     renamed = {key: f"_dimension_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]

@@ -12,10 +12,50 @@ from cartlens.functions.conditions import first_match
 from cartlens.functions.times import time_slot
 
 # Keys are counted in a fixed number of hash slots, which bounds what is shuffled and collected
-# to find the hot ones. A lane may hold 1/_LANES of all rows, and at least _MIN_LANE_ROWS.
+# to find the hot ones. A lane holds 1/_LANES of all rows, within what is worth a task of its own
+# and what one task can sort in memory.
 _SLOTS = 65_536
 _LANES = 4_096
-_MIN_LANE_ROWS = 500
+_MIN_LANE_ROWS, _MAX_LANE_ROWS = 500, 2_000_000
+
+
+def _slot(keys: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(_SLOTS)).cast("int")
+
+
+class _Census:
+    """The crowded slots of a table under each of several sets of keys, found in one pass."""
+
+    def __init__(self, table: DataFrame, key_sets: Sequence[Sequence[str]]) -> None:
+        self._table = table
+        self._key_sets = list(key_sets)
+
+    def crowded(self, keys: Sequence[str]) -> list[Row]:
+        """Each ``slot`` whose ``excess`` over the median slot is more than ``lane_rows``."""
+        return [row for row in self._crowded if row.key_set == self._key_sets.index(keys)]
+
+    @cached_property
+    def _crowded(self) -> list[Row]:
+        slots = F.posexplode(F.array(*map(_slot, self._key_sets))).alias("key_set", "slot")
+        share = F.least(F.sum("count") / _LANES, F.lit(_MAX_LANE_ROWS))
+        loads = (
+            self._table.select(slots)
+            .groupBy("key_set", "slot")
+            .count()
+            .groupBy("key_set")
+            .agg(
+                F.sort_array(F.collect_list(F.struct("count", "slot")), asc=False).alias("load"),
+                F.greatest(share, F.lit(_MIN_LANE_ROWS)).alias("lane_rows"),
+            )
+        )
+        median = F.zeroifnull(F.get("load", _SLOTS // 2)["count"]).alias("median")
+        return (
+            loads.select("key_set", "lane_rows", "load", median)
+            .select("key_set", "lane_rows", "median", F.inline("load"))
+            .withColumn("excess", F.col("count") - F.col("median"))
+            .where("excess > lane_rows")
+            .collect()
+        )
 
 
 class HotKeys:
@@ -25,25 +65,20 @@ class HotKeys:
     dealt to tasks, so a table with roughly the same keys serves as well as the exact one.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
+    def __init__(self, table: DataFrame, keys: Sequence[str], census: _Census | None = None) -> None:
         self._table = table
         self._keys = keys
+        self._census = census or _Census(table, [keys])
 
-    @cached_property
-    def _slot(self) -> Column:
-        return F.pmod(F.xxhash64(*self._keys), F.lit(_SLOTS)).cast("int")
+    @classmethod
+    def together(cls, table: DataFrame, *key_sets: Sequence[str]) -> list["HotKeys"]:
+        """The hot keys under each set of keys, all found in the same pass."""
+        census = _Census(table, key_sets)
+        return [cls(table, keys, census) for keys in key_sets]
 
     @cached_property
     def _crowded(self) -> list[Row]:
-        """Each ``slot`` that needs several ``lanes``, with its ``count``: under ``_LANES`` rows."""
-        load = self._table.groupBy(self._slot.alias("slot")).count()
-        lane_rows = F.greatest(F.sum("count") / _LANES, F.lit(_MIN_LANE_ROWS)).alias("lane_rows")
-        needs = (
-            load.agg(F.collect_list(F.struct("slot", "count")).alias("load"), lane_rows)
-            .select(F.inline("load"), "lane_rows")
-            .select("slot", "count", (F.col("count") / F.col("lane_rows")).alias("lanes"))
-        )
-        return needs.where(F.col("lanes") > 1).collect()
+        return self._census.crowded(self._keys)
 
     def exist(self) -> bool:
         """Whether any key is hot."""
@@ -52,9 +87,11 @@ class HotKeys:
     def lanes(self) -> Column:
         """The number of tasks that a row's key needs, as a power of 4; 1 unless it is hot."""
         slots_by_lanes: dict[int, list[int]] = {}
-        for slot, _, lanes in self._crowded:
-            slots_by_lanes.setdefault(4 ** math.ceil(math.log(lanes, 4)), []).append(slot)
-        rules = [(self._slot.isin(slots), F.lit(lanes)) for lanes, slots in slots_by_lanes.items()]
+        for row in self._crowded:
+            lanes = 4 ** math.ceil(math.log(row.excess / row.lane_rows, 4))
+            slots_by_lanes.setdefault(lanes, []).append(row.slot)
+        slot = _slot(self._keys)
+        rules = [(slot.isin(slots), F.lit(lanes)) for lanes, slots in slots_by_lanes.items()]
         return first_match(rules).otherwise(1) if rules else F.lit(1)
 
     def with_periods(self, time: str) -> DataFrame:
@@ -67,8 +104,8 @@ class HotKeys:
             return self._table.withColumn("period", F.lit(None).cast("double"))
         hot = self.lanes() > 1
         timed = self._table.withColumn("_time", time_slot(F.col(time), 1).cast("double"))
-        _, count, lanes = self._crowded[0]
-        drawn = timed.where(hot).select("_time").sample(2 * lanes / count, seed=0).collect()
+        share = 2 / self._crowded[0].lane_rows
+        drawn = timed.where(hot).select("_time").sample(share, seed=0).collect()
         cuts = sorted({-math.inf, 0.0, math.inf, *[cut for (cut,) in drawn if cut is not None]})
         numbered = Bucketizer(splits=cuts, inputCol="_time", outputCol="period").transform(timed)
         return numbered.withColumn("period", F.when(hot, F.col("period"))).drop("_time")

@@ -11,13 +11,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlens.functions.keys import DIGEST_COLUMNS, key_text, row_digest
 from cartlens.functions.times import day_of
 from cartlens.operators.dedup import distinct_rows
-from cartlens.operators.joins import lookup
-from cartlens.operators.sizing import with_known_size
+from cartlens.operators.joins import in_lanes, lookup
+from cartlens.operators.sizing import fits_broadcast, with_known_size
 from cartlens.operators.skew import HotKeys
 from cartlens.schemas import PLATFORM_COLUMNS
 from cartlens.session import side_by_side
+from cartlens.sources import filesystem
+from cartlens.sources.formats import store
 from cartlens.sources.partitioned import write_clustered
 from cartlens.warehouse.dimensions import STAGED_COLUMNS, dim_platform, dim_product, dim_user, stage
 
@@ -27,31 +30,51 @@ FACT_COLUMNS = """
     last_name email product_name price_tier device_type os browser
 """.split()
 
-_FACT_USER_ATTRIBUTES = ("first_name", "last_name", "email")
+FACT_USER_ATTRIBUTES = ("first_name", "last_name", "email")
 
 
-def _relabelled(staging: DataFrame, platforms: DataFrame) -> DataFrame:
-    """The rows with the current labels of their agent, in place of the agent and their own."""
-    return lookup(staging.drop(*PLATFORM_COLUMNS), platforms, ["user_agent"]).drop("user_agent")
+class WarehouseNotBuilt(FileNotFoundError):
+    """There is no complete warehouse at a location."""
 
 
-def _identified(
-    rows: DataFrame, users: DataFrame, attributes: Sequence[str], source: DataFrame
-) -> DataFrame:
-    """The rows with the dimension's ``user_id`` and attributes, all null without a match."""
-    profiles = users.select("user_id", F.col("user_id").alias("known_id"), *attributes)
-    matched = lookup(rows, profiles, ["user_id"], hot=HotKeys(source, ["user_id"]))
-    return matched.drop("user_id").withColumnRenamed("known_id", "user_id")
+def _with_agent_digest(rows: DataFrame) -> DataFrame:
+    """Agents run to thousands of characters, so they are joined by 16 bytes instead."""
+    return rows.withColumns(row_digest(["user_agent"])).drop("user_agent")
+
+
+def _relabelled(staging: DataFrame, platforms: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """The rows with the current labels of their agent, in place of the agent and their own."""
+    rows = _with_agent_digest(staging.drop(*PLATFORM_COLUMNS))
+    return lookup(rows, _with_agent_digest(platforms), DIGEST_COLUMNS, hot=hot).drop(*DIGEST_COLUMNS)
 
 
 def session_fact(
     staging: DataFrame, users: DataFrame, products: DataFrame, platforms: DataFrame
 ) -> DataFrame:
-    """The staged rows matched to the three dimensions, with repeats removed."""
-    rows = _identified(_relabelled(staging, platforms), users, _FACT_USER_ATTRIBUTES, staging)
+    """The staged rows matched to the three dimensions, with repeats removed.
+
+    If the users are too many to broadcast, rows are dealt by user and, for a busy one, by session.
+    That also brings repeats together, so removing them needs no shuffle of its own.
+    """
+    user_key = key_text("user_id")
+    hot_agents, hot_users, hot_products = HotKeys.together(
+        _with_agent_digest(staging).withColumn("user_key", user_key),
+        DIGEST_COLUMNS,
+        ["user_key"],
+        ["product_name"],
+    )
+    profiles = users.select(user_key.alias("user_key"), "user_id", *FACT_USER_ATTRIBUTES)
+    rows, profiles = in_lanes(
+        _relabelled(staging, platforms, hot_agents).withColumn("user_key", user_key),
+        profiles,
+        F.lit(1) if fits_broadcast(profiles) else hot_users.lanes(),
+        "session_id",
+    )
+    rows = rows.withColumnsRenamed({"user_id": "own_id", "user_key": "own_key", "_lane": "own_lane"})
+    same_user = F.expr("own_key = user_key AND own_lane = _lane AND own_id IS NOT NULL")
+    distinct = rows.join(profiles, same_user, "left").drop("own_id", "user_key", "_lane").distinct()
     tiers = products.select("product_name", "price_tier")
-    popular = HotKeys(staging, ["product_name"])
-    return lookup(rows.distinct(), tiers, ["product_name"], hot=popular).select(*FACT_COLUMNS)
+    return lookup(distinct, tiers, ["product_name"], hot=hot_products).select(*FACT_COLUMNS)
 
 
 def derive_fact(activity: DataFrame) -> DataFrame:
@@ -76,7 +99,9 @@ def derive_sessions(activity: DataFrame, columns: Sequence[str]) -> DataFrame:
 def derive_identified_sessions(activity: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``derive_sessions`` plus the fact's ``user_id``: null for users who were never active."""
     sessions = derive_sessions(activity, ["user_id", *columns])
-    return _identified(sessions, dim_user(activity), (), activity)
+    users = dim_user(activity).select("user_id", F.col("user_id").alias("known_id"))
+    matched = lookup(sessions, users, ["user_id"], hot=HotKeys(activity, ["user_id"]))
+    return matched.drop("user_id").withColumnRenamed("known_id", "user_id")
 
 
 def store_by_login_day(fact: DataFrame, path: str) -> DataFrame:
@@ -101,16 +126,28 @@ def open_star_schema(spark: SparkSession, database: str) -> StarSchema:
     return StarSchema(*[spark.table(f"{database}.{table.name}") for table in fields(StarSchema)])
 
 
-def build_star_schema(activity: DataFrame, database: str, root: str) -> StarSchema:
-    """Rebuild the warehouse as named tables of ``database``, with their files under ``root``.
+def read_star_schema(spark: SparkSession, root: str) -> StarSchema:
+    """The tables that ``build_star_schema`` stored under ``root``, in this or an earlier session."""
+    paths = [f"{root}/{table.name}" for table in fields(StarSchema)]
+    for path in paths:
+        if not filesystem.list_names(spark, path, "_SUCCESS"):
+            raise WarehouseNotBuilt(f"No warehouse is built at {root}: {path} is not complete")
+    return StarSchema(*map(spark.read.parquet, paths))
+
+
+def build_star_schema(activity: DataFrame, database: str | None, root: str) -> StarSchema:
+    """Rebuild the warehouse under ``root``, as named tables of ``database`` if one is given.
 
     Each table is replaced whole, also after a stopped build. The fact is joined from the stored
     tables, so Spark knows their true sizes when it decides which ones to broadcast.
     """
     spark = activity.sparkSession
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [database, root])
+    if database:
+        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [database, root])
 
     def save(name: str, rows: DataFrame) -> DataFrame:
+        if not database:
+            return store(rows, f"{root}/{name}")
         writer = rows.write.format("parquet").mode("overwrite").option("path", f"{root}/{name}")
         writer.saveAsTable(f"{database}.{name}")
         return spark.table(f"{database}.{name}")
