@@ -1,75 +1,43 @@
-"""Product suggestions from what people with the same favourites looked at.
-
-Rows are first reduced to one per user and product, so no window is longer than the catalogue.
-"""
+"""Product suggestions from what people who looked at the same products also looked at."""
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.conditions import present
 from cartlens.functions.times import time_literal
+from cartlens.operators.cooccurrence import cooccurrences, with_item_totals
 from cartlens.operators.joins import lookup
 from cartlens.operators.ordered import top_per_group, total_before, with_running
 from cartlens.schemas import ATTEMPT_KEY
 from cartlens.sources.workspace import materialize
 
-# Popularity only breaks ties and fills up short lists, so it weighs far less than one view.
-_POPULARITY_WEIGHT = 1e-6
-
-
-def _favourites(views: DataFrame, favourites: int) -> DataFrame:
-    """Each user's most viewed products (``anchor``), with how many products they have ``seen``."""
-    user = Window.partitionBy("user_id")
-    ranked = views.select(
-        "user_id",
-        F.col("product_name").alias("anchor"),
-        F.col("views").cast("double").alias("weight"),
-        F.count("*").over(user).alias("seen"),
-        F.row_number().over(user.orderBy(F.desc("views"), "product_name")).alias("liking"),
-    )
-    return ranked.where(F.col("liking") <= favourites)
-
 
-def _similar_products(anchors: DataFrame, views: DataFrame, viewers: DataFrame) -> DataFrame:
-    """For each ``anchor``, the products that its fans viewed, ranked by cosine similarity."""
-    shared = (
-        anchors.join(views.withColumnRenamed("product_name", "candidate"), "user_id")
-        .where(F.col("anchor") != F.col("candidate"))
-        .groupBy("anchor", "candidate")
-        .count()
-    )
-    fans = anchors.groupBy("anchor").agg(F.count("*").cast("double").alias("fans"))
-    cosine = F.col("count") / F.sqrt(F.col("fans") * F.col("viewers"))
-    similar = shared.join(viewers, "candidate").join(fans, "anchor")
-    closest_first = Window.partitionBy("anchor").orderBy(F.desc("similarity"), "candidate")
-    return similar.select("anchor", "candidate", cosine.alias("similarity")).withColumn(
-        "rank", F.row_number().over(closest_first).cast("long")
-    )
+def _similar_products(views: DataFrame) -> DataFrame:
+    """For each ``anchor``, every product with a viewer in common and their cosine similarity."""
+    pairs = with_item_totals(cooccurrences(views.drop("views"), "user_id", "product_name"))
+    cosine = F.col("owners") / F.sqrt(F.col("owners_a").cast("double") * F.col("owners_b"))
+    both_ways = F.stack(F.lit(2), "item_a", "item_b", "owners_b", "item_b", "item_a", "owners_a")
+    return pairs.select(both_ways.alias("anchor", "product_name", "viewers"), cosine.alias("cosine"))
 
 
-def _popular_products(viewers: DataFrame) -> DataFrame:
-    """All products ranked by their viewers, as the list of the null ``anchor``."""
-    products = viewers.withColumns(
-        {"obscurity": -F.col("viewers"), "similarity": F.log1p("viewers")}
-    )
-    order = ["obscurity", "candidate"]
+def _popular_products(views: DataFrame) -> DataFrame:
+    """All products with their ``viewers`` and their ``rank`` by those, from 1."""
+    products = views.groupBy("product_name").agg(F.count("*").alias("viewers"))
+    products = products.withColumn("obscurity", -F.col("viewers"))
+    order = ["obscurity", "product_name"]
     ranked = with_running(products, [], order, F.col("obscurity"), ahead=total_before(F.lit(1)))
-    rank = (F.col("ahead") + 1).alias("rank")
-    no_anchor = F.lit(None).cast("string").alias("anchor")
-    return ranked.select(no_anchor, "candidate", "similarity", rank)
+    return ranked.select("product_name", "viewers", (F.col("ahead") + 1).alias("rank"))
 
 
-def product_suggestions(
-    activity: DataFrame, trained_before: datetime, count: int = 3, favourites: int = 3
-) -> DataFrame:
+def product_suggestions(activity: DataFrame, trained_before: datetime, count: int = 3) -> DataFrame:
     """For each user, ``count`` products they have not viewed, by ``place`` and ``score``.
 
-    A user's taste is described by their most viewed products, and each of those proposes the
-    products most like it. Someone who has seen n products is sure to find ``count`` new ones
-    among the first n + ``count`` of a list, so the work is linear in the views and never users
-    times catalogue. The list of all products by popularity makes sure that nobody is left short.
+    A product's score is its similarity to every product that the user viewed, weighted by their
+    views; ties go to the more popular one. Products unlike all of these score 0. The best of them
+    are among the n + ``count`` most popular for someone who has seen n, so the result is that of
+    scoring the whole catalogue without pairing every user with it.
     """
     earlier = activity.where(F.col("login_time") < time_literal(trained_before))
     views = (
@@ -78,27 +46,22 @@ def product_suggestions(
         .agg(F.count("*").alias("views"))
     )
     views = materialize(views, "views")
-    anchors = materialize(_favourites(views, favourites), "favourites")
-    viewers = views.groupBy(F.col("product_name").alias("candidate")).agg(
-        F.count("*").alias("viewers")
-    )
-    lists = _similar_products(anchors, views, viewers).unionByName(_popular_products(viewers))
-    lists = materialize(lists, "product-lists")
+    similar = materialize(_similar_products(views), "similar-products")
+    popular = materialize(_popular_products(views), "popular-products")
 
-    fallback = anchors.where("liking = 1").withColumns(
-        {"anchor": F.lit(None).cast("string"), "weight": F.lit(_POPULARITY_WEIGHT)}
-    )
-    ranks = F.sequence(F.lit(1).cast("long"), F.col("seen") + count)
-    places = anchors.unionByName(fallback).withColumn("rank", F.explode(ranks))
-    proposals = lookup(places, lists, ["anchor", "rank"], "inner").select(
-        "user_id",
-        F.col("candidate").alias("product_name"),
-        (F.col("weight") * F.col("similarity")).cast("decimal(30,12)").alias("score"),
-    )
+    anchors = views.withColumnRenamed("product_name", "anchor")
     # Summed as decimals, the scores and hence the places do not depend on the order of rows.
-    scored = proposals.groupBy("user_id", "product_name").agg(
-        F.sum("score").cast("double").alias("score")
+    related = lookup(anchors, similar, ["anchor"], "inner").withColumn(
+        "score", (F.col("views") * F.col("cosine")).cast("decimal(30,12)")
+    )
+    ranks = F.sequence(F.lit(1).cast("long"), F.col("count") + count)
+    places = views.groupBy("user_id").count().select("user_id", F.explode(ranks).alias("rank"))
+    scored = (
+        related.unionByName(lookup(places, popular, ["rank"], "inner"), allowMissingColumns=True)
+        .groupBy("user_id", "product_name", "viewers")
+        .agg(F.zeroifnull(F.sum("score")).cast("double").alias("score"))
     )
     unseen = scored.join(views, ["user_id", "product_name"], "left_anti")
-    best = top_per_group(unseen, ["user_id"], [F.desc("score"), F.asc("product_name")], count)
+    order = [F.desc("score"), F.desc("viewers"), F.asc("product_name")]
+    best = top_per_group(unseen, ["user_id"], order, count)
     return best.select("user_id", "place", "product_name", "score")

@@ -1,9 +1,5 @@
 """The long-run distribution of a random walk with jumps (PageRank) on a weighted graph."""
 
-import math
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,60 +7,53 @@ from cartlens.operators.joins import lookup
 from cartlens.operators.skew import HotKeys
 from cartlens.sources.workspace import materialize
 
-# Up to this many nodes the transition matrix is at most 2 MB and is solved in one step.
-DIRECT_SOLVE_NODES = 500
+_STEPS_BETWEEN_WRITES = 8
+# The chance that a jumping walker stays in the air for another step. Any share gives the same
+# result; without one, a graph of dead ends would swing back and forth for ever.
+_HOVERING = 0.25
 
 
 def walk_scores(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-10,
-    direct_solve_nodes: int = DIRECT_SOLVE_NODES,
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11
 ) -> DataFrame:
-    """The share of time (``score``) that the walk spends at each ``node``.
+    """The share of time (``score``) that the walk spends at each ``node``, which is never null.
 
     ``edges`` has one row per ``source`` and ``target`` with its ``weight``. With probability
     ``damping`` the walk follows an edge in proportion to its weight; otherwise, and always from
     a node without edges, it jumps to a uniformly chosen node.
 
-    As all jumps land uniformly, the scores are proportional to the expected visits v between
-    two jumps, which solve v = 1 + damping * P'v. A graph that is counted and found small is
-    solved directly; any other is iterated on the cluster to within ``tolerance``.
+    Jumps pass through one extra node, null. That makes a step a single join and sum that keeps
+    the total at 1, so the scores settle as fast as the graph mixes. Every few steps they are
+    written to the shared folder, until they have moved by at most ``tolerance`` in total.
     """
+    if not 0 <= damping < 1:
+        raise ValueError("damping must be at least 0 and less than 1")
+    count = max(nodes.count(), 1)
+    steps = materialize(_steps(nodes, edges, damping, count), "walk-steps")
+    hubs = HotKeys(steps, ["source"])
+    scores, change = nodes.select("node", F.lit(1 / count).alias("score")), 1.0
+    while change > tolerance:
+        previous = scores
+        for _ in range(_STEPS_BETWEEN_WRITES):
+            moved = lookup(steps, scores.toDF("source", "score"), ["source"], "inner", hubs)
+            scores = moved.groupBy("node").agg(F.expr("sum(score * chance) AS score"))
+        scores = materialize(scores, "walk-scores")
+        gaps = scores.union(previous.select("node", -F.col("score"))).groupBy("node").sum("score")
+        change = gaps.agg(F.sum(F.abs("sum(score)"))).first()[0] or 0.0
+    landed = scores.where("node IS NOT NULL")
+    return landed.withColumn("score", F.col("score") / landed.agg(F.sum("score")).scalar())
+
+
+def _steps(nodes: DataFrame, edges: DataFrame, damping: float, count: int) -> DataFrame:
+    """The ``chance`` of going from each ``source`` to each ``node`` in one step."""
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    chance = damping * F.col("weight") / F.col("outgoing")
-    steps = lookup(edges, outgoing, ["source"]).select("source", "target", chance.alias("chance"))
-    if nodes.count() <= direct_solve_nodes:
-        return _solve(nodes, steps)
-    visits = _iterate(nodes, materialize(steps, "walk-steps"), damping, tolerance)
-    total = visits.agg(F.sum("visits")).scalar()
-    return visits.select("node", (F.col("visits") / total).alias("score"))
-
-
-def _solve(nodes: DataFrame, steps: DataFrame) -> DataFrame:
-    names = nodes.select("node").toArrow()
-    index = {name: position for position, name in enumerate(names["node"].to_pylist())}
-    system = np.eye(len(index))
-    for source, target, chance in steps.collect():
-        system[index[target], index[source]] -= chance
-    visits = np.linalg.solve(system, np.ones(len(index)))
-    scores = names.append_column("score", pa.array(visits / visits.sum()))
-    return nodes.sparkSession.createDataFrame(scores)
-
-
-def _iterate(nodes: DataFrame, steps: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    start = nodes.select("node", F.lit(1.0).alias("visits"))
-    visits, total, hubs = start, 0.0, HotKeys(steps, ["source"])
-    for _ in range(math.ceil(math.log(tolerance, damping))):
-        sources = visits.withColumnRenamed("node", "source")
-        moved = lookup(steps, sources, ["source"], hot=hubs).select(
-            F.col("target").alias("node"), (F.col("visits") * F.col("chance")).alias("visits")
-        )
-        summed = start.unionByName(moved).groupBy("node").agg(F.sum("visits").alias("visits"))
-        visits = materialize(summed, "walk-visits")
-        # Visits only ever grow, so the growth of their total bounds the error of each.
-        previous, total = total, visits.agg(F.sum("visits")).first()[0]
-        if total - previous <= tolerance * (1 - damping) * total:
-            break
-    return visits
+    following = lookup(edges, outgoing, ["source"]).select(
+        "source", "target", damping * F.col("weight") / F.col("outgoing")
+    )
+    air = F.lit(None)
+    leaving = nodes.select(F.col("node").alias("source")).join(outgoing, "source", "left")
+    jumping = leaving.select("source", air, F.nvl2("outgoing", F.lit(1 - damping), F.lit(1.0)))
+    landing = nodes.select(air, "node", F.lit((1 - _HOVERING) / count))
+    hovering = nodes.sparkSession.range(1, numPartitions=1).select(air, air, F.lit(_HOVERING))
+    steps = following.union(jumping).union(landing).union(hovering)
+    return steps.toDF("source", "node", "chance").hint("rebalance")

@@ -145,3 +145,10 @@ def test_later_views_do_not_change_suggestions(spark):
     found = suggestions.product_suggestions(frame(spark, rows + future, ACTIVITY_SCHEMA), CUTOFF)
     expected = [("a", 1, "Z"), ("a", 2, "Y"), ("b", 1, "X"), ("c", 1, "Y"), ("c", 2, "X")]
     assert sorted(tuples(found.drop("score"))) == expected
+
+
+def test_every_viewed_product_adds_to_the_score(spark):
+    rows = [activity_row("a", product_name=name) for name in "PPQRST"]
+    rows += [activity_row("b", product_name=name) for name in "PQRSTX"]
+    found = suggestions.product_suggestions(frame(spark, rows, ACTIVITY_SCHEMA), CUTOFF)
+    assert tuples(found) == [("a", 1, "X", pytest.approx(6 / 2**0.5))]

@@ -72,6 +72,16 @@ def test_only_hot_keys_are_cut_and_a_burst_is_cut_too(skewed):
     assert not HotKeys(skewed, ["id"]).exist()
 
 
+def test_a_lane_never_outgrows_a_task_however_large_the_table_is(spark, monkeypatch):
+    monkeypatch.setattr("cartlens.operators.skew._SLOTS", 16)
+    monkeypatch.setattr("cartlens.operators.skew._LANES", 2)
+    monkeypatch.setattr("cartlens.operators.skew._MAX_LANE_ROWS", 600)
+    rows = spark.range(100_000).select(F.greatest("id", F.lit(2_000)).alias("key"))
+    lanes = dict(tuples(rows.select("key", HotKeys(rows, ["key"]).lanes())))
+    assert lanes[2_000] == 4
+    assert Counter(lanes.values())[1] > 90_000
+
+
 def test_upsert_replaces_all_rows_of_a_key(spark):
     target = frame(spark, [("a", 1), ("a", 2), ("b", 3), (None, 4)], "key string, value int")
     changes = frame(spark, [("a", 5), (None, 6), ("c", 7), ("c", 8)], "key string, value int")
@@ -163,20 +173,19 @@ def test_loops_and_missing_ends_link_nothing(spark):
 
 
 @pytest.mark.parametrize(
-    ("limit", "tolerance"), [(500, 1e-12), (0, 1e-4)], ids=["direct", "iterated"]
+    "moves",
+    [{("a", "b"): 3, ("a", "c"): 9, ("b", "a"): 1, ("b", "c"): 2, ("d", "a"): 5}, {}],
+    ids=["some moves", "only dead ends"],
 )
-def test_walk_scores_match_the_walk(spark, limit, tolerance):
-    moves = {("a", "b"): 3, ("a", "c"): 9, ("b", "a"): 1, ("b", "c"): 2, ("d", "a"): 5}
+def test_walk_scores_match_the_walk(spark, moves):
     edges = frame(
         spark,
         [(*ends, n) for ends, n in moves.items()],
         "source string, target string, weight long",
     )
     nodes = frame(spark, [(name,) for name in "abcde"], "node string")
-    scores = walk_scores(nodes, edges, tolerance=tolerance, direct_solve_nodes=limit)
-    assert dict(tuples(scores)) == pytest.approx(
-        by_hand.page_rank(list("abcde"), moves), abs=tolerance
-    )
+    expected = by_hand.page_rank(list("abcde"), moves)
+    assert dict(tuples(walk_scores(nodes, edges))) == pytest.approx(expected, abs=1e-12)
 
 
 @pytest.mark.parametrize("block_size", [3, 256])
