@@ -8,14 +8,14 @@ One writer at a time is assumed. Nothing is deleted; see ``superseded_folders``.
 """
 
 from collections import Counter
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from cartlens.operators.joins import upsert
+from cartlens.operators.joins import having_keys_of, upsert, without_keys_of
 from cartlens.operators.sizing import estimated_bytes, grouped_for_write
 from cartlens.sources import filesystem
 from cartlens.sources.partitioned import read_partitioned
@@ -37,7 +37,8 @@ class VersionedTable:
 
     Writers number their versions in rising order. Writing the newest one again does nothing,
     which is what makes a rerun or a replayed batch harmless. With only a handful of partitions,
-    ``regroup=False`` saves the shuffle that brings their rows together.
+    ``regroup=False`` saves the shuffle that brings their rows together. A reader that gives
+    ``as_of`` sees no later version.
     """
 
     spark: SparkSession
@@ -45,10 +46,12 @@ class VersionedTable:
     schema: StructType
     partition_by: str | None = None
     regroup: bool = True
+    as_of: int | None = None
 
     def version(self) -> int:
         """The newest complete version, or ``NO_VERSION``."""
-        return max(self._versions(), default=NO_VERSION)
+        visible = [found for found in self._versions() if self.as_of is None or found <= self.as_of]
+        return max(visible, default=NO_VERSION)
 
     def awaits(self, version: int) -> bool:
         """Whether ``version`` is still to be written.
@@ -159,8 +162,9 @@ class KeyedTable:
         schema: StructType,
         keys: Sequence[str],
         max_changes: int = 8,
+        as_of: int | None = None,
     ) -> None:
-        self.storage = VersionedTable(spark, root, schema)
+        self.storage = VersionedTable(spark, root, schema, as_of=as_of)
         self.keys = list(keys)
         self.max_changes = max_changes
 
@@ -170,15 +174,18 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows of every key."""
-        return self._newest_in(self.storage.folders())
+        return self._current_in(self.storage.folders())
 
     def upsert(self, version: int, changes: DataFrame) -> None:
         """Replace all rows of every key that ``changes`` holds."""
         due = self._due_for_merging()
         if due:
-            changes = upsert(self._newest_in(due), changes, self.keys)
+            changes = self._changed(self._current_in(due), changes)
         self.storage.append(version, changes, superseding=due)
 
+    def _changed(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        return upsert(rows, changes, self.keys)
+
     def _due_for_merging(self) -> list[str]:
         folders = self.storage.folders()
         if len(folders) <= self.max_changes:
@@ -186,7 +193,7 @@ class KeyedTable:
         base, changes = map(self.storage.read_folders, (folders[:1], folders[1:]))
         return folders[1:] if 4 * estimated_bytes(changes) < estimated_bytes(base) else folders
 
-    def _newest_in(self, folders: list[str]) -> DataFrame:
+    def _current_in(self, folders: list[str]) -> DataFrame:
         rows = self.storage.read_folders(folders)
         if len(folders) > 1:
             changes = self.storage.read_folders(folders[1:])
@@ -196,6 +203,42 @@ class KeyedTable:
         return rows.drop("version")
 
 
+class CombiningTable(KeyedTable):
+    """A keyed table whose changes are combined with a key's rows instead of replacing them.
+
+    ``combine`` reduces any rows to the current ones of their keys, and must give the same when
+    applied in steps, as sums and minima do. A writer stores its own combined rows and reads
+    nothing. Readers combine just the keys that have changed since the table was last rewritten.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType,
+        keys: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        super().__init__(spark, root, schema, keys)
+        self._combine = combine
+
+    def upsert(self, version: int, changes: DataFrame) -> None:
+        """Let ``changes``, which need not be combined yet, take effect."""
+        schema = self.storage.schema
+        super().upsert(version, self._combine(changes.select(*schema.names)).to(schema))
+
+    def _changed(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        combined = self._combine(having_keys_of(rows, changes, self.keys).unionByName(changes))
+        untouched = without_keys_of(rows, changes, self.keys)
+        return untouched.unionByName(combined.to(self.storage.schema))
+
+    def _current_in(self, folders: list[str]) -> DataFrame:
+        base, changes = (
+            self.storage.read_folders(part).drop("version") for part in (folders[:1], folders[1:])
+        )
+        return self._changed(base, changes) if len(folders) > 1 else base
+
+
 class Ledger:
     """An append-only table that takes each key once, however late it comes again.
 
@@ -222,6 +265,10 @@ class Ledger:
         """All rows, without the partition column."""
         return self.storage.read().drop(self.storage.partition_by, "added_in")
 
+    def read_before(self, version: int, near: DataFrame) -> DataFrame:
+        """The rows stored before ``version`` in the partitions that the rows ``near`` fall into."""
+        return replace(self.storage, as_of=version - 1).read(self.storage.touched_by(near))
+
     def add(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Store those of ``rows`` that are new, as ``version`` or else as the next version.
 
@@ -232,8 +279,10 @@ class Ledger:
         version = reached + 1 if version is None else version
         if self.storage.awaits(version):
             if reached != NO_VERSION:
-                stored = self.storage.read(self.storage.touched_by(rows))
-                rows = rows.join(stored, self.keys, "left_anti")
+                stored = self.storage.read(self.storage.touched_by(rows)).select(*self.keys)
+                # In this order a small batch is broadcast, and the stored keys stay where they are.
+                known = stored.join(rows.select(*self.keys), self.keys, "left_semi")
+                rows = rows.join(known, self.keys, "left_anti")
             parts = Counter(map(_partition_of, self.storage.folders()))
             due = self.storage.folders(name for name in parts if parts[name] >= self.max_parts)
             stamped = rows.withColumn("added_in", F.lit(version))

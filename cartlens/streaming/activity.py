@@ -1,70 +1,89 @@
 """Streaming jobs on arriving activity rows."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructType
 
 from cartlens.functions.keys import DIGEST_COLUMNS
-from cartlens.functions.measures import is_completed, revenue, sum_or_zero, unrounded_mean
-from cartlens.functions.times import MICROS_PER_MINUTE, hour_of, micros_between, month_of, time_slot
+from cartlens.functions.measures import is_completed, revenue, sum_or_zero
+from cartlens.functions.times import MICROS_PER_MINUTE, day_of, hour_of, micros_between, time_slot
 from cartlens.operators.dedup import distinct_rows
 from cartlens.operators.joins import having_keys_of
 from cartlens.reports.funnel import user_stage_counts
 from cartlens.schemas import WAREHOUSE_TYPES, declare
-from cartlens.sources.versioned import KeyedTable, Ledger
+from cartlens.sources.versioned import CombiningTable, KeyedTable, Ledger
 from cartlens.sources.workspace import cached
 from cartlens.streaming.job import StreamJob
 
 
-def _monthly_ledger(spark: SparkSession, root: str, names: list[str], keys: list[str]) -> Ledger:
+def _daily_ledger(spark: SparkSession, root: str, names: list[str], keys: list[str]) -> Ledger:
     types = {**WAREHOUSE_TYPES, **dict.fromkeys(DIGEST_COLUMNS, LongType())}
-    schema = declare([*names, "login_month"], login_month=DateType(), **types)
-    return Ledger(spark, root, schema, keys, "login_month")
+    schema = declare([*names, "login_day"], login_day=DateType(), **types)
+    return Ledger(spark, root, schema, keys, "login_day")
 
 
-def _with_month(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("login_month", month_of(F.col("login_time")))
+def _with_day(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("login_day", day_of(F.col("login_time")))
 
 
 class HourlyEngagement(StreamJob):
     """Keeps sessions, exact distinct users, mean length and revenue of every login hour.
 
-    Distinct counts do not add up across batches. So a narrow ledger holds each distinct row
-    once, and only the hours that a batch adds rows to are counted again from it.
+    A narrow ledger holds each distinct row once. The new rows of a batch add to the sums of their
+    hours, and a user adds to an hour's users unless the ledger already had them in that hour.
     """
 
     _MEASURED = ["user_id", "login_time", "session_duration_minutes", "price", "purchase_status"]
+    _SCHEMA = """
+        hour_start timestamp_ntz, total_sessions bigint, unique_users bigint, minutes decimal(28,2),
+        timed_sessions bigint, completed_purchases bigint, revenue decimal(28,2)
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         names = [*self._MEASURED, *DIGEST_COLUMNS]
-        self.seen = _monthly_ledger(spark, f"{root}/seen", names, DIGEST_COLUMNS)
-        schema = StructType.fromDDL(
-            "hour_start timestamp_ntz, total_sessions bigint, unique_users bigint, "
-            "avg_session_duration double, completed_purchases bigint, revenue double"
-        )
-        self.hours = KeyedTable(spark, f"{root}/hours", schema, ["hour_start"])
+        self.seen = _daily_ledger(spark, f"{root}/seen", names, DIGEST_COLUMNS)
+        schema = StructType.fromDDL(self._SCHEMA)
+        self.hours = CombiningTable(spark, f"{root}/hours", schema, ["hour_start"], self._add_up)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.col("login_time").isNotNull())
 
     def absorb(self, batch: DataFrame, version: int) -> None:
-        with cached(_with_month(distinct_rows(batch, self._MEASURED))) as rows:
-            new = self.seen.add(rows, version)
-        nearby = self.seen.storage.read(self.seen.storage.touched_by(new))
-        hour = hour_of(F.col("login_time")).alias("hour_start")
-        changed = having_keys_of(nearby.select("*", hour), new.select(hour), ["hour_start"])
-        counted = changed.groupBy("hour_start").agg(
+        hour, presence = hour_of(F.col("login_time")), ["hour_start", "user_id"]
+        with cached(_with_day(distinct_rows(batch, self._MEASURED))) as rows:
+            new = self.seen.add(rows, version).withColumn("hour_start", hour)
+            earlier = self.seen.read_before(version, near=rows).withColumn("hour_start", hour)
+        per_user = new.groupBy(*presence).agg(
             F.count("*").alias("total_sessions"),
-            F.count_distinct("user_id").alias("unique_users"),
-            unrounded_mean(F.col("session_duration_minutes")).alias("avg_session_duration"),
+            F.sum("session_duration_minutes").alias("minutes"),
+            F.count("session_duration_minutes").alias("timed_sessions"),
             F.count_if(is_completed()).alias("completed_purchases"),
             sum_or_zero(revenue()).alias("revenue"),
         )
-        self.hours.upsert(version, counted)
+        with cached(per_user):
+            known = having_keys_of(earlier.select(*presence), per_user, presence).distinct()
+            marked = per_user.join(known.withColumn("known", F.lit(True)), presence, "left")
+            newcomer = F.col("user_id").isNotNull() & F.col("known").isNull()
+            self.hours.upsert(version, marked.withColumn("unique_users", newcomer.cast("long")))
+
+    @staticmethod
+    def _add_up(parts: DataFrame) -> DataFrame:
+        key, *sums = parts.columns
+        return parts.groupBy(key).agg(*[F.sum(name).alias(name) for name in sums])
 
     def result(self) -> DataFrame:
-        return self.hours.read()
+        mean_length = F.try_divide(F.col("minutes").cast("double"), "timed_sessions")
+        return self.hours.read().select(
+            "hour_start",
+            "total_sessions",
+            "unique_users",
+            mean_length.alias("avg_session_duration"),
+            "completed_purchases",
+            F.col("revenue").cast("double"),
+        )
 
 
 class UserFunnel(StreamJob):
@@ -132,31 +151,30 @@ def merge_visits(spans: DataFrame, gap_minutes: int) -> DataFrame:
 class UserVisits(StreamJob):
     """Keeps each user's visits: runs of sessions with no more than ``gap_minutes`` between them.
 
-    New sessions are merged with the stored visits of their users, so a late one can join two
-    visits into one without the earlier sessions being read again.
+    A batch stores the visits that its new sessions form among themselves. They are merged with the
+    stored ones on reading, so a late session can join two visits without either being rewritten.
     """
 
     _SESSION = ["user_id", "login_time", "logout_time"]
 
     def __init__(self, spark: SparkSession, root: str, gap_minutes: int = 30) -> None:
         super().__init__(spark, root)
-        self.gap_minutes = gap_minutes
-        self.seen = _monthly_ledger(spark, f"{root}/seen", self._SESSION, self._SESSION)
+        self.seen = _daily_ledger(spark, f"{root}/seen", self._SESSION, self._SESSION)
         schema = StructType.fromDDL(
             "user_id string, visit_start timestamp_ntz, visit_end timestamp_ntz, sessions bigint"
         )
-        self.visits = KeyedTable(spark, f"{root}/visits", schema, ["user_id"])
+        merge = partial(merge_visits, gap_minutes=gap_minutes)
+        self.visits = CombiningTable(spark, f"{root}/visits", schema, ["user_id"], merge)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         valid = F.col("user_id").isNotNull() & (F.col("login_time") <= F.col("logout_time"))
         return stream.where(valid).select(*self._SESSION)
 
     def absorb(self, batch: DataFrame, version: int) -> None:
-        with cached(_with_month(batch.distinct())) as sessions:
+        with cached(_with_day(batch.distinct())) as sessions:
             new = self.seen.add(sessions, version)
-        known = having_keys_of(self.visits.read(), new, ["user_id"])
-        spans = known.union(new.select(*self._SESSION, F.lit(1)))
-        self.visits.upsert(version, merge_visits(spans, self.gap_minutes))
+        spans = new.select(*self._SESSION, F.lit(1)).toDF(*self.visits.storage.schema.names)
+        self.visits.upsert(version, spans)
 
     def result(self) -> DataFrame:
         return self.visits.read()

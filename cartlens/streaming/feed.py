@@ -20,12 +20,11 @@ from cartlens.cleaning.records import (
 from cartlens.functions.conditions import holds
 from cartlens.functions.text import strip
 from cartlens.functions.times import MICROS_PER_DAY, micros_between
-from cartlens.operators.joins import having_keys_of
 from cartlens.operators.reshape import evaluated_once
 from cartlens.schemas import CLEANED_COLUMNS, MESSAGE_SCHEMA, TIME_FIELDS, declare
 from cartlens.session import side_by_side
 from cartlens.sources.api_feed import MESSAGE_COLUMNS, message_ledger, parse_messages
-from cartlens.sources.versioned import KeyedTable, VersionedTable
+from cartlens.sources.versioned import CombiningTable, VersionedTable
 from cartlens.sources.workspace import cached
 from cartlens.streaming.job import StreamJob
 
@@ -79,20 +78,22 @@ class FirstPerEmail(FeedJob):
             sent_at=TimestampNTZType(),
             messages=LongType(),
         )
-        self.emails = KeyedTable(spark, f"{root}/emails", schema, ["email"])
+        self.emails = CombiningTable(spark, f"{root}/emails", schema, ["email"], self._combine)
 
     def absorb(self, batch: DataFrame, version: int) -> None:
         stripped = [strip(F.col(name)).alias(name) for name in ("email", "user_id")]
         records = self.messages(batch).where("well_formed").select(*MESSAGE_COLUMNS, *stripped)
         with cached(records):
             new = self.seen.add(records, version)
-        known = having_keys_of(self.emails.read(), new, ["email"])
-        candidates = known.unionByName(new.withColumn("messages", F.lit(1)).select(*known.columns))
+        self.emails.upsert(version, new.withColumn("messages", F.lit(1)))
+
+    @staticmethod
+    def _combine(candidates: DataFrame) -> DataFrame:
         merged = candidates.groupBy("email").agg(
             F.min(F.struct("sent_at", "message_id", "user_id")).alias("first"),
             F.sum("messages").alias("messages"),
         )
-        self.emails.upsert(version, merged.select("email", "first.*", "messages"))
+        return merged.select("email", "first.*", "messages")
 
     def result(self) -> DataFrame:
         return self.emails.read()

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartlens.functions.measures import is_completed, revenue, sum_or_zero, unrounded_percentage
-from cartlens.operators.joins import having_keys_of, lookup, without_keys_of
+from cartlens.operators.joins import lookup
 from cartlens.schemas import declare
-from cartlens.sources.versioned import VersionedTable
+from cartlens.sources.versioned import NO_VERSION, CombiningTable, VersionedTable
 from cartlens.sources.workspace import cached
 from cartlens.streaming.job import StreamJob
 from cartlens.warehouse.dimensions import dim_user
-from cartlens.warehouse.incremental import SessionStore, activity_fact
+from cartlens.warehouse.incremental import ACTIVITY_FACT_SCHEMA, activity_fact, starting_sessions
 
 
 def latest_loaded(rows: DataFrame) -> DataFrame:
@@ -28,26 +28,22 @@ class SessionUpsert(StreamJob):
     its rows compete with the stored ones, and those of the latest load stay.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, history: DataFrame, period: str = "day"
-    ) -> None:
+    def __init__(self, spark: SparkSession, root: str, history: DataFrame) -> None:
         super().__init__(spark, root)
-        self.store = SessionStore(spark, f"{root}/sessions", period)
-        self.store.create(history)
+        self.sessions = CombiningTable(
+            spark, f"{root}/sessions", ACTIVITY_FACT_SCHEMA, ["session_id"], latest_loaded
+        )
+        if self.sessions.version() == NO_VERSION:
+            self.sessions.storage.append(0, starting_sessions(history))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return activity_fact(stream)
 
     def absorb(self, batch: DataFrame, version: int) -> None:
-        with cached(batch):
-            stored = self.store.read_around(batch)
-            rivals = having_keys_of(stored, batch, ["session_id"])
-            winners = latest_loaded(batch.unionByName(rivals))
-            others = without_keys_of(stored, batch, ["session_id"])
-            self.store.rewrite(version, others.unionByName(winners))
+        self.sessions.upsert(version, batch)
 
     def result(self) -> DataFrame:
-        return self.store.read()
+        return self.sessions.read()
 
 
 class JobTitleRevenue(StreamJob):
@@ -55,7 +51,7 @@ class JobTitleRevenue(StreamJob):
 
     The user dimension is built from ``history`` on the first run and does not change afterwards.
     Each batch is summed per user before it meets the dimension, so one busy account cannot
-    skew the join, as it would in a stream-to-table join of the rows themselves.
+    skew the join, and the dimension is reduced to the batch's users before any of it is shuffled.
     """
 
     _SUMS = ("total_sessions", "completed_purchases", "total_revenue")
@@ -79,15 +75,18 @@ class JobTitleRevenue(StreamJob):
             F.count_if(is_completed()).alias("completed_purchases"),
             sum_or_zero(revenue()).alias("total_revenue"),
         )
-        users = self.users.read().withColumn("known_user", F.lit(True))
-        matched = per_user.join(users, "user_id", "left").fillna({"known_user": False})
-        totals = (
-            self.titles.read()
-            .unionByName(matched.drop("user_id"))
-            .groupBy("known_user", "job_title")
-            .agg(*[F.sum(name).alias(name) for name in self._SUMS])
-        )
-        self.titles.replace(version, totals)
+        with cached(per_user):
+            # Once cached and counted, the batch's users are joined by their true size.
+            per_user.count()
+            users = self.users.read().join(per_user.select("user_id"), "user_id", "left_semi")
+            matched = per_user.join(users.withColumn("known_user", F.lit(True)), "user_id", "left")
+            totals = (
+                self.titles.read()
+                .unionByName(matched.fillna({"known_user": False}).drop("user_id"))
+                .groupBy("known_user", "job_title")
+                .agg(*[F.sum(name).alias(name) for name in self._SUMS])
+            )
+            self.titles.replace(version, totals)
 
     def result(self) -> DataFrame:
         conversion = unrounded_percentage(F.col("completed_purchases"), F.col("total_sessions"))

@@ -51,7 +51,7 @@ def stream_user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_session_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The narrow fact after merging the stream of loads into it."""
     history = read_table(spark, data_dir, "user_activity")
-    job = loads.SessionUpsert(spark, new_folder(spark, "session-upsert"), history, "month")
+    job = loads.SessionUpsert(spark, new_folder(spark, "session-upsert"), history)
     return job.catch_up(stream_table(spark, data_dir, "activity_loads"))
 
 

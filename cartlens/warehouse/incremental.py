@@ -2,7 +2,8 @@
 
 The history is version 0 of a table and each load is one further version, numbered by its date.
 A run applies only loads that the table has not reached, so after a stop it continues with the
-first unfinished one, and a repeated load changes nothing.
+first unfinished one, and a repeated load changes nothing. Rows that arrive for a date the table
+has already passed are refused, never skipped.
 """
 
 from collections.abc import Iterator
@@ -17,11 +18,13 @@ from cartlens.functions.keys import session_keys
 from cartlens.functions.times import day_of, month_of, time_literal
 from cartlens.operators.joins import having_keys_of, upsert
 from cartlens.schemas import WAREHOUSE_TYPES, declare
+from cartlens.sources import filesystem
 from cartlens.sources.versioned import NO_VERSION, KeyedTable, VersionedTable
 from cartlens.warehouse.dimensions import STAGED_COLUMNS, USER_ATTRIBUTES, active_rows, dim_user
 
 _NARROW_SOURCE = [name for name in STAGED_COLUMNS if name not in ("os", "browser")]
 ACTIVITY_FACT_COLUMNS = ["session_id", "transact_id", *_NARROW_SOURCE, "load_date"]
+ACTIVITY_FACT_SCHEMA = declare(ACTIVITY_FACT_COLUMNS, **WAREHOUSE_TYPES)
 LOADED_USER_ATTRIBUTES = [*USER_ATTRIBUTES, "account_updated"]
 
 _PERIODS = {"day": day_of, "month": month_of}
@@ -39,14 +42,65 @@ def newer_than(rows: DataFrame, name: str, watermark: datetime | None) -> DataFr
     return rows if watermark is None else rows.where(F.col(name) > time_literal(watermark))
 
 
-def pending_loads(loads: DataFrame, reached: int) -> Iterator[tuple[int, DataFrame]]:
-    """The version (``yyyyMMdd``) and rows of each load after version ``reached``, oldest first."""
-    for (day,) in sorted(loads.select("load_date").distinct().collect()):
+class LateLoad(ValueError):
+    """A load is new, or has grown, although the table has already passed its date."""
+
+
+def pending_loads(
+    loads: DataFrame, table: VersionedTable, finished: int | None = None
+) -> Iterator[tuple[int, DataFrame]]:
+    """The version (``yyyyMMdd``) and rows of each load that ``table`` awaits, oldest first.
+
+    Each is noted beside the table with its number of rows, so that a later run can tell a load
+    it has applied from one that came late. Where a load changes several tables, ``table`` is the
+    first of them and ``finished`` the last version that reached all.
+    """
+    spark, notes = table.spark, f"{table.root}/_loads"
+    noted, reached = set(filesystem.list_names(spark, notes)), table.version()
+    for day, count in sorted(loads.groupBy("load_date").count().collect()):
         version = day.year * 10_000 + day.month * 100 + day.day
-        if version > reached:
+        note = f"{version}-{count}-rows"
+        if note not in noted:
+            if version <= reached:
+                raise LateLoad(
+                    f"{table.root} has reached {reached} without these {count} rows of {day}. "
+                    "Give the new ones a later load date, or use the stream, which takes any order."
+                )
+            filesystem.create_text(spark, f"{notes}/{note}", "")
+        if version > (reached if finished is None else finished):
             yield version, loads.where(F.col("load_date") == F.lit(day.isoformat()).cast("date"))
 
 
+def starting_sessions(history: DataFrame) -> DataFrame:
+    """The distinct rows of the history in the shape of the narrow fact."""
+    return activity_fact(history.select(*_NARROW_SOURCE).distinct())
+
+
+class SessionChanges:
+    """The narrow activity fact, stored as the history and the sessions that loads have changed.
+
+    An upsert writes its own rows and reads nothing, wherever in time they fall. In return readers
+    cannot skip days, as they can in a ``SessionStore``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self._sessions = KeyedTable(spark, root, ACTIVITY_FACT_SCHEMA, ["session_id"])
+        self.table = self._sessions.storage
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._sessions.read()
+
+    def create(self, history: DataFrame) -> None:
+        """Fill the store from the history, unless an earlier run has done so."""
+        if self.table.version() == NO_VERSION:
+            self._sessions.upsert(0, starting_sessions(history))
+
+    def upsert(self, version: int, rows: DataFrame) -> None:
+        """Replace the sessions that ``rows`` hold, and add those that are new."""
+        self._sessions.upsert(version, rows.distinct())
+
+
 class SessionStore:
     """The narrow activity fact, stored by login day or month.
 
@@ -67,23 +121,16 @@ class SessionStore:
         """The current rows, without the partition column."""
         return self.table.read().drop(self._partition)
 
-    def read_around(self, rows: DataFrame) -> DataFrame:
-        """The current rows of the partitions that ``rows`` fall into."""
-        touched = self.table.touched_by(self._placed(rows))
-        return self.table.read(touched).drop(self._partition)
-
     def create(self, history: DataFrame) -> None:
         """Fill the store from the history, unless an earlier run has done so."""
         if self.table.version() == NO_VERSION:
-            self.rewrite(0, activity_fact(history.select(*_NARROW_SOURCE).distinct()))
-
-    def rewrite(self, version: int, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the partitions they fall into."""
-        self.table.replace(version, self._placed(rows))
+            self.table.replace(0, self._placed(starting_sessions(history)))
 
     def upsert(self, version: int, rows: DataFrame) -> None:
         """Replace the sessions that ``rows`` hold, and add those that are new."""
-        self.rewrite(version, upsert(self.read_around(rows), rows.distinct(), ["session_id"]))
+        rows = self._placed(rows)
+        nearby = self.table.read(self.table.touched_by(rows))
+        self.table.replace(version, upsert(nearby, rows.distinct(), ["session_id"]))
 
     def add(self, version: int, rows: DataFrame) -> None:
         """Add sessions that are known to be new, without reading or rewriting anything."""
@@ -98,10 +145,12 @@ class SessionStore:
         return rows.withColumn(self._partition, self._period)
 
 
-def upsert_sessions(store: SessionStore, history: DataFrame, loads: DataFrame) -> None:
+def upsert_sessions(
+    store: SessionChanges | SessionStore, history: DataFrame, loads: DataFrame
+) -> None:
     """Merge every pending load by session, so that late sessions and corrections take effect."""
     store.create(history)
-    for version, load in pending_loads(loads, store.table.version()):
+    for version, load in pending_loads(loads, store.table):
         store.upsert(version, activity_fact(load))
 
 
@@ -112,7 +161,7 @@ def load_new_sessions(store: SessionStore, history: DataFrame, loads: DataFrame)
     ``late_load_audit`` shows how many.
     """
     store.create(history)
-    for version, load in pending_loads(loads, store.table.version()):
+    for version, load in pending_loads(loads, store.table):
         watermark = store.newest_login()
         accepted = activity_fact(newer_than(load, "login_time", watermark))
         if watermark is None:
@@ -136,7 +185,7 @@ def load_updated_users(store: KeyedTable, history: DataFrame, loads: DataFrame)
     """
     if store.version() == NO_VERSION:
         store.upsert(0, dim_user(history, LOADED_USER_ATTRIBUTES))
-    for version, load in pending_loads(loads, store.version()):
+    for version, load in pending_loads(loads, store.storage):
         # Greatest values never go back, so a user's superseded rows need not be filtered out.
         stored = store.storage.read()
         watermark = stored.agg(F.max("account_updated")).first()[0]

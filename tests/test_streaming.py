@@ -8,16 +8,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cartlens.plain_sql import statement
-from cartlens.schemas import ACTIVITY_SCHEMA
+from cartlens.schemas import ACTIVITY_SCHEMA, LOAD_SCHEMA, MESSAGE_SCHEMA
 from cartlens.sources import filesystem
 from cartlens.sources.tables import read_table, stream_table
+from cartlens.sources.workspace import materialize
 from cartlens.streaming import activity, feed, loads
+from cartlens.warehouse import incremental
 from tests.support import (
     activity_row,
     assert_same_rows,
     at,
     frame,
+    rows_moved,
     run_sql,
+    settings,
     stop,
     tuples,
     write_tables,
@@ -116,3 +120,39 @@ def test_a_running_job_picks_up_files_as_they_arrive(spark, tmp_path):
             assert tuples(job.result().select("user_id", "total_visits")) == [("a", visits)]
     finally:
         running.stop()
+
+
+def arrivals(spark, table, numbers, day):
+    """Made-up rows of one day, of which every third is the guest's."""
+    users = {number: f"user {number}" if number % 3 else "guest" for number in numbers}
+    if table == "api_messages":
+        messages = [(n, at(day), f'{{"email": "{user}"}}') for n, user in users.items()]
+        return materialize(frame(spark, messages, MESSAGE_SCHEMA).coalesce(1), "messages")
+    rows = [activity_row(user, f"{day} 10:00:00.{n:06d}", load_date=day) for n, user in users.items()]
+    schema = LOAD_SCHEMA if table == "activity_loads" else ACTIVITY_SCHEMA
+    return materialize(frame(spark, rows, schema).coalesce(1), "rows")
+
+
+@pytest.mark.parametrize(
+    "name",
+    """upsert_sessions stream_session_upsert stream_hourly_engagement stream_user_visits
+    stream_first_per_email stream_job_title_revenue""".split(),
+)
+def test_a_batch_costs_no_more_after_ten_times_the_history(spark, tmp_path, name):
+    def cost(size):
+        root = f"{tmp_path}/{size}"
+        job_class, table, _ = JOBS.get(name, (None, "activity_loads", None))
+        batch = arrivals(spark, table, [1, 2, 3, 900_000, 900_001], "2024-01-02")
+        starts_empty = table != "activity_loads"
+        past = arrivals(spark, table if starts_empty else "user_activity", range(size), "2024-01-02")
+        if not job_class:
+            store = incremental.SessionChanges(spark, root)
+            store.create(past)
+            return rows_moved(spark, lambda: incremental.upsert_sessions(store, past, batch))
+        job = job_class(spark, root) if starts_empty else job_class(spark, root, past)
+        if starts_empty:
+            job.absorb(job.prepare(past), 1)
+        return rows_moved(spark, lambda: job.absorb(job.prepare(batch), 2))
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        assert 0 < cost(50_000) <= cost(5_000) < 100

@@ -3,11 +3,13 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cartlens.plain_sql import statement
 from cartlens.schemas import ACTIVITY_SCHEMA, LOAD_SCHEMA
 from cartlens.sources import filesystem
 from cartlens.sources.tables import read_table
+from cartlens.sources.workspace import materialize
 from cartlens.warehouse import dimensions, incremental, star
 from tests.support import (
     Stop,
@@ -17,7 +19,8 @@ from tests.support import (
     frame,
     plan_of,
     run_sql,
-    stop,
+    settings,
+    stopping_before,
     tuples,
 )
 
@@ -56,6 +59,31 @@ def test_users_who_were_never_active_lose_their_identity_but_not_their_rows(spar
     assert_same_rows(tuples(star.derive_fact(rows).select("user_id", "email")), expected)
 
 
+def test_large_dimensions_cost_the_fact_two_shuffles_and_the_guest_is_spread(spark):
+    filler = history(spark, activity_row("a")).first().asDict()
+    activity = spark.range(30_000, numPartitions=4).select(
+        "id", *[F.lit(filler[c.name]).cast(c.dataType).alias(c.name) for c in ACTIVITY_SCHEMA]
+    )
+    varied = {
+        "user_id": F.expr("if(id % 3 = 0, 'guest', md5(string(id)))"),
+        "user_agent": F.expr("md5(string(id % 9000))"),
+        "login_time": F.expr("login_time + make_dt_interval(0, 0, id)"),
+    }
+    activity = materialize(activity.withColumns(varied), "activity")
+    makers = dimensions.stage, dimensions.dim_user, dimensions.dim_product, dimensions.dim_platform
+    tables = [materialize(make(activity), "table") for make in makers]
+    small_cluster = {
+        "spark.sql.autoBroadcastJoinThreshold": "10k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, small_cluster):
+        fact = star.session_fact(*tables)
+        # The users and the platforms take one each.
+        assert plan_of(fact).count("Exchange hashpartitioning") == 2 + 2
+        sizes = [size for _, size in tuples(fact.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 30_000 and max(sizes) < 6_000
+
+
 def test_a_rebuild_replaces_the_named_tables_whole(spark, tmp_path):
     leftover = tmp_path / "staging" / "part-00000-of-a-stopped-build.parquet"
     leftover.parent.mkdir()
@@ -118,6 +146,7 @@ def test_an_empty_target_accepts_everything_and_then_only_later_logins(spark, tm
 @pytest.mark.parametrize(
     ("open_store", "load", "stated_as"),
     [
+        (incremental.SessionChanges, incremental.upsert_sessions, "upsert_sessions"),
         (incremental.SessionStore, incremental.upsert_sessions, "upsert_sessions"),
         (incremental.SessionStore, incremental.load_new_sessions, "incremental_fact_load"),
         (incremental.user_store, incremental.load_updated_users, "incremental_user_load"),
@@ -132,7 +161,7 @@ def test_a_stopped_load_is_invisible_and_a_restart_finishes_it(
     load(target, past, loads.where("load_date < DATE '2025-02-01'"))
     before = tuples(target.read())
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(filesystem, "create_text", stop)
+        patch.setattr(filesystem, "create_text", stopping_before("_versions"))
         load(target, past, loads)
     assert_same_rows(tuples(target.read()), before)
 
@@ -140,3 +169,12 @@ def test_a_stopped_load_is_invisible_and_a_restart_finishes_it(
     for _ in range(2):
         load(open_store(spark, str(tmp_path)), None, loads)
     assert_same_rows(tuples(target.read()), run_sql(awkward_dir, statement(stated_as))[1])
+
+
+@pytest.mark.parametrize("late_date", ["2025-01-08", "2025-01-15"], ids=["delayed", "second piece"])
+def test_a_late_load_is_refused_rather_than_skipped(spark, tmp_path, late_date):
+    punctual, late = activity_row("a", load_date="2025-01-15"), activity_row("b", load_date=late_date)
+    sessions = incremental.SessionChanges(spark, str(tmp_path))
+    incremental.upsert_sessions(sessions, history(spark), frame(spark, [punctual], LOAD_SCHEMA))
+    with pytest.raises(incremental.LateLoad, match=late_date):
+        incremental.upsert_sessions(sessions, None, frame(spark, [punctual, late], LOAD_SCHEMA))
