@@ -4,19 +4,28 @@ A rule base is far too costly to run on every row, and agents repeat a great dea
 run once per distinct agent, inside the JVM, and the labels are joined back.
 """
 
+import json
+import logging
 import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import IllegalArgumentException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.cleaning.agent_rules import BUILT_IN_RULES, AgentRule
-from cartlens.functions.conditions import first_match
 from cartlens.functions.text import strip
 from cartlens.operators.joins import lookup
-from cartlens.operators.sizing import spread, with_known_size
+from cartlens.operators.sizing import spread
+from cartlens.schemas import AGENT_RULE_SCHEMA
+from cartlens.sources import filesystem
+from cartlens.sources.workspace import materialize
+
+log = logging.getLogger(__name__)
 
 UNKNOWN_FAMILY = "Other"
+# The rules become part of the query plan. Public rule bases have one or two thousand.
+MAX_RULES = 20_000
 
 # For each label: its section in a ua-parser rule file, and the key of a rule's own label there.
 _UA_PARSER_SECTIONS = {
@@ -41,22 +50,74 @@ def rules_from_ua_parser(document: Mapping[str, list[dict[str, str]]]) -> RuleBa
     }
 
 
-def _label(agent: Column, rule: AgentRule) -> Column:
-    pieces = [
-        F.regexp_extract(agent, rule.pattern, int(piece)) if index % 2 else F.lit(piece)
-        for index, piece in enumerate(re.split(r"\$(\d)", rule.label))
-    ]
-    return F.trim(F.concat(*pieces))
+def rules_from_table(rules: DataFrame) -> RuleBase:
+    """A rule base from rows of ``position``, ``kind``, ``pattern`` and ``label``.
+
+    The kinds are ``device``, ``os`` and ``browser``; others are ignored. A null label is ``$1``.
+    Only the first rule with a pattern can ever match, so repeats are dropped.
+    """
+    kinds = {name.removesuffix("_family"): name for name in _UA_PARSER_SECTIONS}
+    first = (
+        rules.where(F.col("kind").isin(*kinds))
+        .groupBy("kind", "pattern")
+        .agg(F.min("position").alias("position"), F.min_by("label", "position").alias("label"))
+        .limit(MAX_RULES + 1)
+        .collect()
+    )
+    if len(first) > MAX_RULES:
+        raise ValueError(f"A rule base may have at most {MAX_RULES} different rules")
+    rule_base: dict[str, list[AgentRule]] = {name: [] for name in kinds.values()}
+    for kind, pattern, _, label in sorted(first, key=lambda rule: rule.position):
+        rule_base[kinds[kind]].append(AgentRule(pattern, "$1" if label is None else label))
+    return rule_base
+
+
+def read_rule_base(spark: SparkSession, path: str) -> RuleBase:
+    """The rules in a ``.json`` file in ua-parser's layout, or else in a Parquet table."""
+    if path.endswith(".json"):
+        return rules_from_ua_parser(json.loads(filesystem.read_text(spark, path)))
+    return rules_from_table(spark.read.schema(AGENT_RULE_SCHEMA).parquet(path))
 
 
 def with_agent_families(rows: DataFrame, rule_base: RuleBase = BUILT_IN_RULES) -> DataFrame:
-    """Add one column per entry of ``rule_base``, with the label of the first rule that matches."""
-    text = F.col("text")
-    families = {
-        name: first_match([(text.rlike(rule.pattern), _label(text, rule)) for rule in rules])
-        for name, rules in rule_base.items()
-    }
+    """Add one column per entry of ``rule_base``, with the label of the first rule that matches.
+
+    It is ``Other`` if none does or the label comes out empty. Rules whose pattern is not valid are
+    logged and skipped, and a group that a pattern lacks is empty.
+    """
+    spark = rows.sparkSession
+    families = {name: _family(spark, rules) for name, rules in rule_base.items()}
     agents = spread(rows.select("user_agent").distinct())
     agents = agents.withColumn("text", strip(F.col("user_agent")))
-    labelled = agents.withColumns(families).drop("text").fillna(UNKNOWN_FAMILY, list(families))
-    return lookup(rows, with_known_size(labelled, "agent-families"), ["user_agent"])
+    labelled = agents.withColumns(families).drop("text")
+    return lookup(rows, materialize(labelled, "agent-families"), ["user_agent"])
+
+
+def _family(spark: SparkSession, rules: Sequence[AgentRule]) -> Column:
+    """The label of the column ``text``.
+
+    Written as one SQL expression, a thousand rules reach the JVM in one call. Inside a lambda
+    they are interpreted: generated code would be too long to compile, and gain nothing.
+    """
+    cases, compiled = [], spark._jvm.java.util.regex.Pattern.compile
+    for pattern, label in rules:
+        try:
+            groups = compiled(pattern).matcher("").groupCount()
+        except IllegalArgumentException:
+            log.warning("Skipping a user-agent rule whose pattern is not valid: %s", pattern)
+            continue
+        pieces = [
+            f"regexp_extract(agent, {_literal(pattern)}, {piece})" if index % 2 else _literal(piece)
+            for index, piece in enumerate(re.split(r"\$([1-9])", label))
+            if index % 2 == 0 or int(piece) <= groups
+        ]
+        cases.append(f"WHEN agent RLIKE {_literal(pattern)} THEN concat({', '.join(pieces)})")
+    if not cases:
+        return F.lit(UNKNOWN_FAMILY)
+    found = F.expr(f"transform(array(text), agent -> trim(CASE {' '.join(cases)} END))")
+    return F.coalesce(F.get(F.array_remove(found, ""), 0), F.lit(UNKNOWN_FAMILY))
+
+
+def _literal(text: str) -> str:
+    """SQL for a text constant that needs no escaping, whatever the session's parser settings."""
+    return f"string(X'{text.encode().hex()}')"

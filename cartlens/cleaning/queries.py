@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.cleaning import enrichment, losses, records
-from cartlens.cleaning.agent_families import with_agent_families
+from cartlens.cleaning.agent_families import RuleBase, rules_from_table, with_agent_families
 from cartlens.functions.agents import coarse_labels
 from cartlens.schemas import PLATFORM_COLUMNS
 from cartlens.sources.formats import store
@@ -16,6 +16,10 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "activity_raw")
 
 
+def _agent_rules(spark: SparkSession, data_dir: str) -> RuleBase:
+    return rules_from_table(read_table(spark, data_dir, "user_agent_rules"))
+
+
 def parse_activity_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The times and numbers of every raw record as typed values, and how many were unreadable."""
     return records.parse_types(_raw(spark, data_dir))
@@ -74,8 +78,15 @@ def coarse_platform_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def full_user_agent_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The detailed families of every raw record's agent, robots and handset models included."""
-    return with_agent_families(_raw(spark, data_dir).select("row_id", "user_agent"))
+    """The families that the folder's rule base gives each raw record, robots and handsets too."""
+    agents = _raw(spark, data_dir).select("row_id", "user_agent")
+    return with_agent_families(agents, _agent_rules(spark, data_dir))
+
+
+def long_tail_agent_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The families that the folder's rule base gives the further, far more varied agents."""
+    agents = read_table(spark, data_dir, "raw_agents")
+    return with_agent_families(agents, _agent_rules(spark, data_dir))
 
 
 def price_quartile_tiers(spark: SparkSession, data_dir: str) -> DataFrame:

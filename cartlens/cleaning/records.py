@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlens.cleaning.agent_families import UNKNOWN_FAMILY, RuleBase, with_agent_families
 from cartlens.functions.agents import platform_labels
 from cartlens.functions.conditions import first_match, holds
 from cartlens.functions.keys import transaction_id
@@ -101,9 +102,16 @@ def failed_test() -> Column:
     return first_match([(~passes, reason) for reason, passes in validity_tests().items()])
 
 
-def with_platform(records: DataFrame) -> DataFrame:
-    """Add ``device_type``, ``os`` and ``browser``."""
-    return records.withColumns(platform_labels(F.col("user_agent")))
+def with_platform(records: DataFrame, agent_rules: RuleBase | None = None) -> DataFrame:
+    """Add ``device_type``, ``os`` and ``browser``, by a few simple tests or by a rule base.
+
+    Either way, a device that is not recognised counts as ``Desktop``.
+    """
+    if agent_rules is None:
+        return records.withColumns(platform_labels(F.col("user_agent")))
+    names = {"device_family": "device_type", "os_family": "os", "browser_family": "browser"}
+    labelled = with_agent_families(records, {name: agent_rules[key] for key, name in names.items()})
+    return labelled.replace(UNKNOWN_FAMILY, "Desktop", ["device_type"])
 
 
 def valid_records(records: DataFrame) -> DataFrame:
@@ -111,6 +119,12 @@ def valid_records(records: DataFrame) -> DataFrame:
     return evaluated_once(with_types(records)).where(failed_test().isNull())
 
 
-def clean(raw: DataFrame, order: Sequence[str] = ("row_id",)) -> DataFrame:
-    """All cleaning steps, with one shuffle. The ``order`` columns say which record came first."""
-    return with_platform(standardize(valid_records(first_per_email(raw, order)), order))
+def clean(
+    raw: DataFrame, order: Sequence[str] = ("row_id",), agent_rules: RuleBase | None = None
+) -> DataFrame:
+    """All cleaning steps. The ``order`` columns say which record came first.
+
+    There is one shuffle, unless ``agent_rules`` are given: their labels are joined to the records.
+    """
+    valid = standardize(valid_records(first_per_email(raw, order)), order)
+    return with_platform(valid, agent_rules)

@@ -64,3 +64,5 @@ MESSAGE_SCHEMA = declare(
     ["message_id", "sent_at", "payload"], message_id=LongType(), sent_at=TimestampNTZType()
 )
 FILE_SCHEMA = declare(["file_name", "content"])
+AGENT_SCHEMA = declare(["row_id", "user_agent"], row_id=LongType())
+AGENT_RULE_SCHEMA = declare(["position", "kind", "pattern", "label"], position=LongType())

@@ -13,6 +13,8 @@ TABLE_SCHEMAS = {
     "user_activity": schemas.ACTIVITY_SCHEMA,
     "activity_loads": schemas.LOAD_SCHEMA,
     "report_files": schemas.FILE_SCHEMA,
+    "raw_agents": schemas.AGENT_SCHEMA,
+    "user_agent_rules": schemas.AGENT_RULE_SCHEMA,
 }
 
 # The time that named queries take as "now" unless given another, so that results repeat.

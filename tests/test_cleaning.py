@@ -146,7 +146,7 @@ def test_an_outside_rule_base_can_be_used(spark):
 
 @pytest.mark.usefixtures("no_broadcast")
 def test_detailed_families_agree_with_the_simple_labels_on_common_browsers(spark, sample_dir):
-    detailed = queries.full_user_agent_families(spark, sample_dir)
+    detailed = with_agent_families(read_table(spark, sample_dir, "activity_raw"))
     simple = queries.classify_user_agents(spark, sample_dir)
     assert row_ids(detailed) == row_ids(simple)
     both = detailed.join(simple, "row_id").where(F.col("browser") != "Other")
