@@ -4,8 +4,11 @@ Rounding a double is unreliable at ties (1.005 is stored as 1.00499...), so sums
 kept as decimals, rounded half away from zero, and only then turned into doubles.
 """
 
-from pyspark.sql import Column
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 ENGAGED_MINUTES = 5
 
@@ -70,9 +73,9 @@ def unrounded_percentage(part: Column, whole: Column) -> Column:
     return F.try_divide(part.cast("double") * 100, whole.cast("double"))
 
 
-def mean(value: Column) -> Column:
-    """Aggregate: the mean of the non-null values to two places."""
-    return ratio(F.sum(value), F.count(value))
+def mean(value: Column, total: Callable[[Column], Column] = F.sum) -> Column:
+    """Aggregate: the mean of the non-null values to two places, added up by ``total``."""
+    return ratio(total(value), F.count(value))
 
 
 def unrounded_mean(value: Column) -> Column:
@@ -92,3 +95,14 @@ def stable_sum(value: Column) -> Column:
     """
     fixed = value.try_cast("decimal(28,12)")
     return sum_or_zero(fixed).cast("double") + sum_or_zero(F.when(fixed.isNull(), value))
+
+
+def money_sum(rows: DataFrame) -> Callable[[Column], Column]:
+    """The aggregate that adds amounts made from the ``price`` of ``rows`` exactly, like ``sum``.
+
+    Warehouse prices are decimals. Cleaned raw prices are doubles with any number of places, and
+    are added as decimals without being rounded to cents first.
+    """
+    if rows.schema["price"].dataType == DoubleType():
+        return lambda value: F.when(F.count(value) > 0, stable_sum(value))
+    return F.sum

@@ -4,6 +4,7 @@ The functions take a table of files with ``file_name`` and ``content``. Files ar
 alone, so only the chosen ones are ever parsed or shuffled.
 """
 
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -42,22 +43,45 @@ DASHBOARD = {
     "churn_analysis_time_based_churn": Panel(["cohort_month"], ["total_users", "churn_rate"]),
 }
 
+_CHURN = ["total_users", "churned_users", "churn_rate", "avg_session_duration"]
+# The dashboard with every figure of the three further churn reports.
+CHURN_DASHBOARD = {
+    **DASHBOARD,
+    "churn_analysis_by_platform": Panel(PLATFORM_COLUMNS, _CHURN),
+    "churn_analysis_by_engagement_level": Panel(["engagement_level"], _CHURN),
+    "churn_analysis_by_purchase_behavior": Panel(["purchase_status"], [*_CHURN, "avg_price"]),
+}
+
 
 def saved_name(report: str, run_time: datetime) -> str:
     """The name under which one run of a report is saved."""
     return f"{report}_{run_time:%Y%m%d_%H%M%S}.csv"
 
 
-def read_report_folder(spark: SparkSession, folder: str, suffix: str = ".csv") -> DataFrame:
-    """The saved reports of a folder whose names end in ``suffix``, as a table of files.
+def read_run(spark: SparkSession, folder: str, run_time: datetime) -> DataFrame:
+    """The reports that one run saved in a folder, as a table of files."""
+    entries = filesystem.list_names(spark, folder, saved_name("*", run_time))
+    return _read_entries(spark, folder, entries)
 
-    A report may be a single file or, as Spark writes it, a folder of parts that repeat the header.
-    """
-    name = F.regexp_extract("_metadata.file_path", r"([^/]+)(?:/part-[^/]+)?\z", 1)
-    entries = [entry for entry in filesystem.list_names(spark, folder) if entry.endswith(suffix)]
+
+def read_newest(spark: SparkSession, folder: str, reports: Sequence[str]) -> DataFrame:
+    """The newest version of each of the ``reports`` in a folder. No other file is opened."""
+    listed = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    names = filesystem.input_files(listed).select(_entry_name(F.col("path")))
+    versions = report_versions(names).where(F.col("report").isin(*reports))
+    newest = versions.groupBy("report").agg(F.max_by("file_name", "run_time")).collect()
+    return _read_entries(spark, folder, [entry for _, entry in newest])
+
+
+def _entry_name(uri: Column) -> Column:
+    return unescape_uri(F.regexp_extract(uri, r"([^/]+)(?:/part-[^/]+)?\z", 1)).alias("file_name")
+
+
+def _read_entries(spark: SparkSession, folder: str, entries: Sequence[str]) -> DataFrame:
+    """A report is a single file or, as Spark writes it, a folder of parts that repeat the header."""
     paths = [f"{folder}/{filesystem.escape_pattern(entry)}" for entry in entries]
     parts = spark.read.text(paths, wholetext=True).select(
-        unescape_uri(name).alias("file_name"),
+        _entry_name(F.col("_metadata.file_path")),
         F.struct("_metadata.file_name", "value").alias("part"),
     )
     texts = F.transform(
@@ -111,18 +135,36 @@ def dashboard_feed(files: DataFrame) -> DataFrame:
 
     A missing or empty report gives no rows, and an unreadable cell gives null.
     """
+    return _panel_values(files, DASHBOARD).drop("file_name")
+
+
+def churn_dashboard(files: DataFrame) -> DataFrame:
+    """Like ``dashboard_feed`` for ``CHURN_DASHBOARD``, with each value's file and readable hours."""
+    label = F.col("label")
+    hour = F.when(F.col("report") == "engagement_analysis", parse_time(label).cast("string"))
+    return _panel_values(files, CHURN_DASHBOARD).select(
+        "report",
+        F.col("file_name").alias("saved_as"),
+        F.coalesce(hour, label).alias("label"),
+        "measure",
+        "value",
+    )
+
+
+def _panel_values(files: DataFrame, panels: Mapping[str, Panel]) -> DataFrame:
     labels, measures = [], []
-    for report, panel in DASHBOARD.items():
+    for report, panel in panels.items():
         shown = F.col("report") == report
         if not panel.labels:
             shown &= F.col("record_no") == 1
         cells = [F.coalesce(_cell(name), F.lit("")) for name in panel.labels]
         labels.append((shown, F.concat_ws("/", *cells)))
         measures.append((shown, F.lit(panel.measures)))
-    newest = latest_reports(files).where(F.col("report").isin(*DASHBOARD))
-    records = _data_records(newest.select("report", "content"))
+    newest = latest_reports(files).where(F.col("report").isin(*panels))
+    records = _data_records(newest.select("report", "file_name", "content"))
     return records.withColumn("measure", F.explode(first_match(measures))).select(
         "report",
+        "file_name",
         F.col("record_no").cast("long"),
         "measure",
         first_match(labels).alias("label"),
@@ -153,8 +195,7 @@ def lifecycle_history(files: DataFrame) -> DataFrame:
 
 def describe_run(spark: SparkSession, folder: str, run_time: datetime) -> DataFrame:
     """What one run saved, read back: each report's header, number of records and revenue."""
-    files = read_report_folder(spark, folder, saved_name("", run_time))
-    records = records_of_files(report_versions(files))
+    records = records_of_files(report_versions(read_run(spark, folder, run_time)))
     is_data, header = F.col("record_no") > 0, F.col("header")
     amount = parse_number(F.coalesce(*map(_cell, REVENUE_COLUMNS)))
     described = (

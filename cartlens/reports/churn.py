@@ -41,19 +41,24 @@ def _churn_by(fact: DataFrame, *keys: Column | str, **averaged: Column) -> DataF
     )
 
 
+def _few_in_order(groups: DataFrame, *order: Column) -> DataFrame:
+    """Sort a row per month or band in one task, which spares the sample and shuffle of a sort."""
+    return groups.coalesce(1).sortWithinPartitions(*order)
+
+
 def churn_by_cohort(fact: DataFrame) -> DataFrame:
     """Churn, and the mean calendar days to it, per sign-up month."""
     created = F.col("account_created")
     days = F.when(is_churned(), calendar_days_between(created, F.col("account_deleted")))
     cohorts = _churn_by(fact, month_of(created).alias("cohort_month"), avg_days_to_churn=days)
-    return cohorts.orderBy(F.asc_nulls_last("cohort_month"))
+    return _few_in_order(cohorts, F.asc_nulls_last("cohort_month"))
 
 
 def churn_by_price(fact: DataFrame) -> DataFrame:
     """Churn per band of the price asked in the session, cheapest first."""
     price = F.col("price")
     bands = _churn_by(fact, price_band(price).alias("price_tier"), avg_price=price)
-    return bands.orderBy(F.asc_nulls_last("avg_price"), "price_tier")
+    return _few_in_order(bands, F.asc_nulls_last("avg_price"), F.col("price_tier"))
 
 
 def churn_by_engagement(fact: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.functions.measures import is_completed, mean, rate, ratio, revenue, rounded
+from cartlens.functions.measures import is_completed, mean, money_sum, rate, ratio, revenue, rounded
 from cartlens.functions.times import (
     MICROS_PER_HOUR,
     MICROS_PER_MINUTE,
@@ -23,7 +23,7 @@ def platform_behavior(fact: DataFrame, min_sessions: int = 11) -> DataFrame:
         F.count_distinct("user_id").alias("unique_users"),
         F.count("*").alias("total_sessions"),
         rate(is_completed()).alias("conversion_rate"),
-        mean(revenue()).alias("avg_purchase_value"),
+        mean(revenue(), money_sum(fact)).alias("avg_purchase_value"),
     )
     order = F.desc("unique_users"), *map(F.asc_nulls_last, PLATFORM_COLUMNS)
     return platforms.where(F.col("total_sessions") >= min_sessions).orderBy(*order)
@@ -36,7 +36,7 @@ def hourly_engagement(fact: DataFrame, top: int = 24) -> DataFrame:
         F.count_distinct("user_id").alias("unique_users"),
         mean(F.col("session_duration_minutes")).alias("avg_session_duration"),
         F.count_if(is_completed()).alias("completed_purchases"),
-        rounded(F.sum(revenue())).alias("revenue"),
+        rounded(money_sum(fact)(revenue())).alias("revenue"),
     )
     return hours.orderBy(F.desc("total_sessions"), F.asc_nulls_last("hour_of_day")).limit(top)
 
@@ -50,7 +50,7 @@ def weekly_rhythm(fact: DataFrame) -> DataFrame:
         F.count("*").alias("total_sessions"),
         mean(F.col("session_duration_minutes")).alias("avg_session_duration"),
         rate(is_completed()).alias("conversion_rate"),
-        rounded(F.sum(revenue())).alias("revenue"),
+        rounded(money_sum(fact)(revenue())).alias("revenue"),
     )
 
 

@@ -156,10 +156,20 @@ def report_suite(
     """Build the warehouse, save the ten standard reports, and describe what was saved."""
     star, folder = fresh_star_schema(spark, data_dir), new_folder(spark, "reports")
     reports = suite.standard_reports(star.session_fact, star.dim_user, run_time)
-    suite.save_reports(reports, folder, run_time)
+    suite.save_reports(spark, reports, folder, run_time)
     return archive.describe_run(spark, folder, run_time)
 
 
+def refresh_dashboard(
+    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Save all thirteen reports of one build, and read the dashboard's figures back from them."""
+    star, folder = fresh_star_schema(spark, data_dir), new_folder(spark, "reports")
+    reports = suite.standard_reports(star.session_fact, star.dim_user, run_time)
+    suite.save_reports(spark, reports | suite.churn_reports(star.session_fact), folder, run_time)
+    return archive.churn_dashboard(archive.read_newest(spark, folder, [*archive.CHURN_DASHBOARD]))
+
+
 def latest_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest saved version of every report."""
     return archive.latest_reports(read_table(spark, data_dir, "report_files"))

@@ -11,6 +11,7 @@ from cartlens.functions.conditions import present
 from cartlens.functions.measures import (
     is_completed,
     mean,
+    money_sum,
     percentage,
     rate,
     ratio,
@@ -28,11 +29,12 @@ def product_performance(fact: DataFrame) -> DataFrame:
 
     ``avg_purchase_value`` is revenue per view: views without a purchase count as 0.
     """
+    total = money_sum(fact)
     products = fact.groupBy("product_name").agg(
         F.count("*").alias("total_views"),
         F.count_if(is_completed()).alias("completed_purchases"),
-        mean(revenue()).alias("avg_purchase_value"),
-        rounded(F.sum(revenue())).alias("total_revenue"),
+        mean(revenue(), total).alias("avg_purchase_value"),
+        rounded(total(revenue())).alias("total_revenue"),
         rate(is_completed()).alias("conversion_rate"),
     )
     return products.orderBy(F.desc_nulls_last("total_revenue"), F.asc_nulls_last("product_name"))
@@ -42,11 +44,12 @@ def job_title_impact(
     fact: DataFrame, users: DataFrame, min_users: int = 6, top: int = 10
 ) -> DataFrame:
     """The ``top`` job titles by revenue, among those with at least ``min_users`` active users."""
+    total = money_sum(fact)
     per_user = fact.groupBy("user_id").agg(
         F.count("*").alias("sessions"),
         F.count_if(is_completed()).alias("purchases"),
-        F.sum(revenue()).alias("revenue"),
-        F.sum("price").alias("cart_value"),
+        total(revenue()).alias("revenue"),
+        total(F.col("price")).alias("cart_value"),
         F.count("price").alias("carts"),
     )
     titles = (
@@ -54,9 +57,9 @@ def job_title_impact(
         .groupBy("job_title")
         .agg(
             F.count("*").alias("unique_users"),
-            ratio(F.sum("cart_value"), F.sum("carts")).alias("avg_cart_value"),
+            ratio(total(F.col("cart_value")), F.sum("carts")).alias("avg_cart_value"),
             F.sum("purchases").alias("completed_purchases"),
-            rounded(F.sum("revenue")).alias("total_revenue"),
+            rounded(total(F.col("revenue"))).alias("total_revenue"),
             percentage(F.sum("purchases"), F.sum("sessions")).alias("conversion_rate"),
         )
     )

@@ -1,10 +1,10 @@
-"""The ten standard reports of a run: saving them, and checking them against each other."""
+"""The reports of a run: saving them, and checking them against each other."""
 
-from collections.abc import Mapping
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.functions.measures import stable_sum
@@ -12,8 +12,12 @@ from cartlens.operators.reshape import named_rows, stack_labelled
 from cartlens.reports import churn, engagement, funnel, sales
 from cartlens.reports.archive import REVENUE_COLUMNS, saved_name
 from cartlens.session import side_by_side
+from cartlens.sources.filesystem import drafting
 from cartlens.sources.formats import write_export
 
+# Reports by the names they are saved under. Each is planned only when it is called.
+Reports = dict[str, Callable[[], DataFrame]]
+
 # Each check sums a column of a detailed report and compares it with a one-row report.
 RECONCILIATIONS = {
     "visits": (
@@ -43,53 +47,65 @@ RECONCILIATIONS = {
 }
 
 
-def overlapping_reports(fact: DataFrame, as_of: datetime) -> dict[str, DataFrame]:
-    """The five standard reports that share totals, under the names they are saved by."""
+def overlapping_reports(fact: DataFrame, as_of: datetime) -> Reports:
+    """The five standard reports that share totals."""
     return {
-        "lifecycle_analysis": churn.lifecycle(fact, as_of),
-        "purchase_analysis": sales.product_performance(fact),
-        "churn_analysis_time_based_churn": churn.churn_by_cohort(fact),
-        "funnel_analysis_overall_funnel": funnel.funnel_overall(fact),
-        "funnel_analysis_product_breakdown": funnel.funnel_by_product(fact),
+        "lifecycle_analysis": partial(churn.lifecycle, fact, as_of),
+        "purchase_analysis": partial(sales.product_performance, fact),
+        "churn_analysis_time_based_churn": partial(churn.churn_by_cohort, fact),
+        "funnel_analysis_overall_funnel": partial(funnel.funnel_overall, fact),
+        "funnel_analysis_product_breakdown": partial(funnel.funnel_by_product, fact),
     }
 
 
-def standard_reports(fact: DataFrame, users: DataFrame, as_of: datetime) -> dict[str, DataFrame]:
-    """All ten reports, under the names they are saved by."""
-    sessions = engagement.session_detail(fact, users).drop("session_duration_minutes")
+def standard_reports(fact: DataFrame, users: DataFrame, as_of: datetime) -> Reports:
+    """The ten reports of every run."""
+
+    def sessions() -> DataFrame:
+        return engagement.session_detail(fact, users).drop("session_duration_minutes")
+
     return {
+        "demographics_analysis": partial(engagement.platform_behavior, fact),
+        "business_analysis": partial(sales.job_title_impact, fact, users),
+        "engagement_analysis": partial(engagement.hourly_engagement, fact),
         **overlapping_reports(fact, as_of),
-        "demographics_analysis": engagement.platform_behavior(fact),
-        "business_analysis": sales.job_title_impact(fact, users),
-        "engagement_analysis": engagement.hourly_engagement(fact),
-        "churn_analysis_price_based_churn": churn.churn_by_price(fact),
+        "churn_analysis_price_based_churn": partial(churn.churn_by_price, fact),
         "session_analysis": sessions,
     }
 
 
-def save_reports(reports: Mapping[str, DataFrame], folder: str, run_time: datetime) -> None:
+def churn_reports(fact: DataFrame) -> Reports:
+    """Three further views of churn. The dashboard shows the one by platform."""
+    return {
+        "churn_analysis_by_platform": partial(churn.churn_by_platform, fact),
+        "churn_analysis_by_engagement_level": partial(churn.churn_by_engagement, fact),
+        "churn_analysis_by_purchase_behavior": partial(churn.churn_by_purchase_status, fact),
+    }
+
+
+def save_reports(spark: SparkSession, reports: Reports, folder: str, run_time: datetime) -> None:
     """Save each report as CSV under one run stamp; its part files keep its row order.
 
-    Other runs are left untouched. If any report fails, so does the call.
+    The reports are planned and run side by side. If one fails, so does the call, and none of them
+    appears in the folder. Other runs are left untouched.
     """
+    with drafting(spark, folder) as draft:
 
-    def save(report: str) -> None:
-        path = f"{folder}/{saved_name(report, run_time)}"
-        write_export(_without_exponents(reports[report]), path, "csv")
+        def save(name: str) -> None:
+            path = f"{draft}/{saved_name(name, run_time)}"
+            write_export(_without_exponents(reports[name]()), path, "csv", replace=False)
 
-    spark = next(iter(reports.values())).sparkSession
-    side_by_side(spark, *[partial(save, report) for report in reports])
+        side_by_side(spark, *[partial(save, name) for name in reports])
 
 
 def _without_exponents(rows: DataFrame) -> DataFrame:
     """Revenue in dollars and cents. As a double, ten million would be written as ``1.0E7``."""
     amounts = {name: F.col(name) for name in rows.columns if name in REVENUE_COLUMNS}
-    return rows.withColumns(
-        {name: F.when(x.isNotNull(), F.format_string("%.2f", x)) for name, x in amounts.items()}
-    )
+    texts = {name: F.when(x.isNotNull(), F.format_string("%.2f", x)) for name, x in amounts.items()}
+    return rows.withColumns(texts) if texts else rows
 
 
-def reconcile(reports: Mapping[str, DataFrame]) -> DataFrame:
+def reconcile(reports: Reports) -> DataFrame:
     """One row per check in ``RECONCILIATIONS``, with both sides and whether they agree.
 
     Only ``churned`` may differ on sound reports: one side goes by the account flag and the
@@ -101,7 +117,7 @@ def reconcile(reports: Mapping[str, DataFrame]) -> DataFrame:
             figure = {"is_left": F.lit(position == 0), "value": F.col(name).cast("double")}
             entries.setdefault(report, {})[check] = figure
     figures = {
-        report: reports[report].select(named_rows("check_name", checks))
+        report: reports[report]().select(named_rows("check_name", checks))
         for report, checks in entries.items()
     }
     is_left, value = F.col("is_left"), F.col("value")

@@ -2,11 +2,13 @@
 
 from contextlib import suppress
 from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from cartlens.reports import archive, churn, engagement, funnel, sales, suite
+from cartlens.plain_sql import statement
+from cartlens.reports import archive, churn, engagement, funnel, queries, sales, suite
 from cartlens.schemas import ACTIVITY_SCHEMA, FILE_SCHEMA
 from cartlens.sources.tables import DEFAULT_AS_OF, read_table
 from cartlens.sources.workspace import materialize
@@ -83,7 +85,7 @@ def test_session_detail_keeps_the_space_of_a_missing_name(spark):
 def test_reconciliation_notices_a_wrong_report(spark):
     fact, _ = model(spark, activity_row("a"), activity_row("b", product_name="Desk"))
     reports = suite.overlapping_reports(fact, DEFAULT_AS_OF)
-    reports["purchase_analysis"] = reports["purchase_analysis"].where("product_name = 'Desk'")
+    reports["purchase_analysis"] = partial(sales.product_performance(fact).where, "product_name = 'Desk'")
     failed = suite.reconcile(reports).where("NOT agrees").drop("agrees")
     assert sorted(tuples(failed)) == [("revenue", 100, 200), ("visits", 1, 2)]
 
@@ -91,14 +93,14 @@ def test_reconciliation_notices_a_wrong_report(spark):
 def test_saved_reports_keep_their_order_and_feed_the_dashboard(spark, sample_dir, tmp_path):
     fact = materialize(derive_fact(read_table(spark, sample_dir, "user_activity")), "fact")
     report = sales.product_performance(fact)
-    suite.save_reports({"purchase_analysis": report.limit(1)}, str(tmp_path), at("2025-06-30"))
+    suite.save_reports(spark, {"purchase_analysis": lambda: report.limit(1)}, str(tmp_path), at("2025-06-30"))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        suite.save_reports({"purchase_analysis": report}, str(tmp_path), at("2025-07-01"))
+        suite.save_reports(spark, {"purchase_analysis": lambda: report}, str(tmp_path), at("2025-07-01"))
     (tmp_path / "lifecycle_analysis_20250101_000000.csv").write_text("total_accounts\n7\n")
     assert len(list(tmp_path.glob("purchase_analysis_20250701_000000.csv/part-*"))) > 1
     assert archive.describe_run(spark, str(tmp_path), at("2025-06-30")).first().row_count == 1
 
-    feed = archive.dashboard_feed(archive.read_report_folder(spark, str(tmp_path)))
+    feed = archive.dashboard_feed(archive.read_newest(spark, str(tmp_path), [*archive.DASHBOARD]))
     views = feed.where("measure = 'total_views'").orderBy("record_no").select("label", "value")
     assert tuples(views) == [(row.product_name or "", row.total_views) for row in report.collect()]
     assert feed.where("measure = 'total_accounts'").first().value == 7
@@ -106,19 +108,60 @@ def test_saved_reports_keep_their_order_and_feed_the_dashboard(spark, sample_dir
 
 def test_large_revenue_is_saved_in_full_and_odd_report_names_are_found(spark, tmp_path):
     report = frame(spark, [("a", 123456789.5), ("b", None)], "name string, revenue double")
-    suite.save_reports({"sales [eu+uk]": report}, str(tmp_path), DEFAULT_AS_OF)
-    saved = tuples(archive.read_report_folder(spark, str(tmp_path)))
+    suite.save_reports(spark, {"sales [eu+uk]": lambda: report}, str(tmp_path), DEFAULT_AS_OF)
+    saved = tuples(archive.read_newest(spark, str(tmp_path), ["sales [eu+uk]"]))
     assert saved == [("sales [eu+uk]_20250701_000000.csv", "name,revenue\na,123456789.50\nb,\n")]
     assert archive.describe_run(spark, str(tmp_path), at("2020-01-01")).isEmpty()
 
 
-def test_a_failing_report_fails_the_save(spark, tmp_path):
+def test_a_failing_report_fails_the_save_and_leaves_none(spark, tmp_path):
     reports = {
-        "sound": spark.range(1),
-        "broken": spark.range(1).where(F.raise_error("no").isNull()),
+        "sound": lambda: spark.range(1),
+        "broken": lambda: spark.range(1).where(F.raise_error("no").isNull()),
     }
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
-        suite.save_reports(reports, str(tmp_path), DEFAULT_AS_OF)
+        suite.save_reports(spark, reports, str(tmp_path), DEFAULT_AS_OF)
+    assert list(tmp_path.iterdir()) == []
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_prices_that_are_doubles_add_up_exactly(spark, partitions):
+    # Added as doubles, each tenth of a cent would lose a fiftieth of itself next to the big one.
+    fact = spark.range(100_006, numPartitions=partitions).selectExpr(
+        "if(id = 0, 1e12, 1e-3) AS price",
+        "'completed' AS purchase_status",
+        "'a' AS user_id",
+        "'Lamp' AS product_name",
+        "timestamp_ntz '2024-01-01' AS login_time",
+        "1e0 AS session_duration_minutes",
+    )
+    users = frame(spark, [("a", "Baker")], "user_id string, job_title string")
+    assert {
+        sales.product_performance(fact).first().total_revenue,
+        sales.job_title_impact(fact, users, min_users=1).first().total_revenue,
+        engagement.hourly_engagement(fact).first().revenue,
+        funnel.funnel_overall(fact).first().total_revenue,
+    } == {1_000_000_000_100.01}
+
+
+def test_a_refreshed_dashboard_shows_what_the_reports_say(spark, awkward_dir):
+    stated_as = {
+        "lifecycle_analysis": "lifecycle_report",
+        "purchase_analysis": "product_performance",
+        "engagement_analysis": "hourly_engagement",
+        "churn_analysis_by_platform": "churn_by_platform",
+        "churn_analysis_time_based_churn": "churn_by_cohort",
+        "churn_analysis_by_engagement_level": "churn_by_engagement",
+        "churn_analysis_by_purchase_behavior": "churn_by_purchase_status",
+    }
+    expected = []
+    for report, (labels, measures) in archive.CHURN_DASHBOARD.items():
+        names, rows = run_sql(awkward_dir, statement(stated_as[report]))
+        for row in (dict(zip(names, row)) for row in rows):
+            label = "/".join(str(row[name] or "") for name in labels)
+            values = {name: None if row[name] is None else float(row[name]) for name in measures}
+            expected += [(report, f"{report}_20250701_000000.csv", label, *v) for v in values.items()]
+    assert_same_rows(tuples(queries.refresh_dashboard(spark, awkward_dir)), expected)
 
 
 # Made-up saved reports, damaged on purpose. All are newer than those of the sample tables.
