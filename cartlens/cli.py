@@ -9,7 +9,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlens.cleaning.agent_families import read_rule_base
 from cartlens.cleaning.losses import source_summary
+from cartlens.plans import steps
 from cartlens.plans.batch import read_raw_export, run_batch
 from cartlens.reports import archive
 from cartlens.session import build_session
@@ -20,6 +22,7 @@ from cartlens.sources.synthetic import generate_activity
 from cartlens.sources.tables import read_table, stream_table
 from cartlens.streaming import activity, feed, loads
 from cartlens.warehouse import incremental
+from cartlens.warehouse.maintained import MaintainedWarehouse
 
 _QUERY_PACKAGES = "sources cleaning plans warehouse reports quality analytics learning streaming"
 _SHOWN_ROWS = 50
@@ -66,9 +69,35 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         database=args.database,
         publish_to=args.publish_to,
         file_order=args.file_order,
+        agent_rules=read_rule_base(spark, args.agent_rules) if args.agent_rules else None,
+        with_churn_reports=True,
     )
 
 
+def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Rebuild the warehouse at a location from a Parquet table of typed or cleaned activity."""
+    return steps.build(spark.read.parquet(args.source), args.warehouse, args.database)
+
+
+def _maintain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Build a warehouse once, and from then on apply the pending loads to all of its tables."""
+    warehouse = MaintainedWarehouse(spark, args.warehouse)
+    warehouse.create(read_table(spark, args.data_dir, "user_activity"))
+    warehouse.apply(read_table(spark, args.data_dir, "activity_loads"))
+    return steps.warehouse_totals(warehouse.read())
+
+
+def _test(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run the key tests on a stored warehouse."""
+    return steps.check(spark, args.warehouse)
+
+
+def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Save the reports of a stored warehouse under one run stamp."""
+    kinds = [args.only] if args.only else steps.REPORT_KINDS
+    return steps.report(spark, args.warehouse, args.report_folder, args.run_time, kinds)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run one named query on a folder of Parquet tables."""
     return named_queries()[args.name](spark, args.data_dir)
@@ -118,7 +147,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show the dashboard's numbers from the newest reports in a folder."""
-    return archive.dashboard_feed(archive.read_report_folder(spark, args.report_folder))
+    newest = archive.read_newest(spark, args.report_folder, [*archive.DASHBOARD])
+    return archive.dashboard_feed(newest)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -145,6 +175,15 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--database", default="cartlens", help="where the tables are registered")
     run.add_argument("--publish-to", metavar="PATH", help="default: <output_root>/published")
     run.add_argument("--file-order", action="store_true", help="the files have no row_id column")
+    run.add_argument("--agent-rules", metavar="PATH", help="a rule base as Parquet or JSON")
+
+    build = command("build", _build, "source", "warehouse")
+    build.add_argument("--database", help="also register the tables there")
+    command("maintain", _maintain, "data_dir", "warehouse")
+    command("test", _test, "warehouse")
+    report = command("report", _report, "warehouse", "report_folder")
+    report.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now())
+    report.add_argument("--only", choices=steps.REPORT_KINDS)
 
     query = command("query", _query, "data_dir")
     query.add_argument("name", choices=named_queries(), metavar="name")

@@ -5,29 +5,26 @@ stopped is therefore finished by starting it again with the same run time, and n
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from cartlens.cleaning.agent_families import RuleBase
 from cartlens.cleaning.enrichment import enrich
 from cartlens.cleaning.records import clean
-from cartlens.functions.measures import revenue, stable_sum
-from cartlens.operators.reshape import stack_labelled
 from cartlens.plans.metrics import MetricsStore
+from cartlens.plans.steps import table_totals
 from cartlens.reports.archive import describe_run
-from cartlens.reports.suite import save_reports, standard_reports
+from cartlens.reports.suite import churn_reports, save_reports, standard_reports
 from cartlens.sources.csv_drops import FILE_ORDER, LandingFolder
-from cartlens.sources.formats import export_copies, store
+from cartlens.sources.filesystem import drafting
+from cartlens.sources.formats import export_copies, read_export, store
 from cartlens.warehouse.star import build_star_schema
 
 log = logging.getLogger(__name__)
 
-# Spark's CSV reader streams a file, so one task can take a fairly large one.
-_STREAMED_FILE_BYTES = 1 << 30
-
 
 @dataclass(frozen=True)
 class Outputs:
@@ -48,14 +45,18 @@ class Outputs:
 
 def read_raw_export(spark: SparkSession, folder: str) -> DataFrame:
     """The raw export: headered CSV files whose first column is the record's ``row_id``."""
-    return LandingFolder(spark, folder, _STREAMED_FILE_BYTES).raw_export()
+    return LandingFolder(spark, folder).raw_export()
 
 
 def prepare(
-    raw: DataFrame, outputs: Outputs, run_date: date, order: Sequence[str] = ("row_id",)
+    raw: DataFrame,
+    outputs: Outputs,
+    run_date: date,
+    order: Sequence[str] = ("row_id",),
+    agent_rules: RuleBase | None = None,
 ) -> dict[str, DataFrame]:
     """Clean ``raw``, export it in three formats and save the day's metrics; return the copies."""
-    copies = export_copies(clean(raw, order), f"{outputs.cleaned}/cleaned_data")
+    copies = export_copies(clean(raw, order, agent_rules), f"{outputs.cleaned}/cleaned_data")
     MetricsStore(raw.sparkSession, outputs.metrics).record(run_date, raw, copies["parquet"])
     return copies
 
@@ -68,9 +69,16 @@ def clean_landing_folder(landing: LandingFolder, path: str) -> DataFrame:
 def publish(cleaned: DataFrame, location: str) -> dict[str, DataFrame]:
     """Enrich a stored cleaned table and publish it as JSON and Parquet; return both copies.
 
-    Executors write straight to ``location``, which is created if it is missing.
+    Both are written beside the earlier publication and take its place only once they are whole,
+    so a failure leaves it as it was. ``location`` is created if it is missing.
     """
-    return export_copies(enrich(cleaned), f"{location}/cleaned_data", ["json"])
+    spark, enriched = cleaned.sparkSession, enrich(cleaned)
+    with drafting(spark, location) as draft:
+        formats = export_copies(enriched, f"{draft}/cleaned_data", ["json"])
+    return {
+        name: read_export(spark, f"{location}/cleaned_data.{name}", name, enriched.schema)
+        for name in formats
+    }
 
 
 def run_batch(
@@ -82,11 +90,15 @@ def run_batch(
     database: str = "cartlens",
     publish_to: str | None = None,
     file_order: bool = False,
+    agent_rules: RuleBase | None = None,
+    with_churn_reports: bool = False,
 ) -> DataFrame:
     """Run all stages and return a manifest of every output's rows and revenue, as read back.
 
-    With ``file_order`` the input is a landing folder of files without ``row_id``. Publishing
-    comes last, so a stage that fails raises its error before anything is published.
+    With ``file_order`` the input is a landing folder of files without ``row_id``. ``agent_rules``
+    label the platforms in place of the simple built-in tests. ``with_churn_reports`` saves three
+    more reports, one of which the dashboard shows. Publishing comes last, so a stage that fails
+    raises its error before anything is published.
     """
     outputs = Outputs.under(output_root, publish_to)
     if file_order:
@@ -95,12 +107,13 @@ def run_batch(
         raw, order = read_raw_export(spark, input_folder), ("row_id",)
 
     log.info("Cleaning %s for the run of %s", input_folder, run_time.isoformat(timespec="seconds"))
-    cleaned = prepare(raw, outputs, run_time.date(), order)
+    cleaned = prepare(raw, outputs, run_time.date(), order, agent_rules)
     log.info("Building the star schema in %s", database)
     star = build_star_schema(cleaned["parquet"], database, outputs.warehouse)
     log.info("Saving reports to %s", outputs.reports)
     reports = standard_reports(star.session_fact, star.dim_user, run_time)
-    save_reports(reports, outputs.reports, run_time)
+    reports |= churn_reports(star.session_fact) if with_churn_reports else {}
+    save_reports(spark, reports, outputs.reports, run_time)
     log.info("Publishing to %s", outputs.published)
     published = publish(cleaned["parquet"], outputs.published)
 
@@ -112,14 +125,4 @@ def run_batch(
         **{f"published_{name}": rows for name, rows in published.items()},
     }
     saved = describe_run(spark, outputs.reports, run_time).select("report", "row_count", "revenue")
-    return _totals(tables).union(saved)
-
-
-def _totals(tables: Mapping[str, DataFrame]) -> DataFrame:
-    count, amount = F.count("*").alias("row_count"), stable_sum(revenue()).alias("revenue")
-    no_amount = F.lit(None).cast("double").alias("revenue")
-    totals = {
-        name: rows.agg(count, amount if "price" in rows.columns else no_amount)
-        for name, rows in tables.items()
-    }
-    return stack_labelled("output", totals)
+    return table_totals(tables).union(saved)

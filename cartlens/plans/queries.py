@@ -1,14 +1,18 @@
-"""Named batch jobs on the raw table of a data folder. Each writes to a new shared folder."""
+"""Named batch jobs on a data folder. Each writes to a new shared folder."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartlens.cleaning.records import clean
+from cartlens.functions.times import time_literal
+from cartlens.operators.reshape import stack_labelled
+from cartlens.plans import steps
 from cartlens.plans.batch import publish
 from cartlens.plans.metrics import MetricsStore
-from cartlens.sources.tables import read_table
+from cartlens.sources.tables import DEFAULT_AS_OF, read_table
 from cartlens.sources.workspace import materialize, new_folder
 
 # Two days, of which the second is run again.
@@ -31,3 +35,21 @@ def daily_metrics_snapshot(
     for run_date in run_dates:
         metrics.record(run_date, raw, cleaned)
     return metrics.overview()
+
+
+def lasting_warehouse_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build, test and report on one warehouse, and do so again once the loads have been added."""
+    history = read_table(spark, data_dir, "user_activity")
+    grown = history.unionByName(read_table(spark, data_dir, "activity_loads").drop("load_date"))
+    root, folder = new_folder(spark, "warehouse"), new_folder(spark, "reports")
+    cycles = []
+    for run_time, source in ((DEFAULT_AS_OF, history), (DEFAULT_AS_OF + timedelta(hours=12), grown)):
+        built = steps.build(source, root).withColumnRenamed("output", "item")
+        tested = steps.check(spark, root).select("test_name", "failures", F.lit(None))
+        # These two describe tables that the next cycle replaces.
+        found = stack_labelled("step", {"build": built, "test": tested.toDF(*built.columns)})
+        found = materialize(found, "cycle")
+        saved = steps.report(spark, root, folder, run_time)
+        found = found.union(saved.select(F.lit("report"), "report", "row_count", "revenue"))
+        cycles.append(found.select(time_literal(run_time).alias("run_time"), "*"))
+    return cycles[0].union(cycles[1])

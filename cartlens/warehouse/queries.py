@@ -7,6 +7,7 @@ from cartlens.functions.measures import revenue, sum_or_zero
 from cartlens.sources.tables import read_table
 from cartlens.sources.workspace import new_folder
 from cartlens.warehouse import dimensions, incremental, star
+from cartlens.warehouse.maintained import MaintainedWarehouse
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +56,14 @@ def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return fresh_star_schema(spark, data_dir).session_fact
 
 
+def maintain_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The session fact of a warehouse that was built once and then kept current load by load."""
+    warehouse = MaintainedWarehouse(spark, new_folder(spark, "warehouse"))
+    warehouse.create(_history(spark, data_dir))
+    warehouse.apply(_loads(spark, data_dir))
+    return warehouse.read().session_fact
+
+
 def partitioned_fact_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the session fact by login day, and sum up each day from what was stored."""
     fact = star.derive_fact(_history(spark, data_dir))
@@ -75,7 +84,7 @@ def activity_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The narrow fact after merging every load into it by session."""
-    store = incremental.SessionStore(spark, new_folder(spark, "sessions"), "month")
+    store = incremental.SessionChanges(spark, new_folder(spark, "sessions"))
     incremental.upsert_sessions(store, _history(spark, data_dir), _loads(spark, data_dir))
     return store.read()
 

@@ -8,6 +8,7 @@ from cartlens.plain_sql import statement
 from cartlens.plans import batch
 from cartlens.plans.metrics import MetricsStore
 from cartlens.schemas import RAW_SCHEMA
+from cartlens.sources import formats
 from cartlens.sources.formats import write_export
 from cartlens.sources.tables import DEFAULT_AS_OF, read_table
 from cartlens.sources.workspace import materialize
@@ -103,3 +104,22 @@ def test_publishing_again_replaces_both_copies_and_leaves_nothing_else(spark, tm
     assert copies["json"].count() == 2
     folders = sorted(path.name for path in location.rglob("*") if path.is_dir())
     assert folders == ["cleaned_data.json", "cleaned_data.parquet"]
+
+
+@pytest.mark.parametrize("failing", ["parquet", "json"])
+def test_a_failed_write_leaves_the_earlier_publication_whole(spark, tmp_path, monkeypatch, failing):
+    def cleaned(records):
+        return materialize(clean(frame(spark, map(raw_record, range(records)), RAW_SCHEMA)), "cleaned")
+
+    def write_then_fail(rows, path, file_format):
+        write_export(rows, path, file_format)
+        if file_format == failing:
+            stop()
+
+    location = tmp_path / "published"
+    batch.publish(cleaned(5), str(location))
+    before = {path: path.is_file() and path.read_bytes() for path in tmp_path.rglob("*")}
+    monkeypatch.setattr(formats, "write_export", write_then_fail)
+    with pytest.raises(Stop):
+        batch.publish(cleaned(2), str(location))
+    assert {path: path.is_file() and path.read_bytes() for path in tmp_path.rglob("*")} == before
