@@ -56,15 +56,19 @@ def daily_volume_anomalies(activity: DataFrame, days: int = 28, limit: float = 3
     """Each day's sessions against the mean and deviation of the ``days`` days before it.
 
     A day without sessions counts as 0, so an outage is found as well as a flood. Days are listed
-    from the first with a full history to the last with a login, unless all of it is empty.
+    from the first with a full history to the last with a login, however long an outage lasts.
     """
     day, age, count = F.col("day"), F.col("age"), F.col("count")
     login_day = day_of(F.col("login_time")).alias("day")
     daily = materialize(activity.where(present("login_time")).groupBy(login_day).count(), "days")
     earlier = F.when(age > 0, count).otherwise(0).cast("decimal(15,0)")
     total, squares = F.sum(earlier), F.sum(earlier * earlier)
+    calendar = daily.agg(F.sequence(F.min(day), F.max(day)).alias("days")).select(
+        F.explode("days").alias("day"), F.lit(0).alias("count"), F.lit(0).alias("age")
+    )
     windows = (
         daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days))))
+        .unionByName(calendar)
         .groupBy(F.date_add(day, age).alias("activity_day"))
         .agg(
             sum_or_zero(F.when(age == 0, count)).alias("sessions"),

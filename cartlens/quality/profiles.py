@@ -10,6 +10,7 @@ from cartlens.operators.reshape import named_rows, stack_labelled
 from cartlens.schemas import CLEANED_COLUMNS
 
 _QUARTILES = {"25%": 0.25, "50%": 0.5, "75%": 0.75}
+_PROFILED_NUMBERS = {"price_stats": "price", "session_duration_stats": "session_duration_minutes"}
 
 
 def null_profile(rows: DataFrame) -> DataFrame:
@@ -49,6 +50,13 @@ def numeric_profile(rows: DataFrame, metrics: Mapping[str, str]) -> DataFrame:
     return profiles.select("metric", F.explode("items").alias("item", "value"))
 
 
+def profiled_part(cleaned: DataFrame) -> DataFrame:
+    """All that ``quality_profile`` looks at: of most columns, only whether they are null."""
+    whole = [*_PROFILED_NUMBERS.values(), "device_type"]
+    flagged = [name for name in CLEANED_COLUMNS if name not in whole]
+    return cleaned.selectExpr(*whole, *[f"nvl2({name}, true, NULL) AS {name}" for name in flagged])
+
+
 def quality_profile(cleaned: DataFrame) -> DataFrame:
     """Nulls per column, statistics of price and length, and rows per device, in long form.
 
@@ -58,9 +66,8 @@ def quality_profile(cleaned: DataFrame) -> DataFrame:
         "null_count": null_profile(cleaned.select(*CLEANED_COLUMNS)),
         "device_type_distribution": value_counts(cleaned, "device_type"),
     }
-    numbers = {"price_stats": "price", "session_duration_stats": "session_duration_minutes"}
     counted = stack_labelled("metric", counts).withColumn("value", F.col("value").cast("double"))
-    return counted.unionByName(numeric_profile(cleaned, numbers))
+    return counted.unionByName(numeric_profile(cleaned, _PROFILED_NUMBERS))
 
 
 def text_profile(rows: DataFrame) -> DataFrame:

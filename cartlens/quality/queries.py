@@ -16,7 +16,7 @@ from cartlens.warehouse.star import derive_sessions
 def quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, exact price and length statistics, and devices of the cleaned raw export."""
     cleaned = clean(read_table(spark, data_dir, "activity_raw"))
-    return profiles.quality_profile(materialize(cleaned, "cleaned"))
+    return profiles.quality_profile(materialize(profiles.profiled_part(cleaned), "profiled"))
 
 
 def warehouse_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

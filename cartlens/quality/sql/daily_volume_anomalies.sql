@@ -14,4 +14,4 @@ FROM (
     SELECT *, list(sessions) OVER (
         ORDER BY activity_day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING) AS history
     FROM daily)
-WHERE len(history) = 28 AND sessions + expected > 0
+WHERE len(history) = 28
