@@ -71,7 +71,9 @@ class BytePairCodec:
         return text_column(both, text, "ids array<int>, decoded string")
 
 
-def merge_symbols(symbols: list[int], merges: Mapping[tuple[int, int], tuple[int, int]]) -> list[int]:
+def merge_symbols(
+    symbols: list[int], merges: Mapping[tuple[int, int], tuple[int, int]]
+) -> list[int]:
     """Apply ``merges``, from a pair of ids to its rank and merged id, until none is left.
 
     Leaf i of the tree holds ``rank * n + i`` for the pair that starts at symbol i, and every

@@ -5,7 +5,7 @@ them points at which, and may put them into different archives, so they are brou
 joins on these identifiers and never by their order or their URL.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.llm.joins import attach
@@ -34,11 +34,12 @@ def assemble_captures(records: DataFrame, records_per_row: int = 1000) -> DataFr
         "warc-records",
     )
     owners = materialize(_owners(records), "capture-members")
-    crowded = owners.groupBy("capture_id").agg(F.ceil(F.count("*") / records_per_row).alias("parts"))
+    parts = F.ceil(F.count("*") / records_per_row).alias("parts")
+    crowded = owners.groupBy("capture_id").agg(parts).where("parts > 1")
     members = (
         records.select("id", "type", "record")
         .dropDuplicates(["id"])
-        .join(attach(owners, crowded.where("parts > 1"), ["capture_id"]), "id", "left")
+        .join(attach(owners, crowded, ["capture_id"]), "id", "left")
         .withColumn("capture_id", F.coalesce("capture_id", "id"))
         .withColumn("part", F.coalesce(F.pmod(F.xxhash64("id"), "parts"), F.lit(0)))
     )
@@ -47,7 +48,7 @@ def assemble_captures(records: DataFrame, records_per_row: int = 1000) -> DataFr
         lambda a, b: F.when(a["id"] < b["id"], -1).otherwise((a["id"] > b["id"]).cast("int")),
     )
 
-    def of_type(*types: str, wanted: bool = True):
+    def of_type(*types: str, wanted: bool = True) -> Column:
         chosen = F.filter("members", lambda m: m["type"].isin(*types).eqNullSafe(True) == wanted)
         return chosen["record"]
 
@@ -81,7 +82,11 @@ def with_originals(captures: DataFrame) -> DataFrame:
 
 
 def _owners(records: DataFrame) -> DataFrame:
-    """The ``capture_id`` for the ``id`` of every record within two links of a response."""
+    """The ``capture_id`` for the ``id`` of every record within two links of a response.
+
+    Links are made distinct first, and every join has one row per key on its right, so Spark can
+    split the links of a record that very many others name.
+    """
     is_reply = F.col("type").isin(*_REPLIES)
     replies = records.where(is_reply).select("id").distinct()
     named = records.select("id", F.explode("concurrent_to").alias("other"))

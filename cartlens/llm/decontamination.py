@@ -27,6 +27,7 @@ _STRETCH = 128
 _TEMPLATE_ITEMS = 8
 # The share of an item's n-grams, those made of its rarer words, that may be seeds.
 _SEED_SHARE = 0.8
+_FEW_SEEDS = 4
 
 
 def find_contamination(
@@ -147,6 +148,7 @@ def _rare_seeds(items: DataFrame, seed_words: int) -> DataFrame:
     item = Window.partitionBy("item")
     commonness = F.sum(F.log("uses")).over(item.orderBy("place").rowsBetween(0, seed_words - 1))
     most_holders = F.greatest(F.min("holders").over(item), F.lit(_TEMPLATE_ITEMS))
+    hits_needed = F.when(F.count("*").over(item) > _FEW_SEEDS, 2).otherwise(1)
     return (
         attach(attach(words, uses, ["word"]), holders.where("holders > 1"), ["seed"])
         .fillna({"holders": 1})
@@ -158,7 +160,7 @@ def _rare_seeds(items: DataFrame, seed_words: int) -> DataFrame:
         .distinct()
         .withColumn("rank", F.percent_rank().over(item.orderBy("commonness")))
         .where(F.col("rank") <= _SEED_SHARE)
-        .select("item", "seed", F.when(F.count("*").over(item) > 4, 2).otherwise(1).alias("hits_needed"))
+        .select("item", "seed", hits_needed.alias("hits_needed"))
     )
 
 

@@ -6,7 +6,8 @@ most ``error_u + error_v + error_u * error_v``, so the screen cannot lose a link
 
 The distinct vectors of a label are dealt into tiles, and every two tiles are a unit of work of
 fixed size, however large the label is. Only codes travel to those units. The full vectors follow
-for the few rows that may reach the threshold there.
+for the few rows that may reach the threshold there. As in any exact search without an index, the
+number of units grows with the square of a label's size, so labels should be clusters.
 """
 
 from collections.abc import Iterator
@@ -23,6 +24,7 @@ from cartlens.llm.joins import attach
 from cartlens.llm.tasks import ship_library
 from cartlens.sources.workspace import materialize
 
+_SUSPECTS_SCHEMA = "space long, low int, high int, tile int, node long"
 _CELLS_AT_ONCE = 1 << 19
 # Far above the rounding error of the doubles in which the bound itself is worked out.
 _ROUNDING = 1e-9
@@ -55,16 +57,16 @@ def near_duplicate_vectors(
     originals = materialize(
         members.where("digest IS NOT NULL")
         .groupBy("digest")
-        .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("row").alias("row"))
+        .agg(
+            F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("row").alias("row")
+        )
         .select("digest", "node", "copies", "row.*"),
         "distinct-vectors",
     )
     suspects = (
         _tile_pairs(originals, tile_rows)
         .groupBy("space", "low", "high")
-        .applyInArrow(
-            lambda tiles: _screen(tiles, threshold), "space long, low int, high int, tile int, node long"
-        )
+        .applyInArrow(lambda tiles: _screen(tiles, threshold), _SUSPECTS_SCHEMA)
     )
     findings = (
         suspects.join(originals.select("node", "copies", "embedding"), "node")
@@ -142,7 +144,8 @@ def _tile_pairs(originals: DataFrame, tile_rows: int) -> DataFrame:
             "nodes binary, codes binary, scales binary, errors binary",
         )
     )
-    return tiles.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).withColumns(
+    partners = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    return tiles.withColumn("other", partners).withColumns(
         {"low": F.least("tile", "other"), "high": F.greatest("tile", "other")}
     )
 

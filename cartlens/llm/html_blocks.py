@@ -18,7 +18,7 @@ _NEUTRAL_TAGS = """body caption center details div dl dt fieldset figure h5 h6 h
     legend ol section summary table tbody tfoot thead tr ul""".split()
 _BLOCK_TAGS = frozenset(_TELLING_TAGS + _NEUTRAL_TAGS)
 # Elements without an end tag, and elements whose content a reader does not see as text.
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _UNSEEN_TAGS = frozenset("audio canvas datalist object select svg template video".split())
 # Elements whose end tag may be left out, by the start tag that then ends them.
 _ENDED_BY = {

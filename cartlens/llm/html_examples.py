@@ -6,7 +6,7 @@ of the sampled pages are set again in other layouts, in which the place of the a
 
 import math
 import random
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from html import escape
 
 from cartlens.llm.html_blocks import BIT, HINTS, Block, page_blocks
@@ -41,15 +41,16 @@ _MARK = ""
 
 
 def labelled_by_markup(blocks: list[Block]) -> Example:
-    """1 for blocks that the markup puts in the content, 0 for the others, NaN if it leaves doubt."""
+    """1 for blocks that the markup puts in the content, 0 for others, NaN if it leaves doubt."""
     inside = [bool(block.path & _CONTENT and not block.path & _FURNITURE) for block in blocks]
     if not any(inside):
         return blocks, [math.nan] * len(blocks)
     articles = [found and bool(b.path & BIT["article"]) for b, found in zip(blocks, inside)]
     certain = articles if any(articles) else inside
+    doubtful = [bool(block.path & _HEADER) or block.link_share > 0.5 for block in blocks]
     return blocks, [
-        math.nan if found and (not sure or block.path & _HEADER or block.link_share > 0.5) else found
-        for block, found, sure in zip(blocks, inside, certain)
+        math.nan if found and (doubt or not sure) else float(found)
+        for found, sure, doubt in zip(inside, certain, doubtful)
     ]
 
 
@@ -64,7 +65,7 @@ class Layouts:
     def example(self) -> Example:
         """A new page as its blocks and their labels."""
         self._explicit, self._named = self._pick(0, 0, 0.5, 1), self._pick(0, 0.5, 0.9, 1)
-        column = self._some("menu", "advert") + self._article()
+        column = self._some("menu", "advert") + (self._article() if self._chance(0.96) else "")
         column += self._some("comments", "sidebar", "form", "advert")
         column = self._box("content", column, "main") if self._chance(0.4) else column
         middle = [column, self._some("sidebar", "advert", "menu")]
@@ -72,6 +73,7 @@ class Layouts:
         page = self._anonymous(page) if self._chance(0.4) else page
         page = self._some("notice", "header", "menu", "advert", "form", share=0.55) + page
         page += self._some("footer", share=0.85) + self._some("notice", share=0.2)
+        page = self._article() if self._chance(0.06) else page
         blocks = page_blocks(self._anonymous(page) if self._chance(0.3) else page)
         unmarked = [block._replace(text=block.text.replace(_MARK, "")) for block in blocks]
         return unmarked, [float(_MARK in block.text) for block in blocks]
@@ -157,7 +159,7 @@ class Layouts:
         start = self._random.randrange(len(self._words))
         return " ".join(self._words[start : start + math.ceil(most * self._random.random() ** 2)])
 
-    def _several(self, make, most: int) -> str:
+    def _several(self, make: Callable[[], str], most: int) -> str:
         return "".join(make() for _ in range(self._random.randint(1, most)))
 
     def _pick(self, *options):

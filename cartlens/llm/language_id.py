@@ -194,7 +194,7 @@ def _language_means(sample: DataFrame) -> Centroids:
 
 
 def _cluster(texts: pa.Table, means: Centroids, most: int) -> pa.Table:
-    """Spherical k-means over one language, started from its texts ranked by how typical they are."""
+    """Spherical k-means over one language, started from its texts ranked by typicality."""
     lang = texts["lang"][0].as_py()
     vectors = _stored_vectors(texts).weighted(means.idf)
     to_means = vectors.cosines(means.vectors)

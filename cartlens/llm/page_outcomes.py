@@ -10,11 +10,11 @@ _ESCAPES = (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#x27;", "'"), ("&a
 
 
 def page_outcomes(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The ``url`` of each page whose paragraphs are a labelled document, and whether that is ``bad``.
+    """The ``url`` of each page that shows a labelled document, and whether that is ``bad``.
 
-    Pages and documents share no id, so they are matched by a hash of their text without line
-    breaks. A text is bad if any label of it or of a copy says that it is toxic or of low quality.
-    Null and empty texts match nothing, and a label that says neither way is ignored.
+    Pages and documents share no id, so a page's paragraphs are matched with a document by a hash
+    of the text without line breaks. A text is bad if any label of it or of a copy says that it is
+    toxic or of low quality. Null and empty texts match nothing, and null labels are ignored.
     """
     bad = F.greatest(F.col("toxic") == 1, F.col("quality") == 0)
     judged = labels.groupBy("doc_id").agg(F.max(bad).alias("bad")).where("bad IS NOT NULL")

@@ -111,9 +111,8 @@ def archived_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all pages as WARC, equal payloads once; each page's capture as read back."""
     folder = new_folder(spark, "archives")
     write_archives(spread(read_corpus_table(spark, data_dir, "pages")), folder, DEFAULT_AS_OF)
-    records = read_records(published_archives(spark, folder)).select(
-        "record_id", "type", "concurrent_to", "refers_to", "fields", "payload_bytes", "payload_digest"
-    )
+    needed = "record_id type concurrent_to refers_to fields payload_bytes payload_digest".split()
+    records = read_records(published_archives(spark, folder)).select(needed)
     full = F.coalesce("original.response", "response")
     return with_originals(assemble_captures(records)).select(
         _page_id("metadata").alias("page_id"),

@@ -1,16 +1,15 @@
-"""The corpus tables of a data folder, which holds one ``<name>.parquet`` file or folder each."""
+"""The corpus tables of a data folder, which holds one ``<name>.parquet`` file or folder each.
 
-from pyspark.sql import DataFrame, SparkSession
+- ``documents``: ``doc_id``, ``text`` and, where it is known, ``lang``
+- ``labels``: ``doc_id``, ``quality`` and ``toxic``, both 0 or 1, for some of the documents
+- ``benchmark``: ``item_id`` and ``text`` of the items that training data must not hold
+- ``pages``: ``page_id``, ``url`` and ``html``
+- ``embeddings``: ``vec_id``, ``embedding`` and the ``label`` of its cluster
+"""
 
-TABLE_SCHEMAS = {
-    "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "embeddings": "vec_id long, embedding array<float>, label int",
-    "pages": "page_id long, url string, html string",
-    "benchmark": "item_id long, text string",
-    "labels": "doc_id long, quality int, toxic int",
-}
+from pyspark.sql import DataFrame, SparkSession
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table as it is stored. It needs the columns in ``TABLE_SCHEMAS``, in any numeric width."""
+    """A table as it is stored, with any further columns."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")

@@ -8,11 +8,12 @@ numbers without any header:
 - ``NAME.docs``: int64, the id of each document
 
 The Parquet table ``manifest`` lists the shards with their ``base``, the number of tokens in all
-shards before. These prefix sums place every document in the whole stream without a global sort.
+shards before. These prefix sums place every document in the whole stream, so no task numbers them.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -52,12 +53,14 @@ def write_token_files(
     folder = task_files.unpublished(spark, folder)
 
     order = ["doc_id", F.xxhash64("text")]
-    shards = (
+    ordered = (
         docs.select(F.col("doc_id").cast("long"), "text")
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("text", as_text("text"))
-        .mapInArrow(lambda rows: _write_shard(rows, folder, definition.value, end_id), _SHARD_SCHEMA)
+    )
+    shards = ordered.mapInArrow(
+        lambda batches: _write_shard(batches, folder, definition.value, end_id), _SHARD_SCHEMA
     )
     # One row per shard passes through this window.
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
@@ -102,8 +105,8 @@ def _write_shard(
     batches: Iterator[pa.RecordBatch], folder: str, definition: str, end_id: int
 ) -> Iterator[pa.RecordBatch]:
     parts = (batch[part] for batch in batches for part in slices(pc.binary_length(batch["text"])))
-    part = next(parts, None)
-    if part is None:
+    first = next(parts, None)
+    if first is None:
         return
     encode, largest_id = _library_encoder(definition)
     token_bytes = 2 if max(largest_id, end_id) < 2**16 else 4
@@ -115,7 +118,7 @@ def _write_shard(
         task_files.create(f"{folder}/{name}.docs") as doc_file,
     ):
         offset_file.write(np.zeros(1, "<u8"))
-        while part is not None:
+        for part in chain([first], parts):
             ids, offsets = ragged.from_lists(encode(part["text"].cast(pa.string())))
             token_file.write(np.insert(ids, offsets[1:], end_id).astype(f"<u{token_bytes}"))
             ends = n_tokens + np.arange(1, len(offsets)) + offsets[1:]
@@ -123,7 +126,6 @@ def _write_shard(
             doc_file.write(part["doc_id"].fill_null(0).to_numpy().astype("<i8"))
             n_docs, n_tokens = n_docs + len(part), int(ends[-1])
             n_unnamed += part["doc_id"].null_count
-            part = next(parts, None)
     shard = {"shard": TaskContext.get().partitionId(), "name": name, "token_bytes": token_bytes}
     counts = {"n_docs": n_docs, "n_unnamed": n_unnamed, "n_tokens": n_tokens}
     yield pa.RecordBatch.from_pylist([shard | counts])

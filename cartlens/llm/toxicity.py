@@ -132,7 +132,9 @@ def _ballots(texts: pa.Array, voters: Voters) -> pa.Table:
     """The votes on each whole text, and its first passage with the most votes."""
     passages, offsets = cut_passages(texts)
     ballots, worst = voters.vote(passages, plain_words(passages), offsets)
-    return pa.table({"ballot": ballots, "passage": passages.take(worst)})
+    # A passage without white space can be of any length; a training example may not.
+    examples = pc.utf8_slice_codeunits(passages.take(worst), 0, 4 * _PASSAGE_BYTES)
+    return pa.table({"ballot": ballots, "passage": examples})
 
 
 def _features(

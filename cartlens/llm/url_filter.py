@@ -124,13 +124,11 @@ def _site_of(host: Column) -> Column:
 def _longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     if any(rule.verdict not in ("allow", "block") for rule in rules):
         raise ValueError("A rule's verdict must be 'allow' or 'block'")
-    cases = [
-        (
-            F.concat(F.lit("."), host).endswith(f".{rule.host}") & path.startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
-        )
-        for rule in sorted(rules, key=lambda r: (len(r.host + r.path), r), reverse=True)
-    ]
+    cases, dotted = [], F.concat(F.lit("."), host)
+    for rule in sorted(rules, key=lambda r: (len(r.host + r.path), r), reverse=True):
+        fits = dotted.endswith(f".{rule.host}") & path.startswith(rule.path)
+        name, verdict = F.lit(rule.host + rule.path), F.lit(rule.verdict)
+        cases.append((fits, F.struct(name.alias("rule"), verdict.alias("verdict"))))
     return first_match(cases) if cases else F.lit(None).cast("struct<rule:string,verdict:string>")
 
 
@@ -152,7 +150,7 @@ def _with_ancestors(sites: DataFrame, suffixes: Sequence[str]) -> DataFrame:
 
 
 def _posteriors(nodes: DataFrame, levels: Sequence[str]) -> DataFrame:
-    """``alpha`` and ``beta`` for the nodes of ``levels[0]``, which have ``n`` outcomes, ``bad`` bad.
+    """``alpha`` and ``beta`` for the nodes of ``levels[0]``, with ``bad`` of ``n`` outcomes.
 
     Going up, the pages of a node count for its parent only as much as their correlation allows,
     so one huge host does not speak for its whole domain. Coming down, a node's prior mean is its

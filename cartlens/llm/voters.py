@@ -9,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.llm import ragged
@@ -28,7 +28,7 @@ LEXICONS = {
 }
 # RE2 patterns of abusive phrasing and manner.
 PATTERNS = {
-    "name_calling": r"(?i)\byou(?:'re| are) (?:such an?|nothing but|a (?:total|complete|useless))\b",
+    "name_calling": r"(?i)\byou(?:'re| are) (?:such an?|nothing but|a total|a complete)\b",
     "threat": r"(?i)\b(?:kill yourself|go die|drop dead|(?:will|'ll|gonna) (?:kill|hurt) you)\b",
     "dismissal": r"(?i)\b(?:shut up|go to hell|screw you|piss off|hate you|nobody likes you)\b",
     "masked_swearing": r"(?i)\b(?:f[*#@]+c?k|sh[*!1]+t|b[*!1]+tch|a[*$]{2}hole|[i1]d[i1]0t)",
@@ -36,8 +36,8 @@ PATTERNS = {
 }
 # The parts of a word that a list may hold, as slices of it. A shorter word is its own part.
 VIEWS = {"word": (0, None), "start4": (0, 4), "start5": (0, 5), "end4": (-4, None)}
-# Voters on all lists together. A cluster is so many listed words, each unlike the one before, within
-# so many words; ``frequent`` asks for a share of the whole text.
+# Voters on all lists together. A cluster is so many listed words, each unlike the one before,
+# within so many words; ``frequent`` asks for a share of the whole text.
 CLUSTERS = {"repeated": (2, np.inf), "two_close": (2, 200), "three_close": (3, 400)}
 _FREQUENT_SHARE = 0.004
 
@@ -141,7 +141,8 @@ def mine_cues(
         "cue-counts",
     )
     toxic, clean = F.col("toxic"), F.col("clean")
-    tried, all_toxic, all_clean = counts.agg(F.count_if(toxic > 1), F.sum(toxic), F.sum(clean)).first()
+    totals = counts.agg(F.count_if(toxic > 1), F.sum(toxic), F.sum(clean))
+    tried, all_toxic, all_clean = totals.first()
     cues: dict[str, list[str]] = {view: [] for view in VIEWS}
     if not (tried and all_clean):
         return cues
@@ -158,7 +159,7 @@ def mine_cues(
     return cues
 
 
-def _spark_view(word: str, start: int, stop: int | None):
+def _spark_view(word: str, start: int, stop: int | None) -> Column:
     if start:
         return F.right(word, F.lit(-start))
     return F.left(word, F.lit(stop)) if stop else F.col(word)

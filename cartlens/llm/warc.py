@@ -80,8 +80,11 @@ def write_archives(
     originals = (
         rows.where(F.octet_length("payload") >= min_revisit_bytes)
         .groupBy("content")
-        .agg(F.max_by("capture", F.struct("page_id", "url")).alias("original"), F.count("*").alias("n"))
-        .where("n > 1")
+        .agg(
+            F.max_by("capture", F.struct("page_id", "url")).alias("original"),
+            F.count("*").alias("copies"),
+        )
+        .where("copies > 1")
     )
     captures = attach(rows, originals, ["content"]).select(
         "page_id", "url", "payload", "capture", F.coalesce("original", "capture").alias("original")
@@ -125,7 +128,8 @@ def read_records(archives: DataFrame) -> DataFrame:
                 held, size = [], 0
         yield pa.RecordBatch.from_struct_array(pa.array(held, pa.struct(RECORD)))
 
-    return task_files.one_task_each(archives.select("path")).mapInArrow(read, from_arrow_schema(RECORD))
+    dealt = task_files.one_task_each(archives.select("path"))
+    return dealt.mapInArrow(read, from_arrow_schema(RECORD))
 
 
 def _capture_id() -> Column:

@@ -8,7 +8,8 @@ from cartlens.llm.decontamination import find_contamination, smith_waterman
 from tests.llm.corpus import ODD_TEXTS, corpus_sql, edited, prose
 from tests.support import frame, tuples
 
-DOCS, ITEMS = "doc_id int, text string, item_id int, seed int", "item_id int, text string, words int"
+DOCS = "doc_id int, text string, item_id int, seed int"
+ITEMS = "item_id int, text string, words int"
 SEQUENCES = st.lists(st.integers(0, 3), max_size=25)
 
 
@@ -53,11 +54,13 @@ def test_planted_copies_are_caught_and_lookalikes_are_not(spark, rng):
 
 def test_odd_rows_on_both_sides(spark, rng):
     item, unnamed = prose(rng, 20), prose(rng, 20)
-    items = [(9, item), (4, item), (4, item), (None, unnamed), (1, "two words"), (2, "just three words")]
+    items = [(9, item), (4, item), (4, item), (None, unnamed)]
+    items += [(1, "two words"), (2, "just three words")]
     items += [(50, text) for text in ODD_TEXTS[:4]]
-    docs = [(1, item), (1, "other"), (None, unnamed), (2, "two words"), (3, "Just three words!"), (4, None)]
-    docs = frame(spark, docs, DOCS)
-    found = {row[0]: row[1:] for row in tuples(find_contamination(docs, frame(spark, items, ITEMS)))}
+    docs = [(1, item), (1, "other"), (None, unnamed), (2, "two words"), (3, "Just three words!")]
+    docs = frame(spark, [*docs, (4, None)], DOCS)
+    verdicts = find_contamination(docs, frame(spark, items, ITEMS))
+    found = {row[0]: row[1:] for row in tuples(verdicts)}
     assert found == {
         1: (True, 4, 1.0),
         None: (True, None, 1.0),

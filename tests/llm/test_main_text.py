@@ -18,7 +18,8 @@ from tests.support import frame, tuples
 
 @pytest.fixture(scope="module")
 def labeller(spark, sample_dir):
-    return fit_block_labeller(read_corpus_table(spark, sample_dir, "pages").where("page_id % 2 = 0"))
+    pages = read_corpus_table(spark, sample_dir, "pages")
+    return fit_block_labeller(pages.where("page_id % 2 = 0"))
 
 
 @pytest.mark.parametrize(
@@ -40,7 +41,8 @@ def test_blocks(page, blocks):
 
 
 def test_a_path_ends_where_its_element_is_implied_to_end():
-    advert, text = page_blocks('<body class="sidebar"><p class="topAd">a<p class="has-ads">b <a>c</a>')
+    page = '<body class="sidebar"><p class="topAd">a<p class="has-ads">b <a>c</a>'
+    advert, text = page_blocks(page)
     assert (advert.path & BIT[".advert"], text.path) == (BIT[".advert"], BIT["p"])
     assert text.link_share == pytest.approx(1 / 3)
 
@@ -89,7 +91,8 @@ def test_held_out_pages_give_exactly_their_article(spark, sample_dir, labeller):
         """<div class="menu">{links}</div><div class="wrap"><div class="sidebar"><p>{long}</p></div>
         <div class="post-body">{start}{end}</div><div class="comment"><div class="content">
         <p>{long}</p></div></div></div><div id="footer"><p>{long}</p></div>""",
-        "<div>{links}</div><div>{start}{end}</div><div><h3>{short}</h3>{links}</div><div>© {short}</div>",
+        """<div>{links}</div><div>{start}{end}</div><div><h3>{short}</h3>{links}</div>
+        <div>© {short}</div>""",
     ],
     ids=["elements", "classes", "nothing"],
 )

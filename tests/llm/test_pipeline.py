@@ -31,8 +31,8 @@ def test_each_stage_drops_its_own_cases_and_changes_no_row(spark, rng, tmp_path)
         stage(spark, docs, data_dir).write.parquet(f"{tmp_path}/{name}")
         docs = spark.read.parquet(f"{tmp_path}/{name}")
         assert set(tuples(docs)) == {row for row in before if row[0] not in cases[name]}, name
-    coded = tuples(encode(spark, docs, data_dir).where("doc_id IS NOT NULL").select("doc_id", "ids"))
-    assert sorted(coded) == [(n, library_ids(text)) for n, text in clean.items()]
+    coded = encode(spark, docs, data_dir).where("doc_id IS NOT NULL").select("doc_id", "ids")
+    assert sorted(tuples(coded)) == [(n, library_ids(text)) for n, text in clean.items()]
 
 
 def test_an_empty_corpus_stays_empty(spark, empty_corpus):

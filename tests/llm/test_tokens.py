@@ -4,7 +4,7 @@ import hashlib
 import json
 import os
 import zlib
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +44,7 @@ def library_text(ids, path=FILES[0]):
 def test_the_tree_merges_like_rescanning_every_time(symbols, pairs):
     merges = {pair: (rank, 3 + rank % 4) for rank, pair in enumerate(pairs)}
     found, expected = bpe.merge_symbols(symbols, merges), list(symbols)
-    while options := [(merges[p], n) for n, p in enumerate(zip(expected, expected[1:])) if p in merges]:
+    while options := [(merges[p], n) for n, p in enumerate(pairwise(expected)) if p in merges]:
         (_, merged), place = min(options)
         expected[place : place + 2] = [merged]
     assert found == expected
@@ -64,8 +64,9 @@ def test_any_text_is_coded_as_by_the_library(path, texts):
 
 def test_a_full_memo_changes_nothing(rng, monkeypatch):
     monkeypatch.setattr(vocabulary, "_MEMO_BYTES", 2_000)
+    model = bpe._model(DEFINITIONS[FILES[0]])
     for text in (prose(rng, 200) for _ in range(10)):
-        assert bpe._model(DEFINITIONS[FILES[0]]).encode(pa.array([text]))[0].as_py() == library_ids(text)
+        assert model.encode(pa.array([text]))[0].as_py() == library_ids(text)
 
 
 @each_tokenizer
@@ -77,7 +78,8 @@ def test_odd_rows_through_the_column_functions(spark, path):
         assert ids == library_ids(text, path) and decoded == again == library_text(ids, path)
 
     lists = frame(spark, [(None,), ([],), ([70, None, -1, 10**6, 71],)], "ids array<long>")
-    assert tuples(lists.select(codec.decode("ids"))) == [("",), ("",), (library_text([70, 71], path),)]
+    decoded = [text for (text,) in tuples(lists.select(codec.decode("ids")))]
+    assert decoded == ["", "", library_text([70, 71], path)]
 
 
 def test_a_tokenizer_that_would_be_coded_wrongly_is_refused(spark, tmp_path):
@@ -93,8 +95,8 @@ def test_a_tokenizer_that_would_be_coded_wrongly_is_refused(spark, tmp_path):
 def test_the_files_are_one_flat_stream_in_id_order(spark, rng, tmp_path, end_id, dtype):
     rows = [(2**40 - 7 * n, prose(rng, rng.randrange(30))) for n in range(200)]
     rows += [*enumerate(ODD_TEXTS, -5), (None, "no id"), rows[0]]
-    folder = tmp_path / "a b%"
-    write_token_files(frame(spark, rows, "doc_id long, text string, start int"), str(folder), end_id)
+    docs, folder = frame(spark, rows, "doc_id long, text string, start int"), tmp_path / "a b%"
+    write_token_files(docs, str(folder), end_id)
     rows.sort(key=lambda row: (row[0] is not None, row[0]))
     expected = [[*library_ids(text), end_id] for _, text in rows]
 

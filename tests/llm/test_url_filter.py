@@ -40,7 +40,9 @@ def test_hosts_inherit_a_reputation_until_they_have_their_own(spark):
         "hacked.good1.co.uk": (5_000, 5_000),
         "honest.spam.co.uk": (1, 60),
     }
-    outcomes = [(f"http://{host}/", n < bad) for host, (bad, of) in counts.items() for n in range(of)]
+    outcomes = [
+        (f"http://{host}/", n < bad) for host, (bad, total) in counts.items() for n in range(total)
+    ]
     expected = {
         "unlucky.good0.co.uk": "allow",
         "hacked.good1.co.uk": "block",
@@ -71,7 +73,8 @@ def test_rules_and_odd_rows(spark):
         (f"http://example.com{long_path}", "example.com", long_path, "example.com/en/", "block"),
         *[("http://net/fr/", "net", "/fr/", "net/fr/", "block")] * 2,
     ]
-    pages = frame(spark, [(row[0], 1, 2, 3) for row in expected], "url string, site int, page int, rule int")
+    rows = [(url, 1, 2, 3) for url, *_ in expected]
+    pages = frame(spark, rows, "url string, site int, page int, rule int")
     outcomes = frame(spark, [(None, True), ("http://net/", None)], OUTCOMES)
     found = judge_urls(pages, outcomes, [Rule("allow", "net", "/fr/"), *queries.URL_RULES])
     assert_same_rows(tuples(found.select("url", "host", "path", "rule", "verdict")), expected)

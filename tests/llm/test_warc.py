@@ -18,7 +18,8 @@ RECORDS = "record_id string, type string, concurrent_to array<string>, id int, p
 
 def record(kind, name, block=b"", *headers):
     lines = ["WARC/1.0", f"warc-type: {kind}", f"WARC-Record-ID: {name}", *headers]
-    return "\r\n".join([*lines, f"Content-Length: {len(block)}", "", ""]).encode() + block + b"\r\n\r\n"
+    head = "\r\n".join([*lines, f"Content-Length: {len(block)}", "", ""])
+    return head.encode() + block + b"\r\n\r\n"
 
 
 def names(captures):
