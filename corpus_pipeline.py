@@ -4,8 +4,12 @@ Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder
 and ``benchmark``, and learns what it needs from the documents that reach it. The four filters
 return the rows they keep unchanged, with all their columns, whatever these are called. An empty
 table stays empty.
+
+As a script: ``python corpus_pipeline.py DATA_DIR OUTPUT``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +21,7 @@ from cartlens.llm.language_id import fit_languages
 from cartlens.llm.tables import read_corpus_table
 from cartlens.llm.toxicity import TOXIC_FROM, fit_toxicity
 from cartlens.operators.sizing import spread
+from cartlens.session import build_session
 from cartlens.sources.workspace import materialize
 
 
@@ -87,3 +92,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _ids(rows: DataFrame, condition: str) -> DataFrame:
     return rows.where(condition).select("doc_id")
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="holds documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
