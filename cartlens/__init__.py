@@ -4,4 +4,4 @@ Raw activity records (one user, one session and one purchase attempt each) are c
 modelled as a star schema, checked and reported on. README.md maps the packages.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -19,7 +19,7 @@ def _similar_products(views: DataFrame) -> DataFrame:
     pairs = with_item_totals(cooccurrences(views.drop("views"), "user_id", "product_name"))
     cosine = F.col("owners") / F.sqrt(F.col("owners_a").cast("double") * F.col("owners_b"))
     both_ways = F.stack(F.lit(2), "item_a", "item_b", "owners_b", "item_b", "item_a", "owners_a")
-    return pairs.select(both_ways.alias("anchor", "product_name", "viewers"), cosine.alias("cosine"))
+    return pairs.select(both_ways, cosine).toDF("anchor", "product_name", "viewers", "cosine")
 
 
 def _popular_products(views: DataFrame) -> DataFrame:

@@ -65,7 +65,9 @@ class HotKeys:
     dealt to tasks, so a table with roughly the same keys serves as well as the exact one.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], census: _Census | None = None) -> None:
+    def __init__(
+        self, table: DataFrame, keys: Sequence[str], census: _Census | None = None
+    ) -> None:
         self._table = table
         self._keys = keys
         self._census = census or _Census(table, [keys])

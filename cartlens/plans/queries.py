@@ -42,8 +42,8 @@ def lasting_warehouse_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     history = read_table(spark, data_dir, "user_activity")
     grown = history.unionByName(read_table(spark, data_dir, "activity_loads").drop("load_date"))
     root, folder = new_folder(spark, "warehouse"), new_folder(spark, "reports")
-    cycles = []
-    for run_time, source in ((DEFAULT_AS_OF, history), (DEFAULT_AS_OF + timedelta(hours=12), grown)):
+    cycles, noon = [], DEFAULT_AS_OF + timedelta(hours=12)
+    for run_time, source in ((DEFAULT_AS_OF, history), (noon, grown)):
         built = steps.build(source, root).withColumnRenamed("output", "item")
         tested = steps.check(spark, root).select("test_name", "failures", F.lit(None))
         # These two describe tables that the next cycle replaces.

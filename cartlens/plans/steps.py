@@ -25,7 +25,9 @@ REPORT_KINDS = ("standard", "churn")
 def open_warehouse(spark: SparkSession, root: str) -> StarSchema:
     """The current tables at ``root``, whether they are rebuilt whole or kept current by loads."""
     maintained = MaintainedWarehouse(spark, root)
-    return read_star_schema(spark, root) if maintained.version() == NO_VERSION else maintained.read()
+    if maintained.version() == NO_VERSION:
+        return read_star_schema(spark, root)
+    return maintained.read()
 
 
 def build(activity: DataFrame, root: str, database: str | None = None) -> DataFrame:
@@ -48,7 +50,7 @@ def report(
     run_time: datetime,
     kinds: Sequence[str] = ("standard",),
 ) -> DataFrame:
-    """Save the reports of the given ``REPORT_KINDS``, and describe all that carry the run's stamp."""
+    """Save the reports of the given ``REPORT_KINDS``, and describe all with the run's stamp."""
     star = open_warehouse(spark, root)
     offered = {
         "standard": standard_reports(star.session_fact, star.dim_user, run_time),

@@ -78,7 +78,7 @@ def _entry_name(uri: Column) -> Column:
 
 
 def _read_entries(spark: SparkSession, folder: str, entries: Sequence[str]) -> DataFrame:
-    """A report is a single file or, as Spark writes it, a folder of parts that repeat the header."""
+    """A report is one file or, as Spark writes it, a folder of parts that repeat the header."""
     paths = [f"{folder}/{filesystem.escape_pattern(entry)}" for entry in entries]
     parts = spark.read.text(paths, wholetext=True).select(
         _entry_name(F.col("_metadata.file_path")),
@@ -139,7 +139,7 @@ def dashboard_feed(files: DataFrame) -> DataFrame:
 
 
 def churn_dashboard(files: DataFrame) -> DataFrame:
-    """Like ``dashboard_feed`` for ``CHURN_DASHBOARD``, with each value's file and readable hours."""
+    """Like ``dashboard_feed`` for ``CHURN_DASHBOARD``, with file names and readable hours."""
     label = F.col("label")
     hour = F.when(F.col("report") == "engagement_analysis", parse_time(label).cast("string"))
     return _panel_values(files, CHURN_DASHBOARD).select(

@@ -35,7 +35,7 @@ def list_names(spark: SparkSession, folder: str, pattern: str | None = None) ->
 
 
 def input_files(rows: DataFrame) -> DataFrame:
-    """The ``path`` of every file behind ``rows``, empty ones included. The list stays in the JVM."""
+    """The ``path`` of every file behind ``rows``, empty ones too. The list stays in the JVM."""
     spark = rows.sparkSession
     paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(rows._jdf.inputFiles())
     as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()

@@ -132,8 +132,8 @@ class MaintainedWarehouse:
         table.upsert(version, derived.subtract(before).unionByName(left, allowMissingColumns=True))
 
         visible = [key, "present", *shown]
-        changed = table.storage.read_written(version).select(visible).subtract(before.select(visible))
-        changed = materialize(changed.select(key), "changed-keys")
+        written = table.storage.read_written(version).select(visible)
+        changed = materialize(written.subtract(before.select(visible)).select(key), "changed-keys")
         return having_keys_of(staged.select("session_id", key), changed, [key]).select("session_id")
 
     def _finish(self, version: int, staged: DataFrame) -> None:

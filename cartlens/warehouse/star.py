@@ -45,7 +45,8 @@ def _with_agent_digest(rows: DataFrame) -> DataFrame:
 def _relabelled(staging: DataFrame, platforms: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """The rows with the current labels of their agent, in place of the agent and their own."""
     rows = _with_agent_digest(staging.drop(*PLATFORM_COLUMNS))
-    return lookup(rows, _with_agent_digest(platforms), DIGEST_COLUMNS, hot=hot).drop(*DIGEST_COLUMNS)
+    labelled = lookup(rows, _with_agent_digest(platforms), DIGEST_COLUMNS, hot=hot)
+    return labelled.drop(*DIGEST_COLUMNS)
 
 
 def session_fact(
@@ -70,9 +71,9 @@ def session_fact(
         F.lit(1) if fits_broadcast(profiles) else hot_users.lanes(),
         "session_id",
     )
-    rows = rows.withColumnsRenamed({"user_id": "own_id", "user_key": "own_key", "_lane": "own_lane"})
+    own = rows.withColumnsRenamed({"user_id": "own_id", "user_key": "own_key", "_lane": "own_lane"})
     same_user = F.expr("own_key = user_key AND own_lane = _lane AND own_id IS NOT NULL")
-    distinct = rows.join(profiles, same_user, "left").drop("own_id", "user_key", "_lane").distinct()
+    distinct = own.join(profiles, same_user, "left").drop("own_id", "user_key", "_lane").distinct()
     tiers = products.select("product_name", "price_tier")
     return lookup(distinct, tiers, ["product_name"], hot=hot_products).select(*FACT_COLUMNS)
 
@@ -127,7 +128,7 @@ def open_star_schema(spark: SparkSession, database: str) -> StarSchema:
 
 
 def read_star_schema(spark: SparkSession, root: str) -> StarSchema:
-    """The tables that ``build_star_schema`` stored under ``root``, in this or an earlier session."""
+    """The tables that ``build_star_schema`` stored under ``root``, in whatever session."""
     paths = [f"{root}/{table.name}" for table in fields(StarSchema)]
     for path in paths:
         if not filesystem.list_names(spark, path, "_SUCCESS"):

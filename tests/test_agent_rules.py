@@ -55,8 +55,8 @@ def test_cleaning_takes_its_labels_from_a_rule_file(spark, tmp_path):
     ]
     path = f"{write_tables(tmp_path, user_agent_rules=rules)}/user_agent_rules.parquet"
     agents = ["Acme $2\\é FooOS", "BarOS", None]
-    raw = frame(spark, [raw_record(n, user_agent=agent) for n, agent in enumerate(agents)], RAW_SCHEMA)
-    cleaned = clean(raw, agent_rules=read_rule_base(spark, path))
+    records = [raw_record(n, user_agent=agent) for n, agent in enumerate(agents)]
+    cleaned = clean(frame(spark, records, RAW_SCHEMA), agent_rules=read_rule_base(spark, path))
     assert cleaned.columns == ["row_id", *CLEANED_COLUMNS]
     assert tuples(cleaned.orderBy("row_id").select(PLATFORM_COLUMNS)) == [
         ("It's $2\\é", "FooOS", "Other"),

@@ -109,7 +109,8 @@ def test_publishing_again_replaces_both_copies_and_leaves_nothing_else(spark, tm
 @pytest.mark.parametrize("failing", ["parquet", "json"])
 def test_a_failed_write_leaves_the_earlier_publication_whole(spark, tmp_path, monkeypatch, failing):
     def cleaned(records):
-        return materialize(clean(frame(spark, map(raw_record, range(records)), RAW_SCHEMA)), "cleaned")
+        raw = frame(spark, map(raw_record, range(records)), RAW_SCHEMA)
+        return materialize(clean(raw), "cleaned")
 
     def write_then_fail(rows, path, file_format):
         write_export(rows, path, file_format)

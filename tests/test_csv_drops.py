@@ -140,8 +140,9 @@ def test_marks_compression_and_uneven_records_at_any_size(spark, tmp_path, whole
 @pytest.mark.parametrize("instead", ["Email,", ""], ids=["changed", "missing"])
 def test_an_export_without_the_email_column_is_refused(spark, tmp_path, whole_file_bytes, instead):
     text = as_csv([raw_record(1)], RAW_SCHEMA.names).replace("email,", instead, 1)
+    landing = LandingFolder(spark, land(tmp_path, {"export.csv": text}), whole_file_bytes)
     with pytest.raises(Exception, match="header of export.csv lacks email"):
-        LandingFolder(spark, land(tmp_path, {"export.csv": text}), whole_file_bytes).raw_export().count()
+        landing.raw_export().count()
 
 
 def test_files_that_spark_would_skip_are_reported(spark, tmp_path, caplog):

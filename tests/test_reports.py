@@ -85,7 +85,8 @@ def test_session_detail_keeps_the_space_of_a_missing_name(spark):
 def test_reconciliation_notices_a_wrong_report(spark):
     fact, _ = model(spark, activity_row("a"), activity_row("b", product_name="Desk"))
     reports = suite.overlapping_reports(fact, DEFAULT_AS_OF)
-    reports["purchase_analysis"] = partial(sales.product_performance(fact).where, "product_name = 'Desk'")
+    only_desks = fact.where("product_name = 'Desk'")
+    reports["purchase_analysis"] = partial(sales.product_performance, only_desks)
     failed = suite.reconcile(reports).where("NOT agrees").drop("agrees")
     assert sorted(tuples(failed)) == [("revenue", 100, 200), ("visits", 1, 2)]
 
@@ -93,9 +94,10 @@ def test_reconciliation_notices_a_wrong_report(spark):
 def test_saved_reports_keep_their_order_and_feed_the_dashboard(spark, sample_dir, tmp_path):
     fact = materialize(derive_fact(read_table(spark, sample_dir, "user_activity")), "fact")
     report = sales.product_performance(fact)
-    suite.save_reports(spark, {"purchase_analysis": lambda: report.limit(1)}, str(tmp_path), at("2025-06-30"))
+    save = partial(suite.save_reports, spark, folder=str(tmp_path))
+    save({"purchase_analysis": lambda: report.limit(1)}, run_time=at("2025-06-30"))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        suite.save_reports(spark, {"purchase_analysis": lambda: report}, str(tmp_path), at("2025-07-01"))
+        save({"purchase_analysis": lambda: report}, run_time=at("2025-07-01"))
     (tmp_path / "lifecycle_analysis_20250101_000000.csv").write_text("total_accounts\n7\n")
     assert len(list(tmp_path.glob("purchase_analysis_20250701_000000.csv/part-*"))) > 1
     assert archive.describe_run(spark, str(tmp_path), at("2025-06-30")).first().row_count == 1
@@ -157,10 +159,11 @@ def test_a_refreshed_dashboard_shows_what_the_reports_say(spark, awkward_dir):
     expected = []
     for report, (labels, measures) in archive.CHURN_DASHBOARD.items():
         names, rows = run_sql(awkward_dir, statement(stated_as[report]))
+        saved_as = f"{report}_20250701_000000.csv"
         for row in (dict(zip(names, row)) for row in rows):
             label = "/".join(str(row[name] or "") for name in labels)
             values = {name: None if row[name] is None else float(row[name]) for name in measures}
-            expected += [(report, f"{report}_20250701_000000.csv", label, *v) for v in values.items()]
+            expected += [(report, saved_as, label, *figure) for figure in values.items()]
     assert_same_rows(tuples(queries.refresh_dashboard(spark, awkward_dir)), expected)
 
 

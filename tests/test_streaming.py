@@ -122,13 +122,13 @@ def test_a_running_job_picks_up_files_as_they_arrive(spark, tmp_path):
         running.stop()
 
 
-def arrivals(spark, table, numbers, day):
+def arrivals(spark, table, numbers, day="2024-01-02"):
     """Made-up rows of one day, of which every third is the guest's."""
     users = {number: f"user {number}" if number % 3 else "guest" for number in numbers}
     if table == "api_messages":
         messages = [(n, at(day), f'{{"email": "{user}"}}') for n, user in users.items()]
         return materialize(frame(spark, messages, MESSAGE_SCHEMA).coalesce(1), "messages")
-    rows = [activity_row(user, f"{day} 10:00:00.{n:06d}", load_date=day) for n, user in users.items()]
+    rows = [activity_row(users[n], f"{day} 10:00:00.{n:06d}", load_date=day) for n in users]
     schema = LOAD_SCHEMA if table == "activity_loads" else ACTIVITY_SCHEMA
     return materialize(frame(spark, rows, schema).coalesce(1), "rows")
 
@@ -142,9 +142,9 @@ def test_a_batch_costs_no_more_after_ten_times_the_history(spark, tmp_path, name
     def cost(size):
         root = f"{tmp_path}/{size}"
         job_class, table, _ = JOBS.get(name, (None, "activity_loads", None))
-        batch = arrivals(spark, table, [1, 2, 3, 900_000, 900_001], "2024-01-02")
+        batch = arrivals(spark, table, [1, 2, 3, 900_000, 900_001])
         starts_empty = table != "activity_loads"
-        past = arrivals(spark, table if starts_empty else "user_activity", range(size), "2024-01-02")
+        past = arrivals(spark, table if starts_empty else "user_activity", range(size))
         if not job_class:
             store = incremental.SessionChanges(spark, root)
             store.create(past)

@@ -173,7 +173,8 @@ def test_a_stopped_load_is_invisible_and_a_restart_finishes_it(
 
 @pytest.mark.parametrize("late_date", ["2025-01-08", "2025-01-15"], ids=["delayed", "second piece"])
 def test_a_late_load_is_refused_rather_than_skipped(spark, tmp_path, late_date):
-    punctual, late = activity_row("a", load_date="2025-01-15"), activity_row("b", load_date=late_date)
+    punctual = activity_row("a", load_date="2025-01-15")
+    late = activity_row("b", load_date=late_date)
     sessions = incremental.SessionChanges(spark, str(tmp_path))
     incremental.upsert_sessions(sessions, history(spark), frame(spark, [punctual], LOAD_SCHEMA))
     with pytest.raises(incremental.LateLoad, match=late_date):

@@ -6,7 +6,15 @@ import pytest
 
 from cartlens.cli import named_queries
 from cartlens.quality.integrity import key_tests
-from tests.support import activity_row, assert_same_rows, at, frame, raw_record, tuples, write_tables
+from tests.support import (
+    activity_row,
+    assert_same_rows,
+    at,
+    frame,
+    raw_record,
+    tuples,
+    write_tables,
+)
 
 QUERIES = named_queries()
 JANUARY, FEBRUARY, MARCH, APRIL = (date(2024, month, 1) for month in range(1, 5))
@@ -30,7 +38,7 @@ def session(user, login, **changes):
 
 @pytest.fixture(scope="module")
 def shop(tmp_path_factory):
-    """Ann buys after a day in the cart and returns in April; Bob's session is restated; Cy leaves."""
+    """Ann recovers a cart and returns in April, Bob's session is restated, and Cy leaves."""
     purchase = session("ann", "2024-01-02 10:00")
     history = [
         session("ann", "2024-01-01 10:00", purchase_status="pending", price="90"),
