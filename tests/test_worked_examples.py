@@ -60,7 +60,9 @@ def shop(tmp_path_factory):
     ]
     loads = [
         session("ann", "2025-01-02", account_updated="2025-01-01", load_date="2025-01-08"),
-        session(None, "2025-01-03", account_updated="2025-07-02", state="West", load_date="2025-01-08"),
+        session(
+            None, "2025-01-03", account_updated="2025-07-02", state="West", load_date="2025-01-08"
+        ),
     ]
     shared = {"email": "shared@example.com"}
     raw = [
