@@ -156,7 +156,9 @@ def rows_moved(spark: SparkSession, action: Callable[[], object]) -> int:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds})
+    # Spark soon forgets the stages that it skipped.
+    known = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    stages = map(store.lastStageAttempt, known)
     return sum(stage.shuffleWriteRecords() + stage.outputRecords() for stage in stages)
 
 

@@ -138,7 +138,7 @@ def arrivals(spark, table, numbers, day="2024-01-02"):
     """upsert_sessions stream_session_upsert stream_hourly_engagement stream_user_visits
     stream_first_per_email stream_job_title_revenue""".split(),
 )
-def test_a_batch_costs_no_more_after_ten_times_the_history(spark, tmp_path, name):
+def test_five_new_rows_move_a_few_dozen_however_long_the_history_is(spark, tmp_path, name):
     def cost(size):
         root = f"{tmp_path}/{size}"
         job_class, table, _ = JOBS.get(name, (None, "activity_loads", None))
@@ -155,4 +155,4 @@ def test_a_batch_costs_no_more_after_ten_times_the_history(spark, tmp_path, name
         return rows_moved(spark, lambda: job.absorb(job.prepare(batch), 2))
 
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
-        assert 0 < cost(50_000) <= cost(5_000) < 100
+        assert all(0 < cost(size) < 40 for size in (2_000, 20_000))
