@@ -1,4 +1,4 @@
-"""The shingle sets of documents, and how much of each set no other document has."""
+"""The shingle sets of documents, and how much of each set other documents have too."""
 
 import numpy as np
 import pyarrow as pa
@@ -47,23 +47,20 @@ def shingle_profile(texts: DataFrame, width: int) -> DataFrame:
     counted on shortened hashes, whose collisions can only raise it.
     """
     buckets = max(_MIN_BUCKETS, stored_bytes(texts) // _BUCKET_BYTES)
-    summary = "doc_id long, size long, digest binary"
-    counted = (
-        map_texts(
-            texts,
-            lambda text, rows: _deal_shingles(shingle_sets(text, width), rows["doc_id"], buckets),
-            f"bucket long, marks binary, owners binary, {summary}",
-        )
-        .groupBy("bucket")
-        .applyInArrow(_count_private, f"{summary}, private long")
+    summary = "doc_id long, size long, digest binary, shared long"
+    dealt = map_texts(
+        texts,
+        lambda text, rows: _deal_shingles(shingle_sets(text, width), rows["doc_id"], buckets),
+        f"bucket long, marks binary, owners binary, {summary}",
     )
-    private = F.when(F.count("size") == 1, F.sum("private"))
     return (
-        counted.groupBy("doc_id")
+        dealt.groupBy("bucket")
+        .applyInArrow(_count_shared, summary)
+        .groupBy("doc_id")
         .agg(
             F.count("size").alias("rows"),
             F.max(F.struct("size", "digest")).alias("largest"),
-            (F.max("size") - F.coalesce(private, F.lit(0))).alias("shared"),
+            F.sum("shared").alias("shared"),
         )
         .select("doc_id", "rows", "largest.*", "shared")
     )
@@ -92,12 +89,15 @@ def shingles_of(texts: DataFrame, sets: DataFrame, width: int) -> DataFrame:
 def _deal_shingles(sets: pa.Table, doc_ids: pa.Array, buckets: int) -> pa.Table:
     """One packed row per bucket, and one per document that carries its summary along.
 
-    Two occurrences prove a shingle shared, so a slice sends no more, however common it is.
+    Two occurrences prove a shingle shared, so a slice sends no more, however common it is; the
+    others are counted in the summaries straight away.
     """
     hashes, offsets = ragged.from_lists(sets["shingles"])
     entries = np.sort(hashes >> _ROW_BITS << _ROW_BITS | ragged.owners_of(offsets))
     marks = entries >> _ROW_BITS
-    entries = np.delete(entries, 2 + np.flatnonzero(marks[2:] == marks[:-2]))
+    surplus = 2 + np.flatnonzero(marks[2:] == marks[:-2])
+    known_shared = np.bincount(entries[surplus] % (1 << _ROW_BITS), minlength=len(sets))
+    entries = np.delete(entries, surplus)
 
     marks, bucket = np.divmod(entries >> _ROW_BITS, buckets)
     rows = entries % (1 << _ROW_BITS)
@@ -114,19 +114,20 @@ def _deal_shingles(sets: pa.Table, doc_ids: pa.Array, buckets: int) -> pa.Table:
         "doc_id": ids,
         "size": sets["size"],
         "digest": sets["digest"],
+        "shared": known_shared,
     }
     return pa.concat_tables([pa.table(packed), pa.table(summaries)], promote_options="default")
 
 
-def _count_private(bucket: pa.Table) -> pa.Table:
-    """The summaries as they came, and per document its shingles that occur once in the bucket."""
+def _count_shared(bucket: pa.Table) -> pa.Table:
+    """The summaries as they came, and per document its shingles that recur in the bucket."""
     marks = ragged.from_binary(bucket["marks"].drop_null(), np.int32)[0]
     owners = ragged.from_binary(bucket["owners"].drop_null(), np.int64)[0]
     entries = np.sort(marks.astype(np.int64) << 32 | np.arange(len(marks)))
-    runs = ragged.runs_of(entries >> 32)
-    single = np.zeros(len(marks), bool)
-    single[entries[runs[:-1][np.diff(runs) == 1]] % (1 << 32)] = True
-    doc_ids, private = np.unique(owners[single], return_counts=True)
-    summaries = bucket.select(["doc_id", "size", "digest"]).drop_null()
-    counts = pa.table({"doc_id": doc_ids, "private": private})
+    again = np.flatnonzero(entries[1:] >> 32 == entries[:-1] >> 32)
+    recurring = np.zeros(len(marks), bool)
+    recurring[np.concatenate([entries[again], entries[again + 1]]) % (1 << 32)] = True
+    doc_ids, shared = np.unique(owners[recurring], return_counts=True)
+    summaries = bucket.select(["doc_id", "size", "digest", "shared"]).drop_null()
+    counts = pa.table({"doc_id": doc_ids, "shared": shared})
     return pa.concat_tables([summaries, counts], promote_options="default")
