@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cartlens.llm import ragged
-from cartlens.llm.tasks import ship_library, slices, text_column
+from cartlens.llm.tasks import prepare_session, slices, text_column
 from cartlens.llm.vocabulary import ID_LISTS, TextEncoder, read_definition
 
 _NO_PAIR = 1 << 62
-_REMEMBERED_PIECES = 1 << 17
+_REMEMBERED_PIECES = 1 << 16
 _REMEMBERED_LENGTH = 32
 _UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "byte_fallback", "fuse_unk")
 _UNSUPPORTED_FLAGS = ("single_word", "lstrip", "rstrip", "normalized")
@@ -39,7 +39,7 @@ class BytePairCodec:
     def __init__(self, spark: SparkSession, path: str | None = None) -> None:
         definition = read_definition(path)
         _refuse_unsupported(json.loads(definition))
-        ship_library(spark)
+        prepare_session(spark)
         self._definition = spark.sparkContext.broadcast(definition)
 
     def encode(self, text: Column | str) -> Column:
@@ -130,7 +130,8 @@ class _Model:
 
     def __init__(self, definition: str) -> None:
         parsed = json.loads(definition)
-        model, library = parsed["model"], Tokenizer.from_str(definition)
+        model, no_tokens = parsed["model"], {"type": "BPE", "vocab": {}, "merges": []}
+        library = Tokenizer.from_str(json.dumps(parsed | {"model": no_tokens, "added_tokens": []}))
         self._normaliser, self._splitter = library.normalizer, library.pre_tokenizer
         self._ids = ids = model["vocab"]
         self._unknown = ids.get(model["unk_token"])

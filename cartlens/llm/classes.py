@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.llm.joins import attach
-from cartlens.llm.tasks import ship_library
+from cartlens.llm.tasks import prepare_session
 from cartlens.sources.workspace import materialize
 
 FINDINGS_SCHEMA = "node long, parent long, links long"
@@ -92,7 +92,7 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
 
 def _merge_parents(edges: DataFrame) -> DataFrame:
     """Dealing edges by their larger end spreads even the largest star evenly."""
-    ship_library(edges.sparkSession)
+    prepare_session(edges.sparkSession)
     dealt = edges.hint("rebalance", "node").sortWithinPartitions("node")
     return materialize(dealt.mapInArrow(_local_stars, "node long, parent long"), "stars")
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from cartlens.llm import ragged
 from cartlens.llm.classes import FINDINGS_SCHEMA, LinkTally, with_classes
 from cartlens.llm.joins import attach
-from cartlens.llm.tasks import ship_library
+from cartlens.llm.tasks import prepare_session
 from cartlens.sources.workspace import materialize
 
 _SUSPECTS_SCHEMA = "space long, low int, high int, tile int, node long"
@@ -52,7 +52,7 @@ def near_duplicate_vectors(
     always link. Rows without an id are ignored. Rows that repeat an id count once, by the usable
     one with the greatest label and vector. An empty table gives no rows.
     """
-    ship_library(vectors.sparkSession)
+    prepare_session(vectors.sparkSession)
     members = materialize(_usable_vectors(vectors), "vectors")
     originals = materialize(
         members.where("digest IS NOT NULL")

@@ -17,7 +17,19 @@ SLICE_BYTES = 2 << 20
 SLICE_ROWS = 1 << 12
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Ready a session for this package's Python tasks.
+
+    Unless the session says otherwise, Arrow batches are limited to a slice. Spark's default makes
+    them tens of megabytes, of which the executor and its worker each keep several copies.
+    """
+    batch_bytes = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(batch_bytes, None) is None:
+        spark.conf.set(batch_bytes, str(SLICE_BYTES * 7 // 8))
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Let the Python workers import this library, whether or not it is installed there."""
     archive = Path(SparkFiles.getRootDirectory(), "outgoing", "cartlens-tasks.zip")
     if archive.exists():
@@ -60,13 +72,14 @@ def text_column(
     slice_bytes: int = SLICE_BYTES,
 ) -> Column:
     """The column that ``function`` computes from slices of whole texts, one value for each."""
-    ship_library(SparkSession.active())
+    prepare_session(SparkSession.active())
 
     @F.arrow_udf(returns)
     def from_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for part in slices(pc.binary_length(texts), slice_bytes):
                 yield function(texts[part].cast(pa.string()))
+        _release_memory()
 
     return from_text(as_text(text))
 
@@ -75,11 +88,18 @@ def map_texts(
     rows: DataFrame, function: Callable[[pa.Array, pa.RecordBatch], pa.Table], schema: str
 ) -> DataFrame:
     """The rows that ``function`` makes from slices of the ``text`` column and of its rows."""
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
 
     def from_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(pc.binary_length(batch["text"])):
                 yield from function(batch["text"][part].cast(pa.string()), batch[part]).to_batches()
+        _release_memory()
 
     return rows.withColumn("text", as_text("text")).mapInArrow(from_texts, schema)
+
+
+def _release_memory() -> None:
+    """Workers outlive their tasks, and would otherwise hold on to the peak of every earlier one."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()

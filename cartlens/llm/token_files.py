@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cartlens.llm import ragged, task_files
-from cartlens.llm.tasks import SLICE_ROWS, as_text, ship_library, slices
+from cartlens.llm.tasks import SLICE_ROWS, as_text, prepare_session, slices
 from cartlens.llm.vocabulary import TextEncoder, read_definition
 
 _SHARD_SCHEMA = (
@@ -48,7 +48,7 @@ def write_token_files(
     if not 0 <= end_id < 2**31:
         raise ValueError("end_id must be from 0 to 2**31 - 1")
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_session(spark)
     definition = spark.sparkContext.broadcast(read_definition(tokenizer_path))
     folder = task_files.unpublished(spark, folder)
 
@@ -73,7 +73,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     The ids, the end id included, are one binary value of little-endian uint32.
     """
-    ship_library(spark)
+    prepare_session(spark)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shards in batches:

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from cartlens.llm import task_files
 from cartlens.llm.joins import attach
-from cartlens.llm.tasks import SLICE_BYTES, ship_library
+from cartlens.llm.tasks import SLICE_BYTES, prepare_session
 
 RECORD = pa.schema(
     {
@@ -68,7 +68,7 @@ def write_archives(
     An empty table gives no archive.
     """
     spark = pages.sparkSession
-    ship_library(spark)
+    prepare_session(spark)
     folder = task_files.unpublished(spark, folder)
     rows = pages.select(
         F.col("page_id").cast("long"),
@@ -115,7 +115,7 @@ def read_records(archives: DataFrame) -> DataFrame:
     ``fields`` holds a block of WARC fields, by lower-case name. Where an archive is cut off or
     corrupt, a last row of type ``damaged`` says so in ``problem``, after the records before it.
     """
-    ship_library(archives.sparkSession)
+    prepare_session(archives.sparkSession)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         paths = (path for batch in batches for path in batch["path"].to_pylist())
