@@ -10,7 +10,8 @@ from cartlens.operators.joins import lookup
 from cartlens.operators.sizing import estimated_bytes
 from cartlens.sources.workspace import materialize
 
-BROADCAST_BYTES = 16 << 20
+# Spark's own default for automatic broadcasts, by the same measure.
+BROADCAST_BYTES = 10 << 20
 
 # A key filter has 2^13 to 2^23 cells of 64 bits, which is at most 64 MiB. A key chooses its cell
 # by its highest bits, and a bit of that cell by the six bits at each of these places.
