@@ -1,16 +1,18 @@
 """Finding benchmark items in training documents, copied as they are, edited or paraphrased.
 
 Rare word n-grams of the items are the seeds. Documents are read once, and only the passages that
-may hold a seed leave their task. A join on the seeds pairs passages with items, and Smith-Waterman
-alignment over words scores each pair. The benchmark is joined like any table, so it may be of any
-size; only a bounded Bloom filter of its seeds is broadcast.
+may hold a seed leave their task. A join on the seeds pairs passages with items. The passages of a
+text that met the same item are stitched together again, and Smith-Waterman alignment over words
+scores them. The benchmark is joined like any table, so it may be of any size; only a bounded Bloom
+filter of its seeds is broadcast.
 """
 
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.llm import ragged
@@ -23,8 +25,9 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 
 # A passage is a stretch of this many words and as many again on either side.
 _STRETCH = 128
-# An n-gram in more items than this is a template, such as "which of the following".
-_TEMPLATE_ITEMS = 8
+# An n-gram in more items than this is common, and so many words of such n-grams in a row are a
+# template, such as the instruction that many questions start with.
+_COMMON_ITEMS, _TEMPLATE_WORDS = 8, 8
 # The share of an item's n-grams, those made of its rarer words, that may be seeds.
 _SEED_SHARE = 0.8
 _FEW_SEEDS = 4
@@ -44,8 +47,12 @@ def find_contamination(
     for a changed, added or missing one. A document is ``contaminated`` if some alignment is worth
     ``min_share`` of a perfect copy of the item, and at least ``min_words`` equal words or the
     whole item; one worth ``enough_words`` always counts. A copy is looked at if two seeds of
-    ``seed_words`` words survive in one passage, or one for an item with few seeds, and is scored
-    over that passage, which has up to 384 words.
+    ``seed_words`` words survive in one passage, or one for an item with few seeds, and is then
+    aligned over its whole length.
+
+    An item with a template is judged by its own words, so the template alone condemns nothing and
+    leaving it out hides nothing. If these are fewer than ``min_words``, a copy must pass as one
+    of the whole item and also hold ``min_share`` of them.
 
     Returns one row per ``doc_id`` with ``contaminated`` and, if so, the best matching ``item_id``
     (the smallest in a tie) and its ``similarity`` up to 1, which is 0 otherwise. Null and empty
@@ -54,55 +61,51 @@ def find_contamination(
     no rows, and without items no document is contaminated.
     """
     items = materialize(_distinct_items(benchmark, seed_words), "benchmark-items")
-    seeds = materialize(_rare_seeds(items, seed_words), "benchmark-seeds")
-    known = KeyFilter(seeds.select("seed"))
-    passages = map_texts(
-        docs.select(F.col("doc_id").cast("long"), "text"),
-        lambda texts, rows: _seeded_passages(texts, rows["doc_id"], known, seed_words),
-        "doc_id long, passage_words binary, seeds array<long>",
-    )
-    passage = F.xxhash64("doc_id", "passage_words")
-    passages = materialize(passages.withColumn("passage", passage), "passages")
+    grams = materialize(_rated_grams(items, seed_words), "benchmark-grams")
+    seeds = materialize(_rare_seeds(grams), "benchmark-seeds")
+    common = grams.where("NOT is_rare").groupBy("item").agg(F.collect_list("place").alias("common"))
+    items = items.drop("grams").join(common, "item", "left")
 
-    hits = passages.select("doc_id", "passage", F.explode(F.array_distinct("seeds")).alias("seed"))
-    pairs = (
-        attach(hits, seeds, ["seed"], "inner")
-        .groupBy("doc_id", "passage", "item", "hits_needed")
-        .count()
-        .where("count >= hits_needed")
-        .join(passages.select("passage", "passage_words").distinct(), "passage")
+    def suffices(worth: Column, length: Column) -> Column:
+        needed = F.greatest(min_share * length, F.least(length, F.lit(min_words)))
+        return worth >= F.least(needed, F.lit(enough_words))
+
+    worth, own_worth = F.col("score") / MATCH, F.col("own_score") / MATCH
+    length, own_length = F.size("words"), F.col("own_length")
+    is_copy = F.when(own_length >= min_words, suffices(own_worth, own_length)).otherwise(
+        suffices(worth, length) & (own_worth >= min_share * own_length)
     )
-    worth = F.arrow_udf(_alignment_scores, "long")("words", "passage_words") / MATCH
-    length = F.size("words")
-    needed = F.greatest(min_share * length, F.least(length, F.lit(min_words)))
-    best = F.min(F.struct((-F.col("worth") / length).alias("distance"), "item_id"))
+    match = F.struct((-worth / length).alias("distance"), "item_id")
     copies = (
-        attach(pairs, items.drop("grams"), ["item"], "inner")
-        .withColumn("worth", worth)
-        .withColumn("is_copy", F.col("worth") >= F.least(needed, F.lit(enough_words)))
+        attach(_candidates(docs, seeds, seed_words), items, ["item"], "inner")
+        .withColumn("alignment", _alignment(seed_words))
+        .select("doc_id", "item_id", "words", "alignment.*")
         .groupBy("doc_id")
-        .agg(F.bool_or("is_copy").alias("contaminated"), best.alias("best"))
-        .where("contaminated")
+        .agg(F.min(F.when(is_copy, match)).alias("best"))
+        .where("best IS NOT NULL")
     )
     return attach(docs.select(F.col("doc_id").cast("long")).distinct(), copies, ["doc_id"]).select(
         "doc_id",
-        F.col("contaminated").isNotNull().alias("contaminated"),
+        F.col("best").isNotNull().alias("contaminated"),
         "best.item_id",
         F.coalesce(-F.col("best.distance"), F.lit(0.0)).alias("similarity"),
     )
 
 
-def smith_waterman(first: np.ndarray, second: np.ndarray) -> int:
-    """The score of the best local alignment of two sequences, in memory linear in the longer.
+def smith_waterman(first: np.ndarray, second: np.ndarray, rewards: np.ndarray | int = MATCH) -> int:
+    """The score of the best local alignment, in which the words of ``first`` earn ``rewards``.
 
     A row of the table depends on itself only through gaps. With a linear gap cost that is a
-    running maximum, so a whole row is computed at once.
+    running maximum, so a whole row is computed at once, in memory linear in the longer sequence.
     """
-    shorter, longer = sorted((first, second), key=len)
+    if len(first) <= len(second):
+        steps, longer = zip(first, np.broadcast_to(rewards, len(first))), second
+    else:
+        steps, longer = zip(second, repeat(rewards)), first
     gaps = GAP * np.arange(len(longer) + 1)
     row, best = np.zeros_like(gaps), np.zeros_like(gaps)
-    for word in shorter:
-        diagonal = row[:-1] + np.where(longer == word, MATCH, MISMATCH)
+    for word, reward in steps:
+        diagonal = row[:-1] + np.where(longer == word, reward, MISMATCH)
         row[1:] = np.maximum(np.maximum(diagonal, row[1:] + GAP), 0)
         row = np.maximum.accumulate(row - gaps) + gaps
         np.maximum(best, row, out=best)
@@ -134,8 +137,8 @@ def _distinct_items(benchmark: DataFrame, seed_words: int) -> DataFrame:
     )
 
 
-def _rare_seeds(items: DataFrame, seed_words: int) -> DataFrame:
-    """The ``seed`` n-grams of each ``item``, and the ``hits_needed`` among them.
+def _rated_grams(items: DataFrame, seed_words: int) -> DataFrame:
+    """For the n-gram at each ``place`` of an ``item``: if it ``is_rare``, and its ``commonness``.
 
     Rarity is judged within the benchmark. Judged by the corpus, an item would lose its seeds by
     being leaked often. Every item keeps its rarest n-grams, even if all of them are common.
@@ -147,15 +150,23 @@ def _rare_seeds(items: DataFrame, seed_words: int) -> DataFrame:
 
     item = Window.partitionBy("item")
     commonness = F.sum(F.log("uses")).over(item.orderBy("place").rowsBetween(0, seed_words - 1))
-    most_holders = F.greatest(F.min("holders").over(item), F.lit(_TEMPLATE_ITEMS))
-    hits_needed = F.when(F.count("*").over(item) > _FEW_SEEDS, 2).otherwise(1)
+    most_holders = F.greatest(F.min("holders").over(item), F.lit(_COMMON_ITEMS))
     return (
         attach(attach(words, uses, ["word"]), holders.where("holders > 1"), ["seed"])
         .fillna({"holders": 1})
         .withColumn("commonness", commonness)
         .where("seed IS NOT NULL")
         .withColumn("is_rare", F.col("holders") <= most_holders)
-        .where("is_rare")
+        .select("item", "place", "seed", "commonness", "is_rare")
+    )
+
+
+def _rare_seeds(grams: DataFrame) -> DataFrame:
+    """The ``seed`` n-grams of each ``item``, and the ``hits_needed`` among them."""
+    item = Window.partitionBy("item")
+    hits_needed = F.when(F.count("*").over(item) > _FEW_SEEDS, 2).otherwise(1)
+    return (
+        grams.where("is_rare")
         .select("item", "seed", "commonness")
         .distinct()
         .withColumn("rank", F.percent_rank().over(item.orderBy("commonness")))
@@ -164,8 +175,33 @@ def _rare_seeds(items: DataFrame, seed_words: int) -> DataFrame:
     )
 
 
+def _candidates(docs: DataFrame, seeds: DataFrame, seed_words: int) -> DataFrame:
+    """For a text and an ``item``, the ``passages`` that hold enough of its seeds, in their order.
+
+    They have at most three times the words of that one text.
+    """
+    known = KeyFilter(seeds.select("seed"))
+    passages = map_texts(
+        docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text"),
+        lambda texts, rows: _seeded_passages(texts, rows, known, seed_words),
+        "doc_id long, text_key long, start long, passage_words binary, seeds array<long>",
+    )
+    passage = F.xxhash64("doc_id", "text_key", "start", "passage_words")
+    passages = materialize(passages.withColumn("passage", passage), "passages")
+    hits = passages.select("passage", F.explode("seeds").alias("seed"))
+    return (
+        attach(hits, seeds, ["seed"], "inner")
+        .groupBy("passage", "item", "hits_needed")
+        .agg(F.count_distinct("seed").alias("hits"))
+        .where("hits >= hits_needed")
+        .join(passages.drop("seeds").distinct(), "passage")
+        .groupBy("doc_id", "text_key", "item")
+        .agg(F.sort_array(F.collect_list(F.struct("start", "passage_words"))).alias("passages"))
+    )
+
+
 def _seeded_passages(
-    texts: pa.Array, doc_ids: pa.Array, known: KeyFilter, seed_words: int
+    texts: pa.Array, rows: pa.RecordBatch, known: KeyFilter, seed_words: int
 ) -> pa.Table:
     """The passage around every stretch in which a seed may start, with all of its likely seeds."""
     words = plain_words(texts)
@@ -186,17 +222,53 @@ def _seeded_passages(
     seeds = grams[hits[ragged.ranges(first_hits, hit_counts)]].view(np.int64)
     return pa.table(
         {
-            "doc_id": doc_ids.take(owners),
+            "doc_id": rows["doc_id"].take(owners),
+            "text_key": rows["text_key"].take(owners),
+            "start": (starts - words.offsets[owners]).astype(np.int64),
             "passage_words": ragged.as_binary(passage_words, ragged.offsets_of(stops - starts)),
             "seeds": ragged.as_lists(seeds, ragged.offsets_of(hit_counts)),
         }
     )
 
 
-def _alignment_scores(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    for items, passages in batches:
-        scores = [
-            smith_waterman(item.values.to_numpy(), np.frombuffer(passage.as_buffer(), np.int32))
-            for item, passage in zip(items, passages)
-        ]
-        yield pa.array(scores, pa.int64())
+def _alignment(seed_words: int) -> Column:
+    """The best ``score`` of an item's ``words`` in the ``passages``, and that of its own words."""
+
+    def align(words: list[int], common: list[int] | None, passages: list[dict]) -> tuple[int, ...]:
+        item, runs = np.array(words, np.int32), list(_stitched(passages))
+        own = _own_words(len(item), np.array(sorted(common or []), int), seed_words)
+        score = own_score = max(smith_waterman(item, run) for run in runs)
+        if not own.all():
+            own_score = max(smith_waterman(item, run, MATCH * own) for run in runs)
+        return score, own_score, int(own.sum())
+
+    @F.arrow_udf("score long, own_score long, own_length long")
+    def aligned(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        kind = pa.struct(dict.fromkeys(("score", "own_score", "own_length"), pa.int64()))
+        for columns in batches:
+            yield pa.array([align(*(cell.as_py() for cell in row)) for row in zip(*columns)], kind)
+
+    return aligned("words", "common", "passages")
+
+
+def _stitched(passages: list[dict]) -> Iterator[np.ndarray]:
+    """The unbroken runs of words that the ordered passages of one text cover."""
+    pieces, stop = [], 0
+    for passage in passages:
+        start, words = passage["start"], np.frombuffer(passage["passage_words"], np.int32)
+        if pieces and start > stop:
+            yield np.concatenate(pieces)
+            pieces = []
+        pieces.append(words[max(stop - start, 0) :])
+        stop = max(stop, start + len(words))
+    yield np.concatenate(pieces)
+
+
+def _own_words(length: int, common: np.ndarray, seed_words: int) -> np.ndarray:
+    """Which words of an item are in no template, given the ordered places of common n-grams."""
+    own = np.ones(length, bool)
+    runs = ragged.runs_of(common - np.arange(len(common)))
+    for start, stop in zip(common[runs[:-1]], common[runs[1:] - 1] + seed_words):
+        if stop - start >= _TEMPLATE_WORDS:
+            own[start:stop] = False
+    return own

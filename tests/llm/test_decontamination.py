@@ -1,3 +1,5 @@
+import random
+
 import numpy as np
 import pytest
 from hypothesis import given
@@ -22,6 +24,16 @@ def test_alignment_equals_filling_the_table_cell_by_cell(first, second):
     assert smith_waterman(np.array(first), np.array(second)) == table.max()
 
 
+@given(SEQUENCES, SEQUENCES)
+def test_words_without_a_reward_neither_earn_nor_cost(first, second):
+    rewards = np.array(first, int) % 2 * 2
+    table = np.zeros((len(first) + 1, len(second) + 1), int)
+    for i, j in np.ndindex(len(first), len(second)):
+        diagonal = table[i, j] + (rewards[i] if first[i] == second[j] else -1)
+        table[i + 1, j + 1] = max(0, diagonal, table[i, j + 1] - 1, table[i + 1, j] - 1)
+    assert smith_waterman(np.array(first), np.array(second), rewards) == table.max()
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_planted_copies_are_caught_and_lookalikes_are_not(spark, rng):
     template = "read the following question with care and then choose the one best answer below"
@@ -52,6 +64,47 @@ def test_planted_copies_are_caught_and_lookalikes_are_not(spark, rng):
     assert found[3][3] == pytest.approx((2 * 32 - 7) / 80)
 
 
+@pytest.fixture(scope="module")
+def close_calls(spark):
+    """The verdicts on documents that are easily misjudged, by name."""
+    rng = random.Random(11)
+    template = "read the following question with care and then choose the one best answer below"
+    long, medium, short = (prose(rng, words).split() for words in (2_000, 60, 7))
+    questions = [prose(rng, 12).split() for _ in range(12)]
+    items = [long, medium, short, *([template, *question] for question in questions)]
+    docs = {
+        "long copy": [prose(rng, 500), *long, prose(rng, 500)],
+        "two excerpts": [*long[:900], prose(rng, 3_000), *long[1_000:1_600]],
+        "copy and near miss": [*medium[:20], prose(rng, 30), *short[:6]],
+        "template and a start": [template, *questions[0][:4], prose(rng, 30)],
+        "template and edited question": [template, edited(rng, " ".join(questions[1]), 1)],
+        "question alone": [prose(rng, 30), *questions[2], prose(rng, 30)],
+    }
+    verdicts = find_contamination(
+        frame(spark, enumerate(map(" ".join, docs.values())), DOCS),
+        frame(spark, enumerate(map(" ".join, items)), ITEMS),
+    )
+    return {name: row[1:] for name, row in zip(docs, sorted(tuples(verdicts)))}
+
+
+def test_a_copy_is_aligned_over_its_whole_length(close_calls):
+    assert close_calls["long copy"] == (True, 0, 1.0)
+    assert close_calls["two excerpts"] == (True, 0, 0.45)
+
+
+def test_the_item_named_is_one_that_was_copied(close_calls):
+    assert close_calls["copy and near miss"] == (True, 1, pytest.approx(1 / 3))
+
+
+def test_an_item_is_known_by_its_own_words_and_not_by_its_template(close_calls):
+    assert close_calls["template and a start"] == (False, None, 0.0)
+    assert close_calls["template and edited question"][:2] == (True, 4)
+
+
+def test_a_question_is_caught_without_its_template(close_calls):
+    assert close_calls["question alone"] == (True, 5, pytest.approx(12 / 26))
+
+
 def test_odd_rows_on_both_sides(spark, rng):
     item, unnamed = prose(rng, 20), prose(rng, 20)
     items = [(9, item), (4, item), (4, item), (None, unnamed)]
