@@ -48,14 +48,14 @@ def with_classes(
 ) -> DataFrame:
     """Add ``n_links``, ``component_id`` and ``kept`` to ``members``, which have a ``digest``.
 
-    ``originals`` gives for a digest the number of its ``copies`` and the smallest id among them as
-    ``node``. Copies are linked with each other and share all links of their node.
+    ``originals`` gives for a digest the ``node`` that stands for it, which is the smallest id of
+    that node's ``copies``. Copies are linked with each other and share all links of their node.
     """
     findings = materialize(findings, "findings")
     links = findings.groupBy("node").agg(F.sum("links").alias("links"))
+    linked = links.join(smallest_reachable(findings.select("node", "parent")), "node", "left")
     classes = (
-        originals.join(links, "node", "left")
-        .join(smallest_reachable(findings.select("node", "parent")), "node", "left")
+        attach(originals.select("digest", "node", "copies"), linked, ["node"])
         .select(
             "digest",
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),

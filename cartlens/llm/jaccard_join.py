@@ -5,7 +5,8 @@ documents. Only the blocks of it that can hold a link are computed:
 
 1. A set of n shingles needs an overlap of at least ``t * n``. Rows with fewer shared shingles
    go, which is most of a corpus, and equal rows become one.
-2. Columns with one entry go, and equal columns become one with a weight.
+2. Columns with one entry go, and equal columns become one with a weight. Near copies that differed
+   only in the former, as by a date or a serial number, are now equal and become one row too.
 3. With columns ordered from rare to common, the first one that two linked rows share has at
    least ``t * n`` of either row at or after it. Such entries are the row's *prefix*; boilerplate
    that makes up less than that of a document is never in it.
@@ -13,15 +14,20 @@ documents. Only the blocks of it that can hold a link are computed:
    are multiplied if they share a prefix column and the sizes of their rows allow a link.
 
 Every row is in one block, so each link is found once. Pairs of documents never leave a task.
+
+Counting the links among n different near copies takes n * n comparisons. Their class is found
+without most of them: a first pass multiplies each block of a crowd with the next, and the rows of
+a large class that it finds, a *family*, are not compared with each other again. Another row meets
+a family only if the columns that it shares with the whole of it would suffice for a link.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.llm import ragged
-from cartlens.llm.classes import FINDINGS_SCHEMA, LinkTally, with_classes
+from cartlens.llm.classes import FINDINGS_SCHEMA, LinkTally, smallest_reachable, with_classes
 from cartlens.llm.joins import attach
 from cartlens.llm.shingles import shingle_profile, shingles_of
 from cartlens.sources.workspace import materialize
@@ -37,6 +43,7 @@ def jaccard_classes(
     percent: int = 80,
     block_rows: int = 1024,
     block_entries: int = 1 << 19,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of at least ``percent``.
 
@@ -49,6 +56,9 @@ def jaccard_classes(
     Null and blank texts have no shingles and link with nothing. Rows without an id are ignored.
     The ``n_rows`` rows that share an id count as one document with the largest of their sets. An
     empty table gives no rows. The two block limits size the work of a task and change no result.
+
+    Without ``count_links`` there is no ``n_links``. The other columns are exactly the same, and a
+    large group of near copies costs in proportion to its size.
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be from 1 to 100")
@@ -62,15 +72,16 @@ def jaccard_classes(
     )
     incidence = materialize(shingles_of(texts, sets, width), "incidence")
     rows = materialize(_matrix_rows(incidence, percent), "matrix")
-    rows = _in_blocks(rows, block_rows, block_entries)
-    findings = (
-        _block_pairs(rows)
-        .withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
-        .join(rows.drop("prefix"), "block")
-        .groupBy("low", "high")
-        .applyInArrow(lambda blocks: _link_blocks(blocks, percent), FINDINGS_SCHEMA)
-    )
-    return with_classes(profile, "doc_id", sets, findings).select(
+    rows, sets = _merge_twins(rows, sets)
+    load = F.greatest(F.count("*") / block_rows, F.sum(F.size("entries")) / block_entries)
+    rows = _in_blocks(_with_homes(rows), load)
+    if count_links or rows.where("parts > 1").isEmpty():
+        findings = _multiply(_block_pairs(rows, percent), rows, percent)
+    else:
+        early = materialize(_multiply(_neighbours(rows, percent), rows, percent), "early-findings")
+        rows = _in_blocks(_with_families(rows, early, load), load)
+        findings = early.union(_multiply(_block_pairs(rows, percent), rows, percent))
+    classes = with_classes(profile, "doc_id", sets, findings).select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         "component_id",
@@ -78,12 +89,14 @@ def jaccard_classes(
         "kept",
         F.col("rows").alias("n_rows"),
     )
+    return classes if count_links else classes.drop("n_links")
 
 
 def _matrix_rows(incidence: DataFrame, percent: int) -> DataFrame:
     """Rows as weighted ``entries``, with the ``prefix`` columns and how far each can ``reach``.
 
-    The reach is the size of the largest partner for which the entries from there on suffice.
+    The reach is the size of the largest partner for which the entries from there on suffice. Rows
+    have the same 128-bit ``pattern`` if they have equal sizes and entries, and link by these.
     """
     cells = incidence.select("node", "copies", "size", F.explode("shingles").alias("column"))
     merged = (
@@ -102,6 +115,9 @@ def _matrix_rows(incidence: DataFrame, percent: int) -> DataFrame:
     rest, size = F.col("rest"), F.col("size")
     reach = F.floor((100 + percent) * rest / percent) - size
     prefix = F.when(100 * rest >= percent * size, F.struct("column", reach.alias("reach")))
+    links_with_twin = (100 + percent) * F.max(rest) >= 2 * percent * size
+    columns = F.sort_array(F.collect_list("column"))
+    traits = size, columns, F.when(~links_with_twin, F.col("node"))
     return (
         attach(cells, merged, ["column"], "inner")
         .withColumn("rest", F.sum("weight").over(common_first))
@@ -109,13 +125,29 @@ def _matrix_rows(incidence: DataFrame, percent: int) -> DataFrame:
         .agg(
             F.collect_list(F.struct("column", "weight")).alias("entries"),
             F.collect_list(prefix).alias("prefix"),
+            F.array(*[F.xxhash64(F.lit(seed), *traits) for seed in range(2)]).alias("pattern"),
         )
         .where(F.size("prefix") > 0)
     )
 
 
-def _in_blocks(rows: DataFrame, block_rows: int, block_entries: int) -> DataFrame:
-    """Add a ``block`` to the rows that share a prefix column with another."""
+def _merge_twins(rows: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One row for each pattern, and the ``sets`` with the ``node`` and ``copies`` of that row."""
+    twins = rows.groupBy("pattern").agg(
+        F.min("node").alias("eldest"), F.sum("copies").alias("all_copies"), F.count("*").alias("n")
+    )
+    marked = attach(rows, twins.where("n > 1"), ["pattern"])
+    merged = {"node": F.coalesce("eldest", "node"), "copies": F.coalesce("all_copies", "copies")}
+    kept = marked.where("eldest IS NULL OR eldest = node").withColumns(merged)
+    moved = marked.where("eldest IS NOT NULL").select("node", "eldest", "all_copies")
+    return (
+        kept.select("node", "copies", "size", "entries", "prefix"),
+        sets.join(moved, "node", "left").withColumns(merged),
+    )
+
+
+def _with_homes(rows: DataFrame) -> DataFrame:
+    """The rows that share a prefix column with another, with the busiest as their ``home``."""
     prefixes = rows.select("node", F.explode("prefix.column").alias("column"))
     busy = prefixes.groupBy("column").count().where("count > 1")
     homes = (
@@ -123,29 +155,88 @@ def _in_blocks(rows: DataFrame, block_rows: int, block_entries: int) -> DataFram
         .groupBy("node")
         .agg(F.max_by("column", F.struct("count", "column")).alias("home"))
     )
-    housed = materialize(rows.join(homes, "node"), "matrix-blocks")
-    load = F.greatest(F.count("*") / block_rows, F.sum(F.size("entries")) / block_entries)
-    crowded = housed.groupBy("home").agg(F.ceil(load).alias("parts")).where("parts > 1")
-    block = F.xxhash64("home", F.pmod(F.xxhash64("node"), "parts"))
-    return attach(housed, crowded, ["home"]).withColumn("block", block).drop("home", "parts")
+    housed = materialize(rows.join(homes, "node"), "matrix-homes")
+    return housed.withColumn("family", F.lit(None).cast("long"))
+
+
+def _in_blocks(rows: DataFrame, load: Column) -> DataFrame:
+    """Cut each home into as many ``parts`` as its ``load`` asks for; a ``part`` is a ``block``."""
+    crowded = rows.groupBy("home").agg(F.ceil(load).alias("parts")).where("parts > 1")
+    return (
+        attach(rows, crowded, ["home"])
+        .withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+        .withColumn("block", F.xxhash64("home", "part"))
+    )
+
 
+def _neighbours(rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs of blocks that span the crowded homes: a ring through each, and their first parts."""
+    following = F.xxhash64("home", F.pmod(F.col("part") + 1, "parts"))
+    rings = _ordered_pairs(rows.where("parts > 1"), F.col("block"), following)
+    return rings.union(_block_pairs(rows.where("part = 0"), percent))
 
-def _block_pairs(rows: DataFrame) -> DataFrame:
-    """The blocks ``low <= high`` whose product may hold a link."""
+
+def _with_families(rows: DataFrame, findings: DataFrame, load: Column) -> DataFrame:
+    """Make each class in ``findings`` that fills more than a block a ``family`` with a new home."""
+    classes = smallest_reachable(findings.select("node", "parent"))
+    rows = rows.join(classes, "node", "left").withColumn("root", F.coalesce("parent", "node"))
+    large = rows.groupBy("root").agg(load.alias("load")).where("load > 1")
+    settled = F.col("load").isNotNull()
+    rehoused = attach(rows, large, ["root"]).select(
+        *("node", "copies", "size", "entries", "prefix"),
+        F.when(settled, F.xxhash64("root")).otherwise(F.col("home")).alias("home"),
+        F.when(settled, F.col("root")).alias("family"),
+    )
+    return materialize(rehoused, "matrix-families")
+
+
+def _block_pairs(rows: DataFrame, percent: int) -> DataFrame:
+    """The blocks whose product may hold a link. Two of the same family are never even listed."""
     offers = (
-        rows.select("block", "size", F.inline("prefix"))
-        .groupBy("column", "block")
+        rows.select("family", "block", "size", F.inline("prefix"))
+        .groupBy("column", "family", "block")
         .agg(F.min("size").alias("size"), F.max("reach").alias("reach"))
     )
+    own = offers.toDF("column", "own_family", "own_block", "own_size", "own_reach")
+    loose, settled = offers.where("family IS NULL"), offers.where("family IS NOT NULL")
+    among_loose = own.join(loose, "column").where("own_family IS NULL AND own_block <= block")
+    visiting = own.join(_visits(rows, percent), "own_block").join(settled, ["column", "family"])
+    pairs = among_loose.unionByName(visiting).where("own_size <= reach AND size <= own_reach")
+    return _ordered_pairs(pairs, F.col("own_block"), F.col("block"))
+
+
+def _visits(rows: DataFrame, percent: int) -> DataFrame:
+    """Each ``own_block`` with the other families that hold enough of one of its rows for a link.
+
+    Of two families only the one with the smaller name visits.
+    """
+    held = rows.where("family IS NOT NULL").select(F.explode("entries.column"), "family")
     return (
-        offers.alias("a")
-        .join(offers.alias("b"), "column")
-        .where("a.block <= b.block AND a.size <= b.reach AND b.size <= a.reach")
-        .select(F.col("a.block").alias("low"), F.col("b.block").alias("high"))
+        rows.select("node", "size", "block", "family", F.inline("entries"))
+        .join(held.toDF("column", "host").distinct(), "column")
+        .where("family IS NULL OR family < host")
+        .groupBy("node", "size", "block", "host")
+        .agg(F.sum("weight").alias("overlap"))
+        .where(100 * F.col("overlap") >= percent * F.col("size"))
+        .select(F.col("block").alias("own_block"), F.col("host").alias("family"))
         .distinct()
     )
 
 
+def _ordered_pairs(rows: DataFrame, *blocks: Column) -> DataFrame:
+    return rows.select(F.least(*blocks).alias("low"), F.greatest(*blocks).alias("high")).distinct()
+
+
+def _multiply(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    """What the products of the blocks ``low`` and ``high`` find."""
+    return (
+        pairs.withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
+        .join(rows.select("block", "node", "copies", "size", "entries"), "block")
+        .groupBy("low", "high")
+        .applyInArrow(lambda blocks: _link_blocks(blocks, percent), FINDINGS_SCHEMA)
+    )
+
+
 def _link_blocks(rows: pa.Table, percent: int) -> pa.Table:
     """The links between two blocks, or within one."""
     rows = rows.sort_by("block")

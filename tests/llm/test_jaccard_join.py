@@ -33,7 +33,43 @@ def test_many_blocks_equal_comparing_all_pairs(spark, rng, tmp_path):
     data_dir = write_corpus(tmp_path, documents=enumerate(texts, -50))
     docs = read_corpus_table(spark, data_dir, "documents").repartition(3)
     found = jaccard_join.jaccard_classes(docs, block_rows=30).drop("n_rows")
-    assert_same_rows(tuples(found), corpus_sql(data_dir, statement("jaccard_classes")))
+    expected = corpus_sql(data_dir, statement("jaccard_classes"))
+    assert_same_rows(tuples(found), expected)
+    uncounted = jaccard_join.jaccard_classes(docs, block_rows=8, count_links=False).drop("n_rows")
+    assert_same_rows(tuples(uncounted), [(*row[:3], row[4]) for row in expected])
+
+
+@pytest.fixture
+def products(monkeypatch):
+    """The number of block products in each pass of a join."""
+    counts, multiply = [], jaccard_join._multiply
+
+    def counting(pairs, *others):
+        counts.append(pairs.count())
+        return multiply(pairs, *others)
+
+    monkeypatch.setattr(jaccard_join, "_multiply", counting)
+    return counts
+
+
+def test_copies_with_a_serial_number_are_one_row_and_keep_their_links(spark, rng, products):
+    form, short = prose(rng, 100), prose(rng, 20)
+    texts = [f"{form} {number}" for number in range(2_000)]
+    # These share 16 of their 20 shingles, which links each with the short text but no two of them.
+    texts += [f"{short} {number} a b c" for number in range(5)] + [short]
+    docs = frame(spark, enumerate(texts), "doc_id long, text string")
+    found = jaccard_join.jaccard_classes(docs, block_rows=10).select("component_id", "n_links")
+    assert sorted(tuples(found)) == [(0, 1_999)] * 2_000 + [(2_000, 1)] * 5 + [(2_000, 5)]
+    assert products == [1]
+
+
+def test_classes_of_many_different_near_copies_take_few_products(spark, rng, products):
+    originals, endings = [prose(rng, 200) for _ in range(2)], [prose(rng, 6) for _ in range(40)]
+    texts = [f"{a} {text} {b}" for text in originals for a in endings for b in endings]
+    docs = frame(spark, enumerate(texts), "doc_id long, text string")
+    found = jaccard_join.jaccard_classes(docs, block_rows=20, count_links=False)
+    assert sorted(tuples(found.groupBy("component_id").count())) == [(0, 1_600), (1_600, 1_600)]
+    assert sum(products) < 2 * len(texts) / 20
 
 
 def test_the_threshold_itself_short_texts_and_odd_rows(spark):
