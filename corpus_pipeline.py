@@ -46,7 +46,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Of rows that share an id, one with the longest text stays. Rows without an id or without words
     are duplicates of nothing, and stay.
     """
-    classes = jaccard_classes(spread(docs))
+    classes = jaccard_classes(spread(docs), count_links=False)
     single = attach(docs, _ids(classes, "NOT kept OR n_rows > 1"), ["doc_id"], "left_anti")
     repeated = attach(docs, _ids(classes, "kept AND n_rows > 1"), ["doc_id"], "left_semi")
     longest = F.max_by(F.struct("*"), F.struct(F.length("text"), "text")).alias("row")
