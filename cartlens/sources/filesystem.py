@@ -65,6 +65,16 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def set_aside(spark: SparkSession, path: str) -> None:
+    """Make room at ``path``. What was there is kept in ``_superseded`` beside it, never deleted."""
+    system, location = _locate(spark, path)
+    if system.exists(location):
+        name = f"_superseded/{uuid.uuid4().hex}/{location.getName()}"
+        kept = spark._jvm.org.apache.hadoop.fs.Path(location.getParent(), name)
+        if not (system.mkdirs(kept.getParent()) and system.rename(location, kept)):
+            raise OSError(f"Cannot move {path} to {kept.toString()}")
+
+
 @contextmanager
 def drafting(spark: SparkSession, folder: str) -> Iterator[str]:
     """A hidden new folder, whose entries move into ``folder`` only if the whole block succeeds.

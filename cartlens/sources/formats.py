@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cartlens.session import side_by_side
+from cartlens.sources.filesystem import set_aside
 
 FORMATS = ("csv", "json", "parquet")
 
@@ -35,9 +36,11 @@ _READ_OPTIONS = {
 
 
 def write_export(rows: DataFrame, path: str, file_format: str, replace: bool = True) -> None:
-    """Write ``rows`` to ``path``. An earlier export there is replaced, or else is an error."""
+    """Write ``rows`` to ``path``. An earlier export there is set aside, or else is an error."""
     writer = rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
-    writer.mode("overwrite" if replace else "error").save(path)
+    if replace:
+        set_aside(rows.sparkSession, path)
+    writer.save(path)
 
 
 def read_export(spark: SparkSession, path: str, file_format: str, schema: StructType) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from cartlens.operators.sizing import grouped_for_write
 from cartlens.session import limit_listing_tasks
+from cartlens.sources.filesystem import drafting, set_aside
 
 
 def read_partitioned(
@@ -27,12 +28,12 @@ def write_clustered(
     so Parquet's minimum and maximum statistics let a filter on those columns skip most of it.
     """
     ordered = grouped_for_write(rows, partition_by).sortWithinPartitions(partition_by, *cluster_by)
-    writer = ordered.write.partitionBy(partition_by).option("partitionOverwriteMode", "static")
-    writer.mode("overwrite").parquet(path)
+    set_aside(rows.sparkSession, path)
+    ordered.write.partitionBy(partition_by).parquet(path)
     return read_partitioned(rows.sparkSession, path, rows.schema)
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
     """Replace the partitions that ``rows`` has rows for, and leave the others untouched."""
-    writer = rows.write.partitionBy(partition_by).option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").parquet(path)
+    with drafting(rows.sparkSession, path) as draft:
+        rows.write.partitionBy(partition_by).parquet(draft)

@@ -119,17 +119,17 @@ class VersionedTable:
             self._commit(version, kept + written)
 
     def _write(self, version: int, rows: DataFrame) -> list[str]:
-        """Write the version's folder, replacing what a stopped attempt left in it."""
+        """Write the version's folder, setting aside what a stopped attempt left in it."""
         folder = f"version={version}"
         path = f"{self.root}/{folder}"
         rows = rows.select(*self.schema.names).to(self.schema)
+        filesystem.set_aside(self.spark, path)
         if self.partition_by is None:
-            rows.write.mode("overwrite").parquet(path)
+            rows.write.parquet(path)
             return [folder]
         if self.regroup:
             rows = grouped_for_write(rows, self.partition_by)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(self.partition_by).parquet(path)
+        rows.write.partitionBy(self.partition_by).parquet(path)
         names = sorted(filesystem.list_names(self.spark, path))
         return [f"{folder}/{name}" for name in names if name.startswith(f"{self.partition_by}=")]
 

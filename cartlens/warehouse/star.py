@@ -149,6 +149,7 @@ def build_star_schema(activity: DataFrame, database: str | None, root: str) -> S
     def save(name: str, rows: DataFrame) -> DataFrame:
         if not database:
             return store(rows, f"{root}/{name}")
+        filesystem.set_aside(spark, f"{root}/{name}")
         writer = rows.write.format("parquet").mode("overwrite").option("path", f"{root}/{name}")
         writer.saveAsTable(f"{database}.{name}")
         return spark.table(f"{database}.{name}")

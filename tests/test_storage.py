@@ -43,6 +43,14 @@ def test_an_export_replaces_the_earlier_one(spark, tmp_path):
     assert json.loads(written) == {"t": "2024-01-02T03:04:05.000000"}
 
 
+def test_what_an_export_replaces_is_kept(spark, tmp_path):
+    (tmp_path / "table.parquet").mkdir()
+    (tmp_path / "table.parquet" / "notes.txt").write_text("someone else's")
+    assert export_copies(spark.range(3), f"{tmp_path}/table")["parquet"].count() == 3
+    kept = tmp_path.glob("_superseded/*/table.parquet/notes.txt")
+    assert [path.read_text() for path in kept] == ["someone else's"]
+
+
 def test_a_csv_header_that_contradicts_the_schema_is_an_error(spark, tmp_path):
     (tmp_path / "swapped.csv").write_text("b,a\n1,2\n")
     with pytest.raises(Exception, match="CSV header does not conform"):
