@@ -7,8 +7,9 @@ is linear in the page, and tolerates unclosed and stray tags as a browser would.
 import re
 import zlib
 from collections import Counter
-from functools import lru_cache
+from functools import lru_cache, reduce
 from html import unescape
+from operator import and_
 from typing import NamedTuple
 
 # Elements that start a new block. The first ones say something about their content.
@@ -48,6 +49,10 @@ _FEATURES = ["unseen", "a", *_TELLING_TAGS, *(f".{kind}" for kind in HINTS)]
 BIT = {name: 1 << place for place, name in enumerate(_FEATURES)}
 NAMED_BITS, PATH_BITS = len(BIT), 63
 _HINT_BIT = {word: BIT[f".{kind}"] for kind, words in HINTS.items() for word in words.split()}
+# What a box around the article may look like: the form of a page that posts back as a whole, or a
+# wrapper named after the columns it holds. Landmarks show that such a box holds an entire page.
+_FRAME = sum(BIT[name] for name in ("form", ".form", ".menu", ".sidebar"))
+_LANDMARKS = sum(BIT[name] for name in "article footer header main .footer .header".split())
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -86,7 +91,15 @@ def page_blocks(html: str) -> list[Block]:
         if text:
             page.add_text(text)
     page.end_block()
-    return page.blocks
+    return _unframed(page.blocks)
+
+
+def _unframed(blocks: list[Block]) -> list[Block]:
+    """A frame around an entire page says nothing about any of its blocks."""
+    frame = reduce(and_, (block.path for block in blocks), _FRAME)
+    if frame and any(block.path & _LANDMARKS for block in blocks):
+        return [block._replace(path=block.path & ~frame) for block in blocks]
+    return blocks
 
 
 class _Page:
@@ -113,7 +126,8 @@ class _Page:
         elif tag not in _VOID_TAGS and not (tag in _UNSEEN_TAGS and attributes.endswith("/")):
             _, path, block = self._open[-1]
             features = _remembered if len(attributes) <= _REMEMBERED_LENGTH else _features
-            path |= features(tag, attributes)
+            own = features(tag, attributes)
+            path = (path & ~_FRAME if own & BIT["main"] else path) | own
             self._open.append((tag, path, tag if tag in _BLOCK_TAGS else block))
             self._open_tags[tag] += 1
 
@@ -162,13 +176,20 @@ def _features(tag: str, attributes: str) -> int:
         name = name.lower()
         if name == "hidden" or name == "style" and "display:none" in value.lower().replace(" ", ""):
             bits |= BIT["unseen"]
+        elif name == "role" and value.strip("\"'").lower() == "main":
+            bits |= BIT["main"]
         elif name in ("class", "id", "role"):
             # Names such as "has-sidebar" and "tag-cookies" do not say what the element is.
             value = re.sub(r"\b(?:has|with|no|tag|category)-\S*", "", value)
             for word in map(str.lower, re.findall(r"[A-Z]?[a-z]+|[A-Z]+", value)):
                 hashed = NAMED_BITS + zlib.crc32(word.encode()) % (PATH_BITS - NAMED_BITS)
                 bits |= _HINT_BIT.get(word, 1 << hashed)
-    return bits
+    if tag == "a":
+        # An anchor that only names a place is no link, and is often never closed.
+        return bits & ~BIT["a"] if attributes and "href" not in attributes.lower() else bits
+    # An advert within a sentence has no block of its own that could be labelled.
+    inline_advert = bits & BIT[".advert"] and tag in ("span", "ins") and attributes[-1] != "/"
+    return bits | BIT["unseen"] if inline_advert else bits
 
 
 _remembered = lru_cache(1 << 14)(_features)

@@ -31,10 +31,11 @@ def labeller(spark, sample_dir):
         ('<p hidden>no<p>yes<div style="DISPLAY: none"><p>no</div><svg/>yes', ["yes", "yes"]),
         ("</div></b><ul><li>a<li><i>b</ul><select><option>no</select>c", ["a", "b", "c"]),
         ("a<!-- never closed", ["a"]),
+        ('<p>a <span class="ad">no</span> <a class="ad">b</a> <ins class="ad"/>c', ["a b c"]),
         ("&#" + "9" * 5_000 + ";", ["\N{REPLACEMENT CHARACTER}"]),
         ("<div>" * 50_000 + "deep" + "</b></p>" * 50_000 + "<a x=" * 50_000, ["deep"]),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_blocks(page, blocks):
     assert [block.text for block in page_blocks(page)] == blocks
@@ -47,6 +48,11 @@ def test_a_path_ends_where_its_element_is_implied_to_end():
     assert text.link_share == pytest.approx(1 / 3)
 
 
+def test_a_page_that_is_only_a_form_stays_one():
+    blocks = page_blocks("<form><p>Sign in</p><label>Name</label></form>")
+    assert [bool(block.path & BIT["form"]) for block in blocks] == [True, True]
+
+
 def test_the_gradient_equals_finite_differences():
     random = np.random.default_rng(0)
     network = BiLstm(*(random.standard_normal(part.shape) for part in BiLstm.untrained(3, 2)))
@@ -93,8 +99,13 @@ def test_held_out_pages_give_exactly_their_article(spark, sample_dir, labeller):
         <p>{long}</p></div></div></div><div id="footer"><p>{long}</p></div>""",
         """<div>{links}</div><div>{start}{end}</div><div><h3>{short}</h3>{links}</div>
         <div>© {short}</div>""",
+        """<form id="page"><nav>{links}</nav><div class="content">{start}{end}</div>
+        <div class="newsletter"><p>{long}</p></div><footer>{short}</footer></form>""",
+        """<nav>{links}</nav><div class="content-sidebar-wrap"><div role="main">{start}{end}</div>
+        <aside><p>{long}</p></aside></div><footer>{short}</footer>""",
+        """<nav>{links}</nav><div><a name="top"/>{start}{end}</div><footer>{short}</footer>""",
     ],
-    ids=["elements", "classes", "nothing"],
+    ids=["elements", "classes", "nothing", "in a form", "in a wrapper", "open anchor"],
 )
 def test_layouts_unlike_the_corpus(labeller, rng, layout):
     lines = [prose(rng, 6), *(f"{prose(rng, words)}." for words in (70, 2, 45, 90))]
