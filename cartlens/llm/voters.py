@@ -69,15 +69,19 @@ class Voters(NamedTuple):
         marks = np.zeros(len(passages), np.int64)
         owners = np.searchsorted(words.offsets, hits, side="right") - 1
         np.bitwise_or.at(marks, owners, by_word[words.codes[hits]])
+        ballots = np.bitwise_or.reduceat(marks, offsets[:-1])
 
-        # One scan finds the few passages that any pattern matches.
+        # Patterns vote on whole texts, since a phrase may lie across the cut between two passages.
+        # One scan finds the few texts that any of them matches.
+        content, edges = ragged.from_binary(passages, np.uint8)
+        whole = ragged.as_binary(content, edges[offsets]).view(pa.string())
         either = "|".join(f"(?:{pattern})" for pattern in self.patterns.values())
-        matching = pc.indices_nonzero(pc.match_substring_regex(passages, either))
+        suspects = np.flatnonzero(_matches(whole, either))
+        parts = ragged.ranges(offsets[suspects], np.diff(offsets)[suspects])
         for voter, pattern in enumerate(self.patterns.values(), len(self.lists)):
-            fired = matching.filter(pc.match_substring_regex(passages.take(matching), pattern))
-            marks[fired.to_numpy()] |= 1 << voter
+            ballots[suspects[_matches(whole.take(suspects), pattern)]] |= 1 << voter
+            marks[parts[_matches(passages.take(parts), pattern)]] |= 1 << voter
 
-        ballots = np.bitwise_or.reduceat(marks, offsets[:-1])
         for voter, texts in enumerate(_amounts(words, hits, offsets), self.names.index("repeated")):
             ballots[texts] |= 1 << voter
         by_votes = np.lexsort((-np.bitwise_count(marks).astype(int), ragged.owners_of(offsets)))
@@ -88,6 +92,10 @@ class Voters(NamedTuple):
         return ballots[:, None] >> np.arange(len(self.names)) & 1 == 1
 
 
+def _matches(texts: pa.Array, pattern: str) -> np.ndarray:
+    return pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False)
+
+
 def _amounts(words: Words, hits: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
     """For each cluster voter and then for ``frequent``, the texts on which it fires."""
     edges = words.offsets[offsets]

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cartlens.llm import queries
 from cartlens.llm.label_model import fit_label_model
 from cartlens.llm.toxicity import TOXIC_FROM, cut_passages, fit_toxicity
-from cartlens.llm.voters import mine_cues
+from cartlens.llm.voters import PATTERNS, Voters, mine_cues
+from cartlens.llm.words import plain_words
 from tests import by_hand
 from tests.llm.corpus import ODD_TEXTS, corpus_sql, prose, write_corpus
 from tests.support import frame, tuples
@@ -40,6 +41,14 @@ def test_passages_add_up_to_the_whole_texts(rng):
     assert offsets[1] > 10 and all(part.startswith(" ") for part in parts[1 : offsets[1]] if part)
 
 
+def test_a_phrase_gets_its_vote_wherever_the_passages_are_cut():
+    texts = [f"{'a ' * words}nobody likes {whom}" for words in range(400) for whom in ("you", "it")]
+    voters, (passages, offsets) = Voters({}, PATTERNS), cut_passages(pa.array(texts))
+    ballots, worst = voters.vote(passages, plain_words(passages), offsets)
+    assert ballots.tolist() == [1 << voters.names.index("dismissal"), 0] * 400
+    assert passages[worst[-2]].as_py().endswith("nobody likes you")
+
+
 def test_copies_of_a_toxic_text_do_not_make_its_other_words_cues(spark, rng):
     rows = [(f"{prose(rng, 30)} zorgle {prose(rng, 30)}", True) for _ in range(20)]
     rows += [("the harmless teapot zorgle", True)] * 300
