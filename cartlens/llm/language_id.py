@@ -55,9 +55,10 @@ class LanguageModel:
         """A struct of the nearest centroid's ``lang``, its cosine as ``score``, and ``rejected``.
 
         A text is rejected if its score is under ``tolerance`` times the usual one for its length;
-        it still names the nearest language, the first by name in a tie. A null text, one without a
-        letter, and any text if nothing was learned, is ``und`` with score 0 and rejected. Texts of
-        any length are read whole, and equal texts get equal results.
+        it still names the nearest language, the first by name in a tie. A null text or one without
+        a letter is ``und`` with score 0 and rejected. If nothing was learned, every other text is
+        ``und`` too, but there is no ground to reject it. Texts of any length are read whole, and
+        equal texts get equal results.
         """
         centroids = self._centroids
         return text_column(
@@ -230,9 +231,8 @@ def _predict(texts: pa.Array, model: Centroids, tolerance: float) -> pa.Array:
         cosines = vectors.cosines(model.vectors)
         nearest, score = cosines.argmax(axis=1), cosines.max(axis=1).clip(0, 1).astype(float)
         needed = tolerance * model.usual[nearest, vectors.length_classes()]
-    else:
-        known = np.zeros(len(texts), bool)
-    names = pa.array([UNDETERMINED, *model.languages]).take((nearest + 1) * known)
+    names = pa.array([*model.languages, UNDETERMINED])
+    names = names.take(np.where(known, nearest, len(model.languages)))
     return pa.StructArray.from_arrays(
         [names, score * known, ~known | (score < needed)], ["lang", "score", "rejected"]
     )

@@ -43,7 +43,8 @@ def test_ties_go_to_the_first_language_and_nothing_learned_is_undetermined(spark
     tied = fit_languages(frame(spark, [("same words", "b"), ("same words", "a")], DOCS))
     assert predictions(spark, tied, ["same words"]) == [("a", pytest.approx(1), False)]
     untaught = fit_languages(frame(spark, [("some words", None)], DOCS))
-    assert predictions(spark, untaught, ["some words"]) == [("und", 0.0, True)]
+    found = predictions(spark, untaught, ["some words", "123", None])
+    assert found == [("und", 0.0, False), ("und", 0.0, True), ("und", 0.0, True)]
 
 
 def test_held_out_accuracy(spark, sample_dir):
