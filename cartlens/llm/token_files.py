@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cartlens.llm import ragged, task_files
-from cartlens.llm.tasks import SLICE_ROWS, as_text, prepare_session, slices
+from cartlens.llm.tasks import SLICE_ROWS, as_text, prepare_session, slices, stored_bytes
 from cartlens.llm.vocabulary import TextEncoder, read_definition
 
 _SHARD_SCHEMA = (
@@ -34,12 +34,17 @@ _TOKENS_AT_ONCE = 1 << 20
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, end_id: int, tokenizer_path: str | None = None
+    docs: DataFrame,
+    folder: str,
+    end_id: int,
+    tokenizer_path: str | None = None,
+    shard_bytes: int = 256 << 20,
 ) -> None:
     """Encode the whole ``text`` of every row, append ``end_id``, and store it by ``doc_id``.
 
     The ``tokenizers`` library encodes, without special tokens, truncation or padding. There is one
-    shard for each shuffle partition that has rows. ``folder`` must not hold a corpus yet.
+    shard for each shuffle partition that has rows, and more if these would get over
+    ``shard_bytes`` of stored text on average. ``folder`` must not hold a corpus yet.
 
     A null or empty text is the end id alone. Rows that repeat an id are all stored, ordered by a
     hash of their text, and rows without an id come first. Other columns are ignored. An empty
@@ -52,13 +57,14 @@ def write_token_files(
     definition = spark.sparkContext.broadcast(read_definition(tokenizer_path))
     folder = task_files.unpublished(spark, folder)
 
-    order = ["doc_id", F.xxhash64("text")]
-    ordered = (
-        docs.select(F.col("doc_id").cast("long"), "text")
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumn("text", as_text("text"))
-    )
+    texts, order = docs.select(F.col("doc_id").cast("long"), "text"), ["doc_id", F.xxhash64("text")]
+    needed = stored_bytes(texts) // shard_bytes + 1
+    if needed > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        dealt = texts.repartitionByRange(needed, *order)
+    else:
+        # Without a number, Spark may merge partitions that turn out small.
+        dealt = texts.repartitionByRange(*order)
+    ordered = dealt.sortWithinPartitions(*order).withColumn("text", as_text("text"))
     shards = ordered.mapInArrow(
         lambda batches: _write_shard(batches, folder, definition.value, end_id), _SHARD_SCHEMA
     )

@@ -114,6 +114,15 @@ def test_the_files_are_one_flat_stream_in_id_order(spark, rng, tmp_path, end_id,
     ]
 
 
+def test_a_large_corpus_gets_more_shards_than_the_session_has_partitions(spark, tmp_path):
+    docs = spark.range(1_200, numPartitions=2).selectExpr("id AS doc_id", "'some words' AS text")
+    write_token_files(docs, str(tmp_path), 1, shard_bytes=1_100)
+    assert read_manifest(spark, str(tmp_path)).count() == 11
+    each = len(library_ids("some words")) + 1
+    starts = tuples(read_token_files(spark, str(tmp_path)).select("doc_id", "start"))
+    assert sorted(starts) == [(n, n * each) for n in range(1_200)]
+
+
 def test_a_corpus_is_never_overwritten_or_read_short(spark, tmp_path):
     docs = frame(spark, [(1, "some words")], "doc_id long, text string")
     write_token_files(docs, str(tmp_path), 1)
