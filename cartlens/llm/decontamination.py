@@ -5,13 +5,18 @@ may hold a seed leave their task. A join on the seeds pairs passages with items.
 text that met the same item are stitched together again, and Smith-Waterman alignment over words
 scores them. The benchmark is joined like any table, so it may be of any size; only a bounded Bloom
 filter of its seeds is broadcast.
+
+Content that many items share, such as a reading passage, is seeded once for all of them. A text
+that holds it is aligned with one item that stands for the rest, and with those whose own seeds it
+holds too.
 """
 
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +33,8 @@ _STRETCH = 128
 # An n-gram in more items than this is common, and so many words of such n-grams in a row are a
 # template, such as the instruction that many questions start with.
 _COMMON_ITEMS, _TEMPLATE_WORDS = 8, 8
+# So many common words in a row are too long for an instruction, and count like an item's own.
+_CONTENT_WORDS = 32
 # The share of an item's n-grams, those made of its rarer words, that may be seeds.
 _SEED_SHARE = 0.8
 _FEW_SEEDS = 4
@@ -54,6 +61,11 @@ def find_contamination(
     leaving it out hides nothing. If these are fewer than ``min_words``, a copy must pass as one
     of the whole item and also hold ``min_share`` of them.
 
+    Only short shared runs are templates. However many items share it, text counts in full if it
+    is a run of 32 words, if its runs together have 32 words and ``min_share`` of the item, or if
+    they leave no ``seed_words`` words in a row, as in variants that differ in a number. A question
+    of at least ``min_words`` is still caught without the shared text around it.
+
     Returns one row per ``doc_id`` with ``contaminated`` and, if so, the best matching ``item_id``
     (the smallest in a tie) and its ``similarity`` up to 1, which is 0 otherwise. Null and empty
     texts match nothing, on either side, and nor do items shorter than a seed. Rows that share an
@@ -62,22 +74,28 @@ def find_contamination(
     """
     items = materialize(_distinct_items(benchmark, seed_words), "benchmark-items")
     grams = materialize(_rated_grams(items, seed_words), "benchmark-grams")
-    seeds = materialize(_rare_seeds(grams), "benchmark-seeds")
-    common = grams.where("NOT is_rare").groupBy("item").agg(F.collect_list("place").alias("common"))
-    items = items.drop("grams").join(common, "item", "left")
+    shared = materialize(_shared_text(items, grams, seed_words, min_share), "benchmark-shared")
 
     def suffices(worth: Column, length: Column) -> Column:
         needed = F.greatest(min_share * length, F.least(length, F.lit(min_words)))
         return worth >= F.least(needed, F.lit(enough_words))
 
+    # A part that is too small to make a copy by itself needs no seeds.
+    parts = _shared_parts(shared).where(suffices(F.col("part_length"), F.col("own_length")))
+    seeds = _rare_seeds(grams).unionByName(_part_seeds(parts), allowMissingColumns=True)
+    seeds = materialize(seeds, "benchmark-seeds")
+    items = items.drop("grams").join(shared.select("item", "template", "common"), "item", "left")
+
     worth, own_worth = F.col("score") / MATCH, F.col("own_score") / MATCH
     length, own_length = F.size("words"), F.col("own_length")
     is_copy = F.when(own_length >= min_words, suffices(own_worth, own_length)).otherwise(
         suffices(worth, length) & (own_worth >= min_share * own_length)
     )
+    rare_worth, rare_length = F.col("rare_score") / MATCH, F.col("rare_length")
+    is_copy |= (rare_length >= min_words) & suffices(rare_worth, rare_length)
     match = F.struct((-worth / length).alias("distance"), "item_id")
     copies = (
-        attach(_candidates(docs, seeds, seed_words), items, ["item"], "inner")
+        attach(_candidates(docs, seeds, parts, seed_words), items, ["item"], "inner")
         .withColumn("alignment", _alignment(seed_words))
         .select("doc_id", "item_id", "words", "alignment.*")
         .groupBy("doc_id")
@@ -138,7 +156,7 @@ def _distinct_items(benchmark: DataFrame, seed_words: int) -> DataFrame:
 
 
 def _rated_grams(items: DataFrame, seed_words: int) -> DataFrame:
-    """For the n-gram at each ``place`` of an ``item``: if it ``is_rare``, and its ``commonness``.
+    """For the n-gram at each ``place`` of an ``item``: ``holders``, ``is_rare``, ``commonness``.
 
     Rarity is judged within the benchmark. Judged by the corpus, an item would lose its seeds by
     being leaked often. Every item keeps its rarest n-grams, even if all of them are common.
@@ -157,7 +175,7 @@ def _rated_grams(items: DataFrame, seed_words: int) -> DataFrame:
         .withColumn("commonness", commonness)
         .where("seed IS NOT NULL")
         .withColumn("is_rare", F.col("holders") <= most_holders)
-        .select("item", "place", "seed", "commonness", "is_rare")
+        .select("item", "place", "seed", "holders", "commonness", "is_rare")
     )
 
 
@@ -175,26 +193,107 @@ def _rare_seeds(grams: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(docs: DataFrame, seeds: DataFrame, seed_words: int) -> DataFrame:
+def _shared_text(
+    items: DataFrame, grams: DataFrame, seed_words: int, min_share: float
+) -> DataFrame:
+    """The items with common n-grams, which are divided into a template and shared content.
+
+    ``template`` has the places of its words, and ``common`` those of all shared runs that are more
+    than a phrase. Each of the ``parts`` of the content has the ``places`` of its n-grams, and the
+    number of words these cover as ``part_length``.
+    """
+
+    def divide(length: int, common: list[dict]) -> tuple[list, ...]:
+        places, holders = (np.array([gram[key] for gram in common]) for key in ("place", "holders"))
+        template = _template(length, places, holders, seed_words, min_share)
+        parts = [
+            (part.tolist(), len(np.unique(part[:, None] + np.arange(seed_words))))
+            for part in _content(places, template, seed_words)
+        ]
+        return np.flatnonzero(template).tolist(), _common_words(places, seed_words), parts
+
+    @F.arrow_udf(
+        "template array<int>, common array<int>, "
+        "parts array<struct<places: array<int>, part_length: int>>"
+    )
+    def divided(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        places = pa.list_(pa.int32())
+        part = pa.struct({"places": places, "part_length": pa.int32()})
+        kind = pa.struct({"template": places, "common": places, "parts": pa.list_(part)})
+        for columns in batches:
+            yield pa.array([divide(*(cell.as_py() for cell in row)) for row in zip(*columns)], kind)
+
+    return (
+        grams.where("NOT is_rare")
+        .groupBy("item")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "holders"))).alias("common"))
+        .join(items.withColumn("length", F.size("words")), "item")
+        .withColumn("divided", divided("length", "common"))
+        .select("item", "item_id", "length", "grams", "divided.*")
+    )
+
+
+def _shared_parts(shared: DataFrame) -> DataFrame:
+    """Each ``part`` of shared content in each ``item``, with its ``seeds``.
+
+    Items have the same part if they have the same n-grams at the same distances and templates of
+    the same size. A copy of the part is then worth the largest share of the shortest of them.
+    """
+    places, template_length = F.col("places"), F.size("template")
+    seeds = F.transform(places, lambda place: F.get("grams", place))
+    distances = F.transform(places, lambda place: place - places[0])
+    return shared.select("*", F.inline("parts")).select(
+        "item",
+        "item_id",
+        "part_length",
+        (F.col("length") - template_length).alias("own_length"),
+        F.xxhash64(seeds, distances, template_length).alias("part"),
+        F.array_distinct(seeds).alias("seeds"),
+    )
+
+
+def _part_seeds(parts: DataFrame) -> DataFrame:
+    """Each ``seed`` of each ``part``, for its shortest ``item`` (the smallest id in a tie)."""
+    item = F.min_by("item", F.struct("own_length", "item_id", "item"))
+    hits_needed = F.when(F.size("seeds") > _FEW_SEEDS, 2).otherwise(1)
+    return (
+        parts.groupBy("part")
+        .agg(item.alias("item"), F.first("seeds").alias("seeds"))
+        .select("part", "item", F.explode("seeds").alias("seed"), hits_needed.alias("hits_needed"))
+    )
+
+
+def _candidates(docs: DataFrame, seeds: DataFrame, parts: DataFrame, seed_words: int) -> DataFrame:
     """For a text and an ``item``, the ``passages`` that hold enough of its seeds, in their order.
 
-    They have at most three times the words of that one text.
+    Those that hold one of its shared ``parts`` are among them, whichever item stands for that
+    part. They have at most three times the words of that one text.
     """
     known = KeyFilter(seeds.select("seed"))
+    text_key = F.xxhash64("doc_id", "text").alias("text_key")
     passages = map_texts(
-        docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text"),
+        docs.select(F.col("doc_id").cast("long"), text_key, "text"),
         lambda texts, rows: _seeded_passages(texts, rows, known, seed_words),
         "doc_id long, text_key long, start long, passage_words binary, seeds array<long>",
     )
     passage = F.xxhash64("doc_id", "text_key", "start", "passage_words")
     passages = materialize(passages.withColumn("passage", passage), "passages")
     hits = passages.select("passage", F.explode("seeds").alias("seed"))
-    return (
+    met = (
         attach(hits, seeds, ["seed"], "inner")
-        .groupBy("passage", "item", "hits_needed")
+        .groupBy("passage", "item", "part", "hits_needed")
         .agg(F.count_distinct("seed").alias("hits"))
         .where("hits >= hits_needed")
         .join(passages.drop("seeds").distinct(), "passage")
+        .select("doc_id", "text_key", "item", "part", "start", "passage_words")
+    )
+    met = materialize(met, "seeded-passages")
+    wanted = met.select("text_key", "item").distinct()
+    wanted = attach(wanted, parts.select("item", "part"), ["item"], "inner")
+    return (
+        met.unionByName(wanted.join(met.drop("item"), ["text_key", "part"]))
+        .drop("part")
+        .distinct()
         .groupBy("doc_id", "text_key", "item")
         .agg(F.sort_array(F.collect_list(F.struct("start", "passage_words"))).alias("passages"))
     )
@@ -232,23 +331,32 @@ def _seeded_passages(
 
 
 def _alignment(seed_words: int) -> Column:
-    """The best ``score`` of an item's ``words`` in the ``passages``, and that of its own words."""
+    """The best ``score`` of an item's ``words`` in the ``passages``.
 
-    def align(words: list[int], common: list[int] | None, passages: list[dict]) -> tuple[int, ...]:
+    The ``own_score`` rewards no word of its ``template``, and the ``rare_score`` no ``common`` one.
+    """
+    fields = ("score", "own_score", "own_length", "rare_score", "rare_length")
+
+    def align(words: list, template: list | None, common: list | None, passages: list) -> tuple:
         item, runs = np.array(words, np.int32), list(_stitched(passages))
-        own = _own_words(len(item), np.array(sorted(common or []), int), seed_words)
-        score = own_score = max(smith_waterman(item, run) for run in runs)
-        if not own.all():
-            own_score = max(smith_waterman(item, run, MATCH * own) for run in runs)
-        return score, own_score, int(own.sum())
-
-    @F.arrow_udf("score long, own_score long, own_length long")
-    def aligned(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        kind = pa.struct(dict.fromkeys(("score", "own_score", "own_length"), pa.int64()))
+
+        def without(places: list[int]) -> tuple[int, int]:
+            rewards = np.full(len(item), MATCH)
+            rewards[places] = 0
+            return max(smith_waterman(item, run, rewards) for run in runs), len(item) - len(places)
+
+        whole = without([])
+        own = without(template) if template else whole
+        rare = own if common == template else without(common)
+        return whole[0], *own, *rare
+
+    @F.arrow_udf(", ".join(f"{field} long" for field in fields))
+    def aligned(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        kind = pa.struct(dict.fromkeys(fields, pa.int64()))
         for columns in batches:
             yield pa.array([align(*(cell.as_py() for cell in row)) for row in zip(*columns)], kind)
 
-    return aligned("words", "common", "passages")
+    return aligned("words", "template", "common", "passages")
 
 
 def _stitched(passages: list[dict]) -> Iterator[np.ndarray]:
@@ -264,11 +372,65 @@ def _stitched(passages: list[dict]) -> Iterator[np.ndarray]:
     yield np.concatenate(pieces)
 
 
-def _own_words(length: int, common: np.ndarray, seed_words: int) -> np.ndarray:
-    """Which words of an item are in no template, given the ordered places of common n-grams."""
-    own = np.ones(length, bool)
-    runs = ragged.runs_of(common - np.arange(len(common)))
-    for start, stop in zip(common[runs[:-1]], common[runs[1:] - 1] + seed_words):
-        if stop - start >= _TEMPLATE_WORDS:
-            own[start:stop] = False
-    return own
+def _common_words(places: np.ndarray, seed_words: int) -> list[int]:
+    """The places of the words in shared runs, given the ordered places of common n-grams."""
+    spans = (range(places[run][0], places[run][-1] + seed_words) for run in _runs(places))
+    return [place for span in spans if len(span) >= _TEMPLATE_WORDS for place in span]
+
+
+def _template(
+    length: int, places: np.ndarray, holders: np.ndarray, seed_words: int, min_share: float
+) -> np.ndarray:
+    """Which words of an item are in a template, given the ordered places of common n-grams.
+
+    If the short runs turn out to be the body of the item, only what many further items hold can
+    still be a template.
+    """
+    while len(places):
+        template = np.zeros(length, bool)
+        for start, stop in _short_runs(places, holders, seed_words):
+            template[start:stop] = True
+        has_question = sliding_window_view(~template, seed_words).all(axis=1).any()
+        if has_question and template.sum() < max(_CONTENT_WORDS, min_share * length):
+            return template
+        places, holders = _more_common(places, holders)
+    return np.zeros(length, bool)
+
+
+def _short_runs(
+    places: np.ndarray, holders: np.ndarray, seed_words: int
+) -> Iterator[tuple[int, int]]:
+    """The start and stop of each run as long as an instruction, also within a long, rarer run."""
+    pending = [(places, holders)]
+    while pending:
+        places, holders = pending.pop()
+        for run in _runs(places):
+            start, stop = places[run][0], places[run][-1] + seed_words
+            if stop - start >= _CONTENT_WORDS:
+                pending.append(_more_common(places[run], holders[run]))
+            elif stop - start >= _TEMPLATE_WORDS:
+                yield start, stop
+
+
+def _more_common(places: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams that are common even without as many items as hold the rarest of them."""
+    kept = holders - holders.min() > _COMMON_ITEMS
+    return places[kept], holders[kept]
+
+
+def _content(places: np.ndarray, template: np.ndarray, seed_words: int) -> Iterator[np.ndarray]:
+    """The places of the common n-grams beyond the template: each long run, then all the others."""
+    places = places[~sliding_window_view(template, seed_words).all(axis=1)[places]]
+    others = []
+    for run in _runs(places):
+        if len(places[run]) + seed_words - 1 >= _CONTENT_WORDS:
+            yield places[run]
+        else:
+            others.append(places[run])
+    if others:
+        yield np.concatenate(others)
+
+
+def _runs(places: np.ndarray) -> list[slice]:
+    """The slices of ordered places in which each follows directly on the one before."""
+    return [slice(*edges) for edges in pairwise(ragged.runs_of(places - np.arange(len(places))))]

@@ -105,6 +105,73 @@ def test_a_question_is_caught_without_its_template(close_calls):
     assert close_calls["question alone"] == (True, 5, pytest.approx(12 / 26))
 
 
+@pytest.fixture(scope="module", params=[9, 60])
+def shared_content(request, spark):
+    """The verdicts on copies of text that so many items share, by name."""
+    rng = random.Random(13)
+    template = "read the following question with care and then choose the one best answer below"
+    passage, long, body, brief, sums = (prose(rng, n).split() for n in (150, 700, 40, 20, 36))
+    questions = [prose(rng, 12) for _ in range(request.param)]
+
+    def variant(words, places, number):
+        return [str(number) if place in places else word for place, word in enumerate(words)]
+
+    items = {}
+    for n, question in enumerate(questions):
+        items[n] = [*passage, question]
+        items[100 + n] = [template, *long, prose(rng, 9 if n == 3 else 12)]
+        items[200 + n] = variant(body, [20], n)
+        items[300 + n] = variant(brief, [10], n)
+        items[400 + n] = variant(sums, range(2, 36, 6), n)
+        items[500 + n] = [template, prose(rng, 12)]
+    docs = {
+        "passage": passage,
+        "excerpt": passage[60:80],
+        "edited passage": variant(passage, range(5, 150, 10), 999),
+        "passage and question": items[5],
+        "long passage": long,
+        "long item": items[107],
+        "question": [questions[6]],
+        "known variant": items[204],
+        "new variant": variant(body, [20], 999),
+        "new brief variant": variant(brief, [10], 999),
+        "new numbers": variant(sums, range(2, 36, 6), 999),
+        "template": [template],
+        "few words": passage[60:67],
+    }
+    texts = [" ".join([prose(rng, 200, "ol"), *doc, prose(rng, 30, "ol")]) for doc in docs.values()]
+    verdicts = find_contamination(
+        frame(spark, enumerate(texts), DOCS),
+        frame(spark, [(n, " ".join(words)) for n, words in items.items()], ITEMS),
+    )
+    return {name: row[1:] for name, row in zip(docs, sorted(tuples(verdicts)))}
+
+
+def test_a_passage_is_caught_however_many_items_share_it(shared_content):
+    assert shared_content["passage"] == (True, 0, pytest.approx(150 / 162))
+    assert shared_content["excerpt"] == (True, 0, pytest.approx(20 / 162))
+    assert shared_content["edited passage"] == (True, 0, pytest.approx((135 - 15 / 2) / 162))
+    assert shared_content["few words"] == (False, None, 0.0)
+
+
+def test_the_best_of_the_items_on_a_passage_is_named(shared_content):
+    assert shared_content["passage and question"] == (True, 5, 1.0)
+    assert shared_content["question"] == (True, 6, pytest.approx(12 / 162))
+    assert shared_content["long item"] == (True, 107, 1.0)
+    assert shared_content["long passage"] == (True, 103, pytest.approx(700 / 723))
+
+
+def test_variants_are_caught_with_other_numbers(shared_content):
+    assert shared_content["known variant"] == (True, 204, 1.0)
+    assert shared_content["new variant"] == (True, 200, pytest.approx(38.5 / 40))
+    assert shared_content["new brief variant"] == (True, 300, pytest.approx(18.5 / 20))
+    assert shared_content["new numbers"] == (True, 400, pytest.approx(27 / 36))
+
+
+def test_a_template_before_a_shared_passage_condemns_nothing(shared_content):
+    assert shared_content["template"] == (False, None, 0.0)
+
+
 def test_odd_rows_on_both_sides(spark, rng):
     item, unnamed = prose(rng, 20), prose(rng, 20)
     items = [(9, item), (4, item), (4, item), (None, unnamed)]
