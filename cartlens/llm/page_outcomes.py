@@ -7,6 +7,19 @@ from cartlens.llm.joins import attach
 
 # The references that escaping text for HTML produces; the ampersand has to be undone last.
 _ESCAPES = (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#x27;", "'"), ("&amp;", "&"))
+# What follows the name of a tag. A quoted attribute may hold angle brackets.
+_TAG_END = r"""(?=[\s/>])(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^<>])*+>"""
+_TAG = rf"(?i)</?[a-z][\w:-]*+{_TAG_END}"
+_UNSEEN = rf"(?is)<!--.*?(?:-->|\z)|<(script|style){_TAG_END}.*?(?:</\1\s*+>|\z)"
+_MARGINS = rf"(?is)<(nav|aside|footer){_TAG_END}.*?(?:</\1\s*+>|\z)"
+# From the first article to the end of the last one, or else everything.
+_ARTICLE = rf"(?is)\A(?:.*?<article{_TAG_END})?(.*</article\s*+>|.*)"
+# A paragraph needs no end tag: the start or end of any block closes it.
+_BLOCKS = (
+    "p|div|h[1-6]|hr|ul|ol|li|dl|dt|dd|table|tr|td|th|pre|blockquote|figure|figcaption|address|"
+    "details|fieldset|form|menu|section|article|main|header|body|html"
+)
+_PARAGRAPH = rf"(?i)<p{_TAG_END}((?:[^<]++|<(?!/?(?:{_BLOCKS})[\s/>]))*+)"
 
 
 def page_outcomes(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -15,6 +28,10 @@ def page_outcomes(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataF
     Pages and documents share no id, so a page's paragraphs are matched with a document by a hash
     of the text without line breaks. A text is bad if any label of it or of a copy says that it is
     toxic or of low quality. Null and empty texts match nothing, and null labels are ignored.
+
+    Paragraphs are read whole, without their inline tags. They are those of the article, or of the
+    whole page if it marks none, but never those of a menu, sidebar or footer. A page that shows no
+    labelled document has no row.
     """
     bad = F.greatest(F.col("toxic") == 1, F.col("quality") == 0)
     judged = labels.groupBy("doc_id").agg(F.max(bad).alias("bad")).where("bad IS NOT NULL")
@@ -30,7 +47,10 @@ def page_outcomes(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataF
 
 
 def _paragraphs(html: Column) -> Column:
-    text = F.array_join(F.regexp_extract_all(html, F.lit(r"<p\b[^<>]*+>(?:<\w++>)*+([^<]*+)")), "")
+    html = F.regexp_replace(F.regexp_replace(html, _UNSEEN, ""), _MARGINS, "</p>")
+    article = F.regexp_extract(html, _ARTICLE, 1)
+    paragraphs = F.regexp_extract_all(article, F.lit(_PARAGRAPH))
+    text = F.regexp_replace(F.array_join(paragraphs, ""), _TAG, "")
     for reference, character in _ESCAPES:
         text = F.replace(text, F.lit(reference), F.lit(character))
     return text

@@ -99,6 +99,29 @@ def test_labels_reach_the_pages_that_show_their_text(spark):
     assert dict(tuples(found)) == {"toxic": True, "copied": True, "good": False}
 
 
+def test_markup_in_and_around_the_paragraphs_hides_no_label(spark):
+    # These pages are made up, and some are deliberately malformed.
+    pages = {
+        "link": '<p>one <a href="/x" title="a > b">two</a> three</p><p>four</p>',
+        "emphasis": "<P>one <EM>t<b>w</b>o</EM> three<br/>four</P>",
+        "footer": "<p>one two three</p><p>four</p><footer><p>imprint</p></footer>",
+        "banner": "<p>sale</p><article><p>one two three<p>four</article><div><p>imprint</div>",
+        "sidebar": "<article><p>one two three<aside><p>more</p></aside>share<p>four",
+        "unclosed": "<p>one two three<div>advert</div><p>four<h2>related</h2>",
+        "unseen": '<script>s="<p>x"</script><p>one <!-- <p>y -->two three</p><p>four</p>',
+        "nested": "<article><article><p>one two three</p></article><p>four</p></article>",
+        "long": "<article><p>" + "<i>word</i> " * 50_000,
+    }
+    others = {"goes on": "<p>one two three</p><p>four<b> five</b></p>"}
+    docs = [(1, "one two three\nfour"), (2, "word " * 50_000)]
+    found = page_outcomes(
+        frame(spark, (pages | others).items(), "url string, html string"),
+        frame(spark, docs, "doc_id int, text string"),
+        frame(spark, [(1, 1, 1), (2, 0, 0)], "doc_id int, quality int, toxic int"),
+    )
+    assert dict(tuples(found)) == dict.fromkeys(pages, True)
+
+
 def test_query_follows_the_stated_rules_without_python(spark, sample_dir):
     found = queries.url_verdicts(spark, sample_dir)
     ruled = found.select("page_id", "host", "path", "rule", F.nvl2("rule", "verdict", "rule"))
