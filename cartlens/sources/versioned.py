@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from cartlens.operators.joins import having_keys_of, upsert, without_keys_of
-from cartlens.operators.sizing import estimated_bytes, grouped_for_write
+from cartlens.operators.joins import covering_keys_of, having_keys_of, upsert, without_keys_of
+from cartlens.operators.sizing import estimated_bytes, fits_broadcast, grouped_for_write
 from cartlens.sources import filesystem
 from cartlens.sources.partitioned import read_partitioned
+from cartlens.sources.workspace import materialize
 
 NO_VERSION = -1
 
@@ -124,12 +125,14 @@ class VersionedTable:
         path = f"{self.root}/{folder}"
         rows = rows.select(*self.schema.names).to(self.schema)
         filesystem.set_aside(self.spark, path)
+        # Snappy, Spark's default, hardly shrinks hashed keys.
+        codec = self.spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
         if self.partition_by is None:
-            rows.write.parquet(path)
+            rows.write.parquet(path, compression=codec)
             return [folder]
         if self.regroup:
             rows = grouped_for_write(rows, self.partition_by)
-        rows.write.partitionBy(self.partition_by).parquet(path)
+        rows.write.partitionBy(self.partition_by).parquet(path, compression=codec)
         names = sorted(filesystem.list_names(self.spark, path))
         return [f"{folder}/{name}" for name in names if name.startswith(f"{self.partition_by}=")]
 
@@ -195,12 +198,21 @@ class KeyedTable:
 
     def _current_in(self, folders: list[str]) -> DataFrame:
         rows = self.storage.read_folders(folders)
-        if len(folders) > 1:
-            changes = self.storage.read_folders(folders[1:])
-            newest = changes.groupBy(*self.keys).agg(F.max("version").alias("newest"))
-            same_key = [rows[key].eqNullSafe(newest[key]) for key in self.keys]
-            rows = rows.join(newest, [*same_key, rows["version"] < newest["newest"]], "left_anti")
-        return rows.drop("version")
+        if len(folders) <= 1:
+            return rows.drop("version")
+        changes = self.storage.read_folders(folders[1:])
+        changed_keys = [F.col(key).alias(f"_changed_{key}") for key in self.keys]
+        newest = changes.groupBy(*changed_keys).agg(F.max("version").alias("_newest"))
+        same_key = [F.col(key).eqNullSafe(F.col(f"_changed_{key}")) for key in self.keys]
+        outdated = [*same_key, F.col("version") < F.col("_newest")]
+        if fits_broadcast(changes):
+            return rows.join(newest, outdated, "left_anti").drop("version")
+
+        # That join would shuffle the whole table at each use, so the keys alone go through it once.
+        stamp = [*self.keys, "version"]
+        older = self.storage.read_folders(folders[:-1]).select(*stamp)
+        replaced = covering_keys_of(older, changes, self.keys).join(newest, outdated, "left_semi")
+        return without_keys_of(rows, materialize(replaced, "replaced-keys"), stamp).drop("version")
 
 
 class CombiningTable(KeyedTable):

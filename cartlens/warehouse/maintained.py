@@ -3,7 +3,8 @@
 A load replaces its sessions in staging. The dimension rows of the users, products and agents in
 the rows that came or went are then derived again, and the fact is rebuilt for the load's sessions
 and for those whose dimension values changed. Finding these scans a few columns of staging, but
-only what changes is written.
+does not shuffle it. Keys that are too many to broadcast are looked for with a Bloom filter; the
+further keys that it lets through are derived again too, and come out as they were.
 
 Every table gets one version per load, and a final marker makes them visible together. A restart
 repeats the unfinished load; tables that already have its version are left as they are.
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from cartlens.functions.keys import session_keys
-from cartlens.operators.joins import having_keys_of, without_keys_of
+from cartlens.operators.joins import covering_keys_of, having_keys_of, without_keys_of
+from cartlens.operators.sizing import with_known_size
 from cartlens.schemas import ACTIVITY_COLUMNS, PLATFORM_COLUMNS, WAREHOUSE_TYPES, declare
 from cartlens.session import side_by_side
 from cartlens.sources import filesystem
@@ -119,14 +121,15 @@ class MaintainedWarehouse:
         revisions = [partial(self._revise, name, version, staged, touched) for name in _DIMENSIONS]
         affected = reduce(DataFrame.union, side_by_side(self.spark, *revisions), sessions)
         affected = materialize(affected.distinct(), "affected-sessions")
-        self._finish(version, having_keys_of(staged, affected, ["session_id"]))
+        self._finish(version, covering_keys_of(staged, affected, ["session_id"]))
 
     def _revise(self, name: str, version: int, staged: DataFrame, touched: DataFrame) -> DataFrame:
         """Store a dimension's changed rows, and return the sessions whose fact rows show them."""
         derive, key, _, shown = _DIMENSIONS[name]
-        keys = touched.select(key).dropna().distinct()
-        derived = derive(having_keys_of(staged, keys, [key])).withColumn("present", F.lit(True))
-        before = having_keys_of(self._table(name, self.version()).read(), keys, [key])
+        keys = with_known_size(touched.select(key).dropna().distinct(), "revised-keys")
+        derived = with_known_size(derive(covering_keys_of(staged, keys, [key])), "revised-rows")
+        derived = derived.withColumn("present", F.lit(True))
+        before = covering_keys_of(self._table(name, self.version()).read(), keys, [key])
         left = without_keys_of(before.where("present").select(key), derived, [key])
         table = self._table(name)
         table.upsert(version, derived.subtract(before).unionByName(left, allowMissingColumns=True))

@@ -19,7 +19,9 @@ from tests.support import (
     assert_same_rows,
     at,
     frame,
+    rows_moved,
     run_sql,
+    settings,
     stopping_before,
     tuples,
     write_tables,
@@ -114,6 +116,17 @@ def test_a_load_changes_sessions_that_it_does_not_hold_and_writes_no_others(spar
     assert spark.read.parquet(f"{tmp_path}/session_fact/version=20250108").count() == 6
 
 
+def test_a_load_too_large_to_broadcast_does_not_shuffle_the_history(spark, tmp_path):
+    history = [activity_row(f"u{n % 500}", f"{1980 + n // 500}-01-01") for n in range(20_000)]
+    load = [activity_row("u7", "1980-01-01", email="new@example.com", load_date="2025-01-08")]
+    warehouse = MaintainedWarehouse(spark, str(tmp_path))
+    warehouse.create(frame(spark, history, ACTIVITY_SCHEMA))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert rows_moved(spark, lambda: warehouse.apply(frame(spark, load, LOAD_SCHEMA))) < 20_000
+    fact = warehouse.read().session_fact
+    assert dict(tuples(fact.groupBy("email").count())) == {"new@example.com": 40, None: 19_960}
+
+
 def test_a_stopped_load_shows_in_no_table_and_the_end_equals_a_rebuild(
     spark, awkward_dir, tmp_path, monkeypatch
 ):

@@ -11,7 +11,7 @@ from cartlens.functions.times import time_literal
 from cartlens.operators.components import connected_components
 from cartlens.operators.cooccurrence import cooccurrences
 from cartlens.operators.dedup import first_per_key
-from cartlens.operators.joins import lookup, upsert
+from cartlens.operators.joins import having_keys_of, lookup, upsert, without_keys_of
 from cartlens.operators.ordered import (
     greatest_before,
     least_after,
@@ -23,7 +23,7 @@ from cartlens.operators.quantiles import exact_quantiles
 from cartlens.operators.random_walk import walk_scores
 from cartlens.operators.skew import HotKeys
 from tests import by_hand
-from tests.support import assert_same_rows, at, frame, plan_of, settings, tuples
+from tests.support import assert_same_rows, at, frame, plan_of, rows_moved, settings, tuples
 
 
 @pytest.fixture
@@ -90,6 +90,21 @@ def test_upsert_replaces_all_rows_of_a_key(spark):
     assert_same_rows(tuples(upsert(once, changes, ["key"])), tuples(once))
 
 
+@pytest.mark.parametrize("select", [having_keys_of, without_keys_of])
+def test_keys_too_many_to_broadcast_leave_the_other_rows_in_place(spark, no_broadcast, select):
+    keys, named, found = [None, 0, *range(20_000)], [None, 0, *range(-100, 20_000, 100)], []
+    rows, other = (frame(spark, zip(values), "key long") for values in (keys, named))
+    assert rows_moved(spark, lambda: found.extend(tuples(select(rows, other, ["key"])))) < 2_000
+    keeps_named = select is having_keys_of
+    assert_same_rows(found, [(key,) for key in keys if (key in named) == keeps_named])
+
+
+def test_keys_of_another_type_still_match(spark, no_broadcast):
+    rows, other = spark.range(3), frame(spark, [(1,)], "id int")
+    assert tuples(having_keys_of(rows, other, ["id"])) == [(1,)]
+    assert sorted(tuples(without_keys_of(rows, other, ["id"]))) == [(0,), (2,)]
+
+
 def test_first_per_key_ignores_the_stored_order(spark, skewed):
     first = first_per_key(skewed.orderBy(F.desc("id")), F.col("key"), ["id"])
     expected = {key: number for number, key in reversed(tuples(skewed))}

@@ -1,6 +1,7 @@
 """Exports, versioned tables and the shared folder."""
 
 import json
+from collections import Counter
 from datetime import date
 from types import SimpleNamespace
 
@@ -13,7 +14,7 @@ from cartlens.sources.formats import export_copies, read_export
 from cartlens.sources.versioned import KeyedTable, Ledger, VersionedTable
 from cartlens.sources.workspace import materialize, shared_folder
 from tests.awkward_tables import TEXTS
-from tests.support import Stop, assert_same_rows, at, frame, stop, tuples
+from tests.support import Stop, assert_same_rows, at, frame, rows_moved, stop, tuples
 
 SCHEMA = "key string, value int, day date"
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
@@ -122,6 +123,17 @@ def test_small_changes_do_not_rewrite_a_large_keyed_table(spark, tmp_path):
     assert keyed.read().count() == 20_000
 
 
+def test_changes_too_large_to_broadcast_do_not_shuffle_a_keyed_table(spark, tmp_path, no_broadcast):
+    keyed = KeyedTable(spark, str(tmp_path), StructType.fromDDL(SCHEMA), ["key"])
+    expected, found = {}, []
+    for version, keys in enumerate([[None, *map(str, range(20_000))], [None, *"122x"], "2xx"]):
+        changes = [(key, version, None) for key in keys]
+        keyed.upsert(version, frame(spark, changes, SCHEMA))
+        expected |= {key: [(key, version, None)] * count for key, count in Counter(keys).items()}
+    assert rows_moved(spark, lambda: found.extend(tuples(keyed.read()))) < 200
+    assert_same_rows(found, [row for rows in expected.values() for row in rows])
+
+
 def test_ledger_merges_a_fragmented_partition(spark, tmp_path):
     ledger = Ledger(spark, str(tmp_path), StructType.fromDDL(SCHEMA), ["key"], "day", max_parts=2)
     for key in "abcd":
