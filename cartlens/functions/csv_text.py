@@ -13,7 +13,6 @@ _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _QUOTED = rf'(?:"{_INSIDE_QUOTES}"?+)?+'
 _CELL = rf"{_QUOTED}(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\r?\n|\z){_CELL}(?:,{_CELL})*+"
-_CLOSED_CELL = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+'
 
 
 def split_records(text: Column) -> Column:
@@ -40,8 +39,3 @@ def split_cells(record: Column) -> Column:
 def cell_named(header: Column, cells: Column, name: Column | str) -> Column:
     """The value under the first column called ``name``; null if there is no such cell."""
     return F.get(cells, (F.array_position(header, name) - 1).cast("int"))
-
-
-def ends_inside_quotes(line: Column) -> Column:
-    """Whether a line that starts a record leaves a quoted cell open."""
-    return line.rlike(rf'\A(?:{_CLOSED_CELL},)*+"{_INSIDE_QUOTES}\z')

@@ -4,14 +4,23 @@ A table of records has the columns ``file_name``, ``record_no``, ``header`` (the
 names) and ``record`` (unsplit text). The header itself is record 0. Empty lines are skipped.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlens.functions.csv_text import ends_inside_quotes, first_record, split_cells, split_records
+from cartlens.functions.conditions import holds
+from cartlens.functions.csv_text import first_record, split_cells, split_records
 from cartlens.operators.joins import lookup
-from cartlens.operators.ordered import greatest_before, total_before, with_running
 from cartlens.sources.workspace import materialize
 
+_PIECE_BYTES = 256 << 10
+_POSITION = ["block", "line_no"]
+_PIECE_KEY = ["file_name", *_POSITION]
+
 
 def records_of_files(files: DataFrame) -> DataFrame:
     """The records of whole files, given as ``content``. Other columns are carried along."""
@@ -31,42 +40,103 @@ def records_of_lines(lines: DataFrame) -> DataFrame:
     ``lines`` has ``file_name``, the ``block`` of the file that a task read, a ``line_no`` that
     rises within the block, and the ``line`` without its line feed.
 
-    A quoted cell may span lines and blocks, so no line can tell whether it starts a record. But
-    each can tell what it does to the state "inside quotes": it keeps it, flips it, or settles it
-    whatever it was. The state before a line is the last settled one, flipped as often as lines
-    have flipped it since, and both are running aggregates that need no task to see a whole file.
+    Each task joins its lines into pieces of text. A quoted cell may span pieces, so no piece can
+    tell whether it starts a record; that is worked out from one summary per piece. The text is
+    then split where it lies, and only records that span pieces are shuffled.
     """
-    line, position = F.col("line"), ["block", "line_no"]
-    along_file = (["file_name"], position, F.col("block"))
-    opens, stays_open = F.col("opens"), F.col("stays_open")
-    effects = materialize(
-        lines.withColumns(
-            {
-                "opens": ends_inside_quotes(line),
-                "stays_open": ends_inside_quotes(F.concat(F.lit('"'), line)),
-            }
-        ),
-        "csv-lines",
-    )
+    text = F.col("text")
+    effects = {"if_outside": _effect(text), "if_inside": _effect(_reopened(text))}
+    # Spark reads up to 4,096 rows of a row group at once, which would be too many pieces.
+    few_rows = {"parquet.block.row.count.limit": "64"}
+    pieces = materialize(_pieces(lines).withColumns(effects), "csv-pieces", **few_rows)
+    placed = pieces.join(materialize(_places(pieces.drop("text")), "csv-places"), _PIECE_KEY)
+
+    cut = _parts(placed.where("starts_inside OR ends_inside")).where("NOT whole")
+    in_order = F.sort_array(F.collect_list(F.struct(*_POSITION, "record")))["record"]
+    record = F.regexp_replace(F.array_join(in_order, ""), r"\r?\n\z", "").alias("record")
+    spanning = materialize(cut.groupBy("file_name", "record_no").agg(record), "csv-spanning")
+
+    def records_with(chosen: DataFrame) -> DataFrame:
+        return _parts(chosen).where("whole").select(*spanning.columns).unionByName(spanning)
+
+    headers = records_with(placed.where("first_no = 0")).where("record_no = 0")
+    headers = headers.select("file_name", split_cells(F.col("record")).alias("header"))
+    return lookup(records_with(placed), materialize(headers, "csv-headers"), ["file_name"])
+
+
+def _pieces(lines: DataFrame) -> DataFrame:
+    """Runs of consecutive lines as one ``text`` with line feeds, at the position of the first."""
+
+    def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            names, blocks, numbers, texts = batch.columns
+            offsets = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
+            breaks = (
+                pc.not_equal(names[1:], names[:-1]).to_numpy(zero_copy_only=False)
+                | (np.diff(blocks.to_numpy()) != 0)
+                | (np.diff(numbers.to_numpy()) != 1)
+                | (np.diff(offsets // _PIECE_BYTES) != 0)
+            )
+            bounds = np.flatnonzero(np.concatenate([[True], breaks, [True]]))
+            runs = pa.LargeListArray.from_arrays(bounds, texts)
+            joined = pc.binary_join(runs, pa.scalar("\n", texts.type))
+            yield batch.take(bounds[:-1]).set_column(3, "text", joined)
+
+    lines = lines.select(*_PIECE_KEY, F.col("line").alias("text"))
+    pieces = lines.mapInArrow(join_lines, lines.schema)
+    return pieces.withColumn("text", F.concat("text", F.lit("\n")))
+
 
-    flipped = with_running(effects, *along_file, flips=total_before(_ones(opens & ~stays_open)))
-    settles = F.struct(*position, (_ones(opens) + F.col("flips")).alias("parity"))
-    settled = with_running(
-        flipped, *along_file, settled=greatest_before(F.when(opens == stays_open, settles))
+def _reopened(text: Column) -> Column:
+    """A text that starts inside a quoted cell, made to read the same on its own."""
+    return F.concat(F.lit('"'), text)
+
+
+def _effect(text: Column) -> Column:
+    """The number of ``records`` in a piece, and whether the last is left ``open``."""
+
+    def describe(records: Column) -> Column:
+        # Only a quoted cell that is still open takes in the piece's last line feed.
+        left_open = holds(F.try_element_at(records, F.lit(-1)).endswith("\n"))
+        return F.struct(F.size(records).alias("records"), left_open.alias("open"))
+
+    return F.transform(F.array(split_records(text)), describe)[0]
+
+
+def _places(effects: DataFrame) -> DataFrame:
+    """Whether each piece starts and ends inside quotes, and the number of its first record.
+
+    A piece keeps the state "inside quotes", flips it, or settles it whatever it was. The state
+    before a piece is the last settled one, flipped as often as pieces have flipped it since.
+    """
+    along_file = Window.partitionBy("file_name").orderBy(*_POSITION)
+    earlier = along_file.rowsBetween(Window.unboundedPreceding, -1)
+    opens, stays_open = F.col("if_outside.open"), F.col("if_inside.open")
+    flips = F.count_if(opens & ~stays_open).over(earlier)
+    parity = F.when(opens == stays_open, _ones(opens) + F.col("flips"))
+    settled = F.zeroifnull(F.last(parity, ignorenulls=True).over(earlier))
+    inside = F.col("starts_inside")
+    effect = F.when(inside, F.col("if_inside")).otherwise(F.col("if_outside"))
+    started = F.zeroifnull(F.sum(effect["records"] - _ones(inside)).over(earlier))
+    first_no = (started - _ones(inside)).alias("first_no")
+    return (
+        effects.withColumn("flips", flips)
+        .withColumn("starts_inside", (settled + F.col("flips")) % 2 == 1)
+        .select(*_PIECE_KEY, inside, effect["open"].alias("ends_inside"), first_no)
     )
-    outside = (F.zeroifnull(F.col("settled.parity")) + F.col("flips")) % 2 == 0
-    marked = settled.where(~(outside & line.isin("", "\r"))).withColumn("starts", _ones(outside))
-    numbered = with_running(marked, *along_file, started=total_before(F.col("starts")))
-
-    in_order = F.sort_array(F.collect_list(F.struct(*position, line)))["line"]
-    record = F.regexp_replace(F.array_join(in_order, "\n"), r"\r\z", "")
-    record_no = (F.col("started") + F.col("starts") - 1).alias("record_no")
-    records = numbered.groupBy("file_name", record_no).agg(record.alias("record"))
-    records = materialize(records, "csv-records")
-    headers = records.where(F.col("record_no") == 0).select(
-        "file_name", split_cells(F.col("record")).alias("header")
+
+
+def _parts(placed: DataFrame) -> DataFrame:
+    """What each piece holds of each ``record``, and whether that is the ``whole`` of it."""
+    text, inside, part = F.col("text"), F.col("starts_inside"), F.col("part")
+    parts = split_records(F.when(inside, _reopened(text)).otherwise(text))
+    continues = inside & (F.col("index") == 0)
+    return placed.select("*", F.posexplode(parts).alias("index", "part")).select(
+        *_PIECE_KEY,
+        (F.col("first_no") + F.col("index")).alias("record_no"),
+        F.when(continues, F.substr(part, F.lit(2))).otherwise(part).alias("record"),
+        (~continues & ~part.endswith("\n")).alias("whole"),
     )
-    return lookup(records, materialize(headers, "csv-headers"), ["file_name"])
 
 
 def _ones(condition: Column) -> Column:

@@ -15,6 +15,7 @@ from tests.support import (
     assert_same_rows,
     frame,
     raw_record,
+    rows_moved,
     run_sql,
     settings,
     tuples,
@@ -117,6 +118,34 @@ def test_a_raw_export_is_the_same_from_small_and_from_split_files(spark, tmp_pat
     assert_same_rows(found, tuples(frame(spark, records, RAW_SCHEMA)))
 
 
+def test_the_lines_of_a_split_file_are_not_shuffled(spark, tmp_path):
+    records, found = [raw_record(number) for number in range(6_000)], []
+    landing = LandingFolder(spark, land(tmp_path, {"a.csv": as_csv(records, RAW_SCHEMA.names)}), 0)
+    assert rows_moved(spark, lambda: found.extend(tuples(landing.raw_export()))) < 200
+    assert_same_rows(found, tuples(frame(spark, records, RAW_SCHEMA)))
+
+
+@pytest.mark.parametrize("lines_per_piece", [1, 3, 1_000])
+def test_records_are_the_same_wherever_a_file_is_cut(spark, tmp_path, lines_per_piece):
+    # Deliberately garbled text, made up for the test. Its end closes any open quote.
+    draw, tokens = random.Random(3), ['"', '"', '""', ",", ',"', "\n", "\n", "\r\n", "\r", "a", "é"]
+    garbled = {f"{n}.csv": "".join(draw.choices(tokens, k=400)) + '\nx"\n' for n in range(20)}
+    folder = land(tmp_path, {**garbled, "long.csv": '"a\nb",c\n"' + "line\n\n" * 200 + '",d'})
+    cuts = {
+        "spark.sql.files.maxPartitionBytes": "300",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": str(lines_per_piece),
+    }
+    with settings(spark, cuts):
+        split = LandingFolder(spark, folder, 0).records()
+    assert_same_rows(tuples(split), tuples(LandingFolder(spark, folder).records()))
+
+
+def test_a_quote_left_open_takes_the_rest_of_a_split_file(spark, tmp_path):
+    landing = LandingFolder(spark, land(tmp_path, {"a.csv": 'email\n"open\n\nrest\r\n'}), 0)
+    found = tuples(landing.records().select("record_no", "record"))
+    assert sorted(found) == [(0, "email"), (1, '"open\n\nrest')]
+
+
 @any_size
 def test_marks_compression_and_uneven_records_at_any_size(spark, tmp_path, whole_file_bytes):
     mark, records = "\N{BYTE ORDER MARK}", [raw_record(number) for number in range(4)]
