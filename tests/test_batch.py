@@ -9,6 +9,7 @@ from cartlens.plans import batch
 from cartlens.plans.metrics import MetricsStore
 from cartlens.schemas import RAW_SCHEMA
 from cartlens.sources import formats
+from cartlens.sources.csv_drops import LandingFolder
 from cartlens.sources.formats import write_export
 from cartlens.sources.tables import DEFAULT_AS_OF, read_table
 from cartlens.sources.workspace import materialize
@@ -17,6 +18,7 @@ from tests.support import (
     assert_same_rows,
     frame,
     raw_record,
+    rows_moved,
     run_sql,
     stop,
     tuples,
@@ -86,6 +88,18 @@ def test_awkward_records_survive_the_way_through_csv(spark, awkward_dir, tmp_pat
         assert_same_rows(tuples(stored.drop("run_date")), run_sql(awkward_dir, statement(name))[1])
 
 
+def test_preparing_split_files_moves_about_as_many_rows_as_whole_ones(spark, sample_dir, tmp_path):
+    folder, cleaned = landed(spark, sample_dir, tmp_path / "in"), []
+
+    def prepare(whole_file_bytes):
+        raw = LandingFolder(spark, folder, whole_file_bytes).raw_export()
+        outputs = batch.Outputs.under(f"{tmp_path}/out-{whole_file_bytes}")
+        cleaned.append(batch.prepare(raw, outputs, RUN_TIME.date())["parquet"])
+
+    assert rows_moved(spark, lambda: prepare(0)) < 1.2 * rows_moved(spark, lambda: prepare(1 << 30))
+    assert_same_rows(*map(tuples, cleaned))
+
+
 def test_a_metrics_rerun_replaces_only_its_own_day(spark, tmp_path):
     metrics = MetricsStore(spark, str(tmp_path))
     for day, records in ((1, 1), (2, 2), (2, 3)):
