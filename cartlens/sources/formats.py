@@ -11,13 +11,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cartlens.operators.sizing import input_bytes
 from cartlens.session import side_by_side
 from cartlens.sources.filesystem import set_aside
 
 FORMATS = ("csv", "json", "parquet")
 
+# The Parquet size up to which text copies stay uncompressed. As text it is several times larger.
+PLAIN_COPY_BYTES = 16 << 20
+
 _ISO_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _CSV_DIALECT = {"header": True, "escape": '"'}
+_GZIP = {"compression": "gzip", "zlib.compress.level": "THREE"}
 _WRITE_OPTIONS = {
     "csv": {
         **_CSV_DIALECT,
@@ -35,9 +40,11 @@ _READ_OPTIONS = {
 }
 
 
-def write_export(rows: DataFrame, path: str, file_format: str, replace: bool = True) -> None:
+def write_export(
+    rows: DataFrame, path: str, file_format: str, replace: bool = True, **options: str
+) -> None:
     """Write ``rows`` to ``path``. An earlier export there is set aside, or else is an error."""
-    writer = rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
+    writer = rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format], **options)
     if replace:
         set_aside(rows.sparkSession, path)
     writer.save(path)
@@ -56,18 +63,25 @@ def store(rows: DataFrame, path: str) -> DataFrame:
 
 
 def export_copies(
-    rows: DataFrame, stem: str, text_formats: Sequence[str] = ("csv", "json")
+    rows: DataFrame,
+    stem: str,
+    text_formats: Sequence[str] = ("csv", "json"),
+    compress: bool | None = None,
 ) -> dict[str, DataFrame]:
     """Export ``rows`` to ``<stem>.parquet`` and the text formats; return each copy by format.
 
     The text copies are made from the Parquet one, so ``rows`` is computed once and all agree.
+    Their part files are gzipped if it exceeds ``PLAIN_COPY_BYTES``, or as ``compress`` says.
     """
     spark = rows.sparkSession
     stored = store(rows, f"{stem}.parquet")
+    if compress is None:
+        compress = input_bytes(stored) > PLAIN_COPY_BYTES
+    options = _GZIP if compress else {}
 
     def copy_as(file_format: str) -> DataFrame:
         path = f"{stem}.{file_format}"
-        write_export(stored, path, file_format)
+        write_export(stored, path, file_format, **options)
         return read_export(spark, path, file_format, stored.schema)
 
     copies = side_by_side(spark, *[partial(copy_as, name) for name in text_formats])

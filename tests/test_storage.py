@@ -1,5 +1,6 @@
 """Exports, versioned tables and the shared folder."""
 
+import gzip
 import json
 from collections import Counter
 from datetime import date
@@ -44,6 +45,25 @@ def test_an_export_replaces_the_earlier_one(spark, tmp_path):
     assert json.loads(written) == {"t": "2024-01-02T03:04:05.000000"}
 
 
+def test_the_text_copies_of_a_large_export_are_gzipped(spark, tmp_path):
+    digests = [f"sha2(string(id + {n * 100_000}), 512) AS text_{n}" for n in range(4)]
+    source = spark.range(40_000).selectExpr("id", *digests)
+    copies = export_copies(source, f"{tmp_path}/table")
+    for name in ("csv", "json"):
+        parts = [path.read_bytes() for path in tmp_path.glob(f"table.{name}/part-*")]
+        assert sum(map(len, parts)) < 0.7 * sum(len(gzip.decompress(part)) for part in parts)
+        assert copies[name].count() == 40_000 and source.exceptAll(copies[name]).isEmpty()
+
+
+def test_gzipped_copies_read_back_like_plain_ones(spark, tmp_path):
+    texts = [*TEXTS, "\r", "\r\n", "a\0b", "\N{BYTE ORDER MARK}", '\\"', None, None]
+    source = frame(spark, zip(texts, texts), "a string, z string")
+    plain, packed = (export_copies(source, f"{tmp_path}/{on}", compress=on) for on in (False, True))
+    for name in ("csv", "json"):
+        assert all(path.endswith(".gz") for path in packed[name].inputFiles())
+        assert_same_rows(tuples(packed[name]), tuples(plain[name]))
+
+
 def test_what_an_export_replaces_is_kept(spark, tmp_path):
     (tmp_path / "table.parquet").mkdir()
     (tmp_path / "table.parquet" / "notes.txt").write_text("someone else's")
