@@ -11,6 +11,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from cartlens.functions.conditions import holds
 from cartlens.functions.csv_text import first_record, split_cells, split_records
@@ -20,6 +22,9 @@ from cartlens.sources.workspace import materialize
 _PIECE_BYTES = 256 << 10
 _POSITION = ["block", "line_no"]
 _PIECE_KEY = ["file_name", *_POSITION]
+_STRETCH_KEY = ["file_name", "block", "stretch"]
+_PIECE_FIELDS = "file_name string, block long, line_no long, text string"
+_PROGRESS = "struct<records: long, open: boolean, starts_inside: boolean, first_no: long>"
 
 
 def records_of_files(files: DataFrame) -> DataFrame:
@@ -41,15 +46,17 @@ def records_of_lines(lines: DataFrame) -> DataFrame:
     rises within the block, and the ``line`` without its line feed.
 
     Each task joins its lines into pieces of text. A quoted cell may span pieces, so no piece can
-    tell whether it starts a record; that is worked out from one summary per piece. The text is
-    then split where it lies, and only records that span pieces are shuffled.
+    tell whether it starts a record; that is worked out from one summary per stretch of consecutive
+    pieces, which is normally a whole block. So few summaries can be broadcast, the text is split
+    where it lies, and only records that span pieces are shuffled.
     """
     text = F.col("text")
     effects = {"if_outside": _effect(text), "if_inside": _effect(_reopened(text))}
+    pieces = _in_stretches(_pieces(lines).withColumns(effects))
+    codec = lines.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd")
     # Spark reads up to 4,096 rows of a row group at once, which would be too many pieces.
     few_rows = {"parquet.block.row.count.limit": "64"}
-    pieces = materialize(_pieces(lines).withColumns(effects), "csv-pieces", **few_rows)
-    placed = pieces.join(materialize(_places(pieces.drop("text")), "csv-places"), _PIECE_KEY)
+    placed = _placed(materialize(pieces, "csv-pieces", compression=codec, **few_rows))
 
     cut = _parts(placed.where("starts_inside OR ends_inside")).where("NOT whole")
     in_order = F.sort_array(F.collect_list(F.struct(*_POSITION, "record")))["record"]
@@ -61,11 +68,13 @@ def records_of_lines(lines: DataFrame) -> DataFrame:
 
     headers = records_with(placed.where("first_no = 0")).where("record_no = 0")
     headers = headers.select("file_name", split_cells(F.col("record")).alias("header"))
-    return lookup(records_with(placed), materialize(headers, "csv-headers"), ["file_name"])
+    # With a part file for each header, the footers alone would soon rule out a broadcast.
+    headers = materialize(headers.hint("rebalance"), "csv-headers")
+    return lookup(records_with(placed), headers, ["file_name"])
 
 
 def _pieces(lines: DataFrame) -> DataFrame:
-    """Runs of consecutive lines as one ``text`` with line feeds, at the position of the first."""
+    """Some consecutive ``lines`` as one ``text`` with line feeds, at the position of the first."""
 
     def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
@@ -80,10 +89,11 @@ def _pieces(lines: DataFrame) -> DataFrame:
             bounds = np.flatnonzero(np.concatenate([[True], breaks, [True]]))
             runs = pa.LargeListArray.from_arrays(bounds, texts)
             joined = pc.binary_join(runs, pa.scalar("\n", texts.type))
-            yield batch.take(bounds[:-1]).set_column(3, "text", joined)
+            firsts = batch.take(bounds[:-1]).set_column(3, "text", joined)
+            yield firsts.append_column("lines", pa.array(np.diff(bounds)))
 
     lines = lines.select(*_PIECE_KEY, F.col("line").alias("text"))
-    pieces = lines.mapInArrow(join_lines, lines.schema)
+    pieces = lines.mapInArrow(join_lines, f"{_PIECE_FIELDS}, lines long")
     return pieces.withColumn("text", F.concat("text", F.lit("\n")))
 
 
@@ -103,13 +113,69 @@ def _effect(text: Column) -> Column:
     return F.transform(F.array(split_records(text)), describe)[0]
 
 
+def _in_stretches(pieces: DataFrame) -> DataFrame:
+    """Add up the effects along each ``stretch`` of pieces that follow one another in a task.
+
+    ``if_outside`` and ``if_inside`` then stand for how the stretch starts. Each holds its effect
+    up to the end of the piece, and the piece's own place, counted from the start of the stretch.
+    """
+    fields = f"stretch long, if_outside {_PROGRESS}, if_inside {_PROGRESS}"
+    schema = to_arrow_schema(StructType.fromDDL(fields))
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def after(before: dict, piece: dict) -> dict:
+            inside = before["open"]
+            effect = piece["if_inside" if inside else "if_outside"]
+            first_no = before["records"] - inside
+            return {
+                "records": first_no + effect["records"],
+                "open": effect["open"],
+                "starts_inside": inside,
+                "first_no": first_no,
+            }
+
+        start = {
+            "if_outside": {"records": 0, "open": False},
+            "if_inside": {"records": 1, "open": True},
+        }
+        expected = None
+        for batch in filter(len, batches):
+            found = []
+            for piece in batch.drop_columns("text").to_pylist():
+                name, block, line_no = (piece[key] for key in _PIECE_KEY)
+                if (name, block, line_no) != expected:
+                    stretch, progress = line_no, start
+                expected = name, block, line_no + piece["lines"]
+                progress = {case: after(before, piece) for case, before in progress.items()}
+                found.append({"stretch": stretch, **progress})
+            kept = batch.select([*_PIECE_KEY, "text"])
+            added = pa.RecordBatch.from_pylist(found, schema)
+            yield pa.record_batch(kept.columns + added.columns, kept.column_names + schema.names)
+
+    return pieces.mapInArrow(follow, f"{_PIECE_FIELDS}, {fields}")
+
+
+def _placed(pieces: DataFrame) -> DataFrame:
+    """Whether each piece starts and ends inside quotes, and the number of its first record."""
+    totals = [F.max_by(case, "line_no").alias(case) for case in ("if_outside", "if_inside")]
+    places = materialize(_places(pieces.groupBy(*_STRETCH_KEY).agg(*totals)), "csv-places")
+    progress = F.when(F.col("starts_inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
+    return pieces.join(places, _STRETCH_KEY).select(
+        *_PIECE_KEY,
+        "text",
+        progress["starts_inside"].alias("starts_inside"),
+        progress["open"].alias("ends_inside"),
+        (F.col("first_no") + progress["first_no"]).alias("first_no"),
+    )
+
+
 def _places(effects: DataFrame) -> DataFrame:
-    """Whether each piece starts and ends inside quotes, and the number of its first record.
+    """Whether each stretch starts inside quotes, and the number of its first record.
 
-    A piece keeps the state "inside quotes", flips it, or settles it whatever it was. The state
-    before a piece is the last settled one, flipped as often as pieces have flipped it since.
+    A stretch keeps the state "inside quotes", flips it, or settles it whatever it was. The state
+    before a stretch is the last settled one, flipped as often as stretches have flipped it since.
     """
-    along_file = Window.partitionBy("file_name").orderBy(*_POSITION)
+    along_file = Window.partitionBy("file_name").orderBy("block", "stretch")
     earlier = along_file.rowsBetween(Window.unboundedPreceding, -1)
     opens, stays_open = F.col("if_outside.open"), F.col("if_inside.open")
     flips = F.count_if(opens & ~stays_open).over(earlier)
@@ -122,7 +188,7 @@ def _places(effects: DataFrame) -> DataFrame:
     return (
         effects.withColumn("flips", flips)
         .withColumn("starts_inside", (settled + F.col("flips")) % 2 == 1)
-        .select(*_PIECE_KEY, inside, effect["open"].alias("ends_inside"), first_no)
+        .select(*_STRETCH_KEY, inside, first_no)
     )
 
 

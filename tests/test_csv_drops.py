@@ -9,6 +9,7 @@ from cartlens.plans.batch import clean_landing_folder
 from cartlens.schemas import RAW_FIELDS, RAW_SCHEMA, UNUSED_RAW_FIELDS
 from cartlens.sources import queries
 from cartlens.sources.csv_drops import DropStore, LandingFolder, audit_drops
+from cartlens.sources.csv_records import records_of_files, records_of_lines
 from tests import by_hand
 from tests.awkward_tables import AwkwardTables
 from tests.support import (
@@ -125,6 +126,32 @@ def test_the_lines_of_a_split_file_are_not_shuffled(spark, tmp_path):
     assert_same_rows(found, tuples(frame(spark, records, RAW_SCHEMA)))
 
 
+@pytest.mark.parametrize("file_count", [1, 12])
+def test_text_stays_in_place_with_too_many_pieces_to_broadcast(spark, tmp_path, file_count):
+    records, found = [raw_record(number) for number in range(1_200)], []
+    parts = {f"{n}.csv": records[n::file_count] for n in range(file_count)}
+    folder = land(tmp_path, {name: as_csv(rows, RAW_SCHEMA.names) for name, rows in parts.items()})
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": "4k",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "3",
+        "spark.sql.files.maxPartitionBytes": "100k",
+    }
+    with settings(spark, scaled_down):
+        export = LandingFolder(spark, folder, 0).raw_export()
+        assert rows_moved(spark, lambda: found.extend(tuples(export))) == 0
+    assert_same_rows(found, tuples(frame(spark, records, RAW_SCHEMA)))
+
+
+def test_records_are_the_same_if_lines_reach_a_task_out_of_order(spark):
+    content = as_csv(map(raw_record, range(20)), RAW_SCHEMA.names)
+    lines = [("a.csv", 0, number, line) for number, line in enumerate(content.split("\n"))]
+    mixed = lines[22:] + lines[:7] + lines[12:22] + lines[7:12]
+    arrived = frame(spark, mixed, "file_name string, block long, line_no long, line string")
+    whole = records_of_files(frame(spark, [("a.csv", content)], "file_name string, content string"))
+    split = records_of_lines(arrived.coalesce(1)).select(*whole.columns)
+    assert_same_rows(tuples(split), tuples(whole))
+
+
 @pytest.mark.parametrize("lines_per_piece", [1, 3, 1_000])
 def test_records_are_the_same_wherever_a_file_is_cut(spark, tmp_path, lines_per_piece):
     # Deliberately garbled text, made up for the test. Its end closes any open quote.
